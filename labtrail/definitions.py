@@ -2,8 +2,8 @@
 
 Each package keeps, in its ``sql`` folder, one SELECT per result. The statements say what to
 compute in the most direct way and ignore scale, so they are both documentation and an independent
-check of the Spark code. One may use another by its file's name, as if it were a table.
-Timestamps come out without zone, in UTC.
+check of the Spark code. One may use another by its file's name, as if it were a table, or include
+its whole text as ``{{name}}`` to run it over other inputs. Timestamps come out without zone, in UTC.
 """
 
 import re
@@ -29,7 +29,8 @@ def definition(name: str) -> str:
 def with_definitions(statement: str) -> str:
     """Prefix a statement with the definitions that it uses, directly or not."""
     used = ",\n".join(f"{name} AS (\n{_statements()[name]})" for name in dict.fromkeys(_used_by(statement)))
-    return f"WITH {used}\nSELECT * FROM (\n{statement})" if used else statement
+    body = re.sub(r"\{\{(\w+)\}\}", lambda included: definition(included[1]), statement)
+    return f"WITH {used}\nSELECT * FROM (\n{body})" if used else body
 
 
 def _used_by(statement: str) -> list[str]:

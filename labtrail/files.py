@@ -19,16 +19,9 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self._spark, f"{self.path}/{name}")
 
-    @property
-    def name(self) -> str:
-        return self._hadoop_path.getName()
-
     def exists(self) -> bool:
         return self._fs.exists(self._hadoop_path)
 
-    def is_folder(self) -> bool:
-        return self._fs.getFileStatus(self._hadoop_path).isDirectory()
-
     def size(self) -> int:
         """Bytes in this file, or in all files below this folder."""
         return self._fs.getContentSummary(self._hadoop_path).getLength()

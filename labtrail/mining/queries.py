@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labtrail.mining import conformance, maps, timing, traces
+from labtrail.mining import alignments, conformance, discovery, maps, timing, traces
 from labtrail.plans.translation import log_of
-from labtrail.sources.tables import LabData
+from labtrail.sources.tables import LabData, case_kinds
 
 
 def activity_instances(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +67,7 @@ def trace_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 def urgent_case_traces(spark: SparkSession, data_dir: str, priority: str = "urgent") -> DataFrame:
     """The numbered histories of all cases with one priority, as a sub-log."""
     data = LabData(spark, data_dir)
-    cohort = data.table("requisitions").where(F.expr("lower(trim(priority))") == priority.lower())
+    cohort = case_kinds(data.table("requisitions")).where(F.col("priority") == priority.lower())
     return traces.numbered_histories(log_of(data), cohort)
 
 
@@ -75,3 +75,23 @@ def rule_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cases that break the expected order of activities or its time limits."""
     data = LabData(spark, data_dir)
     return conformance.violations(log_of(data), data.table("activity_rules"))
+
+
+def process_model_discovery(spark: SparkSession, data_dir: str, noise: float = 0.15) -> DataFrame:
+    """A process tree of sequences, choices, loops and parallel branches, without rare behaviour."""
+    return discovery.as_table(spark, discovery.discover(discovery.stored_steps(log_of(LabData(spark, data_dir))), noise))
+
+
+def trace_alignments(spark: SparkSession, data_dir: str, noise: float = 0.15) -> DataFrame:
+    """Every case's full trace against the discovered model: skipped and surplus steps, and a fitness."""
+    return alignments.fitness(_aligned(spark, data_dir, noise))
+
+
+def trace_deviations(spark: SparkSession, data_dir: str, noise: float = 0.15) -> DataFrame:
+    """Every skipped and surplus step against the discovered model, with its place in the case's trace."""
+    return alignments.list_deviations(_aligned(spark, data_dir, noise))
+
+
+def _aligned(spark: SparkSession, data_dir: str, noise: float) -> DataFrame:
+    steps = discovery.stored_steps(log_of(LabData(spark, data_dir)))
+    return alignments.align(steps, discovery.discover(steps, noise))

@@ -1,19 +1,25 @@
 """Cases as sequences: their steps, routes and numbered histories."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from labtrail.codes import Lifecycle
+from labtrail.codes import Activity, Lifecycle
 from labtrail.functions.times import hours_between, seconds_between
 from labtrail.operators import copies
 from labtrail.operators.joins import lookup
 from labtrail.operators.sequences import with_running
+from labtrail.sources.tables import case_kinds
 from labtrail.workspace import Stage
 
 # Work counts as done at an activity's end, or at its only event if it is instantaneous.
 DONE = f"event_type IN ({Lifecycle.INSTANT}, {Lifecycle.END}) AND happened_at IS NOT NULL"
 
 
+def activity_bit(code: str) -> str:
+    """SQL for the bit that stands for an activity where sets of them are kept as one number."""
+    return f"CASE {code} {' '.join(f'WHEN {name} THEN {1 << place}L' for place, name in enumerate(Activity))} END"
+
+
 def steps(log: DataFrame) -> DataFrame:
     """The events by which a case moves on: finished work that has a case and a time."""
     return log.where(f"{DONE} AND requisitionid IS NOT NULL")
@@ -40,6 +46,24 @@ def routes(log: DataFrame) -> DataFrame:
     )
 
 
+def route_steps(log: DataFrame, requisitions: DataFrame) -> DataFrame:
+    """One row per case and place ``seq_no`` in its route, with what was known there and what came next.
+
+    ``visited`` is the set of activities up to that place. At the last place the next values are null.
+    """
+    route = Window.partitionBy("requisitionid").orderBy("first_at", "event_name")
+    placed = visits(log).select(
+        *("requisitionid", "event_name", "first_at"),
+        F.row_number().over(route).alias("seq_no"),
+        F.min("first_at").over(route).alias("began_at"),
+        F.expr(f"bit_or({activity_bit('event_name')})").over(route).alias("visited"),
+        F.lead("event_name").over(route).alias("next_name"),
+        F.lead("first_at").over(route).alias("next_at"),
+    )
+    timed = placed.withColumn("hours_to_next", hours_between("first_at", "next_at"))
+    return timed.join(case_kinds(requisitions), "requisitionid", "left")
+
+
 def variants(log: DataFrame) -> DataFrame:
     """The different routes, with their number and share of cases and their mean length in time."""
     counted = (

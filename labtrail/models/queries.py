@@ -1 +1,76 @@
-"""x"""
+"""The models as ready-made queries that take a session and a `LabData` folder.
+
+Predictions are backtests: they learn from before a cut-off, and show later outcomes beside the estimates.
+"""
+
+from datetime import UTC, date, datetime
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from labtrail.mining.traces import route_steps
+from labtrail.models import anomalies, clusters, ihc_need, remaining_time, turnaround, workload
+from labtrail.models.next_activity import NextActivityModel
+from labtrail.plans.translation import log_of
+from labtrail.reports.turnaround import per_case
+from labtrail.sources.tables import LabData
+from labtrail.workspace import materialize
+
+CUTOFF = datetime(2024, 10, 1, tzinfo=UTC)
+
+
+def turnaround_prediction(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
+    """The hours that each case was predicted at accessioning to take to reach a pathologist."""
+    data = LabData(spark, data_dir)
+    milestones = per_case(data.events()).drop("grossed_at", "sectioned_at", "scanned_at")
+    cases = materialize(turnaround.describe_cases(milestones, data.table("requisitions")), "cases")
+    model = turnaround.fit(cases.where("turnaround_hours IS NOT NULL").where(F.col("assigned_at") < cutoff))
+    predicted = model.predict(cases.where(F.col("accessioned_at") >= cutoff), "predicted_hours")
+    return predicted.selectExpr("requisitionid", "turnaround_hours AS actual_hours", "predicted_hours")
+
+
+def ihc_need_prediction(spark: SparkSession, data_dir: str, cutoff: date = date(2024, 9, 1)) -> DataFrame:
+    """The probability, known on arrival, that each case will need immunohistochemistry."""
+    data = LabData(spark, data_dir)
+    cases = ihc_need.label_cases(data.table("requisitions"), data.events())
+    model = ihc_need.fit(cases.where(F.col("received_on") < cutoff))
+    predicted = model.predict(cases.where(F.col("received_on") >= cutoff), "probability")
+    return predicted.select("requisitionid", "needs_ihc", "probability")
+
+
+def next_activity_prediction(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
+    """The activity predicted to come next at each point of a case's route."""
+    data = LabData(spark, data_dir)
+    moves = materialize(route_steps(log_of(data), data.table("requisitions")).where("next_name IS NOT NULL"), "moves")
+    model = NextActivityModel.fit(moves.where(F.col("next_at") < cutoff))
+    predicted = model.predict(moves.where(F.col("began_at") >= cutoff))
+    return predicted.selectExpr("requisitionid", "seq_no", "event_name", "next_name AS actual_next", "predicted_next")
+
+
+def daily_workload_forecast(
+    spark: SparkSession, data_dir: str, first_day: date = date(2024, 11, 4), days: int = 28
+) -> DataFrame:
+    """Four weeks of each main station's daily workload."""
+    return workload.forecast(LabData(spark, data_dir).events(), first_day, days)
+
+
+def expected_remaining_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected hours until a case's route ends, from each activity and specimen type."""
+    data = LabData(spark, data_dir)
+    return remaining_time.expected_hours(route_steps(log_of(data), data.table("requisitions")))
+
+
+def staff_role_clusters(spark: SparkSession, data_dir: str, roles: int = 6) -> DataFrame:
+    """Roles among pseudonymous users: groups with a similar mix of activities."""
+    return clusters.staff_roles(log_of(LabData(spark, data_dir)), roles)
+
+
+def case_profile_clusters(spark: SparkSession, data_dir: str, groups: int = 8) -> DataFrame:
+    """Cases grouped by the activities they go through."""
+    return clusters.case_groups(log_of(LabData(spark, data_dir)), groups)
+
+
+def case_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How unusual each case's route, waits and staffing are, and whether someone should look at it."""
+    data = LabData(spark, data_dir)
+    return anomalies.score_cases(log_of(data), data.table("requisitions"))

@@ -12,9 +12,10 @@ column must not be null.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from labtrail.functions.keys import hash_first
 from labtrail.functions.times import DAY_US, HOUR_US, MINUTE_US, period_number
 
 SLICES_PER_PARTITION = 32
@@ -37,8 +38,8 @@ def with_previous(
     ``slices`` numbers the slices in ascending order. It may be left out if the first order column
     is a timestamp.
     """
-    in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
-    along_borders = Window.partitionBy(*keys, "_inner_slice").orderBy("_slice", "_closes")
+    in_slice = _per(keys, "_slice").orderBy(*order)
+    along_borders = _per(keys, "_inner_slice").orderBy("_slice", "_closes")
     preceding, following = F.lag(F.struct(*order)), F.lead("_slice")
     return (
         _sliced(rows, order, slices)
@@ -62,17 +63,17 @@ def with_running(
     The first row of every slice carries the slice's total to the others, and brings back the total
     of all earlier slices.
     """
-    in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
+    in_slice = _per(keys, "_slice").orderBy(*order)
     so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole_slice = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    earlier = Window.partitionBy(*keys, "_inner_slice").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = _per(keys, "_inner_slice").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
 
     inside, across, back, results = {"_place": F.row_number().over(in_slice)}, {}, {}, []
     for name, (function, source) in aggregates.items():
         inside[f"_local_{name}"] = F.expr(f"{function}({source})").over(so_far)
         inside[f"_total_{name}"] = F.expr(f"{function}({source})").over(whole_slice)
         across[f"_total_{name}"] = F.expr(f"{function}(IF(_place = 1, _total_{name}, NULL))").over(earlier)
-        back[f"_total_{name}"] = F.max(f"_total_{name}").over(Window.partitionBy(*keys, "_slice"))
+        back[f"_total_{name}"] = F.max(f"_total_{name}").over(_per(keys, "_slice"))
         results.append(f"{_COMBINE[function].format(f'_total_{name}', f'_local_{name}')} AS {name}")
     return (
         _sliced(rows, order, slices)
@@ -119,6 +120,10 @@ def as_of(
     )
 
 
+def _per(keys: Sequence[str], part: str) -> WindowSpec:
+    return Window.partitionBy(*hash_first(*keys, part))
+
+
 def _sliced(rows: DataFrame, order: Sequence[str], slices: Column | None) -> DataFrame:
     if slices is None:
         slices = period_number(order[0], slice_length_us(rows.sparkSession))

@@ -7,7 +7,7 @@ However many rows a key has, the calendar bounds its cells.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from labtrail.functions.times import period_number
@@ -25,13 +25,18 @@ def summarise_cells(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -
     )
 
 
+def in_time_order(keys: Sequence[str]) -> WindowSpec:
+    """The window in which `number_sessions` works. Other work in the same one needs no further sort."""
+    return Window.partitionBy(*keys).orderBy("first_at")
+
+
 def number_sessions(spans: DataFrame, keys: Sequence[str], pause_us: int | str) -> DataFrame:
     """Add ``session_no``, from 0, to cells or other spans from ``first_at`` to ``last_at``.
 
     A span opens a new session if it begins strictly more than ``pause_us``, a number or a column,
     after the end of all earlier ones. Spans may overlap.
     """
-    in_order = Window.partitionBy(*keys).orderBy("first_at", "last_at")
+    in_order = in_time_order(keys)
     opens = F.expr(f"count_if(unix_micros(first_at) - unix_micros(_reached) > {pause_us})")
     return (
         spans.withColumn("_reached", F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1)))

@@ -17,6 +17,7 @@ from labtrail.operators.joins import lookup, restrict
 from labtrail.plans.translation import BLOCK_PICKS, CASE_PICKS, contextual_events, standalone_events
 from labtrail.rules import accessioning, grossing, sectioning
 from labtrail.rules.forms import any_of, apply_pick_rules
+from labtrail.schemas import RULE_INPUT
 from labtrail.sinks.tables import AppendTable, CountedTable
 from labtrail.workspace import Stage
 
@@ -30,8 +31,6 @@ SCOPES = {
 }
 SCOPES_OF_ACCESS = ("case", "opening")
 
-_TRAIL_COLUMNS = "eventcategory eventid happened_at requisitionid tokenid info status username workstation".split()
-
 
 class IncrementalLog:
     """A stored log that, after every load, equals the translation of all rows delivered so far.
@@ -44,7 +43,7 @@ class IncrementalLog:
     def __init__(self, spark: SparkSession, path: str):
         self._trail = AppendTable(spark, f"{path}/trail", sort_by=["eventcategory", "eventid"])
         self._openings = AppendTable(spark, f"{path}/openings")
-        self._log = CountedTable(spark, f"{path}/log", sort_by=["scope", "requisitionid"])
+        self._log = CountedTable(spark, path, sort_by=["scope", "requisitionid"])
 
     def has(self, label: str) -> bool:
         """Whether the load with this label is in the log."""
@@ -63,7 +62,7 @@ class IncrementalLog:
 
         needed_again = events.where(" OR ".join(f"({rows})" for rows, _ in SCOPES.values()))
         first_openings = access.groupBy("requisitionid", "username").agg(F.expr("min(happened_at) AS happened_at"))
-        self._trail.append(needed_again.select(*_TRAIL_COLUMNS), label, {"load": label})
+        self._trail.append(needed_again.select(*RULE_INPUT), label, {"load": label})
         self._openings.append(first_openings, label)
 
         update = _Update(self._log.stored() if self._log.exists() else None, events, access)

@@ -13,9 +13,11 @@ from labtrail.plans import translation
 from labtrail.plans.incremental import IncrementalLog, changes_since
 from labtrail.plans.loads import CaseProgress, DistinctTrail, load_periods
 from labtrail.plans.translation import log_of
+from labtrail.schemas import RULE_INPUT
 from labtrail.sinks.log import case_history, head, read_log
+from labtrail.sources.feed import accepted_lines
 from labtrail.sources.tables import LabData
-from labtrail.workspace import new_folder
+from labtrail.workspace import materialize, new_folder
 
 LOAD_CUTS = (datetime(2024, 7, 1, tzinfo=UTC), datetime(2024, 12, 1, tzinfo=UTC))
 
@@ -32,6 +34,16 @@ def event_log_case_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return translation.with_case_tokens(log_of(LabData(spark, data_dir)))
 
 
+def feed_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The event log of the satellite laboratory, from the valid lines of its feed.
+
+    The feed has no record of case openings, so the starts that rest on them are absent.
+    """
+    events = accepted_lines(LabData(spark, data_dir).table("site_feed"))
+    stored = materialize(events.select(*RULE_INPUT), "feed")
+    return translation.translate(stored, stored.limit(0))
+
+
 def accessioning_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """When the registration of each case began and ended, in time order."""
     data = LabData(spark, data_dir)

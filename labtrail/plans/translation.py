@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from labtrail.codes import LAB_ZONE, Activity
 from labtrail.rules import accessioning, assignment, containers, embedding, grossing, processing, sectioning, slides
 from labtrail.rules.forms import any_of, apply_pick_rules, apply_row_rules
-from labtrail.sinks.log import write_log
+from labtrail.schemas import RULE_INPUT
+from labtrail.sinks.log import read_log, write_log
 from labtrail.sources.tables import LabData, read_access, read_events
+from labtrail.workspace import materialize
 
 # Activities whose recorded events never depend on another row, so that they can be streamed.
 DIRECT_RULES = (
@@ -31,31 +33,45 @@ RECOGNISED = (
     f"{any_of(ROW_RULES + CASE_PICKS + BLOCK_PICKS)} OR ({grossing.DESCRIBED_AGAIN}) OR ({sectioning.STOPPED})"
 )
 
+# The audit rows, about a seventh of all, whose rules go over them more than once.
+REVISITED = f"{accessioning.REGISTERED} OR ({grossing.AT_STATION}) OR ({sectioning.STOPPED})"
+
 
 def standalone_events(events: DataFrame) -> DataFrame:
     """The events that follow from a single audit row. Rows that arrive later never change them."""
     return apply_row_rules(events, ROW_RULES)
 
 
-def contextual_events(events: DataFrame, access: DataFrame) -> DataFrame:
+def contextual_events(events: DataFrame, access: DataFrame, *, staged: bool = False) -> DataFrame:
     """The events that depend on other rows of the same case, block or person."""
+    revisited = materialize(events.where(REVISITED).select(*RULE_INPUT), "revisited") if staged else events
     parts = [
         apply_pick_rules(events, CASE_PICKS + BLOCK_PICKS),
-        accessioning.starts(events, access),
-        grossing.starts(events, access),
-        grossing.renewed_ends(events),
-        sectioning.estimated_events(events),
+        accessioning.starts(revisited, access),
+        grossing.starts(revisited, access),
+        grossing.renewed_ends(revisited),
+        sectioning.estimated_events(revisited),
     ]
     return reduce(DataFrame.unionByName, parts)
 
 
-def translate(events: DataFrame, access: DataFrame) -> DataFrame:
-    """The whole event log, as one lazy plan that runs no job until it is used."""
-    return standalone_events(events).unionByName(contextual_events(events, access))
+def translate(events: DataFrame, access: DataFrame, *, staged: bool = False) -> DataFrame:
+    """The whole event log, by default as one lazy plan that runs no job until it is used.
+
+    With ``staged``, the `REVISITED` rows are first copied to a working table. The audit trail is
+    then scanned only three times in all, which pays where it lies on remote storage.
+    """
+    return standalone_events(events).unionByName(contextual_events(events, access, staged=staged))
 
 
 def log_of(data: LabData) -> DataFrame:
-    """The event log of a folder as a lazy plan, from which Spark drops the rules a query does not need."""
+    """The event log of a data folder.
+
+    If a log has been stored there as the table ``event_log``, it is read. Otherwise this is the
+    lazy translation, from which Spark drops the rules that a query does not need.
+    """
+    if data.has("event_log"):
+        return read_log(data.spark, data.path("event_log"))
     return translate(data.events(), data.access())
 
 
@@ -76,7 +92,7 @@ def run_translation(
     notes: dict | None = None,
 ) -> str:
     """Translate both sources and store the log, replacing earlier output. Returns its folder."""
-    log = translate(read_events(spark, events_path, zone), read_access(spark, access_path, zone))
+    log = translate(read_events(spark, events_path, zone), read_access(spark, access_path, zone), staged=True)
     return write_log(with_case_tokens(log) if case_tokens else log, output_path, notes)
 
 

@@ -8,6 +8,7 @@ from labtrail.functions.times import calendar_day, hours_between
 from labtrail.operators.quantiles import describe
 from labtrail.operators.sequences import with_previous, with_running
 from labtrail.rules import accessioning, assignment, grossing, sectioning, slides
+from labtrail.sources.tables import case_kinds
 
 # A case reaches a milestone with its earliest audit row of this kind.
 MILESTONES = {
@@ -39,9 +40,9 @@ def per_case(events: DataFrame) -> DataFrame:
 
 def by_specimen(cases: DataFrame, requisitions: DataFrame) -> DataFrame:
     """Mean and exact percentiles of the `per_case` turnaround by specimen type and priority."""
-    kinds = requisitions.selectExpr("requisitionid", "specimen_type", "lower(trim(priority)) AS priority")
+    classified = cases.join(case_kinds(requisitions), "requisitionid", "left")
     groups, percentiles = ["specimen_type", "priority"], {"median_hours": 50, "p90_hours": 90}
-    return describe(cases.join(kinds, "requisitionid", "left"), groups, "turnaround_hours", percentiles).selectExpr(
+    return describe(classified, groups, "turnaround_hours", percentiles).selectExpr(
         *groups, "row_count AS cases", "value_count AS finished", "mean AS mean_hours", *percentiles
     )
 

@@ -4,6 +4,7 @@ A `RowRule` turns every matching audit row into events. A `PickRule` does so for
 or latest matching row of each group. Conditions and values are Spark SQL expressions.
 """
 
+from collections import Counter
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labtrail.codes import REVISION, Activity, Lab, Lifecycle, Token
+from labtrail.functions.keys import hash_first
 from labtrail.functions.times import MINUTE_US
 from labtrail.schemas import EVENT_LOG
 
@@ -69,17 +71,12 @@ def any_of(rules: Sequence[RowRule | PickRule]) -> str:
 
 def as_events(rows: DataFrame, event: Event, *also: str) -> DataFrame:
     """One event per row, in the log's ten columns and then those named in ``also``."""
-    return _log_columns(rows, _fields(event), *also)
+    return rows.selectExpr(*_log_columns([event]), *also)
 
 
 def apply_row_rules(rows: DataFrame, rules: Sequence[RowRule]) -> DataFrame:
     """The events of all ``rules`` in one pass without a shuffle. ``rows`` may be a stream."""
-    matching = rows.where(any_of(rules))
-    choices = [(rule.where, event) for rule in rules for event in rule.events]
-    if len(choices) == 1:
-        return as_events(matching, choices[0][1])
-    made = _explode(matching, [(where, _fields(event)) for where, event in choices], "event")
-    return _log_columns(made, {name: f"event.{name}" for name in _fields(choices[0][1])})
+    return _events_of(rows.where(any_of(rules)), rules)
 
 
 def pick_rows(events: DataFrame, rules: Sequence[PickRule]) -> DataFrame:
@@ -88,71 +85,75 @@ def pick_rows(events: DataFrame, rules: Sequence[PickRule]) -> DataFrame:
     Columns that a rule names neither in ``per`` nor in ``ties`` are null. Every task reduces its
     rows to one candidate per group before the shuffle, so the size of a group does not matter.
     """
-    group = _distinct(name for rule in rules for name in rule.per)
+    group = list(dict.fromkeys(name for rule in rules for name in rule.per))
     ties = [name for name in TIE_BREAKERS if any(name in rule.ties for rule in rules)]
-    choices = [(rule.where, _candidate(rule, number, group, ties)) for number, rule in enumerate(rules)]
-    ends = _distinct(
-        f"{'max' if rule.latest else 'min'}(IF(pick.latest = {rule.latest}, pick.rank, NULL))" for rule in rules
-    )
-    picked = (
-        _explode(events.where(any_of(rules)), choices, "pick")
-        .groupBy(*(F.expr(f"pick.{name} AS {name}") for name in ("rule", *group)))
+
+    def where_named(name: str, lists: Iterable[Sequence[str]]) -> str:
+        return f"{_switch('rule', [name if name in names else 'NULL' for names in lists])} AS {name}"
+
+    def restored(name: str) -> str:
+        return f"coalesce({', '.join([name] * (name in group) + [f'best.{name}'] * (name in ties))}) AS {name}"
+
+    order = ", ".join(["happened_at", *(where_named(name, (rule.ties for rule in rules)) for name in ties)])
+    latest = _switch("rule", [str(rule.latest) for rule in rules])
+    ends = dict.fromkeys(f"{'max' if rule.latest else 'min'}(IF({latest} = {rule.latest}, rank, NULL))" for rule in rules)
+    return (
+        _once_per_match(events.where(any_of(rules)), [rule.where for rule in rules], "rule")
+        .selectExpr(
+            "rule",
+            *(where_named(name, (rule.per for rule in rules)) for name in group),
+            f"struct((happened_at IS NULL) != {latest} AS timing, {order}) AS rank",
+        )
+        .groupBy(*hash_first(*group, "rule"))
         .agg(F.expr(f"coalesce({', '.join(ends)}) AS best"))
+        .selectExpr("rule", "best.happened_at", *map(restored, dict.fromkeys([*group, *ties])))
     )
 
-    def value(name: str) -> str:
-        places = [name] * (name in group) + [f"best.{name}"] * (name in ties)
-        return f"coalesce({', '.join(places)}) AS {name}"
-
-    return picked.selectExpr("rule", "best.happened_at", *map(value, _distinct([*group, *ties])))
-
-
-def picked_events(picked: DataFrame, rules: Sequence[PickRule]) -> DataFrame:
-    """The events of the rows that `pick_rows` returned for the same ``rules``."""
-    return apply_row_rules(picked, [RowRule(f"rule = {number}", rule.events) for number, rule in enumerate(rules)])
-
 
 def apply_pick_rules(events: DataFrame, rules: Sequence[PickRule]) -> DataFrame:
-    """The events of all ``rules``."""
-    return picked_events(pick_rows(events, rules), rules)
-
-
-def _candidate(rule: PickRule, number: int, group: Sequence[str], ties: Sequence[str]) -> dict[str, str]:
-    timed_wins = f"happened_at IS {'NOT NULL' if rule.latest else 'NULL'} AS timing"
-    rank = [timed_wins, "happened_at", *(f"{name if name in rule.ties else 'NULL'} AS {name}" for name in ties)]
-    return {
-        "rule": str(number),
-        "latest": str(rule.latest),
-        **{name: name if name in rule.per else "NULL" for name in group},
-        "rank": f"struct({', '.join(rank)})",
-    }
-
-
-def _fields(event: Event) -> dict[str, str]:
-    return {
-        "event_name": f"{event.activity}",
-        "event_type": f"{event.lifecycle}",
-        "happened_at": event.at,
-        "token_id": "requisitionid" if event.token == Token.CASE else "tokenid",
-        "token_type": f"{event.token}",
-        "workstation": f"string({event.workstation})",
-        "lab_ref": f"int({event.lab})",
-    }
-
-
-def _log_columns(rows: DataFrame, fields: dict[str, str], *also: str) -> DataFrame:
-    values = fields | {"revision": str(REVISION)}
-    return rows.selectExpr(*(f"{values.get(name, name)} AS {name}" for name in EVENT_LOG), *also)
-
-
-def _explode(rows: DataFrame, choices: Sequence[tuple[str, dict[str, str]]], name: str) -> DataFrame:
-    """One row per input row and choice whose condition it meets, with that choice's fields in a struct."""
-    structs = (
-        f"IF({where}, struct({', '.join(f'{value} AS {field}' for field, value in fields.items())}), NULL)"
-        for where, fields in choices
-    )
-    return rows.selectExpr("*", f"explode(array({', '.join(structs)})) AS {name}").where(f"{name} IS NOT NULL")
-
-
-def _distinct(names: Iterable[str]) -> list[str]:
-    return list(dict.fromkeys(names))
+    """The events of all ``rules``. ``events`` may be a stream."""
+    by_number = [RowRule(f"rule = {number}", rule.events) for number, rule in enumerate(rules)]
+    return _events_of(pick_rows(events, rules), by_number)
+
+
+def _events_of(matching: DataFrame, rules: Sequence[RowRule]) -> DataFrame:
+    conditions = [rule.where for rule in rules for _ in rule.events]
+    events = [event for rule in rules for event in rule.events]
+    return _once_per_match(matching, conditions, "event_no").selectExpr(*_log_columns(events))
+
+
+def _once_per_match(matching: DataFrame, conditions: Sequence[str], number: str) -> DataFrame:
+    """Repeat rows, which each meet some condition, for every one they meet, with its index in ``number``."""
+    if len(conditions) == 1:
+        return matching.selectExpr("*", f"0 AS {number}")
+    tests = conditions if len(set(conditions)) > 1 else ["true"] * len(conditions)
+    indexes = ", ".join(f"IF({test}, {index}, -1)" for index, test in enumerate(tests))
+    return matching.selectExpr("*", f"explode(array({indexes})) AS {number}").where(f"{number} >= 0")
+
+
+def _log_columns(events: Sequence[Event]) -> list[str]:
+    """The columns of the log for the event whose index is in ``event_no``."""
+    values = [
+        {
+            "event_name": f"{event.activity}",
+            "event_type": f"{event.lifecycle}",
+            "happened_at": event.at,
+            "token_id": "requisitionid" if event.token == Token.CASE else "tokenid",
+            "token_type": f"{event.token}",
+            "revision": f"{REVISION}",
+            "workstation": f"string({event.workstation})",
+            "lab_ref": f"int({event.lab})",
+        }
+        for event in events
+    ]
+    return [f"{_switch('event_no', [value.get(name, name) for value in values])} AS {name}" for name in EVENT_LOG]
+
+
+def _switch(number: str, values: Sequence[str]) -> str:
+    """SQL for the value whose index is in the column ``number``."""
+    commonest, *others = (value for value, _ in Counter(values).most_common())
+    branches = [
+        f"WHEN {number} IN ({', '.join(str(index) for index, found in enumerate(values) if found == value)}) THEN {value}"
+        for value in others
+    ]
+    return f"CASE {' '.join(branches)} ELSE {commonest} END" if branches else commonest

@@ -26,7 +26,7 @@ _MINUTES = f"""
 _END_US = f"unix_micros(happened_at) + ({_MINUTES}) * {MINUTE_US}"
 
 # Null without a time or a readable programme, and past the year 9999.
-PROGRAMME_END = f"timestamp_micros(nullif(least({_END_US}, {YEAR_10000_US}), {YEAR_10000_US}))"
+PROGRAMME_END = f"timestamp_micros(get(filter(array({_END_US}), us -> us < {YEAR_10000_US}), 0))"
 
 LAST_RUN = PickRule(
     where=STARTED,

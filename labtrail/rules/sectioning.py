@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from labtrail.codes import Activity, Lab, Lifecycle, Token
 from labtrail.functions.times import MINUTE_US, SECOND_US
 from labtrail.operators.joins import lookup
-from labtrail.operators.sessions import number_sessions, summarise_cells, with_cell
+from labtrail.operators.sessions import in_time_order, number_sessions, summarise_cells, with_cell
 from labtrail.rules.forms import Event, RowRule, apply_row_rules
 
 STARTED = "eventcategory = 'SECT' AND eventid = 'START'"
@@ -91,7 +91,7 @@ def sessions(events: DataFrame, routes: str = IN_SESSIONS) -> DataFrame:
 
     ``cells`` lists the minutes in which a session has stops.
     """
-    career = Window.partitionBy("username")
+    career = in_time_order(["username"]).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     minutes = busy_minutes(stops(events), F.expr(f"{_FIRST_STOP} AS first_stop")).withColumns(
         {
             "all_stops": F.sum("stops").over(career),

@@ -21,6 +21,9 @@ AUDIT_TRAIL = {
     "workstation": "string",
 }
 
+# The columns of the audit trail that rules read, once date and time are combined.
+RULE_INPUT = tuple("eventcategory eventid happened_at requisitionid tokenid info status username workstation".split())
+
 CASE_ACCESS = {
     "requisitionid": "bigint",
     "eventdate": "date",

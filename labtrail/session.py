@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike the legacy default, this form has statistics and is read alike by other tools.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # The translation alone generates more classes than the default of 100, which would be compiled anew each time.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -10,6 +10,7 @@ from labtrail.codes import Activity
 from labtrail.operators import copies
 from labtrail.schemas import EVENT_LOG
 from labtrail.sinks.outputs import Output
+from labtrail.sinks.tables import CountedTable
 from labtrail.sources.tables import read_checked
 
 logger = logging.getLogger(__name__)
@@ -35,8 +36,9 @@ def write_log(log: DataFrame, path: str, notes: dict | None = None) -> str:
 
 
 def read_log(spark: SparkSession, path: str) -> DataFrame:
-    """Read a log that `write_log` stored."""
-    return read_checked(spark, path, EVENT_LOG)
+    """Read a stored log, whether it was written whole or is kept current load by load."""
+    by_loads = CountedTable(spark, path)
+    return by_loads.read().select(*EVENT_LOG) if by_loads.exists() else read_checked(spark, path, EVENT_LOG)
 
 
 def case_history(log: DataFrame, case_id: int | Decimal | None) -> DataFrame:

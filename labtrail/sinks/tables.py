@@ -29,7 +29,7 @@ class AppendTable:
         self._max_parts = max_parts
 
     def exists(self) -> bool:
-        return self.output.latest().number > 0
+        return self.note("schema") is not None
 
     def has(self, label: str) -> bool:
         """Whether the change with this label is already in the table."""

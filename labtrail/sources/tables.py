@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from labtrail import schemas
 from labtrail.codes import LAB_ZONE
+from labtrail.files import Location
 from labtrail.functions.times import instant
 from labtrail.schemas import Layout, SchemaError
 from labtrail.sinks.outputs import current_folders
@@ -48,6 +49,11 @@ def read_access(spark: SparkSession, path: str, zone: str = LAB_ZONE) -> DataFra
     return with_happened_at(read_checked(spark, path, schemas.CASE_ACCESS), zone)
 
 
+def case_kinds(requisitions: DataFrame, *also: str) -> DataFrame:
+    """Each registered case's specimen type and its priority, freed of capitals and surrounding spaces."""
+    return requisitions.selectExpr("requisitionid", "specimen_type", "lower(trim(priority)) AS priority", *also)
+
+
 class LabData:
     """A folder with a file or folder ``<name>.parquet`` for each table in `schemas.TABLES`."""
 
@@ -59,6 +65,9 @@ class LabData:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
+    def has(self, name: str) -> bool:
+        return Location(self.spark, self.path(name)).exists()
+
     def table(self, name: str) -> DataFrame:
         return read_checked(self.spark, self.path(name), schemas.TABLES[name])
 

@@ -7,6 +7,8 @@ out itself in this process.
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -33,10 +35,15 @@ def discard(spark: SparkSession, folder: str) -> None:
     _handed_out.remove(folder)
 
 
-def discard_all(spark: SparkSession) -> None:
-    """Delete this run's working folders. DataFrames that read from them stop working."""
-    for folder in list(_handed_out):
-        discard(spark, folder)
+@contextmanager
+def cleaning_up(spark: SparkSession) -> Iterator[None]:
+    """At the end of the block, delete the working folders made during it. DataFrames that read them stop working."""
+    earlier = set(_handed_out)
+    try:
+        yield
+    finally:
+        for folder in _handed_out - earlier:
+            discard(spark, folder)
 
 
 class Stage:

@@ -3,7 +3,11 @@ from pathlib import Path
 
 import pytest
 
+from labtrail.plans.translation import run_translation
+from labtrail.schemas import TABLES
 from labtrail.session import build_session
+from labtrail.sources.tables import LabData
+from tests.lab import messy_tables, write_lab
 
 
 @pytest.fixture(scope="session")
@@ -27,3 +31,46 @@ def spark(tmp_path_factory):
 def sample_data() -> Path:
     """The folder that holds the sample tables at several sizes."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample_lab(spark, sample_data, tmp_path_factory) -> str:
+    """The mid-sized sample tables, with their event log stored beside them."""
+    folder = tmp_path_factory.mktemp("sample")
+    for name in TABLES:
+        (folder / f"{name}.parquet").symlink_to(sample_data / "sf0.01" / f"{name}.parquet")
+    return _with_stored_log(spark, str(folder))
+
+
+@pytest.fixture(scope="session")
+def messy_lab(spark, tmp_path_factory) -> str:
+    return _with_stored_log(spark, write_lab(tmp_path_factory.mktemp("messy"), **messy_tables(seed=1)))
+
+
+@pytest.fixture(scope="session")
+def empty_lab(spark, tmp_path_factory) -> str:
+    return _with_stored_log(spark, write_lab(tmp_path_factory.mktemp("empty")))
+
+
+@pytest.fixture
+def settings(spark):
+    """A function that changes session settings for the rest of one test."""
+    before = {}
+
+    def change(changes: dict) -> None:
+        for name, value in changes.items():
+            before.setdefault(name, spark.conf.get(name, None))
+            spark.conf.set(name, str(value))
+
+    yield change
+    for name, value in before.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
+
+
+def _with_stored_log(spark, folder: str) -> str:
+    data = LabData(spark, folder)
+    run_translation(spark, data.path("lab_events"), data.path("case_access"), data.path("event_log"))
+    return folder
