@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from labtrail import catalog, schemas, workspace
 from labtrail.codes import LAB_ZONE
+from labtrail.outputs import Output
 from labtrail.plans import end_to_end, translation
 from labtrail.plans.incremental import IncrementalLog
 from labtrail.plans.loads import CaseProgress, DistinctTrail
@@ -15,7 +16,6 @@ from labtrail.rules import accessioning, sectioning
 from labtrail.session import build_session
 from labtrail.sinks import exports
 from labtrail.sinks.log import case_history, head, read_log
-from labtrail.sinks.outputs import Output
 from labtrail.sinks.sample import write_sample
 from labtrail.sources import feed
 from labtrail.sources.convert import convert_files
@@ -157,8 +157,10 @@ def _stream(spark, args):
         sources["case_access"] = args.access
     if args.job == "sectioning-sessions":
         options.append(sectioning.pace(read_events(spark, args.events, args.zone)))
-    layouts = {folder: dict(read_checked(spark, folder, schemas.TABLES[name]).dtypes) for name, folder in sources.items()}
-    streams = [read_stream(spark, folder, layout, args.files_per_batch, args.zone) for folder, layout in layouts.items()]
+    streams = []
+    for name, folder in sources.items():
+        layout = dict(read_checked(spark, folder, schemas.TABLES[name]).dtypes)
+        streams.append(read_stream(spark, folder, layout, args.files_per_batch, args.zone))
     job = STREAM_JOBS[args.job](spark, args.output, *options)
     job.start(*streams, every=args.every).awaitTermination()
     job.read().show(args.rows, truncate=False)

@@ -18,10 +18,9 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from labtrail.codes import Activity
 from labtrail.mining import process_tree as trees
 from labtrail.mining.aligner import SKIPPED, SURPLUS, Aligner, border_states, chained
 from labtrail.mining.process_tree import Tree
@@ -46,30 +45,11 @@ def align(counted_steps: DataFrame, model: Tree, piece_steps: int = PIECE_STEPS)
     (``offset``), its ``deviations``, and the length of the model's ``shortest_run``.
     """
     aligner = _aligner(model)
-    sizes = counted_steps.groupBy("requisitionid").agg(F.expr("sum(copies) AS steps"))
-    long_cases = Stage(sizes.where(f"steps > {piece_steps}"), "long-cases", F.expr("max(steps) AS steps"))
-    pieces = _gathered(
-        lookup(counted_steps, long_cases.rows, ["requisitionid"], "left_anti").selectExpr("*", "0L AS piece")
-    ).selectExpr("*", "0 AS entry", f"{aligner.final} AS leave")
-    if long_cases.measures["steps"]:
-        long_steps = lookup(counted_steps, long_cases.rows, ["requisitionid"], "left_semi")
-        cut = materialize(_with_transfers(_cut(long_steps, piece_steps), aligner), "pieces")
-        borders = _borders(cut.select(*_PIECE, "transfer"), math.ceil(long_cases.measures["steps"] / piece_steps), aligner)
-        pieces = pieces.unionByName(_spread(cut.drop("transfer").join(borders, _PIECE)))
-
-    @F.arrow_udf("array<struct<done: bigint, deviation: string, event_name: int>>")
-    def deviations(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        kind = pa.list_(pa.struct({"done": pa.int64(), "deviation": pa.string(), "event_name": pa.int32()}))
-        remembered = lru_cache(maxsize=10_000)(aligner.deviations)
-        for columns in batches:
-            rows = zip(*(column.to_pylist() for column in columns), strict=True)
-            yield pa.array([remembered(tuple(activities), entry, leave) for activities, entry, leave in rows], kind)
-
-    return pieces.select(
+    return _pieces(counted_steps, aligner, piece_steps).select(
         *_PIECE,
         F.expr("bigint(size(activities)) AS steps"),
         F.expr(f"piece * {piece_steps} AS offset"),
-        deviations("activities", "entry", "leave").alias("deviations"),
+        _deviations(aligner).alias("deviations"),
         F.lit(int(aligner.skips[0, aligner.final])).alias("shortest_run"),
     )
 
@@ -86,33 +66,66 @@ def fitness(aligned: DataFrame) -> DataFrame:
 
     ``fitness`` is 1 for a trace that the model allows, and 0 for one that shares nothing with it.
     """
-    tallies = {
-        f"{kind}_{activity}": f"count_if(deviation = '{kind}' AND event_name = {activity})"
-        for kind in (SKIPPED, SURPLUS)
-        for activity in Activity
-    }
-
-    def total(kind: str) -> str:
-        return " + ".join(f"{kind}_{activity}" for activity in Activity)
-
-    def listing(kind: str) -> str:
-        return "concat_ws(',', {})".format(", ".join(f"'{a}x' || nullif({kind}_{a}, 0)" for a in Activity))
-
+    tallies = (
+        aligned.selectExpr("*", "posexplode_outer(deviations) AS (nth, found)")
+        .groupBy("requisitionid", "shortest_run", "found.deviation", "found.event_name")
+        .agg(F.expr("sum(IF(nth > 0, 0, steps)) AS steps"), F.expr("count(*) AS times"))
+    )
     return (
-        aligned.selectExpr("requisitionid", "steps", "shortest_run", "posexplode_outer(deviations) AS (nth, found)")
-        .selectExpr("requisitionid", "shortest_run", "IF(nth > 0, 0, steps) AS steps", "found.*")
-        .groupBy("requisitionid", "shortest_run")
-        .agg(F.expr("sum(steps) AS steps"), *(F.expr(f"{tally} AS {name}") for name, tally in tallies.items()))
-        .selectExpr("*", f"{total(SKIPPED)} AS skipped", f"{total(SURPLUS)} AS surplus")
+        tallies.groupBy("requisitionid", "shortest_run")
+        .agg(F.expr("sum(steps) AS steps"), *_deviation_summary(SKIPPED), *_deviation_summary(SURPLUS))
         .selectExpr(
-            *("requisitionid", "steps", "steps - surplus AS matched", "skipped", "surplus"),
+            "requisitionid",
+            "steps",
+            "steps - surplus AS matched",
+            "skipped",
+            "surplus",
             "1 - (skipped + surplus) / (steps + shortest_run) AS fitness",
-            f"{listing(SKIPPED)} AS skipped_activities",
-            f"{listing(SURPLUS)} AS surplus_activities",
+            "skipped_activities",
+            "surplus_activities",
         )
     )
 
 
+def _deviation_summary(kind: str) -> list[Column]:
+    """The number of a case's deviations of one kind, and their list with one entry per activity."""
+    entries = f"collect_list(IF(deviation = '{kind}', event_name || 'x' || times, NULL))"
+    return [
+        F.expr(f"sum(IF(deviation = '{kind}', times, 0)) AS {kind}"),
+        F.expr(f"array_join(sort_array({entries}), ',') AS {kind}_activities"),
+    ]
+
+
+def _pieces(counted_steps: DataFrame, aligner: Aligner, piece_steps: int) -> DataFrame:
+    """All traces in pieces, each with its ``activities`` and its states of ``entry`` and ``leave``."""
+    sizes = counted_steps.groupBy("requisitionid").agg(F.expr("sum(copies) AS steps"))
+    long_cases = Stage(sizes.where(f"steps > {piece_steps}"), "long-cases", F.expr("max(steps) AS longest"))
+    short_steps = lookup(counted_steps, long_cases.rows, ["requisitionid"], "left_anti").selectExpr("*", "0L AS piece")
+    whole_traces = _gathered(short_steps).selectExpr("*", "0 AS entry", f"{aligner.final} AS leave")
+    if not long_cases.measures["longest"]:
+        return whole_traces
+
+    long_steps = lookup(counted_steps, long_cases.rows, ["requisitionid"], "left_semi")
+    cut = materialize(_with_transfers(_cut(long_steps, piece_steps), aligner), "pieces")
+    most_pieces = math.ceil(long_cases.measures["longest"] / piece_steps)
+    borders = _borders(cut.select(*_PIECE, "transfer"), most_pieces, aligner)
+    return whole_traces.unionByName(_spread(cut.drop("transfer").join(borders, _PIECE)))
+
+
+def _deviations(aligner: Aligner) -> Column:
+    """The deviations of each piece. Many cases have the same trace, so a task remembers its results."""
+
+    @F.arrow_udf("array<struct<done: bigint, deviation: string, event_name: int>>")
+    def deviations(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        kind = pa.list_(pa.struct({"done": pa.int64(), "deviation": pa.string(), "event_name": pa.int32()}))
+        remembered = lru_cache(maxsize=10_000)(aligner.deviations)
+        for columns in batches:
+            rows = zip(*(column.to_pylist() for column in columns), strict=True)
+            yield pa.array([remembered(tuple(activities), entry, leave) for activities, entry, leave in rows], kind)
+
+    return deviations("activities", "entry", "leave")
+
+
 def _spread(pieces: DataFrame) -> DataFrame:
     """Use all partitions: Spark would merge them by size, but the work per byte here is high."""
     return pieces.repartition(int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions")), *_PIECE)
@@ -127,11 +140,13 @@ def _gathered(steps: DataFrame) -> DataFrame:
 
 def _cut(steps: DataFrame, piece_steps: int) -> DataFrame:
     counted = with_running(steps, ["requisitionid"], ["happened_at", "event_name"], {"reached": ("sum", "copies")})
-    singly = copies.expand(counted).selectExpr("*", "1L AS copies", f"(reached - copy_no - 1) div {piece_steps} AS piece")
-    return _gathered(singly)
+    piece = f"(reached - copy_no - 1) div {piece_steps} AS piece"
+    return _gathered(copies.expand(counted).selectExpr("*", "1L AS copies", piece))
 
 
 def _with_transfers(pieces: DataFrame, aligner: Aligner) -> DataFrame:
+    """Add ``transfer``, the bytes of the table of each piece's costs between any two states."""
+
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, activities in enumerate(batch["activities"]):
@@ -142,14 +157,18 @@ def _with_transfers(pieces: DataFrame, aligner: Aligner) -> DataFrame:
 
 
 def _borders(pieces: DataFrame, most_pieces: int, aligner: Aligner) -> DataFrame:
-    """The states in which an optimal alignment enters and leaves each piece."""
+    """The states in which an optimal alignment enters and leaves each piece.
+
+    A task handles the pieces of one ``parent``. If a trace has several parents, these are pieces in their turn.
+    """
     states = aligner.final + 1
 
     def tables(group: pd.DataFrame) -> list[np.ndarray]:
         return [np.frombuffer(stored).reshape(states, states) for stored in group.sort_values("piece").transfer]
 
     def chain(group: pd.DataFrame) -> pd.DataFrame:
-        return group[["requisitionid"]].assign(piece=group.parent).head(1).assign(transfer=[chained(tables(group)).tobytes()])
+        parent = group[["requisitionid", "parent"]].head(1).rename(columns={"parent": "piece"})
+        return parent.assign(transfer=[chained(tables(group)).tobytes()])
 
     def split(group: pd.DataFrame) -> pd.DataFrame:
         passed = border_states(tables(group), group.entry.iloc[0], group.leave.iloc[0])

@@ -1,33 +1,29 @@
 """Discovery of a process tree from the event log.
 
 The method is inductive mining (Leemans, Fahland and van der Aalst, 2013): the activities are split
-by the operator that the log supports, and each part is mined in turn. The evidence is how the
-first and last steps of activities are ordered in a trace. That order survives leaving other
-activities out, so one aggregation over the log serves the whole recursion, and only a loop needs
-another, over traces cut into their repetitions. Every trace counts once however long it is, so a
-standing control case does not shape the model.
+by the operator that the log supports, and each part is mined in turn. The log itself is never
+split. One aggregation (see `labtrail.mining.evidence`) serves the whole recursion, and only a loop
+needs another, over traces cut into their repetitions.
 """
 
-from __future__ import annotations
-
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from labtrail.codes import Activity
 from labtrail.mining import process_tree as trees
+from labtrail.mining.evidence import EARLIER, FOLLOWING, LATER, Evidence, Places
 from labtrail.mining.process_tree import Tree
-from labtrail.mining.traces import activity_bit, steps
+from labtrail.mining.traces import steps
 from labtrail.operators import copies
-from labtrail.operators.sequences import with_running
 from labtrail.workspace import materialize
 
-_CODES = list(Activity)
+MODEL_COLUMNS = (
+    "node_id int, parent_id int, position int, operator string, event_name int, activity string, notation string"
+)
 
-# A set of activities, as their places in `Activity`.
-Places = Sequence[int]
+_CODES = list(Activity)
 
 
 def stored_steps(log: DataFrame) -> DataFrame:
@@ -41,9 +37,9 @@ def discover(counted_steps: DataFrame, noise: float = 0.15, rare: float = 0.02)
     Activities found in less than the share ``rare`` of cases are left out. An order, a skip or a
     repetition enters the model only if more than the share ``noise`` of the traces concerned show it.
     """
-    evidence = Evidence(counted_steps, ["requisitionid"])
-    cases = evidence.traces_with(range(len(_CODES)))
-    common = [place for place in range(len(_CODES)) if evidence.traces_with([place]) >= max(1, rare * cases)]
+    evidence, everything = Evidence(counted_steps, ["requisitionid"]), range(len(_CODES))
+    enough = max(1, rare * evidence.traces_with(everything))
+    common = np.flatnonzero(evidence.traces_with_each(everything) >= enough).tolist()
     return _mine(common, evidence, noise) if common else trees.TAU
 
 
@@ -59,103 +55,48 @@ def as_table(spark: SparkSession, model: Tree) -> DataFrame:
             add(child, number, place)
 
     add(model, None, 0)
-    return spark.createDataFrame(
-        rows, "node_id int, parent_id int, position int, operator string, event_name int, activity string, notation string"
-    )
-
-
-class Evidence:
-    """Counts of traces by what surrounds each activity in them.
-
-    For an activity in a trace, ``earlier`` is the set of activities that begin before it,
-    ``later`` the set of those that end after it, and ``following`` the set of those with any step
-    after its first. There are at most 2^16 sets per activity, which bounds what is fetched.
-    """
-
-    def __init__(self, counted_steps: DataFrame, trace: Sequence[str]):
-        self._steps, self._trace = counted_steps, trace
-        onward = Window.partitionBy(*trace).orderBy("at", "event_name", "is_last")
-        backward = Window.partitionBy(*trace).orderBy(*map(F.desc, ("at", "event_name", "is_last")))
-        passed = (Window.unboundedPreceding, -1)
-        counts = (
-            counted_steps.groupBy(*trace, "event_name")
-            .agg(F.expr("min(happened_at) first_at"), F.expr("max(happened_at) last_at"), F.expr("sum(copies) times"))
-            .selectExpr("*", f"{activity_bit('event_name')} AS bit", "stack(2, false, first_at, true, last_at) (is_last, at)")
-            .withColumn("begun", F.expr("bit_or(bit)").over(onward.rowsBetween(*passed)))
-            .withColumn("ahead", F.expr("bit_or(bit)").over(backward.rowsBetween(*passed)))
-            .selectExpr(
-                "bit",
-                """stack(2, IF(is_last, 'later', 'earlier'), coalesce(IF(is_last, ahead, begun), 0L),
-                            IF(is_last, NULL, 'following'), IF(times > 1, ahead, ahead - bit)) AS (kind, others)""",
-            )
-            .where("kind IS NOT NULL")
-            .groupBy("kind", "bit", "others")
-            .count()
-            .toArrow()
-        )
-        self._kind, self._bit, self._others, self._traces = (column.to_numpy() for column in counts.columns)
-
-    def count(self, kind: str, places: Places, others: Places, present: bool = True) -> np.ndarray:
-        """For each activity, the traces in which its set of that kind holds any of ``others``, or none."""
-        chosen = (self._kind == kind) & ((self._others & _as_set(others) != 0) == present)
-        return np.array([self._traces[chosen & (self._bit == 1 << place)].sum() for place in places])
-
-    def edges(self, kind: str, places: Places) -> np.ndarray:
-        """For each activity, the traces where none of the others is ``earlier`` (or ``later``)."""
-        return self.count(kind, places, places, present=False)
-
-    def pairs(self, kind: str, places: Places) -> np.ndarray:
-        """At [a, b], the traces in which b is in that set of a."""
-        return np.array([self.count(kind, places, [other]) for other in places]).T
-
-    def traces_with(self, places: Places) -> int:
-        """The traces with any of these activities: in each, exactly one of them comes first."""
-        return self.edges("earlier", places).sum()
-
-    def repetitions(self, body: Places, redo: Places) -> Evidence:
-        """The evidence when every uninterrupted stretch of a loop's body or redo part is a trace."""
-        bit, stretch = activity_bit("event_name"), f"stretch_{len(self._trace)}"
-        in_loop = self._steps.where(f"{bit} & {_as_set([*body, *redo])} != 0")
-        marked = in_loop.selectExpr("*", f"{bit} & {_as_set(redo)} != 0 AS in_redo")
-        so_far = {"redone": ("sum", "int(in_redo)"), "done": ("sum", "int(NOT in_redo)")}
-        cut = with_running(marked, self._trace, ["happened_at", "event_name"], so_far)
-        return Evidence(
-            cut.selectExpr(*self._steps.columns, f"IF(in_redo, -1 - done, redone) AS {stretch}"), [*self._trace, stretch]
-        )
+    return spark.createDataFrame(rows, MODEL_COLUMNS)
 
 
 def _mine(places: Places, evidence: Evidence, noise: float) -> Tree:
-    traces = evidence.traces_with(places)
-    follows = evidence.pairs("following", places)
+    """Try a choice, a sequence, a loop and parallel branches, in that order."""
+    follows = evidence.pairs(FOLLOWING, places)
+    each = evidence.traces_with_each(places)
     if len(places) == 1:
         once = trees.leaf(_CODES[places[0]])
-        return trees.loop(once) if follows[0, 0] > noise * traces else once
+        return trees.loop(once) if follows[0, 0] > noise * each[0] else once
 
-    def block(operator: str, parts: Sequence[Places]) -> Tree:
-        children = [_mine(part, evidence, noise) for part in parts]
-        skipped = [operator != trees.CHOICE and evidence.traces_with(part) < (1 - noise) * traces for part in parts]
-        return trees.combine(operator, *(trees.optional(c) if skip else c for c, skip in zip(children, skipped)))
-
-    begins_after = evidence.pairs("earlier", places)
+    begins_after = evidence.pairs(EARLIER, places)
     both = begins_after + begins_after.T
-    each = np.array([evidence.traces_with([place]) for place in places])
     together = both > noise * np.minimum.outer(each, each)
     may_precede = follows > noise * both
 
     if len(parts := _parts(places, together)) > 1:
-        return block(trees.CHOICE, parts)
+        return _block(trees.CHOICE, parts, evidence, noise)
     if len(parts := _parts(places, may_precede | ~together)) > 1:
-        return block(trees.SEQUENCE, parts)
+        return _block(trees.SEQUENCE, parts, evidence, noise)
     if redo := _redo_part(places, evidence, noise):
         body = [place for place in places if place not in redo]
         inside = evidence.repetitions(body, redo)
         return trees.loop(_mine(body, inside, noise), _mine(redo, inside, noise))
     interleaved = together & may_precede & may_precede.T
     if len(parts := _parts(places, ~interleaved)) > 1:
-        return block(trees.PARALLEL, parts)
+        return _block(trees.PARALLEL, parts, evidence, noise)
     # No operator fits all: set aside the activity whose position is least fixed.
     loosest = places[interleaved.sum(axis=1).argmax()]
-    return block(trees.PARALLEL, [[loosest], [place for place in places if place != loosest]])
+    return _block(trees.PARALLEL, [[loosest], [place for place in places if place != loosest]], evidence, noise)
+
+
+def _block(operator: str, parts: Sequence[Places], evidence: Evidence, noise: float) -> Tree:
+    """The models of ``parts`` under one operator. Outside a choice, a part that many traces lack is optional."""
+    traces = evidence.traces_with([place for part in parts for place in part])
+
+    def child(part: Places) -> Tree:
+        model = _mine(part, evidence, noise)
+        often_skipped = operator != trees.CHOICE and evidence.traces_with(part) < (1 - noise) * traces
+        return trees.optional(model) if often_skipped else model
+
+    return trees.combine(operator, *map(child, parts))
 
 
 def _parts(places: Places, linked: np.ndarray) -> list[Places]:
@@ -167,16 +108,12 @@ def _parts(places: Places, linked: np.ndarray) -> list[Places]:
 
 def _redo_part(places: Places, evidence: Evidence, noise: float) -> Places:
     """The activities that mostly occur after a trace could have ended and before it starts over."""
-    each = np.array([evidence.traces_with([place]) for place in places])
+    each = evidence.traces_with_each(places)
     always = each >= (1 - noise) * evidence.traces_with(places)
-    starting, ending = (evidence.edges(kind, places) > noise * each for kind in ("earlier", "later"))
+    starting, ending = (evidence.outermost(kind, places) > noise * each for kind in (EARLIER, LATER))
     redo = ~starting & ~ending
-    for kind, border in (("earlier", ending), ("later", starting)):
+    for kind, border in ((EARLIER, ending), (LATER, starting)):
         # Some activity of the border must lie on that side, and so must each that is never skipped.
         for wanted in (np.compress(border, places), *np.compress(border & always, places)[:, None]):
             redo &= 2 * evidence.count(kind, places, wanted) > each
     return np.compress(redo, places).tolist()
-
-
-def _as_set(places: Places) -> int:
-    return sum(1 << int(place) for place in places)

@@ -30,7 +30,9 @@ class Tree:
 
     @property
     def activities(self) -> list[int]:
-        return [self.activity] if self.operator == ACTIVITY else [a for child in self.children for a in child.activities]
+        if self.operator == ACTIVITY:
+            return [self.activity]
+        return [activity for child in self.children for activity in child.activities]
 
     @property
     def may_end(self) -> bool:
@@ -54,7 +56,8 @@ class Tree:
             for place, child in enumerate(self.children):
                 before = self.children[:place] if self.operator == PARALLEL else ()
                 after = self.children[place + 1 :] if self.operator != CHOICE else ()
-                yield from ((activity, combine(self.operator, *before, rest, *after)) for activity, rest in child.moves())
+                for activity, rest in child.moves():
+                    yield activity, combine(self.operator, *before, rest, *after)
                 if self.operator == SEQUENCE and not child.may_end:
                     return
 

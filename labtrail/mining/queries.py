@@ -24,6 +24,11 @@ def stage_waiting_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return timing.waits(log_of(LabData(spark, data_dir)))
 
 
+def station_queues_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backlogs: how many items wait for each activity at the end of each day."""
+    return timing.queues(log_of(LabData(spark, data_dir)))
+
+
 def throughput_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Finished work by month, activity and laboratory, with subtotals and a grand total."""
     return timing.throughput(log_of(LabData(spark, data_dir)))
@@ -79,7 +84,8 @@ def rule_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def process_model_discovery(spark: SparkSession, data_dir: str, noise: float = 0.15) -> DataFrame:
     """A process tree of sequences, choices, loops and parallel branches, without rare behaviour."""
-    return discovery.as_table(spark, discovery.discover(discovery.stored_steps(log_of(LabData(spark, data_dir))), noise))
+    steps = discovery.stored_steps(log_of(LabData(spark, data_dir)))
+    return discovery.as_table(spark, discovery.discover(steps, noise))
 
 
 def trace_alignments(spark: SparkSession, data_dir: str, noise: float = 0.15) -> DataFrame:

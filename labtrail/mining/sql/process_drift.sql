@@ -6,7 +6,8 @@ WITH shares AS (
     GROUP BY month_start, from_name, to_name
 )
 SELECT month_start, sum(this.transitions)::BIGINT AS transitions,
-       CASE WHEN count(earlier.share) > 0 THEN sum(abs(coalesce(this.share, 0) - coalesce(earlier.share, 0))) / 2 END AS distance
+       CASE WHEN count(earlier.share) > 0
+            THEN sum(abs(coalesce(this.share, 0) - coalesce(earlier.share, 0))) / 2 END AS distance
 FROM shares this
 FULL JOIN (SELECT * REPLACE ((month_start + INTERVAL 1 MONTH)::DATE AS month_start) FROM shares) earlier
     USING (month_start, from_name, to_name)

@@ -1,0 +1,21 @@
+WITH spells AS (
+    SELECT event_name,
+           timezone('Europe/Oslo', timezone('UTC', lag(ended_at) OVER item))::DATE AS came,
+           timezone('Europe/Oslo', timezone('UTC', started_at))::DATE AS went
+    FROM activity_instances
+    WHERE duration_s IS NOT NULL
+    WINDOW item AS (PARTITION BY requisitionid, token_id ORDER BY ended_at, event_name)
+    QUALIFY lag(ended_at) OVER item <= started_at
+), counted AS (
+    SELECT event_name, came, went, count(*) AS items FROM spells GROUP BY ALL
+), days AS (
+    SELECT event_name, unnest(generate_series(min(came), max(went), INTERVAL 1 DAY))::DATE AS work_date
+    FROM spells
+    GROUP BY event_name
+)
+SELECT event_name, work_date,
+       sum(if(came = work_date, items, 0))::BIGINT AS joined,
+       sum(if(went = work_date, items, 0))::BIGINT AS served,
+       sum(if(came <= work_date AND work_date < went, items, 0))::BIGINT AS waiting
+FROM days JOIN counted USING (event_name)
+GROUP BY event_name, work_date

@@ -1,4 +1,5 @@
-SELECT token_type, from_name, to_name, count(*) AS transitions, count(DISTINCT token_id) AS objects, avg(gap_s) AS mean_gap_s
+SELECT token_type, from_name, to_name, count(*) AS transitions, count(DISTINCT token_id) AS objects,
+       avg(gap_s) AS mean_gap_s
 FROM (
     SELECT token_type, token_id, lag(event_name) OVER item AS from_name, event_name AS to_name,
            date_diff('microsecond', lag(happened_at) OVER item, happened_at) / 1e6 AS gap_s

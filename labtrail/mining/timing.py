@@ -7,6 +7,7 @@ from labtrail.codes import LAB_ZONE, Lifecycle
 from labtrail.functions.times import calendar_month, seconds_between
 from labtrail.mining.traces import DONE
 from labtrail.operators import copies
+from labtrail.operators.balances import daily_balance
 from labtrail.operators.joins import lookup
 from labtrail.operators.quantiles import describe
 
@@ -37,26 +38,46 @@ def durations(log: DataFrame, activity_codes: DataFrame) -> DataFrame:
     )
 
 
-def waits(log: DataFrame) -> DataFrame:
-    """How long items lie idle between the end of one activity and the start of their next.
+def idle_spells(log: DataFrame) -> DataFrame:
+    """For every two consecutive `instances` of an item: from when and until when it lay idle between them.
 
     An item has at most one instance per activity, so a plain window per item stays small.
     """
     per_item = Window.partitionBy("requisitionid", "token_id").orderBy("ended_at", "event_name")
-    pairs = (
+    return (
         instances(log)
         .where("duration_s IS NOT NULL")
-        .withColumn("before", F.lag(F.struct("event_name", "ended_at")).over(per_item))
-        .where("before IS NOT NULL")
-        .withColumn("gap", seconds_between("before.ended_at", "started_at"))
-        .selectExpr("before.event_name AS from_name", "event_name AS to_name", "gap", "greatest(gap, 0D) AS wait")
+        .select(
+            F.lag("event_name").over(per_item).alias("from_name"),
+            F.col("event_name").alias("to_name"),
+            F.lag("ended_at").over(per_item).alias("idle_since"),
+            F.col("started_at").alias("idle_until"),
+        )
+        .where("from_name IS NOT NULL")
     )
+
+
+def waits(log: DataFrame) -> DataFrame:
+    """How long items lie idle between two activities. Where the two overlap, the wait counts as 0."""
+    spells = idle_spells(log).withColumn("wait", F.greatest(seconds_between("idle_since", "idle_until"), F.lit(0.0)))
     percentiles = {"median_wait_s": 50, "p90_wait_s": 90}
-    return describe(pairs, ["from_name", "to_name"], "wait", percentiles, {"overlapping": F.expr("gap < 0")}).selectExpr(
+    counts = {"overlapping": F.expr("idle_until < idle_since")}
+    return describe(spells, ["from_name", "to_name"], "wait", percentiles, counts).selectExpr(
         "from_name", "to_name", "row_count AS pairs", "overlapping", "mean AS mean_wait_s", *percentiles
     )
 
 
+def queues(log: DataFrame, zone: str = LAB_ZONE) -> DataFrame:
+    """Per activity and day: the items that joined its queue, were served, and were left waiting overnight.
+
+    An item is in the queue of the activity that it went on to, so it shows once it has got there.
+    """
+    spells = idle_spells(log).where("idle_since <= idle_until")
+    return daily_balance(spells, ["to_name"], "idle_since", "idle_until", zone).selectExpr(
+        "to_name AS event_name", "work_date", "came AS joined", "went AS served", "stayed AS waiting"
+    )
+
+
 def throughput(log: DataFrame, zone: str = LAB_ZONE) -> DataFrame:
     """Finished work by month, activity and laboratory, with subtotals and a grand total.
 

@@ -1,6 +1,6 @@
 """Flagging cases whose route, waits or staffing are unlike those of the others."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from labtrail.mining.maps import END
@@ -19,36 +19,45 @@ def score_cases(log: DataFrame, requisitions: DataFrame, tail: float = 0.01) ->
 
     - route: the least likely move between two activities, among cases of its specimen type;
     - wait: the wait that lies furthest above what that move usually takes at its priority;
-    - staffing: the activity that is least usual for the person who did it.
+    - staffing: an activity that is rare for the person who did it, or that more people shared than usual.
 
     Each score is 0 for the median case and 1 where the most unusual ``tail`` of cases begins.
     ``score`` is the greatest of the three and ``reason`` names it; above 1 the case is ``flagged``.
     """
-    work = materialize(
-        steps(log)
-        .groupBy("requisitionid", "event_name", "event_type", "username")
-        .agg(F.expr("min(happened_at) AS happened_at")),
-        "work",
+    surprises = materialize(_surprises(log, requisitions), "surprises")
+    landmarks = surprises.approxQuantile(ASPECTS, [0.5, 1 - tail], tail / 100)
+    scores = {aspect: _rescaled(aspect, *found) for aspect, found in zip(ASPECTS, landmarks, strict=True)}
+    worst = F.greatest(*(F.struct(score.alias("score"), F.lit(name).alias("reason")) for name, score in scores.items()))
+    return surprises.select(
+        "requisitionid",
+        *(score.alias(f"{aspect}_score") for aspect, score in scores.items()),
+        worst["score"].alias("score"),
+        worst["reason"].alias("reason"),
+        (worst["score"] > 1).alias("flagged"),
     )
+
+
+def _rescaled(aspect: str, usual: float = 0.0, unusual: float = 0.0) -> Column:
+    return F.greatest(F.lit(0.0), (F.col(aspect) - usual) / (unusual - usual or 1.0))
+
+
+def _surprises(log: DataFrame, requisitions: DataFrame) -> DataFrame:
+    """Per case, its greatest surprise under each aspect."""
+    first_steps = steps(log).groupBy("requisitionid", "event_name", "event_type", "username")
+    work = materialize(first_steps.agg(F.min("happened_at").alias("happened_at")), "work")
     moves = route_steps(work, requisitions).selectExpr(
-        *("requisitionid", "specimen_type", "priority", "event_name"),
+        "requisitionid",
+        "specimen_type",
+        "priority",
+        "event_name",
         f"coalesce(next_name, {END}) AS next_name",
         "log1p(hours_to_next) AS log_wait",
     )
-    surprises = materialize(
+    return (
         _move_surprises(materialize(moves, "moves"))
-        .unionByName(_staffing_surprises(work), allowMissingColumns=True)
+        .unionByName(_role_surprises(work).unionByName(_crowd_surprises(work)), allowMissingColumns=True)
         .groupBy("requisitionid")
-        .agg(*(F.expr(f"coalesce(max({aspect}), 0) AS {aspect}") for aspect in ASPECTS)),
-        "surprises",
-    )
-    scores = []
-    for aspect, found in zip(ASPECTS, surprises.approxQuantile(ASPECTS, [0.5, 1 - tail], tail / 100), strict=True):
-        usual, unusual = found or (0, 0)
-        scores.append(f"greatest(0, ({aspect} - {usual!r}D) / {unusual - usual or 1!r}D) AS {aspect}_score")
-    worst = f"greatest({', '.join(f'struct({aspect}_score AS score, {aspect!r} AS reason)' for aspect in ASPECTS)})"
-    return surprises.selectExpr("requisitionid", *scores).selectExpr(
-        "*", f"{worst}.score AS score", f"{worst}.reason AS reason", "score > 1 AS flagged"
+        .agg(*(F.expr(f"coalesce(max({aspect}), 0) AS {aspect}") for aspect in ASPECTS))
     )
 
 
@@ -62,11 +71,21 @@ def _move_surprises(moves: DataFrame) -> DataFrame:
     )
 
 
-def _staffing_surprises(work: DataFrame) -> DataFrame:
+def _role_surprises(work: DataFrame) -> DataFrame:
     rarity = _rarity(work, ["username"], "event_name", "staffing")
     return lookup(work, rarity, ["username", "event_name"]).select("requisitionid", "staffing")
 
 
+def _crowd_surprises(work: DataFrame) -> DataFrame:
+    """Minus the logarithm of the share of cases in which at least as many people took part in an activity."""
+    crowds = work.groupBy("requisitionid", "event_name").agg(F.count("username").alias("people"))
+    per_activity = Window.partitionBy("event_name")
+    as_crowded = F.sum("count").over(per_activity.orderBy(F.desc("people")))
+    surprise = F.ln(F.sum("count").over(per_activity) / as_crowded).alias("staffing")
+    rarity = crowds.groupBy("event_name", "people").count().select("event_name", "people", surprise)
+    return lookup(crowds, rarity, ["event_name", "people"]).select("requisitionid", "staffing")
+
+
 def _rarity(rows: DataFrame, given: list[str], activity: str, name: str) -> DataFrame:
     """Minus the logarithm of each activity's share among the rows that agree in ``given``."""
     counted = rows.groupBy(*given, activity).count()

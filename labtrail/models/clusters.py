@@ -33,6 +33,5 @@ def case_groups(log: DataFrame, groups: int = 8, seed: int = 0) -> DataFrame:
     )
     cases = materialize(visited, "cases").selectExpr("*", f"array({flags}) AS profile")
     centres = fit_centres(cases, "profile", groups, seed)
-    return cases.select(
-        "requisitionid", F.expr("bit_count(visited) AS activities"), nearest_centre("profile", centres).alias("cluster_no")
-    )
+    cluster = nearest_centre("profile", centres).alias("cluster_no")
+    return cases.select("requisitionid", F.expr("bit_count(visited) AS activities"), cluster)

@@ -11,6 +11,7 @@ MAIN_STATIONS = ("934", "FREM", "SECT", "FARG", "SKAN")
 
 # The weight of a past week halves in this time: slowly, so that a summer lull does not set the level.
 HALF_LIFE_WEEKS = 26
+WEEKLY_DECAY = 0.5 ** (1 / HALF_LIFE_WEEKS)
 
 
 def forecast(events: DataFrame, first_day: date, days: int, stations: Sequence[str] = MAIN_STATIONS) -> DataFrame:
@@ -19,26 +20,32 @@ def forecast(events: DataFrame, first_day: date, days: int, stations: Sequence[s
     The forecast is an exponentially weighted mean over the same weekday in all weeks from the
     station's first row up to ``first_day``. A day without rows counts as zero.
     """
-    decay = 0.5 ** (1 / HALF_LIFE_WEEKS)
+    day, weekday = F.col("day"), F.pmod("day", 7)
+    same_station = Window.partitionBy("eventcategory")
+    same_weekday = Window.partitionBy("eventcategory", weekday)
+
+    weight = F.when(day < 0, F.pow(WEEKLY_DECAY, F.floor((-day - 1) / 7))).otherwise(0)
+    weighted_load = F.sum(weight * F.col("actual")).over(same_weekday)
+    # Quiet days have no row to carry a weight, so the total comes from the geometric series.
+    past_weeks = F.floor((weekday - F.min("day").over(same_station)) / 7)
+    total_weight = (1 - F.pow(WEEKLY_DECAY, past_weeks)) / (1 - WEEKLY_DECAY)
+    return (
+        _daily_loads(events, first_day, days, stations)
+        .withColumn("forecast", F.coalesce(F.try_divide(weighted_load, total_weight), F.lit(0.0)))
+        .where(day >= 0)
+        .select("eventcategory", F.date_add(F.lit(first_day), day).alias("work_date"), "actual", "forecast")
+    )
+
+
+def _daily_loads(events: DataFrame, first_day: date, days: int, stations: Sequence[str]) -> DataFrame:
+    """Rows per station and ``day``, counted from ``first_day``. Each day to be forecast is there, busy or not."""
     recorded = events.where(F.col("eventcategory").isin(list(stations))).select(
         "eventcategory", F.datediff("eventdate", F.lit(first_day)).alias("day"), F.lit(1).alias("load")
     )
-    horizon = events.sparkSession.range(0, days, 1, 1).select(F.explode(F.lit(list(stations))), "id", F.lit(0))
-    same_weekday = Window.partitionBy("eventcategory", "weekday")
-    return (
-        recorded.where(f"day < {days}")
-        .union(horizon)
-        .groupBy("eventcategory", "day")
-        .agg(F.expr("sum(load) AS actual"))
-        .selectExpr("*", "pmod(day, 7) AS weekday")
-        .withColumn("oldest_day", F.min("day").over(Window.partitionBy("eventcategory")))
-        .withColumn("weighted", F.expr(f"sum(IF(day < 0, actual * pow({decay}, (-day - 1) div 7), 0))").over(same_weekday))
-        .where("day >= 0")
-        .selectExpr("*", f"(1 - pow({decay}, (weekday - oldest_day) div 7)) / (1 - {decay}) AS weights")
-        .select(
-            "eventcategory",
-            F.date_add(F.lit(first_day), F.expr("int(day)")).alias("work_date"),
-            "actual",
-            F.expr("coalesce(try_divide(weighted, weights), 0) AS forecast"),
-        )
+    horizon = events.sparkSession.range(0, days, 1, 1).select(
+        F.explode(F.lit(list(stations))).alias("eventcategory"),
+        F.col("id").cast("int").alias("day"),
+        F.lit(0).alias("load"),
     )
+    loads = recorded.where(F.col("day") < days).unionByName(horizon)
+    return loads.groupBy("eventcategory", "day").agg(F.sum("load").alias("actual"))

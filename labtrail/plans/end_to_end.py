@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from labtrail import schemas
 from labtrail.codes import LAB_ZONE, REVISION
+from labtrail.outputs import Output
 from labtrail.plans.translation import run_translation
-from labtrail.sinks.outputs import Output
 from labtrail.sources.convert import convert_file, list_files
 from labtrail.sources.tables import read_checked
 

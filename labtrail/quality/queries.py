@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from labtrail.plans.translation import log_of
-from labtrail.quality import estimates, inputs
+from labtrail.plans.translation import log_of, translate
+from labtrail.quality import estimates, inputs, repairs
 from labtrail.quality.log import count_defects
+from labtrail.schemas import RULE_INPUT
 from labtrail.sources.tables import LabData
+from labtrail.workspace import materialize
 
 
 def source_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,6 +27,19 @@ def untranslated_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.unknown_codes(LabData(spark, data_dir).events())
 
 
+def misbooked_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items with work booked on another case than the one they were labelled for, or on none."""
+    data = LabData(spark, data_dir)
+    return repairs.misbookings(data.events(), data.table("specimen_tokens"))
+
+
+def repaired_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The event log after misspelt codes, misbooked cases and redelivered rows have been put right."""
+    data = LabData(spark, data_dir)
+    repaired = repairs.repair(data.events(), data.table("specimen_tokens"))
+    return translate(materialize(repaired.select(*RULE_INPUT), "repaired"), data.access())
+
+
 def event_log_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The defects of the event log, per kind of event."""
     data = LabData(spark, data_dir)

@@ -1,4 +1,5 @@
-SELECT planned_minutes, count(*) AS blocks, count(overrun) AS stopped, avg(overrun) AS mean_overrun_s, max(overrun) AS max_overrun_s
+SELECT planned_minutes, count(*) AS blocks, count(overrun) AS stopped, avg(overrun) AS mean_overrun_s,
+       max(overrun) AS max_overrun_s
 FROM (
     SELECT date_diff('microsecond', r.started_at, r.ends_at) // 60000000 AS planned_minutes,
            date_diff('microsecond', r.ends_at, min(e.happened_at)) / 1e6 AS overrun

@@ -3,7 +3,11 @@ SELECT username, route, count(*) AS blocks,
        avg(abs(date_diff('microsecond', recorded, estimated)) / 1e6) AS mean_abs_error_s
 FROM (
     SELECT username, token_id AS tokenid, min(happened_at) AS estimated
-    FROM (SELECT * FROM sectioning_open_start UNION ALL SELECT * FROM sectioning_closed_start UNION ALL SELECT * FROM sectioning_quick)
+    FROM (
+        SELECT * FROM sectioning_open_start
+        UNION ALL SELECT * FROM sectioning_closed_start
+        UNION ALL SELECT * FROM sectioning_quick
+    )
     WHERE event_type = 1
     GROUP BY ALL
 )

@@ -6,11 +6,13 @@ SELECT source, column_name, sum(copies)::BIGINT AS row_count,
        max(if(value IS NULL, 0, copies)) AS top_count
 FROM (
     SELECT 'events' AS source, column_name, value, count(*) AS copies
-    FROM (SELECT COLUMNS(* EXCLUDE (loaded_at))::VARCHAR FROM lab_events) UNPIVOT INCLUDE NULLS (value FOR column_name IN (*))
+    FROM (SELECT COLUMNS(* EXCLUDE (loaded_at))::VARCHAR FROM lab_events)
+        UNPIVOT INCLUDE NULLS (value FOR column_name IN (*))
     GROUP BY ALL
     UNION ALL
     SELECT 'access', column_name, value, count(*)
-    FROM (SELECT COLUMNS(* EXCLUDE (loaded_at))::VARCHAR FROM case_access) UNPIVOT INCLUDE NULLS (value FOR column_name IN (*))
+    FROM (SELECT COLUMNS(* EXCLUDE (loaded_at))::VARCHAR FROM case_access)
+        UNPIVOT INCLUDE NULLS (value FOR column_name IN (*))
     GROUP BY ALL
 )
 GROUP BY source, column_name

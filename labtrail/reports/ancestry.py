@@ -13,7 +13,8 @@ def item_roots(specimen_tokens: DataFrame) -> DataFrame:
         "node AS tokenid", "IF(looped, NULL, anchor) AS root_tokenid", "int(steps) AS depth", "looped"
     )
     types = specimen_tokens.selectExpr("tokenid AS root_tokenid", "token_type AS root_type")
-    return lookup(ends, types, ["root_tokenid"], "left").select("tokenid", "root_tokenid", "root_type", "depth", "looped")
+    typed = lookup(ends, types, ["root_tokenid"], "left")
+    return typed.select("tokenid", "root_tokenid", "root_type", "depth", "looped")
 
 
 def episodes(requisitions: DataFrame) -> DataFrame:

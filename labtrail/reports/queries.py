@@ -3,6 +3,7 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from labtrail.reports import access, ancestry, stations, turnaround
 from labtrail.sources.tables import LabData
@@ -19,6 +20,13 @@ def turnaround_by_specimen(spark: SparkSession, data_dir: str) -> DataFrame:
     return turnaround.by_specimen(turnaround.per_case(data.events()), data.table("requisitions"))
 
 
+def turnaround_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of cases still waiting for a pathologist after each day, unfinished cases included."""
+    data = LabData(spark, data_dir)
+    last_delivery = data.table("lab_events").agg(F.max("loaded_at")).scalar()
+    return turnaround.survival(turnaround.per_case(data.events()), data.table("requisitions"), last_delivery)
+
+
 def work_in_progress_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cases coming in, going out and waiting in the laboratory, day by day."""
     return turnaround.work_in_progress(case_turnaround(spark, data_dir))

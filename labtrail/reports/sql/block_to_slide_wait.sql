@@ -7,5 +7,6 @@ FROM (
     GROUP BY ALL
 )
 LEFT JOIN timed_events cut
-    ON cut.tokenid = parent_tokenid AND cut.eventcategory = 'SECT' AND cut.eventid = 'STOP' AND cut.happened_at <= stained_at
+    ON cut.tokenid = parent_tokenid AND cut.eventcategory = 'SECT' AND cut.eventid = 'STOP'
+        AND cut.happened_at <= stained_at
 GROUP BY slide_id, parent_tokenid, stained_at

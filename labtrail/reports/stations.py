@@ -42,7 +42,8 @@ def rework(events: DataFrame, zone: str = LAB_ZONE) -> DataFrame:
 def processor_runs(events: DataFrame, pause: timedelta = timedelta(minutes=10)) -> DataFrame:
     """The batches in which each tissue processor was loaded: starts no more than ``pause`` apart."""
     pause_us = pause // timedelta(microseconds=1)
-    starts = with_cell(events.where(f"{processing.STARTED} AND machine IS NOT NULL AND happened_at IS NOT NULL"), pause_us)
+    usable = events.where(f"{processing.STARTED} AND machine IS NOT NULL AND happened_at IS NOT NULL")
+    starts = with_cell(usable, pause_us)
     runs = number_sessions(summarise_cells(starts, ["machine"]), ["machine"], pause_us)
     return (
         lookup(starts, runs.select("machine", "cell", "session_no"), ["machine", "cell"])

@@ -1,12 +1,12 @@
 """Laboratory turnaround: the time from a case's accessioning to its first assignment."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from labtrail.codes import LAB_ZONE
-from labtrail.functions.times import calendar_day, hours_between
+from labtrail.functions.times import hours_between
+from labtrail.operators.balances import daily_balance
 from labtrail.operators.quantiles import describe
-from labtrail.operators.sequences import with_previous, with_running
 from labtrail.rules import accessioning, assignment, grossing, sectioning, slides
 from labtrail.sources.tables import case_kinds
 
@@ -49,22 +49,27 @@ def by_specimen(cases: DataFrame, requisitions: DataFrame) -> DataFrame:
 
 def work_in_progress(cases: DataFrame, zone: str = LAB_ZONE) -> DataFrame:
     """For every day, quiet ones included: the `per_case` cases that came, went and stayed open."""
-    busy_days = (
-        cases.where("assigned_at IS NULL OR assigned_at >= accessioned_at")
-        .selectExpr("stack(2, accessioned_at, true, assigned_at, false) AS (at, came)")
-        .where("at IS NOT NULL")
-        .groupBy(calendar_day("at", zone).alias("day"))
-        .agg(F.expr("count_if(came) AS came"), F.expr("count_if(NOT came) AS went"))
-    )
-    years = F.year("day")
-    balanced = with_running(busy_days, [], ["day"], {"stayed": ("sum", "came - went")}, years)
-    return (
-        with_previous(balanced, [], ["day"], years)
-        .selectExpr("*", "explode(sequence(0, coalesce(datediff(day, previous.day), 1) - 1)) AS days_back")
-        .selectExpr(
-            "date_sub(day, days_back) AS work_date",
-            "IF(days_back = 0, came, 0) AS accessioned",
-            "IF(days_back = 0, went, 0) AS assigned",
-            "IF(days_back = 0, stayed, stayed - came + went) AS open_cases",
-        )
+    stays = cases.where("assigned_at IS NULL OR assigned_at >= accessioned_at")
+    days = daily_balance(stays, [], "accessioned_at", "assigned_at", zone)
+    return days.selectExpr("work_date", "came AS accessioned", "went AS assigned", "stayed AS open_cases")
+
+
+def survival(cases: DataFrame, requisitions: DataFrame, observed_until: Column) -> DataFrame:
+    """Per priority: the share of cases ``still_waiting`` after each day, by the Kaplan-Meier estimate.
+
+    Percentiles over finished cases flatter the laboratory, because the slowest cases are the ones
+    not finished yet. Here such a case counts as waiting until ``observed_until``, and is then
+    ``censored``. Only days on which cases leave have a row, and the windows see only those rows.
+    """
+    days = (
+        cases.withColumn("left_at", F.coalesce("assigned_at", observed_until))
+        .where("left_at >= accessioned_at")
+        .join(case_kinds(requisitions), "requisitionid", "left")
+        .groupBy("priority", (F.floor(hours_between("accessioned_at", "left_at") / 24) + 1).alias("day_no"))
+        .agg(F.expr("count(assigned_at) AS assigned"), F.expr("count_if(assigned_at IS NULL) AS censored"))
     )
+    per_priority = Window.partitionBy("priority")
+    at_risk = F.sum(F.col("assigned") + F.col("censored")).over(per_priority.orderBy(F.desc("day_no")))
+    still_waiting = F.product(1 - F.col("assigned") / F.col("at_risk")).over(per_priority.orderBy("day_no"))
+    counted = days.select("priority", "day_no", at_risk.alias("at_risk"), "assigned", "censored")
+    return counted.withColumn("still_waiting", still_waiting)

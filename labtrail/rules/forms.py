@@ -2,10 +2,13 @@
 
 A `RowRule` turns every matching audit row into events. A `PickRule` does so for only the earliest
 or latest matching row of each group. Conditions and values are Spark SQL expressions.
+
+A union of one filter per rule would read the audit trail once per rule. Instead a row is repeated
+for each rule that it meets, and the rule's number selects the values by a CASE expression.
 """
 
-from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections import defaultdict
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -34,6 +37,21 @@ class Event:
     at: str = "happened_at"
     workstation: str = "workstation"
 
+    def columns(self) -> dict[str, str]:
+        """The expression for each column of the log."""
+        return {
+            "event_name": f"{self.activity}",
+            "event_type": f"{self.lifecycle}",
+            "happened_at": self.at,
+            "requisitionid": "requisitionid",
+            "token_id": "requisitionid" if self.token == Token.CASE else "tokenid",
+            "token_type": f"{self.token}",
+            "revision": f"{REVISION}",
+            "username": "username",
+            "workstation": f"string({self.workstation})",
+            "lab_ref": f"int({self.lab})",
+        }
+
 
 @dataclass(frozen=True)
 class RowRule:
@@ -49,7 +67,7 @@ class PickRule:
 
     It is the first in the order of time and then ``ties``, a selection from `TIE_BREAKERS`; with
     ``latest`` it is the last. Nulls sort first, but a row without a time is picked only if its
-    group has no other.
+    group has no other. The events may use only the time and the columns in ``per`` and ``ties``.
     """
 
     where: str
@@ -71,7 +89,7 @@ def any_of(rules: Sequence[RowRule | PickRule]) -> str:
 
 def as_events(rows: DataFrame, event: Event, *also: str) -> DataFrame:
     """One event per row, in the log's ten columns and then those named in ``also``."""
-    return rows.selectExpr(*_log_columns([event]), *also)
+    return rows.selectExpr(*(f"{value} AS {name}" for name, value in event.columns().items()), *also)
 
 
 def apply_row_rules(rows: DataFrame, rules: Sequence[RowRule]) -> DataFrame:
@@ -79,47 +97,46 @@ def apply_row_rules(rows: DataFrame, rules: Sequence[RowRule]) -> DataFrame:
     return _events_of(rows.where(any_of(rules)), rules)
 
 
+def apply_pick_rules(events: DataFrame, rules: Sequence[PickRule]) -> DataFrame:
+    """The events of all ``rules``, by one scan and one shuffle. ``events`` may be a stream."""
+    by_number = [RowRule(f"rule = {number}", rule.events) for number, rule in enumerate(rules)]
+    return _events_of(pick_rows(events, rules), by_number)
+
+
 def pick_rows(events: DataFrame, rules: Sequence[PickRule]) -> DataFrame:
-    """The rows that ``rules`` pick, with the rule's index in ``rule``, by one scan and one shuffle.
+    """The rows that ``rules`` pick, with the rule's number in ``rule``.
 
-    Columns that a rule names neither in ``per`` nor in ``ties`` are null. Every task reduces its
-    rows to one candidate per group before the shuffle, so the size of a group does not matter.
+    Every task reduces its rows to one candidate per group before the shuffle, so the size of a
+    group does not matter. Columns that a rule names neither in ``per`` nor in ``ties`` are null.
     """
-    group = list(dict.fromkeys(name for rule in rules for name in rule.per))
+    keys = list(dict.fromkeys(name for rule in rules for name in rule.per))
     ties = [name for name in TIE_BREAKERS if any(name in rule.ties for rule in rules)]
-
-    def where_named(name: str, lists: Iterable[Sequence[str]]) -> str:
-        return f"{_switch('rule', [name if name in names else 'NULL' for names in lists])} AS {name}"
-
-    def restored(name: str) -> str:
-        return f"coalesce({', '.join([name] * (name in group) + [f'best.{name}'] * (name in ties))}) AS {name}"
-
-    order = ", ".join(["happened_at", *(where_named(name, (rule.ties for rule in rules)) for name in ties)])
-    latest = _switch("rule", [str(rule.latest) for rule in rules])
-    ends = dict.fromkeys(f"{'max' if rule.latest else 'min'}(IF({latest} = {rule.latest}, rank, NULL))" for rule in rules)
-    return (
-        _once_per_match(events.where(any_of(rules)), [rule.where for rule in rules], "rule")
-        .selectExpr(
-            "rule",
-            *(where_named(name, (rule.per for rule in rules)) for name in group),
-            f"struct((happened_at IS NULL) != {latest} AS timing, {order}) AS rank",
-        )
-        .groupBy(*hash_first(*group, "rule"))
-        .agg(F.expr(f"coalesce({', '.join(ends)}) AS best"))
-        .selectExpr("rule", "best.happened_at", *map(restored, dict.fromkeys([*group, *ties])))
+    latest = _choose("rule", [str(rule.latest) for rule in rules])
+
+    # The leading flag ranks a row without a time behind all others, from whichever end its rule picks.
+    order = [f"(happened_at IS NULL) != {latest} AS flag", "happened_at"]
+    order += [_null_unless_named(name, [rule.ties for rule in rules]) for name in ties]
+    candidates = _once_per_match(events.where(any_of(rules)), [rule.where for rule in rules], "rule").selectExpr(
+        "rule",
+        *(_null_unless_named(name, [rule.per for rule in rules]) for name in keys),
+        f"struct({', '.join(order)}) AS rank",
     )
 
+    extremes = {False: f"min(IF({latest}, NULL, rank))", True: f"max(IF({latest}, rank, NULL))"}
+    best = _choose("rule", [extremes[rule.latest] for rule in rules])
+    picked = candidates.groupBy(*hash_first(*keys, "rule")).agg(F.expr(f"{best} AS best"))
 
-def apply_pick_rules(events: DataFrame, rules: Sequence[PickRule]) -> DataFrame:
-    """The events of all ``rules``. ``events`` may be a stream."""
-    by_number = [RowRule(f"rule = {number}", rule.events) for number, rule in enumerate(rules)]
-    return _events_of(pick_rows(events, rules), by_number)
+    # A column can be part of one rule's key and break the ties of another.
+    values = {name: name for name in keys}
+    values |= {name: f"coalesce({name}, best.{name})" if name in keys else f"best.{name}" for name in ties}
+    return picked.selectExpr("rule", "best.happened_at", *(f"{value} AS {name}" for name, value in values.items()))
 
 
 def _events_of(matching: DataFrame, rules: Sequence[RowRule]) -> DataFrame:
     conditions = [rule.where for rule in rules for _ in rule.events]
-    events = [event for rule in rules for event in rule.events]
-    return _once_per_match(matching, conditions, "event_no").selectExpr(*_log_columns(events))
+    events = [event.columns() for rule in rules for event in rule.events]
+    columns = [f"{_choose('event_no', [event[name] for event in events])} AS {name}" for name in EVENT_LOG]
+    return _once_per_match(matching, conditions, "event_no").selectExpr(*columns)
 
 
 def _once_per_match(matching: DataFrame, conditions: Sequence[str], number: str) -> DataFrame:
@@ -131,29 +148,15 @@ def _once_per_match(matching: DataFrame, conditions: Sequence[str], number: str)
     return matching.selectExpr("*", f"explode(array({indexes})) AS {number}").where(f"{number} >= 0")
 
 
-def _log_columns(events: Sequence[Event]) -> list[str]:
-    """The columns of the log for the event whose index is in ``event_no``."""
-    values = [
-        {
-            "event_name": f"{event.activity}",
-            "event_type": f"{event.lifecycle}",
-            "happened_at": event.at,
-            "token_id": "requisitionid" if event.token == Token.CASE else "tokenid",
-            "token_type": f"{event.token}",
-            "revision": f"{REVISION}",
-            "workstation": f"string({event.workstation})",
-            "lab_ref": f"int({event.lab})",
-        }
-        for event in events
-    ]
-    return [f"{_switch('event_no', [value.get(name, name) for value in values])} AS {name}" for name in EVENT_LOG]
-
-
-def _switch(number: str, values: Sequence[str]) -> str:
-    """SQL for the value whose index is in the column ``number``."""
-    commonest, *others = (value for value, _ in Counter(values).most_common())
-    branches = [
-        f"WHEN {number} IN ({', '.join(str(index) for index, found in enumerate(values) if found == value)}) THEN {value}"
-        for value in others
-    ]
-    return f"CASE {' '.join(branches)} ELSE {commonest} END" if branches else commonest
+def _null_unless_named(name: str, names_per_rule: Sequence[Sequence[str]]) -> str:
+    return f"{_choose('rule', [name if name in names else 'NULL' for names in names_per_rule])} AS {name}"
+
+
+def _choose(number: str, values: Sequence[str]) -> str:
+    """SQL for the one of ``values`` whose index is in the column ``number``."""
+    indexes = defaultdict(list)
+    for index, value in enumerate(values):
+        indexes[value].append(str(index))
+    *others, commonest = sorted(indexes, key=lambda value: len(indexes[value]))
+    branches = " ".join(f"WHEN {number} IN ({', '.join(indexes[value])}) THEN {value}" for value in others)
+    return f"CASE {branches} ELSE {commonest} END" if others else commonest

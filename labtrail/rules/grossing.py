@@ -25,20 +25,11 @@ FIRST_ENDS = RowRule(DESCRIBED, [END])
 _CASE_AND_PERSON = ["requisitionid", "username"]
 
 
-def last_ends(events: DataFrame) -> DataFrame:
-    """Per case and person at the station: ``ended_at``, the time of their last end event, if any."""
-    first_kind = f"max(IF({DESCRIBED}, happened_at, NULL))"
-    return (
-        events.where(AT_STATION)
-        .groupBy(*_CASE_AND_PERSON)
-        .agg(F.expr(f"IF(bool_or({DESCRIBED_AGAIN}), max(happened_at), {first_kind}) AS ended_at"))
-    )
-
-
 def renewed_ends(events: DataFrame) -> DataFrame:
     """One end event per renewed description that names its case and person."""
     renewals = events.where(DESCRIBED_AGAIN).select(*_CASE_AND_PERSON, "workstation")
-    return as_events(lookup(renewals, last_ends(events), _CASE_AND_PERSON), replace(END, at="ended_at"))
+    last_entries = events.where(AT_STATION).groupBy(*_CASE_AND_PERSON).agg(F.max("happened_at").alias("ended_at"))
+    return as_events(lookup(renewals, last_entries, _CASE_AND_PERSON), replace(END, at="ended_at"))
 
 
 def ends(events: DataFrame) -> DataFrame:
@@ -49,11 +40,24 @@ def ends(events: DataFrame) -> DataFrame:
 def starts(events: DataFrame, access: DataFrame) -> DataFrame:
     """One start event per case that someone opened before finishing its grossing.
 
-    An opening precedes some end of the same person exactly if it precedes their last, so each
-    opening is compared with one row only.
+    Some opening precedes some end of the same person exactly if their first opening precedes their
+    last end. So one aggregation per case and person stands in for a join of openings with ends.
     """
+    entries = events.where(AT_STATION).selectExpr(
+        *_CASE_AND_PERSON,
+        "happened_at AS entered_at",
+        f"IF({DESCRIBED}, happened_at, NULL) AS described_at",
+        f"{DESCRIBED_AGAIN} AS renewed",
+    )
+    openings = access.selectExpr(*_CASE_AND_PERSON, "happened_at AS opened_at")
     first_openings = (
-        lookup(access.select(*_CASE_AND_PERSON, "happened_at"), last_ends(events), _CASE_AND_PERSON)
+        entries.unionByName(openings, allowMissingColumns=True)
+        .where("requisitionid IS NOT NULL AND username IS NOT NULL")
+        .groupBy(*_CASE_AND_PERSON)
+        .agg(
+            F.expr("min(opened_at) AS happened_at"),
+            F.expr("IF(bool_or(renewed), max(entered_at), max(described_at)) AS ended_at"),
+        )
         .where("happened_at < ended_at")
         .groupBy("requisitionid")
         .agg(F.expr("min(struct(happened_at, username)) AS opening"))

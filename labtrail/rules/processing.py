@@ -10,8 +10,9 @@ from labtrail.codes import Activity, Lab, Lifecycle, Token
 from labtrail.functions.times import MINUTE_US
 from labtrail.rules.forms import Event, PickRule, RowRule, pick_rows
 
-STARTED = "eventcategory = 'FREM' AND eventid = 'START'"
-STOPPED = "eventcategory = 'FREM' AND eventid = 'STOP'"
+AT_STATION = "eventcategory = 'FREM'"
+STARTED = f"{AT_STATION} AND eventid = 'START'"
+STOPPED = f"{AT_STATION} AND eventid = 'STOP'"
 
 # Whole hours and the digits after the decimal comma.
 PROGRAMME_HOURS = r"(?<![0-9])([0-9]++)(?:,([0-9]++))? timer"
@@ -25,7 +26,8 @@ _MINUTES = f"""
                 0L, (carry, digit) -> (int(digit) * 60 + carry) div 10)"""
 _END_US = f"unix_micros(happened_at) + ({_MINUTES}) * {MINUTE_US}"
 
-# Null without a time or a readable programme, and past the year 9999.
+# Null without a time or a readable programme, and past the year 9999. Filtering an array of one
+# value applies that limit without reading the programme a second time.
 PROGRAMME_END = f"timestamp_micros(get(filter(array({_END_US}), us -> us < {YEAR_10000_US}), 0))"
 
 LAST_RUN = PickRule(

@@ -5,7 +5,9 @@ FROM timed_events
 WHERE eventcategory IN ('STØP', 'IN_ATEK2_HBE') AND status <> 'STØP'
 WINDOW booking AS (PARTITION BY requisitionid, tokenid, eventid)
 QUALIFY 1 = CASE eventid
-    WHEN 'START' THEN row_number() OVER (booking ORDER BY happened_at NULLS LAST, username NULLS FIRST, workstation NULLS FIRST)
+    WHEN 'START' THEN row_number() OVER (
+        booking ORDER BY happened_at NULLS LAST, username NULLS FIRST, workstation NULLS FIRST
+    )
     WHEN 'STOP' THEN row_number() OVER (
         booking ORDER BY happened_at DESC NULLS LAST, username DESC NULLS LAST, workstation DESC NULLS LAST
     )

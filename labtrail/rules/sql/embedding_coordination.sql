@@ -5,5 +5,6 @@ FROM timed_events
 WHERE eventcategory = 'KOORD' AND eventid = 'STOP'
 QUALIFY row_number() OVER (
     PARTITION BY tokenid
-    ORDER BY happened_at DESC NULLS LAST, requisitionid DESC NULLS LAST, username DESC NULLS LAST, workstation DESC NULLS LAST
+    ORDER BY happened_at DESC NULLS LAST, requisitionid DESC NULLS LAST, username DESC NULLS LAST,
+             workstation DESC NULLS LAST
 ) = 1

@@ -10,6 +10,7 @@ FROM (
     WHERE eventcategory = 'FREM' AND eventid = 'START'
     QUALIFY row_number() OVER (
         PARTITION BY requisitionid, tokenid
-        ORDER BY happened_at DESC NULLS LAST, username DESC NULLS LAST, workstation DESC NULLS LAST, status DESC NULLS LAST
+        ORDER BY happened_at DESC NULLS LAST, username DESC NULLS LAST, workstation DESC NULLS LAST,
+                 status DESC NULLS LAST
     ) = 1
 )

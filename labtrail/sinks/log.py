@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from labtrail.codes import Activity
 from labtrail.operators import copies
+from labtrail.outputs import Output
 from labtrail.schemas import EVENT_LOG
-from labtrail.sinks.outputs import Output
 from labtrail.sinks.tables import CountedTable
 from labtrail.sources.tables import read_checked
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from labtrail.operators.joins import lookup
 from labtrail.operators.sampling import stratified_sample
-from labtrail.sinks.outputs import Output, current_folders
+from labtrail.outputs import Output, current_folders
 
 
 def sample_cases(log: DataFrame, requisitions: DataFrame, fraction: float, seed: int) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from labtrail.operators import copies
 from labtrail.operators.joins import restrict
-from labtrail.sinks.outputs import Output
+from labtrail.outputs import Output
 
 MAX_PARTS = 16
 

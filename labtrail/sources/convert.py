@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from labtrail.files import Location
-from labtrail.sinks.outputs import Output
+from labtrail.outputs import Output
 
 logger = logging.getLogger(__name__)
 

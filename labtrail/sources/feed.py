@@ -10,7 +10,7 @@ from labtrail import schemas
 from labtrail.codes import LAB_ZONE
 from labtrail.functions import parsing
 from labtrail.functions.times import instant
-from labtrail.sinks.outputs import Output, current_folders
+from labtrail.outputs import Output, current_folders
 from labtrail.sources.tables import read_checked
 
 logger = logging.getLogger(__name__)

@@ -6,8 +6,8 @@ from labtrail import schemas
 from labtrail.codes import LAB_ZONE
 from labtrail.files import Location
 from labtrail.functions.times import instant
+from labtrail.outputs import current_folders
 from labtrail.schemas import Layout, SchemaError
-from labtrail.sinks.outputs import current_folders
 
 
 def check_layout(found: DataFrame, layout: Layout, name: str) -> Layout:

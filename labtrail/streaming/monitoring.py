@@ -102,11 +102,10 @@ class IhcRuns(MergeJob):
     def _merge(self, batch: DataFrame, label: str) -> None:
         self._bookings.append(batch, label)
         first_day, last_day = batch.selectExpr("min(day) - 1", "max(day) + 1").first()
-        needed = batch.select("tokenid", "day").distinct().selectExpr(
-            "tokenid",
-            "stack(5, 'START', day - 1, 'START', day, 'STOP', day - 1, 'STOP', day, 'STOP', day + 1) AS (eventid, day)",
-        )
-        nearby = restrict(self._bookings.read().where(F.col("day").between(first_day, last_day)), needed, needed.columns)
+        around = "stack(5, 'START', day - 1, 'START', day, 'STOP', day - 1, 'STOP', day, 'STOP', day + 1)"
+        needed = batch.selectExpr("tokenid", f"{around} AS (eventid, day)")
+        bookings = self._bookings.read().where(F.col("day").between(first_day, last_day))
+        nearby = restrict(bookings, needed, needed.columns)
         starts = nearby.where("eventid = 'START'").selectExpr("tokenid", "happened_at AS started_at")
         stops = nearby.where("eventid = 'STOP'").selectExpr("tokenid", "happened_at AS next_stop")
         runs = as_of(starts, stops, ["tokenid"], "started_at", "next_stop", forward=True, strict=True).selectExpr(

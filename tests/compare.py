@@ -4,9 +4,11 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from labtrail.definitions import with_definitions
 from labtrail.schemas import TABLES
 
 
@@ -26,6 +28,11 @@ def run_sql(data_dir: Path | str, statement: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def query_definitions(data_dir: Path | str, statement: str) -> pd.DataFrame:
+    """The result of a statement that may use the definitions as if they were tables."""
+    return run_sql(data_dir, with_definitions(statement)).to_pandas()
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Same columns, types and rows in any order. Floating-point values may differ in the last digits."""
     actual, expected = _canonical(actual), _canonical(expected)

@@ -15,6 +15,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": 8,
         "spark.driver.memory": "6g",
+        # Tests run many short queries, for which the JVM's optimising compiler never pays off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.checkpoint.dir": tmp_path_factory.mktemp("shared"),
         "spark.sql.warehouse.dir": tmp_path_factory.mktemp("warehouse"),
         "spark.ui.showConsoleProgress": "false",

@@ -9,7 +9,8 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from labtrail.codes import Activity
-from labtrail.schemas import EVENT_LOG, TABLES, Layout
+from labtrail.functions.times import DAY_NS
+from labtrail.schemas import EVENT_LOG, ID_COLUMNS, TABLES, Layout
 from labtrail.sources.tables import with_happened_at
 
 ARROW_TYPES = {
@@ -90,6 +91,22 @@ def write_lab(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def write_export(rows: list[dict], layout: Layout, path: Path, id_offset: int = 2**63) -> str:
+    """Write rows as the source system does: with a nanosecond time of day, and unsigned ids."""
+    table, columns = arrow_table(rows, layout), {}
+    for name in layout:
+        values = table[name].to_pylist()
+        if name in ID_COLUMNS:
+            columns[name] = pa.array([None if value is None else value + id_offset for value in values], pa.uint64())
+        elif name == "eventtime":
+            in_one_day = [value if value is not None and 0 <= value < DAY_NS else None for value in values]
+            columns[name] = pa.array(in_one_day, pa.time64("ns"))
+        else:
+            columns[name] = table[name]
+    pq.write_table(pa.table(columns), path, row_group_size=500)
+    return str(path)
+
+
 def activity_codes() -> list[dict]:
     return [{"event_name": int(code), "activity": code.name.capitalize().replace("_", ", ")} for code in Activity]
 
@@ -144,7 +161,8 @@ def messy_tables(seed: int, size: int = 2500) -> dict[str, list[dict]]:
         for user, (pace, status) in enumerate((pace, s) for pace in (7, 45, 400, 5000) for s in ("SNHIST", None))
         for _ in range(12)
     ]
-    ids = ["7", " 007 ", str(2**64 - 1), "7", "8", "9", str(2**63), str(2**64), "-1", "+1", "1.0", "1\n", "٣", " ", None]
+    good_ids = ["7", " 007 ", str(2**64 - 1), "7", "8", "9", str(2**63)]
+    any_ids = [*good_ids, str(2**64), "-1", "+1", "1.0", "1\n", "٣", " ", None]
     dates = ["2024-10-27"] * 6 + [" 2024-03-31 ", "1999-12-31", "1899-12-31", "2024-02-30", "2024-3-7", "", None]
     times = ["02:30:00", "9000000000999", "0", " 23:59:59"] * 2 + ["24:00:00", "86400000000000", "9:05", "1e3", None]
     return {
@@ -153,7 +171,7 @@ def messy_tables(seed: int, size: int = 2500) -> dict[str, list[dict]]:
         "site_feed": [
             audit_row()
             | {"line_id": line, "eventdate": draw.choice(dates), "eventtime": draw.choice(times)}
-            | {name: draw.choice(ids[: draw.choice([7, 15])]) for name in ("requisitionid", "tokenid", "username")}
+            | {name: draw.choice(draw.choice([good_ids, any_ids])) for name in ("requisitionid", "tokenid", "username")}
             for line in range(size // 2)
         ],
         "requisitions": [
@@ -170,6 +188,7 @@ def messy_tables(seed: int, size: int = 2500) -> dict[str, list[dict]]:
         "specimen_tokens": [
             {
                 "tokenid": token,
+                "requisitionid": key(120),
                 "token_type": sometimes(draw.choice([1, 2, 3, 3])),
                 "parent_tokenid": draw.choice([token + 1, token + 1, key(70)]),
             }
