@@ -49,6 +49,11 @@ def messy_lab(spark, tmp_path_factory) -> str:
     return _with_stored_log(spark, write_lab(tmp_path_factory.mktemp("messy"), **messy_tables(seed=1)))
 
 
+@pytest.fixture(params=["sample_lab", "messy_lab"])
+def any_lab(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def empty_lab(spark, tmp_path_factory) -> str:
     return _with_stored_log(spark, write_lab(tmp_path_factory.mktemp("empty")))
