@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import copy
 import uuid
 
 from pyspark.sql import SparkSession
@@ -12,12 +13,15 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
-        self._spark = spark
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        self._to_hadoop = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._hadoop_path = self._to_hadoop(self.path)
         self._fs = self._hadoop_path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def __truediv__(self, name: str) -> Location:
-        return Location(self._spark, f"{self.path}/{name}")
+        child = copy.copy(self)
+        child.path = f"{self.path}/{name}"
+        child._hadoop_path = self._to_hadoop(child.path)
+        return child
 
     def exists(self) -> bool:
         return self._fs.exists(self._hadoop_path)

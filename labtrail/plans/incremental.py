@@ -89,14 +89,17 @@ class _Update:
         opened = accessioning.opened_starts(self._within(trail, "opening"), self._within(openings, "opening"))
         moved_openings = self._staged(copies.net(self._replacing("opening", opened), "copies"))
         parts = [
-            _counted(standalone_events(self._events), "row"),
             self._replacing("case", reduce(DataFrame.unionByName, case_events)),
             self._replacing("block", apply_pick_rules(self._within(trail, "block"), BLOCK_PICKS), "token_id"),
             self._replacing("technician", sectioning.estimated_events(self._within(trail, "technician"))),
             moved_openings,
             self._manual_start_changes(accessioning.registrations(trail), moved_openings),
         ]
-        return copies.net(reduce(DataFrame.unionByName, parts), "copies")
+        # Most redone events equal the stored ones, and cancel out instead of being written twice.
+        corrections = reduce(DataFrame.unionByName, parts)
+        if self._stored is not None:
+            corrections = copies.net(corrections, "copies")
+        return _counted(standalone_events(self._events), "row").unionByName(corrections)
 
     def discard(self) -> None:
         for stage in self._stages:

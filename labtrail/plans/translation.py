@@ -75,6 +75,12 @@ def log_of(data: LabData) -> DataFrame:
     return translate(data.events(), data.access())
 
 
+def stored_log_of(data: LabData, *columns: str) -> DataFrame:
+    """`log_of`, or only some of its columns, for work that reads it more than once."""
+    log = log_of(data).select(*(columns or ["*"]))
+    return log if data.has("event_log") else materialize(log, "log")
+
+
 def with_case_tokens(log: DataFrame) -> DataFrame:
     """The log in its earlier form: the case stands in for every item, and assignments to recipients come twice."""
     repeats = F.expr(f"explode(IF(event_name = {Activity.RECIPIENT_ASSIGNMENT}, array(1, 2), array(1)))")

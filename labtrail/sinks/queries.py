@@ -2,23 +2,23 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from labtrail.plans.translation import log_of
+from labtrail.plans.translation import stored_log_of
 from labtrail.sinks import exports, sample
 from labtrail.sources.tables import LabData
-from labtrail.workspace import materialize, new_folder
+from labtrail.workspace import new_folder
 
 
 def event_log_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the event log as CSV, and return the records as read back from the files."""
     data, output = LabData(spark, data_dir), new_folder(spark, "csv")
-    exports.export_csv(log_of(data), data.table("activity_codes"), output)
+    exports.export_csv(stored_log_of(data, *exports.EXPORTED), data.table("activity_codes"), output)
     return exports.read_csv_export(spark, output)
 
 
 def event_log_xes_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the event log as XES, and return a summary of each trace found in the files."""
     data, output = LabData(spark, data_dir), new_folder(spark, "xes")
-    log = log_of(data)
+    log = stored_log_of(data, *exports.EXPORTED)
     exports.export_xes(log, data.table("activity_codes"), output)
     return exports.summarise_xes_export(spark, output, dict(log.dtypes)["requisitionid"])
 
@@ -26,5 +26,5 @@ def event_log_xes_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def case_sample_log(spark: SparkSession, data_dir: str, fraction: float = 0.1, seed: int = 0) -> DataFrame:
     """Store a sample of whole cases, stratified by specimen type, and list the cases found in it."""
     data, output = LabData(spark, data_dir), new_folder(spark, "sample")
-    sample.write_sample(materialize(log_of(data), "log"), data.table("requisitions"), output, fraction, seed)
+    sample.write_sample(stored_log_of(data), data.table("requisitions"), output, fraction, seed)
     return sample.summarise_sample(spark, output)

@@ -85,7 +85,9 @@ class AppendTable:
 
     def _write(self, rows: DataFrame) -> str:
         ordered = rows.sortWithinPartitions(*self._sort_by) if self._sort_by else rows
-        return self.output.write_part(ordered.write.parquet)
+        part = self.output.new_part()
+        ordered.write.parquet(self.output.folder(part))
+        return part
 
 
 class CountedTable(AppendTable):
@@ -144,9 +146,9 @@ class KeyedTable(AppendTable):
         return resolved.where("NOT _deleted")
 
     def _resolve(self, stored: DataFrame) -> DataFrame:
-        values = ", ".join(name for name in stored.columns if name not in self.keys)
-        newest = stored.groupBy(*self.keys).agg(F.expr(f"max_by(struct({values}), _version) AS _newest"))
-        return newest.select(*self.keys, "_newest.*").select(*stored.columns)
+        # A key occurs once per version, so all values come from the same row.
+        newest = [F.max_by(name, "_version").alias(name) for name in stored.columns if name not in self.keys]
+        return stored.groupBy(*self.keys).agg(*newest).select(*stored.columns)
 
 
 def _types(schema: StructType) -> dict[str, str]:

@@ -66,15 +66,12 @@ def ingest(spark: SparkSession, feed_path: str, output_path: str, zone: str = LA
     feed = read_checked(spark, feed_path, schemas.TABLES["site_feed"])
     tables = {"accepted": accepted_lines(feed, zone), "quarantine": rejected_lines(feed)}
     received, written = feed.count(), {}
-
-    def write(folder: str) -> None:
+    with Output(spark, output_path).replacing() as folder:
         for name, rows in tables.items():
             rows.write.parquet(f"{folder}/{name}")
             written[name] = spark.read.schema(rows.schema).parquet(f"{folder}/{name}").count()
         if sum(written.values()) != received:
             raise RuntimeError(f"{feed_path} has {received} lines, but the tables written hold {written}")
-
-    Output(spark, output_path).replace(write)
     counts = FeedCounts(received, written["accepted"], written["quarantine"])
     logger.info("ingested %s: %s", feed_path, counts)
     return counts

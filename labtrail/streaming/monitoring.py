@@ -12,30 +12,35 @@ from labtrail.reports.turnaround import MILESTONES, milestone
 from labtrail.rules import slides
 from labtrail.schemas import AUDIT_TRAIL
 from labtrail.sinks.tables import AppendTable, KeyedTable
-from labtrail.streaming.job import MergeJob, UpsertJob
+from labtrail.streaming.job import MergeJob
 
 
-class HourlyStationLoad(UpsertJob):
+class HourlyStationLoad(MergeJob):
     """Counts audit rows per UTC hour and station, and redelivered rows only once.
 
-    Remarks can be very long, so the state remembers them by their SHA-256 digest.
+    The state remembers each row by its SHA-256 digest, with the times of the first and the last
+    batch that held it. It is new if they are the same. Unlike ``dropDuplicates``, this aggregation
+    merges the copies of a row before the shuffle, however many there are.
     """
 
     keys = ("hour_start", "eventcategory")
 
     def _updates(self, events: DataFrame) -> DataFrame:
+        digest = F.unhex(F.sha2(F.to_json(F.struct(*AUDIT_TRAIL)), 256))
         return (
             events.where("happened_at IS NOT NULL")
-            .withColumn("info", F.expr("unhex(sha2(info, 256))"))
-            .dropDuplicates(list(AUDIT_TRAIL))
-            .groupBy(period_start("happened_at", HOUR_US).alias("hour_start"), "eventcategory")
-            .agg(
-                F.expr("count(*) AS events"),
-                F.expr("count_if(eventid = 'START') AS starts"),
-                F.expr("count_if(eventid = 'STOP') AS stops"),
-            )
+            .withColumns({"digest": digest, "batch_at": F.current_timestamp()})
+            .groupBy(period_start("happened_at", HOUR_US).alias("hour_start"), "eventcategory", "eventid", "digest")
+            .agg(F.expr("min(batch_at) = max(batch_at) AS is_new"))
+            .where("is_new")
+            .select(*self.keys, "eventid")
         )
 
+    def _merge(self, batch: DataFrame, label: str) -> None:
+        counts = {"events": "1L", "starts": "bigint(eventid <=> 'START')", "stops": "bigint(eventid <=> 'STOP')"}
+        rows = batch.selectExpr(*self.keys, *(f"{count} AS {name}" for name, count in counts.items()))
+        self._result.merge(rows, [F.sum(name).alias(name) for name in counts], label)
+
 
 class OverdueCases(MergeJob):
     """Keeps an alert for each case that reached no pathologist within ``allowed`` of its accessioning.

@@ -10,7 +10,7 @@ import pytest
 
 from labtrail.plans.translation import log_of
 from labtrail.schemas import TABLES
-from labtrail.sinks import exports, queries
+from labtrail.sinks import case_files, exports, queries
 from labtrail.sources.tables import LabData
 from tests.compare import query_definitions
 from tests.lab import frame, log_of_traces, rows_of
@@ -31,6 +31,12 @@ def codes(spark):
     return frame(spark, [{"event_name": 50, "activity": AWKWARD_LABEL}], TABLES["activity_codes"])
 
 
+@pytest.fixture(params=[case_files.LONG_CASE_EVENTS, 20], ids=["as rows", "as passages"])
+def long_case(request, monkeypatch):
+    monkeypatch.setattr(case_files, "LINES_PER_PASSAGE", 3)
+    return request.param
+
+
 def expected_events(log) -> Counter:
     """Case, label, transition, time and user of the events that can be exported. Unlabelled codes stay numbers."""
     rows = rows_of(log, "requisitionid", "event_name", "event_type", "happened_at", "username")
@@ -51,8 +57,8 @@ def assert_whole_and_in_order(traces: list[list[tuple]]) -> None:
     assert all([event[3] for event in trace] == sorted(event[3] for event in trace) for trace in traces)
 
 
-def test_csv_keeps_each_case_in_one_file_in_time_order(log, codes, tmp_path):
-    export = exports.export_csv(log, codes, str(tmp_path))
+def test_csv_keeps_each_case_in_one_file_in_time_order(log, codes, tmp_path, long_case):
+    export = exports.export_csv(log, codes, str(tmp_path), long_case)
     traces = {}
     for file in Path(export.folder).glob("*.csv"):
         with file.open(encoding="utf-8", newline="") as text:
@@ -66,9 +72,9 @@ def test_csv_keeps_each_case_in_one_file_in_time_order(log, codes, tmp_path):
     assert export.left_out > 0
 
 
-def test_xes_is_well_formed_with_one_trace_per_case(spark, log, codes, tmp_path):
+def test_xes_is_well_formed_with_one_trace_per_case(spark, log, codes, tmp_path, long_case):
     exports.export_xes(log_of_traces(spark, [[20]]), codes, str(tmp_path))
-    export = exports.export_xes(log, codes, str(tmp_path))
+    export = exports.export_xes(log, codes, str(tmp_path), long_case)
     traces = []
     for file in Path(export.folder).glob("*.xes"):
         for trace in ElementTree.parse(file).getroot().iter(f"{XES}trace"):
