@@ -16,6 +16,7 @@ from labtrail.rules import accessioning, sectioning
 from labtrail.session import build_session
 from labtrail.sinks import exports
 from labtrail.sinks.log import case_history, head, read_log
+from labtrail.sinks.objects import export_objects
 from labtrail.sinks.sample import write_sample
 from labtrail.sources import feed
 from labtrail.sources.convert import convert_files
@@ -140,6 +141,14 @@ def _export(spark, args):
     export(read_log(spark, args.log), codes, args.output)
 
 
+@command("export-objects", "log", "specimen_tokens", "activity_codes", "output")
+def _export_objects(spark, args):
+    """Export a stored log in object-centric form, with cases, containers, blocks and slides as objects."""
+    tokens = read_checked(spark, args.specimen_tokens, schemas.TABLES["specimen_tokens"])
+    codes = read_checked(spark, args.activity_codes, schemas.TABLES["activity_codes"])
+    print(export_objects(read_log(spark, args.log), tokens, codes, args.output))
+
+
 @command("sample", "log", "requisitions", "output", "--fraction", "--seed")
 def _sample(spark, args):
     """Store a stratified sample of whole cases from a stored log."""

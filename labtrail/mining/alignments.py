@@ -27,6 +27,7 @@ from labtrail.mining.process_tree import Tree
 from labtrail.operators import copies
 from labtrail.operators.joins import lookup
 from labtrail.operators.sequences import with_running
+from labtrail.session import shuffle_partitions
 from labtrail.workspace import Stage, materialize
 
 logger = logging.getLogger(__name__)
@@ -128,7 +129,7 @@ def _deviations(aligner: Aligner) -> Column:
 
 def _spread(pieces: DataFrame) -> DataFrame:
     """Use all partitions: Spark would merge them by size, but the work per byte here is high."""
-    return pieces.repartition(int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions")), *_PIECE)
+    return pieces.repartition(shuffle_partitions(pieces.sparkSession), *_PIECE)
 
 
 def _gathered(steps: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ needs another, over traces cut into their repetitions.
 from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from labtrail.codes import Activity
@@ -19,8 +20,16 @@ from labtrail.mining.traces import steps
 from labtrail.operators import copies
 from labtrail.workspace import materialize
 
-MODEL_COLUMNS = (
-    "node_id int, parent_id int, position int, operator string, event_name int, activity string, notation string"
+MODEL_SCHEMA = pa.schema(
+    {
+        "node_id": pa.int32(),
+        "parent_id": pa.int32(),
+        "position": pa.int32(),
+        "operator": pa.string(),
+        "event_name": pa.int32(),
+        "activity": pa.string(),
+        "notation": pa.string(),
+    }
 )
 
 _CODES = list(Activity)
@@ -55,7 +64,7 @@ def as_table(spark: SparkSession, model: Tree) -> DataFrame:
             add(child, number, place)
 
     add(model, None, 0)
-    return spark.createDataFrame(rows, MODEL_COLUMNS)
+    return spark.createDataFrame(pa.table(list(zip(*rows, strict=True)), schema=MODEL_SCHEMA))
 
 
 def _mine(places: Places, evidence: Evidence, noise: float) -> Tree:

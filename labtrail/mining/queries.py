@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labtrail.mining import alignments, conformance, discovery, maps, timing, traces
+from labtrail.mining import alignments, conformance, discovery, maps, slides, timing, traces
 from labtrail.plans.translation import log_of
 from labtrail.sources.tables import LabData, case_kinds
 
@@ -76,6 +76,12 @@ def urgent_case_traces(spark: SparkSession, data_dir: str, priority: str = "urge
     return traces.numbered_histories(log_of(data), cohort)
 
 
+def slide_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One unbroken trace per slide, which inherits the work on its block and its case."""
+    data = LabData(spark, data_dir)
+    return slides.journeys(log_of(data), data.table("specimen_tokens"))
+
+
 def rule_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cases that break the expected order of activities or its time limits."""
     data = LabData(spark, data_dir)

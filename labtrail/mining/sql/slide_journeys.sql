@@ -1,0 +1,18 @@
+WITH RECURSIVE descent AS (
+    SELECT tokenid, tokenid AS block_id FROM specimen_tokens WHERE token_type = 2
+    UNION ALL
+    SELECT child.tokenid, block_id
+    FROM descent JOIN specimen_tokens child ON child.parent_tokenid = descent.tokenid AND child.token_type = 3
+), sources AS (
+    SELECT tokenid AS slide_id, unnest([0, 2, 3]) AS token_type, unnest([requisitionid, block_id, tokenid]) AS token_id
+    FROM specimen_tokens slide LEFT JOIN descent USING (tokenid)
+    WHERE slide.token_type = 3
+), first_steps AS (
+    SELECT token_type, token_id, event_name, min(happened_at) AS happened_at
+    FROM event_log
+    WHERE event_type IN (0, 2) AND happened_at IS NOT NULL
+    GROUP BY ALL
+)
+SELECT slide_id, (row_number() OVER (PARTITION BY slide_id ORDER BY happened_at, event_name))::INTEGER AS seq_no,
+       event_name, happened_at, token_type, token_id
+FROM sources JOIN first_steps USING (token_type, token_id)

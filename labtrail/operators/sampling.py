@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labtrail.operators.sequences import with_running
+from labtrail.session import shuffle_partitions
 
 # The fraction is applied in whole billionths, so that 0.1 of 30 is exactly 3.
 RESOLUTION = 10**9
@@ -20,9 +21,9 @@ def stratified_sample(rows: DataFrame, strata: Sequence[str], key: str, fraction
     if not 0 <= fraction <= 1:
         raise ValueError(f"the fraction must be from 0 to 1, not {fraction}")
     step = int(fraction * RESOLUTION + 0.5)
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shuffled = rows.selectExpr("*", f"xxhash64({seed:d}L, {key}) AS _lot")
-    slices = F.shiftright("_lot", 60 - partitions.bit_length())
+    # The leading bits of the hash cut every stratum into 16 to 32 slices for each task.
+    slices = F.shiftright("_lot", 60 - shuffle_partitions(rows.sparkSession).bit_length())
     placed = with_running(shuffled, strata, ["_lot", key], {"_turn": ("sum", "1")}, slices)
     offset = f"pmod(xxhash64({', '.join([f'{seed:d}L', *strata])}), {RESOLUTION})"
     return placed.where(f"(_turn % {RESOLUTION} * {step} + {offset}) % {RESOLUTION} < {step}").select(*rows.columns)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from labtrail.functions.keys import hash_first
 from labtrail.functions.times import DAY_US, HOUR_US, MINUTE_US, period_number
+from labtrail.session import shuffle_partitions
 
 SLICES_PER_PARTITION = 32
 
@@ -26,8 +27,7 @@ _COMBINE = {"sum": "coalesce({0} + {1}, {0}, {1})", "min": "least({0}, {1})", "m
 
 def slice_length_us(spark: SparkSession) -> int:
     """An hour, or as little as a minute where that is needed to spread a year over all tasks."""
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(MINUTE_US, min(HOUR_US, 365 * DAY_US // (SLICES_PER_PARTITION * partitions)))
+    return max(MINUTE_US, min(HOUR_US, 365 * DAY_US // (SLICES_PER_PARTITION * shuffle_partitions(spark))))
 
 
 def with_previous(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labtrail.codes import LAB_ZONE, Activity
+from labtrail.files import Location
 from labtrail.rules import accessioning, assignment, containers, embedding, grossing, processing, sectioning, slides
 from labtrail.rules.forms import any_of, apply_pick_rules, apply_row_rules
 from labtrail.schemas import RULE_INPUT
@@ -36,6 +37,9 @@ RECOGNISED = (
 # The audit rows, about a seventh of all, whose rules go over them more than once.
 REVISITED = f"{accessioning.REGISTERED} OR ({grossing.AT_STATION}) OR ({sectioning.STOPPED})"
 
+# From this size of the audit trail, copying those rows out costs less than scanning for them again and again.
+STAGING_BYTES = 64 * 2**20
+
 
 def standalone_events(events: DataFrame) -> DataFrame:
     """The events that follow from a single audit row. Rows that arrive later never change them."""
@@ -59,20 +63,26 @@ def translate(events: DataFrame, access: DataFrame, *, staged: bool = False) ->
     """The whole event log, by default as one lazy plan that runs no job until it is used.
 
     With ``staged``, the `REVISITED` rows are first copied to a working table. The audit trail is
-    then scanned only three times in all, which pays where it lies on remote storage.
+    then scanned only three times in all: for them, for the row rules and for the pick rules.
     """
     return standalone_events(events).unionByName(contextual_events(events, access, staged=staged))
 
 
+def translate_files(spark: SparkSession, events_path: str, access_path: str, zone: str = LAB_ZONE) -> DataFrame:
+    """The event log of the sources at these paths, staged unless the audit trail is small."""
+    events, access = read_events(spark, events_path, zone), read_access(spark, access_path, zone)
+    return translate(events, access, staged=Location(spark, events_path).size() >= STAGING_BYTES)
+
+
 def log_of(data: LabData) -> DataFrame:
     """The event log of a data folder.
 
     If a log has been stored there as the table ``event_log``, it is read. Otherwise this is the
-    lazy translation, from which Spark drops the rules that a query does not need.
+    translation, from which Spark drops the rules that a query does not need.
     """
     if data.has("event_log"):
         return read_log(data.spark, data.path("event_log"))
-    return translate(data.events(), data.access())
+    return translate_files(data.spark, data.path("lab_events"), data.path("case_access"), data.zone)
 
 
 def stored_log_of(data: LabData, *columns: str) -> DataFrame:
@@ -98,7 +108,7 @@ def run_translation(
     notes: dict | None = None,
 ) -> str:
     """Translate both sources and store the log, replacing earlier output. Returns its folder."""
-    log = translate(read_events(spark, events_path, zone), read_access(spark, access_path, zone), staged=True)
+    log = translate_files(spark, events_path, access_path, zone)
     return write_log(with_case_tokens(log) if case_tokens else log, output_path, notes)
 
 

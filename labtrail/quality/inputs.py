@@ -1,4 +1,4 @@
-"""What is wrong with the sources: missing and dirty values, late rows and unknown codes."""
+"""What is wrong with the sources: missing and dirty values, late rows, unknown codes and double bookings."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -56,6 +56,23 @@ def unknown_codes(events: DataFrame) -> DataFrame:
     )
 
 
+def double_bookings(events: DataFrame) -> DataFrame:
+    """The actions on a case or item that were booked at one instant under more than one name.
+
+    In the log they look like a handover between two people, and they credit the work to both.
+    """
+    return (
+        events.dropna(subset=["requisitionid", "username", "happened_at"])
+        .groupBy("requisitionid", "tokenid", "eventcategory", "eventid", "happened_at")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.min("username").alias("lowest_user"),
+            F.max("username").alias("highest_user"),
+        )
+        .where("lowest_user != highest_user")
+    )
+
+
 def _as_cell(name: str, kind: str) -> str:
     """A value as a number or else as text, whichever is cheaper to group by."""
     number = {"int": f"bigint(`{name}`)", "bigint": f"`{name}`", "date": f"bigint(unix_date(`{name}`))"}.get(kind)

@@ -27,6 +27,11 @@ def untranslated_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.unknown_codes(LabData(spark, data_dir).events())
 
 
+def double_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Actions that were booked at one instant under more than one name."""
+    return inputs.double_bookings(LabData(spark, data_dir).events())
+
+
 def misbooked_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Items with work booked on another case than the one they were labelled for, or on none."""
     data = LabData(spark, data_dir)

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labtrail.reports import access, ancestry, stations, turnaround
+from labtrail.reports import access, ancestry, staff, stations, turnaround
 from labtrail.sources.tables import LabData
 
 
@@ -63,6 +63,11 @@ def approx_distinct_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     return stations.approximate_volumes(LabData(spark, data_dir).events())
 
 
+def staff_shifts(spark: SparkSession, data_dir: str, rest: timedelta = timedelta(hours=6)) -> DataFrame:
+    """The shifts that each person worked, rebuilt from their bookings at all stations."""
+    return staff.shifts(LabData(spark, data_dir).events(), rest)
+
+
 def access_without_work(spark: SparkSession, data_dir: str) -> DataFrame:
     """Access audit: how often each person opens cases on which they never record any work."""
     data = LabData(spark, data_dir)

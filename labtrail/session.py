@@ -23,3 +23,8 @@ def build_session(master: str | None = None, settings: Mapping[str, object] | No
     """Get or create the session. Without ``master``, that of ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("labtrail").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks the session spreads a shuffle over. Work that is split by hand follows it."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

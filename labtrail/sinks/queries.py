@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from labtrail.plans.translation import stored_log_of
-from labtrail.sinks import exports, sample
+from labtrail.plans.translation import log_of, stored_log_of
+from labtrail.sinks import exports, objects, sample
 from labtrail.sources.tables import LabData
 from labtrail.workspace import new_folder
 
@@ -23,6 +23,13 @@ def event_log_xes_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.summarise_xes_export(spark, output, dict(log.dtypes)["requisitionid"])
 
 
+def event_log_object_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the event log in object-centric form, and return a summary of each object found in the files."""
+    data, output = LabData(spark, data_dir), new_folder(spark, "objects")
+    objects.export_objects(log_of(data), data.table("specimen_tokens"), data.table("activity_codes"), output)
+    return objects.summarise_objects(objects.read_objects_export(spark, output))
+
+
 def case_sample_log(spark: SparkSession, data_dir: str, fraction: float = 0.1, seed: int = 0) -> DataFrame:
     """Store a sample of whole cases, stratified by specimen type, and list the cases found in it."""
     data, output = LabData(spark, data_dir), new_folder(spark, "sample")

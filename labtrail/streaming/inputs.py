@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from labtrail import schemas
 from labtrail.codes import LAB_ZONE
+from labtrail.files import Location
 from labtrail.sources.tables import LabData, with_happened_at
 from labtrail.workspace import new_folder
 
@@ -21,12 +22,13 @@ def read_stream(
 def replay(data: LabData, name: str, batches: int = 3) -> DataFrame:
     """A stored source table as a stream of about that many batches, to run a job over its history.
 
-    A table of enough files is streamed where it lies. One with too few is first cut up by time of delivery.
+    A table of enough files is streamed where it lies. One with too few is first copied into smaller ones.
     """
     table, folder = data.table(name), data.path(name)
     files = len(table.inputFiles())
     if files < batches:
         folder = new_folder(data.spark, "extracts")
-        files = batches * max(1, table.rdd.getNumPartitions())
-        table.repartitionByRange(files, "loaded_at", "eventtime").write.parquet(folder)
+        rows_per_file = math.ceil(table.count() / (batches * data.spark.sparkContext.defaultParallelism))
+        table.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
+        files = len(Location(data.spark, folder).names("*.parquet"))
     return read_stream(data.spark, folder, dict(table.dtypes), math.ceil(files / batches), data.zone)

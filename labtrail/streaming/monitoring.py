@@ -18,19 +18,20 @@ from labtrail.streaming.job import MergeJob
 class HourlyStationLoad(MergeJob):
     """Counts audit rows per UTC hour and station, and redelivered rows only once.
 
-    The state remembers each row by its SHA-256 digest, with the times of the first and the last
-    batch that held it. It is new if they are the same. Unlike ``dropDuplicates``, this aggregation
-    merges the copies of a row before the shuffle, however many there are.
+    The state remembers each row with the times of the first and the last batch that held it. It is
+    new if they are the same. Unlike ``dropDuplicates``, this aggregation merges the copies of a row
+    before the shuffle, however many there are. Long remarks are remembered by their SHA-256 digest.
     """
 
     keys = ("hour_start", "eventcategory")
 
     def _updates(self, events: DataFrame) -> DataFrame:
-        digest = F.unhex(F.sha2(F.to_json(F.struct(*AUDIT_TRAIL)), 256))
+        # A digest has 64 characters, so it never equals a remark that is kept as it is.
+        info = F.when(F.length("info") < 64, F.col("info")).otherwise(F.sha2("info", 256))
         return (
             events.where("happened_at IS NOT NULL")
-            .withColumns({"digest": digest, "batch_at": F.current_timestamp()})
-            .groupBy(period_start("happened_at", HOUR_US).alias("hour_start"), "eventcategory", "eventid", "digest")
+            .withColumns({"info": info, "batch_at": F.current_timestamp()})
+            .groupBy(period_start("happened_at", HOUR_US).alias("hour_start"), *AUDIT_TRAIL)
             .agg(F.expr("min(batch_at) = max(batch_at) AS is_new"))
             .where("is_new")
             .select(*self.keys, "eventid")

@@ -6,6 +6,7 @@ from labtrail import catalog, schemas
 from labtrail.cli import main
 from labtrail.outputs import current_folders
 from labtrail.sinks.log import read_log
+from labtrail.sinks.objects import read_objects_export
 from tests.lab import activity_codes, audit, opening, rows_of, write_export, write_lab
 
 EVENTS = [audit("AO", "1", 60), audit("STOP", "SKAN", 7200, token=5)]
@@ -38,6 +39,9 @@ def test_translate_then_trace_export_and_sample(spark, lab, tmp_path, capsys):
     assert stored(spark, tmp_path / "trace").count() == 4
     main(["export", "xes", log, lab("activity_codes"), f"{tmp_path}/xes"])
     assert "Scanning" in next(tmp_path.glob("xes/*/*.xes")).read_text(encoding="utf-8")
+    main(["export-objects", log, lab("specimen_tokens"), lab("activity_codes"), f"{tmp_path}/objects"])
+    objects = read_objects_export(spark, f"{tmp_path}/objects")["object"]
+    assert rows_of(objects) == [("case:1", "case"), ("slide:5", "slide")]
     main(["sample", log, lab("requisitions"), f"{tmp_path}/sample", "--fraction", "1"])
     assert stored(spark, tmp_path / "sample").count() == 4
 

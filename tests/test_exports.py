@@ -10,7 +10,7 @@ import pytest
 
 from labtrail.plans.translation import log_of
 from labtrail.schemas import TABLES
-from labtrail.sinks import case_files, exports, queries
+from labtrail.sinks import case_files, exports, objects, queries
 from labtrail.sources.tables import LabData
 from tests.compare import query_definitions
 from tests.lab import frame, log_of_traces, rows_of
@@ -94,6 +94,25 @@ def test_xes_of_an_empty_log_is_still_a_log(log, codes, tmp_path):
     assert ElementTree.parse(file).getroot().tag == f"{XES}log"
 
 
+def test_object_centric_tables_refer_to_each_other_by_lasting_ids(spark, messy_lab, log, codes, tmp_path, settings):
+    def exported() -> dict:
+        objects.export_objects(log, LabData(spark, messy_lab).table("specimen_tokens"), codes, str(tmp_path))
+        tables = objects.read_objects_export(spark, str(tmp_path))
+        return {name: rows.toArrow().to_pandas() for name, rows in tables.items()}
+
+    tables = exported()
+    events, links, relations = tables["event"], tables["event_object"], tables["object_object"]
+    assert events.ocel_id.is_unique
+    assert events.copies.sum() == log.where("happened_at IS NOT NULL").count()
+    assert AWKWARD_LABEL in set(events.ocel_type)
+    assert set(links.ocel_event_id) <= set(events.ocel_id)
+    mentioned = {*links.ocel_object_id, *relations.ocel_source_id, *relations.ocel_target_id}
+    assert sorted(tables["object"].ocel_id) == sorted(mentioned)
+
+    settings({"spark.sql.session.timeZone": "Asia/Tokyo"})
+    assert set(exported()["event"].ocel_id) == set(events.ocel_id)
+
+
 def test_a_sample_holds_whole_cases_from_every_stratum(spark, any_lab):
     cases = query_definitions(
         any_lab,

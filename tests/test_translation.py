@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from labtrail.plans import translation
 from labtrail.plans.translation import log_of, run_accessioning, run_translation, translate
 from labtrail.schemas import EVENT_LOG, SchemaError
 from labtrail.sinks.log import case_history, head, read_log
@@ -60,6 +61,14 @@ def test_order_of_rows_join_strategy_and_session_zone_do_not_matter(spark, messy
     assert_same_rows(translate(events, access), log_of(data))
 
 
+def test_a_large_audit_trail_is_staged_and_gives_the_same_log(spark, messy_lab, monkeypatch):
+    monkeypatch.setattr(translation, "STAGING_BYTES", 1)
+    data = LabData(spark, messy_lab)
+    staged = translation.translate_files(spark, data.path("lab_events"), data.path("case_access"))
+    assert any("revisited" in file for file in staged.inputFiles())
+    assert_same_rows(staged, log_of(data))
+
+
 def test_accessioning_is_delivered_in_time_order(spark, messy_lab):
     data = LabData(spark, messy_lab)
     times = run_accessioning(spark, data.path("lab_events"), data.path("case_access")).toArrow()["happened_at"]
