@@ -69,9 +69,11 @@ def translate(events: DataFrame, access: DataFrame, *, staged: bool = False) ->
 
 
 def translate_files(spark: SparkSession, events_path: str, access_path: str, zone: str = LAB_ZONE) -> DataFrame:
-    """The event log of the sources at these paths, staged unless the audit trail is small."""
+    """The event log of the sources at these paths, staged unless the audit trail is known to be small."""
     events, access = read_events(spark, events_path, zone), read_access(spark, access_path, zone)
-    return translate(events, access, staged=Location(spark, events_path).size() >= STAGING_BYTES)
+    # A path with wildcards names no single file or folder, and so has no known size.
+    trail = Location(spark, events_path)
+    return translate(events, access, staged=not trail.exists() or trail.size() >= STAGING_BYTES)
 
 
 def log_of(data: LabData) -> DataFrame:

@@ -35,7 +35,7 @@ class FeedCounts:
 def accepted_lines(feed: DataFrame, zone: str = LAB_ZONE) -> DataFrame:
     """The valid lines as typed audit rows, ready for the translation rules."""
     return (
-        _judged(feed)
+        _checked(feed)
         .where("valid")
         .withColumns({name: F.col(f"{name}_value") for name in PARSERS})
         .withColumn("happened_at", instant("eventdate", "eventtime", zone))
@@ -50,7 +50,7 @@ def rejected_lines(feed: DataFrame) -> DataFrame:
     """The other lines, unchanged, with ``reasons``: an array of field, reason and raw value."""
     findings = ", ".join(f"struct('{name}' AS field, {name}_fault AS reason, {name} AS raw_value)" for name in PARSERS)
     reasons = f"filter(array({findings}), finding -> finding.reason IS NOT NULL) AS reasons"
-    return _judged(feed).where("NOT valid").selectExpr(*feed.columns, reasons)
+    return _checked(feed).where("NOT valid").selectExpr(*feed.columns, reasons)
 
 
 def rejected_fields(rejected: DataFrame) -> DataFrame:
@@ -85,7 +85,7 @@ def read_quarantine(spark: SparkSession, output_path: str) -> DataFrame:
     return spark.read.parquet(f"{current_folders(spark, output_path)[0]}/quarantine")
 
 
-def _judged(feed: DataFrame) -> DataFrame:
+def _checked(feed: DataFrame) -> DataFrame:
     """Add each checked field's ``_value`` and ``_fault``, and whether the line is ``valid``."""
     faults = [
         f"""CASE WHEN {name}_text IS NULL THEN {"'missing'" if name in REQUIRED else "NULL"}

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from labtrail import schemas
 from labtrail.codes import LAB_ZONE
 from labtrail.files import Location
+from labtrail.outputs import current_folders
 from labtrail.sources.tables import LabData, with_happened_at
 from labtrail.workspace import new_folder
 
@@ -24,7 +25,7 @@ def replay(data: LabData, name: str, batches: int = 3) -> DataFrame:
 
     A table of enough files is streamed where it lies. One with too few is first copied into smaller ones.
     """
-    table, folder = data.table(name), data.path(name)
+    table, (folder,) = data.table(name), current_folders(data.spark, data.path(name))
     files = len(table.inputFiles())
     if files < batches:
         folder = new_folder(data.spark, "extracts")

@@ -70,8 +70,9 @@ def test_end_to_end_run_resumes_and_gives_the_log_with_unsigned_ids(spark, messy
     access = write_export(tables["case_access"], schemas.CASE_ACCESS, tmp_path / "access.parquet")
 
     def stop_halfway(session, events_path, access_path, log_path, **options):
-        Output(session, log_path).write_part(session.range(3).write.parquet)
-        raise InterruptedError
+        with Output(session, log_path).replacing() as unfinished:
+            session.range(3).write.parquet(unfinished)
+            raise InterruptedError
 
     def commits():
         return [Output(spark, f"{output}/{stage}").latest().number for stage in ("events", "access", "log")]

@@ -69,6 +69,11 @@ def test_a_large_audit_trail_is_staged_and_gives_the_same_log(spark, messy_lab,
     assert_same_rows(staged, log_of(data))
 
 
+def test_sources_may_be_named_with_wildcards(spark, messy_lab):
+    log = translation.translate_files(spark, f"{messy_lab}/lab_*.parquet", f"{messy_lab}/case_*.parquet")
+    assert_same_rows(log, log_of(LabData(spark, messy_lab)))
+
+
 def test_accessioning_is_delivered_in_time_order(spark, messy_lab):
     data = LabData(spark, messy_lab)
     times = run_accessioning(spark, data.path("lab_events"), data.path("case_access")).toArrow()["happened_at"]
