@@ -89,6 +89,14 @@ def test_xes_is_well_formed_with_one_trace_per_case(spark, log, codes, tmp_path,
     assert summary == sorted((int(trace[0][0]), len(trace), len({event[1] for event in trace})) for trace in traces)
 
 
+def test_more_copies_of_an_event_than_a_passage_holds_are_all_written(spark, codes, tmp_path, long_case):
+    steps = log_of_traces(spark, [[20, 30, 40]])
+    log = steps.selectExpr("*", "explode(sequence(1, IF(event_name = 30, 100, 1)))")
+    (file,) = Path(exports.export_csv(log, codes, str(tmp_path), long_case).folder).glob("*.csv")
+    records = csv.DictReader(file.read_text(encoding="utf-8").splitlines())
+    assert [record["activity"] for record in records] == ["20", *["30"] * 100, "40"]
+
+
 def test_xes_of_an_empty_log_is_still_a_log(log, codes, tmp_path):
     (file,) = Path(exports.export_xes(log.limit(0), codes, str(tmp_path)).folder).glob("*.xes")
     assert ElementTree.parse(file).getroot().tag == f"{XES}log"
