@@ -8,9 +8,12 @@ from labtrail import schemas
 from labtrail.codes import LAB_ZONE
 from labtrail.files import Location
 from labtrail.outputs import current_folders
+from labtrail.session import shuffle_partitions
 from labtrail.sources.tables import LabData, with_happened_at
 from labtrail.workspace import new_folder
 
+SOURCE_BYTES_PER_STATE_STORE = 64 * 2**20
+
 
 def read_stream(
     spark: SparkSession, folder: str, layout: schemas.Layout, files_per_batch: int, zone: str = LAB_ZONE
@@ -33,3 +36,13 @@ def replay(data: LabData, name: str, batches: int = 3) -> DataFrame:
         table.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
         files = len(Location(data.spark, folder).names("*.parquet"))
     return read_stream(data.spark, folder, dict(table.dtypes), math.ceil(files / batches), data.zone)
+
+
+def state_partitions(data: LabData, *names: str) -> int:
+    """How many state stores suit a `replay` of these tables: as their size asks, and one for each core.
+
+    Each store has a fixed cost in every batch, and Spark does not merge the small partitions of a stream.
+    """
+    size = sum(Location(data.spark, data.path(name)).size() for name in names)
+    wanted = max(data.spark.sparkContext.defaultParallelism, size // SOURCE_BYTES_PER_STATE_STORE)
+    return min(wanted, shuffle_partitions(data.spark))

@@ -30,16 +30,22 @@ class StreamJob(ABC):
         self.spark = spark
         self.path = str(path)
 
-    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Process what has arrived and stop or, given an interval like "1 minute", keep running."""
+    def start(self, *streams: DataFrame, every: str | None = None, partitions: int | None = None) -> StreamingQuery:
+        """Process what has arrived and stop or, given an interval like "1 minute", keep running.
+
+        The first start fixes the number of ``partitions`` of the state, by default that of a shuffle.
+        """
+        settings = {name: value for name, value in STATE_SETTINGS.items() if self.spark.conf.get(name, None) is None}
+        if partitions:
+            settings["spark.sql.shuffle.partitions"] = str(partitions)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self._writer(*streams).option("checkpointLocation", f"{self.path}/checkpoint").trigger(**trigger)
-        with _defaults(self.spark, STATE_SETTINGS):
+        with _temporarily(self.spark, settings):
             return writer.start()
 
-    def catch_up(self, *streams: DataFrame) -> DataFrame:
+    def catch_up(self, *streams: DataFrame, partitions: int | None = None) -> DataFrame:
         """Process everything that has arrived, and return the stored result."""
-        self.start(*streams).awaitTermination()
+        self.start(*streams, partitions=partitions).awaitTermination()
         return self.read()
 
     @abstractmethod
@@ -94,13 +100,16 @@ class MergeJob(UpsertJob):
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Fill in the settings that the session leaves open, for as long as it takes a stream to copy them."""
-    missing = [name for name in settings if spark.conf.get(name, None) is None]
+def _temporarily(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change the session's settings for as long as it takes a stream to copy them."""
+    before = {name: spark.conf.get(name, None) for name in settings}
     try:
-        for name in missing:
-            spark.conf.set(name, settings[name])
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        for name in missing:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -3,13 +3,15 @@
 Each replays the stored sources through its job in a new working folder, and returns the final result.
 """
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from labtrail.rules import sectioning
 from labtrail.sources.tables import LabData
-from labtrail.streaming.inputs import replay
+from labtrail.streaming.inputs import replay, state_partitions
+from labtrail.streaming.job import StreamJob
 from labtrail.streaming.monitoring import HourlyStationLoad, IhcRuns, OverdueCases
 from labtrail.streaming.translation import AccessioningStarts, DirectEvents, ProcessingEvents, SectioningSessions
 from labtrail.workspace import new_folder
@@ -17,40 +19,41 @@ from labtrail.workspace import new_folder
 
 def stream_direct_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arriving audit rows translated at once by all rules that need no other row."""
-    return DirectEvents(spark, new_folder(spark, "direct")).catch_up(_audit_trail(spark, data_dir))
+    return _replayed(DirectEvents(spark, new_folder(spark, "direct")), data_dir)
 
 
 def stream_processing_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each block's processing start and expected end, kept current through restarts."""
-    return ProcessingEvents(spark, new_folder(spark, "processing")).catch_up(_audit_trail(spark, data_dir))
+    return _replayed(ProcessingEvents(spark, new_folder(spark, "processing")), data_dir)
 
 
 def stream_accessioning_start(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accessioning starts found by matching the streams of registrations and case openings."""
-    data, job = LabData(spark, data_dir), AccessioningStarts(spark, new_folder(spark, "accessioning"))
-    return job.catch_up(replay(data, "lab_events"), replay(data, "case_access"))
+    job = AccessioningStarts(spark, new_folder(spark, "accessioning"))
+    return _replayed(job, data_dir, ["lab_events", "case_access"])
 
 
 def stream_sectioning_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Technicians' work sessions tracked live, by thresholds from a batch run."""
     job = SectioningSessions(spark, new_folder(spark, "sessions"), sectioning.pace(LabData(spark, data_dir).events()))
-    return job.catch_up(_audit_trail(spark, data_dir))
+    return _replayed(job, data_dir)
 
 
 def stream_hourly_station_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly activity per station, counting redelivered rows once."""
-    return HourlyStationLoad(spark, new_folder(spark, "hourly")).catch_up(_audit_trail(spark, data_dir))
+    return _replayed(HourlyStationLoad(spark, new_folder(spark, "hourly")), data_dir)
 
 
 def stream_overdue_cases(spark: SparkSession, data_dir: str, allowed: timedelta = timedelta(hours=240)) -> DataFrame:
     """An alert for each case that reached no pathologist in the allowed time."""
-    return OverdueCases(spark, new_folder(spark, "overdue"), allowed).catch_up(_audit_trail(spark, data_dir))
+    return _replayed(OverdueCases(spark, new_folder(spark, "overdue"), allowed), data_dir)
 
 
 def stream_ihc_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of immunohistochemical staining, finished or not."""
-    return IhcRuns(spark, new_folder(spark, "ihc")).catch_up(_audit_trail(spark, data_dir))
+    return _replayed(IhcRuns(spark, new_folder(spark, "ihc")), data_dir)
 
 
-def _audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:
-    return replay(LabData(spark, data_dir), "lab_events")
+def _replayed(job: StreamJob, data_dir: str, tables: Sequence[str] = ("lab_events",)) -> DataFrame:
+    data = LabData(job.spark, data_dir)
+    return job.catch_up(*(replay(data, name) for name in tables), partitions=state_partitions(data, *tables))

@@ -10,7 +10,7 @@ from labtrail import definitions
 from labtrail.rules import sectioning
 from labtrail.schemas import TABLES
 from labtrail.sources.tables import LabData
-from labtrail.streaming.inputs import read_stream, replay
+from labtrail.streaming.inputs import read_stream, replay, state_partitions
 from labtrail.streaming.monitoring import HourlyStationLoad, IhcRuns, OverdueCases
 from labtrail.streaming.translation import AccessioningStarts, DirectEvents, ProcessingEvents, SectioningSessions
 from tests.compare import assert_same_rows, run_sql
@@ -107,3 +107,14 @@ def test_a_stored_table_is_replayed_in_several_batches(spark, messy_lab, tmp_pat
     query = DirectEvents(spark, str(tmp_path)).start(replay(data, "lab_events", batches=4))
     query.awaitTermination()
     assert len([batch for batch in query.recentProgress if batch.numInputRows]) == 4
+
+
+def test_a_small_replay_gets_few_state_stores_and_leaves_the_session_as_it_was(spark, messy_lab, tmp_path, settings):
+    settings({"spark.sql.shuffle.partitions": 2000})
+    data = LabData(spark, messy_lab)
+    assert state_partitions(data, "lab_events") == spark.sparkContext.defaultParallelism
+    query = ProcessingEvents(spark, str(tmp_path)).start(replay(data, "lab_events", batches=2), partitions=3)
+    query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].numShufflePartitions == 3
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "2000"
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
