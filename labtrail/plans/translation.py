@@ -37,7 +37,7 @@ RECOGNISED = (
 # The audit rows, about a seventh of all, whose rules go over them more than once.
 REVISITED = f"{accessioning.REGISTERED} OR ({grossing.AT_STATION}) OR ({sectioning.STOPPED})"
 
-# From this size of the audit trail, copying those rows out costs less than scanning for them again and again.
+# At about this size of the audit trail, copying those rows out costs as much as the scans that it saves.
 STAGING_BYTES = 64 * 2**20
 
 
