@@ -1,6 +1,7 @@
 """A Spark session with the settings that suit these jobs. Any other session works as well."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -28,3 +29,19 @@ def build_session(master: str | None = None, settings: Mapping[str, object] | No
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks the session spreads a shuffle over. Work that is split by hand follows it."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@contextmanager
+def changed_settings(spark: SparkSession, changes: Mapping[str, object]) -> Iterator[None]:
+    """Change settings of the session for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in changes}
+    try:
+        for name, value in changes.items():
+            spark.conf.set(name, str(value))
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -14,9 +14,13 @@ from functools import cache
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from labtrail.files import Location
+from labtrail.session import changed_settings
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# A stored table needs its shuffles no more. By default, they would stay on disk until a garbage collection.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _handed_out: set[str] = set()
 
 
@@ -57,7 +61,8 @@ class Stage:
         self._spark = rows.sparkSession
         self._folder = new_folder(self._spark, purpose)
         observation = Observation()
-        (rows.observe(observation, *measures) if measures else rows).write.parquet(self._folder)
+        with changed_settings(self._spark, _FREE_SHUFFLES):
+            (rows.observe(observation, *measures) if measures else rows).write.parquet(self._folder)
         self.measures = observation.get if measures else {}
         self.rows = self._spark.read.schema(rows.schema).parquet(self._folder)
 
