@@ -22,7 +22,7 @@ from labtrail.llm.arrays import (
     list_column,
     slices,
 )
-from labtrail.llm.chunks import BYTE_LEVEL_STEPS, ChunkEncoder, allows_cuts, is_literal
+from labtrail.llm.chunks import BYTE_LETTERS, BYTE_LEVEL_STEPS, ChunkEncoder, allows_cuts, is_literal
 from labtrail.llm.sharing import once_per_worker
 
 #: For two neighbouring ids, the rank of their merge and the id that it gives.
@@ -125,10 +125,8 @@ class _Encoder:
 
 def _spellings(tokenizer: dict) -> pa.Array:
     """The bytes of each id, and an empty entry at the end."""
-    # The vocabulary writes visible Latin-1 bytes as themselves, and the others as characters from U+0100 on.
-    visible = [byte for byte in range(256) if chr(byte).isprintable() and byte != ord(" ")]
-    hidden = {256 + place: byte for place, byte in enumerate(sorted(set(range(256)) - set(visible)))}
-    known = {number: token.translate(hidden).encode("latin-1") for token, number in tokenizer["model"]["vocab"].items()}
+    byte = {ord(letter): value for value, letter in enumerate(BYTE_LETTERS)}
+    known = {number: token.translate(byte).encode("latin-1") for token, number in tokenizer["model"]["vocab"].items()}
     known |= {added["id"]: added["content"].encode() for added in tokenizer["added_tokens"]}
     return pa.array([known.get(number, b"") for number in range(max(known) + 2)], pa.large_binary())
 

@@ -22,6 +22,10 @@ _IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 # First bytes of characters that are no white space. C2 and E1 to E3 also start Unicode's wider spaces.
 _STARTS_WORD = _IS_LETTER | np.array([byte >= 0xC3 and not 0xE1 <= byte <= 0xE3 for byte in range(256)])
 
+#: Byte-level vocabularies write visible Latin-1 bytes as themselves, and the others as characters from U+0100 on.
+_INVISIBLE = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
+BYTE_LETTERS = "".join(chr(256 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte) for byte in range(256))
+
 # The steps before the model, in the two families of tokenizers for which the cuts are known to be safe.
 BYTE_LEVEL_STEPS = (None, {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": True})
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"

@@ -12,9 +12,10 @@ Counts and offsets are columns of their own and can be read without any tokens.
 """
 
 import json
+import re
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -23,13 +24,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from labtrail.llm.arrays import as_list, binary_column, in_small_batches, list_column
-from labtrail.llm.chunks import ChunkEncoder, allows_cuts
+from labtrail.llm.arrays import in_small_batches, list_column
+from labtrail.llm.chunks import BYTE_LETTERS, ChunkEncoder, allows_cuts
 from labtrail.llm.sharing import once_per_worker
 
 _TOKENS = "doc_id long, shard int, offset long, n_tokens long, token_ids array<int>"
 _SHARDS = "shard int, n_docs long, n_tokens long, start long"
-_CHUNKS_PER_CALL = 1024
+# Latin and Cyrillic letters that Unicode normalization leaves alone, and that stay one letter in lower case.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-įı-ſА-я]+")
 
 
 @dataclass(frozen=True)
@@ -106,12 +108,18 @@ def _library_encoder(tokenizer: dict) -> ChunkEncoder:
     library = Tokenizer.from_str(json.dumps(tokenizer))
     library.no_truncation()
     library.no_padding()
+    cut, merge = allows_cuts(tokenizer), library.model.tokenize
+    keeps_spelling = tokenizer["normalizer"] is None
 
     def encode_chunks(chunks: list[bytes]) -> Iterator[bytes]:
-        for part in batched(chunks, _CHUNKS_PER_CALL):
-            texts = [chunk.decode(errors="replace") for chunk in part]
-            encoding = library.encode(texts, is_pretokenized=True, add_special_tokens=False)
-            bounds = np.searchsorted(encoding.word_ids, np.arange(len(part) + 1))
-            yield from as_list(binary_column(np.array(encoding.ids, np.int32).view(np.uint8), bounds * 4))
-
-    return ChunkEncoder(encode_chunks, allows_cuts(tokenizer))
+        for chunk in chunks:
+            text = chunk.decode(errors="replace")
+            # The library spends three quarters of its time before the model. A plain word can go straight there.
+            if cut and _PLAIN_WORD.fullmatch(text):
+                word = chunk if keeps_spelling else text.lstrip().lower().encode()
+                ids = [token.id for token in merge(word.decode("latin-1").translate(BYTE_LETTERS))]
+            else:
+                ids = library.encode(text, add_special_tokens=False).ids
+            yield array("i", ids).tobytes()
+
+    return ChunkEncoder(encode_chunks, cut)
