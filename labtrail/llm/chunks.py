@@ -19,6 +19,7 @@ from labtrail.llm.arrays import as_list, binary_column, flat_bytes
 _CACHED_CHUNKS, _CACHED_BYTES = 600_000, 32
 
 _IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
+_ENDS_LATIN_1_LETTER = np.array([bytes([0xC3, byte]).decode(errors="replace").isalpha() for byte in range(256)])
 # First bytes of characters that are no white space. C2 and E1 to E3 also start Unicode's wider spaces.
 _STARTS_WORD = _IS_LETTER | np.array([byte >= 0xC3 and not 0xE1 <= byte <= 0xE3 for byte in range(256)])
 
@@ -68,11 +69,18 @@ def is_literal(added_token: dict) -> bool:
 
 
 def _cuts(data: np.ndarray) -> np.ndarray:
-    """Flags the space before a word, and a comma or full stop after one. Has one more flag for the end."""
+    """Flags the bytes before which text may be cut, with one more flag for the end.
+
+    These are the space before a word, a comma or full stop after a letter, and a word that begins
+    a line after a full stop.
+    """
     cuts = np.zeros(len(data) + 1, bool)
     cuts[:-2] = (data[:-1] == ord(" ")) & _STARTS_WORD[data[1:]]
-    marks = np.flatnonzero((data[1:] == ord(",")) | (data[1:] == ord(".")))
-    cuts[marks[_IS_LETTER[data[marks]]] + 1] = True
+    marks = np.flatnonzero((data[2:] == ord(",")) | (data[2:] == ord("."))) + 2
+    is_accented = (data[marks - 2] == 0xC3) & _ENDS_LATIN_1_LETTER[data[marks - 1]]
+    cuts[marks[_IS_LETTER[data[marks - 1]] | is_accented]] = True
+    lines = np.flatnonzero(data[1:-1] == ord("\n")) + 2
+    cuts[lines[(data[lines - 2] == ord(".")) & _STARTS_WORD[data[lines]]]] = True
     return cuts
 
 

@@ -27,8 +27,8 @@ def ids_of(library: Tokenizer, text: str | None) -> list[int]:
 
 def hard_rows() -> list[tuple]:
     rng = random.Random(10)
-    bits = "a The 's 'LL ' . , ... 12 é é ΑΣ İ 語 😀 \0 <|endoftext|> <|startoftext|> <|endof ࢏".split()
-    bits += [" ", " ", " ", "  ", "\n", "\t", "\r\n", "\xa0", "\x85", "\x1c", " ", "　", "́"]
+    bits = "a The 's 'LL ' . , ... 12 × é é ΑΣ İ 語 😀 \0 <|endoftext|> <|startoftext|> <|endof ࢏".split()
+    bits += [" ", " ", " ", "  ", "\n", ".\n", "\t", "\r\n", "\xa0", "\x85", "\x1c", " ", "　", "́"]
     texts = ["".join(rng.choices(bits, k=25)) for _ in range(1500)]
     texts += [" ".join(f"{letter}a{letter} {letter}" for letter in map(chr, range(0x41, 0x460)))]
     texts += [prose(rng, 60_000), "a" * 50_001, " " * 5000, "", None]
