@@ -2,14 +2,14 @@
 
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 from tokenizers.pre_tokenizers import ByteLevel
 
 from labtrail.llm.arrays import (
@@ -28,6 +28,8 @@ from labtrail.llm.sharing import once_per_worker
 #: For two neighbouring ids, the rank of their merge and the id that it gives.
 Merges = dict[tuple[int, int], tuple[int, int]]
 
+_Step = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+_IDS, _TEXT = StructField("token_ids", ArrayType(IntegerType())), StructField("text", StringType())
 _GONE = -1
 
 
@@ -37,17 +39,8 @@ def encode(docs: DataFrame, tokenizer: dict) -> DataFrame:
     Every row is encoded by itself and whole, and keeps its other columns, but for an earlier
     ``token_ids``. A null or empty text has no ids. A special token spelt out in a text becomes its id.
     """
-    _check(tokenizer)
-    encoder = once_per_worker(docs.sparkSession, lambda: ChunkEncoder(_Encoder(tokenizer), allows_cuts(tokenizer)))
-
-    def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_small_batches(batches, "text"):
-            ids = list_column(*encoder().encode(batch["text"]))
-            yield batch.append_column("token_ids", ids).drop_columns("text")
-
     docs = docs.drop("token_ids")
-    schema = StructType([*docs.drop("text").schema]).add("token_ids", ArrayType(IntegerType()))
-    return docs.mapInArrow(encode_batches, schema)
+    return docs.mapInArrow(_encoding(docs.sparkSession, tokenizer), _schema(docs, _IDS))
 
 
 def decode(encoded: DataFrame, tokenizer: dict) -> DataFrame:
@@ -55,21 +48,14 @@ def decode(encoded: DataFrame, tokenizer: dict) -> DataFrame:
 
     A null list is empty, and null or unknown ids spell nothing. Bytes that form no character become U+FFFD.
     """
-    _check(tokenizer)
-    vocabulary = once_per_worker(encoded.sparkSession, lambda: _spellings(tokenizer))
+    return encoded.drop("text").mapInArrow(_decoding(encoded.sparkSession, tokenizer), _schema(encoded, _TEXT))
 
-    def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        unknown = len(vocabulary()) - 1
-        for batch in batches:
-            for part in slices(batch["token_ids"].value_lengths().fill_null(0).to_numpy(), BATCH_BYTES // 4):
-                ids, bounds = flat_lists(batch[part]["token_ids"])
-                known = np.where((ids >= 0) & (ids < unknown), ids, unknown).astype(np.int32)
-                data, token_bounds = flat_bytes(vocabulary().take(known))
-                texts = [text.decode(errors="replace") for text in as_list(binary_column(data, token_bounds[bounds]))]
-                yield batch[part].append_column("text", pa.array(texts, pa.string()))
 
-    encoded = encoded.drop("text")
-    return encoded.mapInArrow(decode_batches, StructType([*encoded.schema]).add("text", StringType()))
+def round_trip(docs: DataFrame, tokenizer: dict) -> DataFrame:
+    """`encode` and then `decode`, in one Python worker instead of two."""
+    docs = docs.drop("token_ids")
+    encoding, decoding = _encoding(docs.sparkSession, tokenizer), _decoding(docs.sparkSession, tokenizer)
+    return docs.mapInArrow(lambda batches: decoding(encoding(batches)), _schema(docs, _IDS, _TEXT))
 
 
 def merge_symbols(symbols: list[int], merges: Merges) -> list[int]:
@@ -98,6 +84,39 @@ def merge_symbols(symbols: list[int], merges: Merges) -> list[int]:
     return [symbol for symbol in symbols if symbol != _GONE]
 
 
+def _schema(rows: DataFrame, *added: StructField) -> StructType:
+    return StructType([*rows.drop("text").schema, *added])
+
+
+def _encoding(spark: SparkSession, tokenizer: dict) -> _Step:
+    _check(tokenizer)
+    encoder = once_per_worker(spark, lambda: ChunkEncoder(_Encoder(tokenizer), allows_cuts(tokenizer)))
+
+    def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_small_batches(batches, "text"):
+            ids = list_column(*encoder().encode(batch["text"]))
+            yield batch.append_column("token_ids", ids).drop_columns("text")
+
+    return encode_batches
+
+
+def _decoding(spark: SparkSession, tokenizer: dict) -> _Step:
+    _check(tokenizer)
+    vocabulary = once_per_worker(spark, lambda: _spellings(tokenizer))
+
+    def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unknown = len(vocabulary()) - 1
+        for batch in batches:
+            for part in slices(batch["token_ids"].value_lengths().fill_null(0).to_numpy(), BATCH_BYTES // 4):
+                ids, bounds = flat_lists(batch[part]["token_ids"])
+                known = np.where((ids >= 0) & (ids < unknown), ids, unknown).astype(np.int32)
+                data, token_bounds = flat_bytes(vocabulary().take(known))
+                texts = [text.decode(errors="replace") for text in as_list(binary_column(data, token_bounds[bounds]))]
+                yield batch[part].append_column("text", pa.array(texts, pa.string()))
+
+    return decode_batches
+
+
 class _Encoder:
     """Splits chunks at special tokens and into words, and merges the bytes of each word."""
 

@@ -51,9 +51,8 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text that they decode to."""
-    tokenizer = read_tokenizer(BYTE_TOKENIZER)
-    encoded = bpe.encode(read_table(spark, folder, "documents").select("doc_id", "text"), tokenizer)
-    return bpe.decode(encoded, tokenizer).selectExpr(
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return bpe.round_trip(docs, read_tokenizer(BYTE_TOKENIZER)).selectExpr(
         "doc_id",
         "bigint(size(token_ids)) AS n_tokens",
         "sha2(array_join(CAST(token_ids AS array<string>), ','), 256) AS ids_sha256",
