@@ -40,9 +40,8 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's ``token_ids``, and whether they decode to its text again. A null text is empty."""
-    tokenizer = read_tokenizer(BYTE_TOKENIZER)
     texts = docs.selectExpr("doc_id", "lang", "source", "text", "xxhash64(nvl(text, '')) AS text_hash")
-    return bpe.decode(bpe.encode(texts, tokenizer), tokenizer).selectExpr(
+    return bpe.round_trip(texts, read_tokenizer(BYTE_TOKENIZER)).selectExpr(
         "doc_id",
         "lang",
         "source",
