@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import math
 import sys
-from collections.abc import Sequence
+from collections import deque
+from collections.abc import Iterable, Sequence
+from functools import cached_property
 
 import numpy as np
 from pyspark import cloudpickle
@@ -14,97 +17,121 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 SKIPPED = "skipped"
 SURPLUS = "surplus"
 
+#: As a state to leave a stretch in: whichever is best among those in which a run may end.
+ANY_END = -1
+
+_COSTS_AT_ONCE = 1 << 18
+
 
 class Aligner:
     """Cheapest ways through a model's states, where skipping a model step or a trace step costs 1.
 
-    ``moves`` are triples of state, activity and next state. Runs go from state 0 to the added state
-    ``final``, which is reached for free from those in ``may_end``.
+    ``moves`` are triples of state, activity and next state. Runs go from state 0 to one that
+    ``may_end``. Nothing here is held for every pair of states, so a model may have many.
     """
 
     def __init__(self, moves: Sequence[tuple[int, int, int]], may_end: Sequence[bool]):
-        self.final = len(may_end)
-        self._leaving = [[(name, to) for at, name, to in moves if at == state] for state in range(self.final)]
-        self.skips = np.full((self.final + 1, self.final + 1), np.inf)
-        for state, _, target in moves:
-            self.skips[state, target] = 1
-        self.skips[np.flatnonzero(may_end), self.final] = 0
-        np.fill_diagonal(self.skips, 0)
-        for via in range(self.final):
-            self.skips = np.minimum(self.skips, self.skips[:, via, None] + self.skips[via])
+        self._ends = np.flatnonzero(may_end)
+        self._leaving = [[] for _ in may_end]
+        for state, activity, target in moves:
+            self._leaving[state].append((activity, target))
         self._steps = {name: self._step(name, moves) for name in {None, *(name for _, name, _ in moves)}}
-
-    def transfer(self, activities: Sequence[int]) -> np.ndarray:
-        """At [a, b], the least cost of the stretch if it is entered in state a and left in state b."""
-        costs = np.ascontiguousarray(self.skips.T, dtype=np.float32)
-        for activity in activities:
-            origins, prices = self._steps.get(activity, self._steps[None])
-            costs = (costs[origins] + prices[:, :, None]).min(axis=0)
-        return costs.T.astype(float)
+        self.shortest_run = int(self._skip_costs(0)[self._ends].min())
 
     def deviations(self, activities: Sequence[int], entry: int, leave: int) -> list[tuple[int, str, int]]:
         """An optimal alignment's deviations in order: trace steps before it, its kind, and the activity."""
-        costs, history = self.skips[entry], []
+        costs, history = self._skip_costs(entry), []
         for activity in activities:
             origins, prices = self._steps.get(activity, self._steps[None])
             options = costs[origins] + prices
             costs = options.min(axis=0)
-            history.append((activity, origins, options))
-        found, state = [], leave
-        for done, (activity, origins, options) in reversed(list(enumerate(history))):
-            choice = options[:, state].argmin()
-            if choice == 0:
+            history.append((activity, origins, options.argmin(axis=0).astype(np.min_scalar_type(len(origins)))))
+        found, state = [], self._state_to_leave(leave, costs)
+        for done, (activity, origins, choices) in reversed(list(enumerate(history))):
+            origin = int(origins[choices[state], state])
+            if choices[state] == 0:
                 found.append([(done, SURPLUS, activity)])
             else:
-                targets = (to for name, to in self._leaving[origins[choice, state]] if name == activity)
-                found.append(self._skipping(min(targets, key=self.skips[:, state].__getitem__), state, done + 1))
-            state = origins[choice, state]
-        found.append(self._skipping(entry, state, 0))
+                targets = [target for name, target in self._leaving[origin] if name == activity]
+                found.append([(done + 1, SKIPPED, name) for name in self._paths(targets, goal=state)[state]])
+            state = origin
+        found.append([(0, SKIPPED, name) for name in self._paths([entry], goal=state)[state]])
         return [deviation for part in reversed(found) for deviation in part]
 
-    def _skipping(self, state: int, goal: int, done: int) -> list[tuple[int, str, int]]:
-        path = []
-        while self.skips[state, goal] > 0:
-            activity, state = min(self._leaving[state], key=lambda move: self.skips[move[1], goal])
-            path.append((done, SKIPPED, activity))
-        return path
+    def transfer(self, activities: Sequence[int]) -> np.ndarray:
+        """The least cost of a stretch for each state of entry and each state that can be reached from there."""
+        states, parts = range(len(self._leaving)), []
+        block = _COSTS_AT_ONCE // len(states) + 1
+        for first in states[::block]:
+            costs = np.stack([self._skip_costs(entry) for entry in states[first : first + block]], axis=1)
+            for activity in activities:
+                origins, prices = self._steps.get(activity, self._steps[None])
+                costs = (costs[origins] + prices[:, :, None]).min(axis=0)
+            parts.append(costs.T[np.isfinite(costs.T)])
+        return np.concatenate(parts).astype(float)
+
+    def chained(self, transfers: Sequence[np.ndarray]) -> np.ndarray:
+        """The `transfer` of consecutive stretches taken as one."""
+        totals = (self._costs_along(transfers, entry)[-1] for entry in range(len(self._leaving)))
+        return np.concatenate([costs[np.isfinite(costs)] for costs in totals])
+
+    def border_states(self, transfers: Sequence[np.ndarray], entry: int, leave: int) -> list[int]:
+        """The states before, between and after consecutive stretches on a cheapest way through all of them."""
+        entries, leaves = self._reachable
+        *before, last = self._costs_along(transfers, entry)
+        states = [self._state_to_leave(leave, last)]
+        for costs, transfer in zip(reversed(before), reversed(transfers), strict=True):
+            ways = np.flatnonzero(leaves == states[-1])
+            states.append(int(entries[ways[(costs[entries[ways]] + transfer[ways]).argmin()]]))
+        return states[::-1]
+
+    @cached_property
+    def _reachable(self) -> tuple[np.ndarray, np.ndarray]:
+        """The states of entry and leave that the values of a `transfer` stand for."""
+        leaves = [np.sort(list(self._paths([entry]))) for entry in range(len(self._leaving))]
+        return np.repeat(np.arange(len(leaves)), list(map(len, leaves))), np.concatenate(leaves)
+
+    def _costs_along(self, transfers: Sequence[np.ndarray], entry: int) -> np.ndarray:
+        entries, leaves = self._reachable
+        costs = np.full((len(transfers) + 1, len(self._leaving)), np.inf)
+        costs[0, entry] = 0
+        for place, transfer in enumerate(transfers):
+            np.minimum.at(costs[place + 1], leaves, costs[place, entries] + transfer)
+        return costs
+
+    def _state_to_leave(self, leave: int, costs: np.ndarray) -> int:
+        return int(self._ends[costs[self._ends].argmin()] if leave == ANY_END else leave)
+
+    def _paths(self, sources: Iterable[int], goal: int | None = None, longest: float = math.inf) -> dict[int, tuple]:
+        """The activities on a shortest way to each state, by a search that stops at ``goal`` or ``longest``."""
+        paths = dict.fromkeys(sources, ())
+        queue = deque(paths)
+        while queue and goal not in paths and len(paths[state := queue.popleft()]) < longest:
+            for activity, target in self._leaving[state]:
+                if target not in paths:
+                    paths[target] = (*paths[state], activity)
+                    queue.append(target)
+        return paths
+
+    def _skip_costs(self, entry: int) -> np.ndarray:
+        paths, costs = self._paths([entry]), np.full(len(self._leaving), np.inf, np.float32)
+        costs[list(paths)] = list(map(len, paths.values()))
+        return costs
 
     def _step(self, activity: int | None, moves: Sequence[tuple[int, int, int]]) -> tuple[np.ndarray, np.ndarray]:
-        """For each state, the few states from which one trace step can lead there, and at what price.
+        """For each state (columns), the few states from which one trace step can lead there, and at what price.
 
         The first option is always to stay and count the step as surplus. An origin is left out if
         skipping on to another one first is no dearer.
         """
-        price = np.full_like(self.skips, np.inf)
-        detour = price.copy()
-        for state, name, target in moves:
-            if name == activity:
-                price[state] = np.minimum(price[state], self.skips[target])
-        for state in np.flatnonzero(np.isfinite(price).any(axis=1)):
-            elsewhere = np.where(self.skips[state] > 0, self.skips[state], np.inf)
-            detour[state] = (elsewhere[:, None] + price).min(axis=0)
-        price[detour <= price] = np.inf
-        origins = np.argsort(price, axis=0, kind="stable")[: np.isfinite(price).sum(axis=0).max()]
-        prices = np.vstack([np.ones(len(price)), np.take_along_axis(price, origins, axis=0)])
-        return np.vstack([np.arange(len(price)), origins]), prices.astype(np.float32)
-
-
-def chained(transfers: Sequence[np.ndarray]) -> np.ndarray:
-    """The transfer costs of consecutive stretches taken as one."""
-    total = transfers[0]
-    for transfer in transfers[1:]:
-        total = np.array([(row[:, None] + transfer).min(axis=0) for row in total])
-    return total
-
-
-def border_states(transfers: Sequence[np.ndarray], entry: int, leave: int) -> list[int]:
-    """The states before, between and after consecutive stretches on a cheapest way through all of them."""
-    costs, origins = transfers[0][entry], []
-    for transfer in transfers[1:]:
-        options = costs[:, None] + transfer
-        origins.append(options.argmin(axis=0))
-        costs = options.min(axis=0)
-    states = [leave]
-    for origin in reversed(origins):
-        states.append(int(origin[states[-1]]))
-    return [entry, *reversed(states)]
+        options = [[(state, 1)] for state in range(len(self._leaving))]
+        queue = deque((origin, 0, target) for origin, name, target in moves if name == activity)
+        while queue:
+            origin, price, state = queue.popleft()
+            nearby = self._paths([origin], longest=price - min(paid for _, paid in options[state]))
+            if not any(other in nearby and len(nearby[other]) + paid <= price for other, paid in options[state]):
+                options[state].append((origin, price))
+                queue.extend((origin, price + 1, target) for _, target in self._leaving[state])
+        most = max(map(len, options))
+        origins, prices = np.array([own + own[:1] * (most - len(own)) for own in options]).T
+        return np.ascontiguousarray(origins), np.ascontiguousarray(prices, np.float32)

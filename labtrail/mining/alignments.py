@@ -5,15 +5,13 @@ which the model demands but the trace lacks, and *surplus* steps, which the trac
 does not allow there.
 
 A trace may be far too long for one task. It is then cut into pieces, and each piece is reduced to
-a table of what it costs between any two states of the model. The tables are chained in a tree,
+a table of what it costs from each state to those it can reach. The tables are chained in a tree,
 which yields the states that the optimal alignment passes at the borders. After that every piece is
 aligned on its own, and the result is exactly as good as if the trace had been aligned whole.
 """
 
-import logging
 import math
-from collections.abc import Iterator
-from functools import lru_cache
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -21,8 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from labtrail.mining import process_tree as trees
-from labtrail.mining.aligner import SKIPPED, SURPLUS, Aligner, border_states, chained
+from labtrail.mining.aligner import ANY_END, SKIPPED, SURPLUS, Aligner
 from labtrail.mining.process_tree import Tree
 from labtrail.operators import copies
 from labtrail.operators.joins import lookup
@@ -30,11 +27,8 @@ from labtrail.operators.sequences import with_running
 from labtrail.session import shuffle_partitions
 from labtrail.workspace import Stage, materialize
 
-logger = logging.getLogger(__name__)
-
 PIECE_STEPS = 2048
 PIECES_PER_GROUP = 64
-MAX_STATES = 256
 
 _PIECE = ["requisitionid", "piece"]
 
@@ -50,8 +44,8 @@ def align(counted_steps: DataFrame, model: Tree, piece_steps: int = PIECE_STEPS)
         *_PIECE,
         F.expr("bigint(size(activities)) AS steps"),
         F.expr(f"piece * {piece_steps} AS offset"),
-        _deviations(aligner).alias("deviations"),
-        F.lit(int(aligner.skips[0, aligner.final])).alias("shortest_run"),
+        "deviations",
+        F.lit(aligner.shortest_run).alias("shortest_run"),
     )
 
 
@@ -98,11 +92,15 @@ def _deviation_summary(kind: str) -> list[Column]:
 
 
 def _pieces(counted_steps: DataFrame, aligner: Aligner, piece_steps: int) -> DataFrame:
-    """All traces in pieces, each with its ``activities`` and its states of ``entry`` and ``leave``."""
+    """All traces in pieces, each with its ``activities`` and their ``deviations``."""
     sizes = counted_steps.groupBy("requisitionid").agg(F.expr("sum(copies) AS steps"))
     long_cases = Stage(sizes.where(f"steps > {piece_steps}"), "long-cases", F.expr("max(steps) AS longest"))
     short_steps = lookup(counted_steps, long_cases.rows, ["requisitionid"], "left_anti").selectExpr("*", "0L AS piece")
-    whole_traces = _gathered(short_steps).selectExpr("*", "0 AS entry", f"{aligner.final} AS leave")
+    traces = materialize(_gathered(short_steps), "traces")
+    # Many cases have the same trace, which is aligned only once.
+    variants = _spread(traces.select("activities").distinct(), ["activities"])
+    variants = variants.select("activities", _deviations(aligner, F.lit(0), F.lit(ANY_END)))
+    whole_traces = lookup(traces, variants, ["activities"], "left")
     if not long_cases.measures["longest"]:
         return whole_traces
 
@@ -110,26 +108,24 @@ def _pieces(counted_steps: DataFrame, aligner: Aligner, piece_steps: int) -> Dat
     cut = materialize(_with_transfers(_cut(long_steps, piece_steps), aligner), "pieces")
     most_pieces = math.ceil(long_cases.measures["longest"] / piece_steps)
     borders = _borders(cut.select(*_PIECE, "transfer"), most_pieces, aligner)
-    return whole_traces.unionByName(_spread(cut.drop("transfer").join(borders, _PIECE)))
+    bordered = _spread(cut.drop("transfer").join(borders, _PIECE))
+    return whole_traces.unionByName(bordered.select(*_PIECE, "activities", _deviations(aligner, "entry", "leave")))
 
 
-def _deviations(aligner: Aligner) -> Column:
-    """The deviations of each piece. Many cases have the same trace, so a task remembers its results."""
+def _deviations(aligner: Aligner, entry: Column | str, leave: Column | str) -> Column:
+    """The deviations of ``activities`` between two states."""
 
     @F.arrow_udf("array<struct<done: bigint, deviation: string, event_name: int>>")
-    def deviations(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    def deviations(activities: pa.Array, entries: pa.Array, leaves: pa.Array) -> pa.Array:
         kind = pa.list_(pa.struct({"done": pa.int64(), "deviation": pa.string(), "event_name": pa.int32()}))
-        remembered = lru_cache(maxsize=10_000)(aligner.deviations)
-        for columns in batches:
-            rows = zip(*(column.to_pylist() for column in columns), strict=True)
-            yield pa.array([remembered(tuple(activities), entry, leave) for activities, entry, leave in rows], kind)
+        return pa.array(map(aligner.deviations, activities.to_pylist(), entries.to_pylist(), leaves.to_pylist()), kind)
 
-    return deviations("activities", "entry", "leave")
+    return deviations("activities", entry, leave).alias("deviations")
 
 
-def _spread(pieces: DataFrame) -> DataFrame:
+def _spread(rows: DataFrame, keys: Sequence[str] = tuple(_PIECE)) -> DataFrame:
     """Use all partitions: Spark would merge them by size, but the work per byte here is high."""
-    return pieces.repartition(shuffle_partitions(pieces.sparkSession), *_PIECE)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
 def _gathered(steps: DataFrame) -> DataFrame:
@@ -146,7 +142,7 @@ def _cut(steps: DataFrame, piece_steps: int) -> DataFrame:
 
 
 def _with_transfers(pieces: DataFrame, aligner: Aligner) -> DataFrame:
-    """Add ``transfer``, the bytes of the table of each piece's costs between any two states."""
+    """Add ``transfer``, the bytes of each piece's `Aligner.transfer`."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -162,22 +158,21 @@ def _borders(pieces: DataFrame, most_pieces: int, aligner: Aligner) -> DataFrame
 
     A task handles the pieces of one ``parent``. If a trace has several parents, these are pieces in their turn.
     """
-    states = aligner.final + 1
 
     def tables(group: pd.DataFrame) -> list[np.ndarray]:
-        return [np.frombuffer(stored).reshape(states, states) for stored in group.sort_values("piece").transfer]
+        return [np.frombuffer(stored) for stored in group.sort_values("piece").transfer]
 
     def chain(group: pd.DataFrame) -> pd.DataFrame:
         parent = group[["requisitionid", "parent"]].head(1).rename(columns={"parent": "piece"})
-        return parent.assign(transfer=[chained(tables(group)).tobytes()])
+        return parent.assign(transfer=[aligner.chained(tables(group)).tobytes()])
 
     def split(group: pd.DataFrame) -> pd.DataFrame:
-        passed = border_states(tables(group), group.entry.iloc[0], group.leave.iloc[0])
+        passed = aligner.border_states(tables(group), group.entry.iloc[0], group.leave.iloc[0])
         return group.sort_values("piece")[["requisitionid", "piece"]].assign(entry=passed[:-1], leave=passed[1:])
 
     grouped = pieces.selectExpr("*", f"piece div {PIECES_PER_GROUP} AS parent")
     if most_pieces <= PIECES_PER_GROUP:
-        bounded = grouped.selectExpr("*", "0 AS entry", f"{aligner.final} AS leave")
+        bounded = grouped.selectExpr("*", "0 AS entry", f"{ANY_END} AS leave")
     else:
         parents = materialize(grouped.groupBy("requisitionid", "parent").applyInPandas(chain, pieces.schema), "pieces")
         outer = _borders(parents, math.ceil(most_pieces / PIECES_PER_GROUP), aligner)
@@ -187,25 +182,11 @@ def _borders(pieces: DataFrame, most_pieces: int, aligner: Aligner) -> DataFrame
 
 
 def _aligner(model: Tree) -> Aligner:
-    """Parallel branches multiply a model's states; if there are too many, the widest blocks are loosened."""
-    for width in range(len(model.activities), -1, -1):
-        usable = trees.loosened(model, width)
-        if aligner := _enumerated(usable):
-            break
-    if usable != model:
-        logger.warning("the model has more than %d states; aligning with %s instead", MAX_STATES, usable)
-    return aligner
-
-
-def _enumerated(model: Tree) -> Aligner | None:
-    """Number a model's states, each being what remains to be done. None if there are too many."""
+    """Number a model's states, each being what remains to be done."""
     states, numbers, moves = [model], {model: 0}, []
-    for state in states:
+    for number, state in enumerate(states):
         for activity, remainder in state.moves():
-            if remainder not in numbers:
-                numbers[remainder] = len(states)
+            if (target := numbers.setdefault(remainder, len(states))) == len(states):
                 states.append(remainder)
-            moves.append((numbers[state], activity, numbers[remainder]))
-        if len(states) > MAX_STATES:
-            return None
+            moves.append((number, activity, target))
     return Aligner(moves, [state.may_end for state in states])

@@ -82,11 +82,3 @@ def combine(operator: str, *children: Tree) -> Tree:
 
 def optional(tree: Tree) -> Tree:
     return tree if tree.may_end else combine(CHOICE, TAU, tree)
-
-
-def loosened(tree: Tree, width: int) -> Tree:
-    """Let parallel blocks of more than ``width`` activities run them in any order and number."""
-    if tree.operator == PARALLEL and len(tree.activities) > width:
-        anything = loop(combine(CHOICE, *map(leaf, tree.activities)))
-        return optional(anything) if tree.may_end else anything
-    return Tree(tree.operator, tuple(loosened(child, width) for child in tree.children), tree.activity)

@@ -4,11 +4,12 @@ import heapq
 import itertools
 import random
 from collections import defaultdict
+from functools import cache
 
 import pytest
 
 from labtrail.mining import alignments, discovery, queries
-from labtrail.mining.process_tree import CHOICE, PARALLEL, SEQUENCE, Tree, combine, leaf, loop, loosened, optional
+from labtrail.mining.process_tree import CHOICE, PARALLEL, SEQUENCE, Tree, combine, leaf, loop, optional
 from tests.compare import query_definitions
 from tests.lab import log_of_traces, rows_of
 
@@ -23,6 +24,12 @@ MODEL = combine(
 )
 
 
+# Nine branches side by side, which make over 500 states.
+WIDE_MODEL = combine(
+    SEQUENCE, leaf(20), combine(PARALLEL, loop(leaf(70)), *map(leaf, (30, 31, 32, 40, 41, 50, 51, 59))), leaf(80)
+)
+
+
 def random_run(model: Tree, draw: random.Random) -> list[int]:
     trace = []
     while (move := draw.choice([*model.moves(), *[None] * model.may_end])) is not None:
@@ -45,6 +52,11 @@ def runs(model: Tree, length: int) -> set[tuple[int, ...]]:
     return longer | ({()} if model.may_end else set())
 
 
+@cache
+def moves_of(state: Tree) -> list[tuple[int, Tree]]:
+    return list(state.moves())
+
+
 def cheapest_alignment(model: Tree, trace: list[int]) -> int:
     queue, seen, turn = [(0, 0, 0, model)], set(), itertools.count(1)
     while True:
@@ -54,9 +66,9 @@ def cheapest_alignment(model: Tree, trace: list[int]) -> int:
         if (done, state) in seen:
             continue
         seen.add((done, state))
-        options = [(1, done, rest) for _, rest in state.moves()]
+        options = [(1, done, rest) for _, rest in moves_of(state)]
         if done < len(trace):
-            options += [(1, done + 1, state), *((0, done + 1, rest) for a, rest in state.moves() if a == trace[done])]
+            options += [(1, done + 1, state), *((0, done + 1, rest) for a, rest in moves_of(state) if a == trace[done])]
         for price, reached, rest in options:
             heapq.heappush(queue, (cost + price, next(turn), reached, rest))
 
@@ -70,7 +82,6 @@ def test_a_tree_allows_exactly_the_runs_of_its_operators():
     assert runs(combine(SEQUENCE, a, optional(b), c), 9) == {(20, 40), (20, 30, 40)}
     assert runs(combine(CHOICE, a, combine(PARALLEL, b, c)), 9) == {(20,), (30, 40), (40, 30)}
     assert runs(loop(a, b), 5) == {(20,), (20, 30, 20), (20, 30, 20, 30, 20)}
-    assert runs(MODEL, 8) < runs(loosened(MODEL, width=2), 8)
 
 
 @pytest.mark.parametrize("chance", [0, 0.01])
@@ -93,18 +104,18 @@ def test_the_table_of_a_model_lists_parents_first(spark):
     ]
 
 
-@pytest.mark.parametrize("piece_steps", [2048, 3])
-def test_alignments_are_optimal_however_traces_are_cut(spark, piece_steps):
+@pytest.mark.parametrize(("model", "piece_steps", "repeats"), [(MODEL, 2048, 40), (MODEL, 3, 40), (WIDE_MODEL, 16, 4)])
+def test_alignments_are_optimal_however_traces_are_cut(spark, model, piece_steps, repeats):
     draw = random.Random(2)
-    traces = [disturbed(random_run(MODEL, draw), draw, 0.2) for _ in range(40)]
-    traces.append(disturbed([step for _ in range(40) for step in random_run(MODEL, draw)], draw, 0.1))
-    aligned = alignments.align(steps_of(spark, traces), MODEL, piece_steps).cache()
+    traces = [disturbed(random_run(model, draw), draw, 0.2) for _ in range(40)]
+    traces.append(disturbed([step for _ in range(repeats) for step in random_run(model, draw)], draw, 0.1))
+    aligned = alignments.align(steps_of(spark, traces), model, piece_steps).cache()
 
     for case, steps, matched, skipped, surplus in rows_of(
         alignments.fitness(aligned), "requisitionid", "steps", "matched", "skipped", "surplus"
     ):
         assert steps == matched + surplus == len(traces[case])
-        assert skipped + surplus == cheapest_alignment(MODEL, traces[case])
+        assert skipped + surplus == cheapest_alignment(model, traces[case])
 
     # Taking out the surplus steps must leave a trace that only lacks the skipped ones.
     deviations = defaultdict(lambda: defaultdict(list))
@@ -112,7 +123,7 @@ def test_alignments_are_optimal_however_traces_are_cut(spark, piece_steps):
         deviations[case][kind].append(place)
     for case, trace in enumerate(traces):
         remaining = [step for place, step in enumerate(trace) if place not in deviations[case]["surplus"]]
-        assert cheapest_alignment(MODEL, remaining) == len(deviations[case]["skipped"])
+        assert cheapest_alignment(model, remaining) == len(deviations[case]["skipped"])
     aligned.unpersist()
 
 
