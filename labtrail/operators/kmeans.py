@@ -10,34 +10,42 @@ from pyspark.sql import functions as F
 
 from labtrail.workspace import Stage
 
-SEEDING_POINTS = 4096
+# Candidates for the starting centres are drawn in several rounds, so many per centre each time.
+DRAWING_ROUNDS = 3
+DRAWS_PER_CENTRE = 4
 SEEDINGS = 16
 CANDIDATES_PER_CENTRE = 8
 
 
-def fit_centres(
-    rows: DataFrame, point: str, k: int, seed: int = 0, tolerance: float = 1e-3, max_passes: int = 30
-) -> np.ndarray:
+def fit_centres(rows: DataFrame, point: str, k: int, seed: int = 0, tolerance: float = 1e-6) -> np.ndarray:
     """Centres for the array column ``point``: ``k`` of them, or fewer if there are fewer distinct points.
 
-    Starting centres come from a bounded weighted sample. Each pass of Lloyd's algorithm is then one
-    aggregation over all points, until it lowers the squared error by less than ``tolerance``.
+    Each pass of Lloyd's algorithm is one aggregation over all points. A centre that loses its points
+    moves to the point that is served worst. The fit ends only when a pass would lower the squared
+    error by no more than the share ``tolerance``.
     """
     points = Stage(rows.groupBy(F.col(point).alias("point")).agg(F.expr("count(*) AS weight")), "points")
-    draw = F.expr(f"-ln((pmod(xxhash64(point, {seed:d}), {2**52}) + 1) / {2**52}) / weight")
-    sample = points.rows.orderBy(draw, "point").limit(SEEDING_POINTS).collect()
-    centres = proposal = _starting_centres(sample, min(k, len(sample)), np.random.default_rng(seed))
-    for _ in range(max_passes if len(sample) > k else 0):
-        means, sizes, error = _lloyd_pass(points.rows, proposal)
-        if len(means) < k:
-            break
-        centres, proposal = proposal, means
-        if sizes @ np.square(means - centres).sum(axis=1) <= tolerance * error:
-            break
+    centres = _candidates(points.rows, k, seed)
+    if len(centres) > k:
+        centres = _starting_centres(*_lloyd_pass(points.rows, centres)[:2], k, np.random.default_rng(seed))
+        centres = converge(points.rows, centres, tolerance)
     points.discard()
     return centres
 
 
+def converge(points: DataFrame, centres: np.ndarray, tolerance: float) -> np.ndarray:
+    """Improve the centres of distinct weighted points, of which there must be at least as many."""
+    last_error = np.inf
+    while True:
+        means, sizes, error = _lloyd_pass(points, centres)
+        if len(means) < len(centres):
+            worst_first = F.expr(f"-weight * {_nearest('point', means)}.distance")
+            means = np.vstack([means, *_first_points(points, worst_first, len(centres) - len(means))])
+        elif sizes @ np.square(means - centres).sum(axis=1) <= tolerance * error or error >= last_error:
+            return centres
+        centres, last_error = means, error
+
+
 def nearest_centre(point: str, centres: np.ndarray) -> Column:
     """The index of the centre that is nearest to the array column ``point``."""
     return F.expr(f"{_nearest(point, centres)}.cluster")
@@ -63,11 +71,22 @@ def _lloyd_pass(points: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.
     return np.array(means), np.array(sizes), sum(errors)
 
 
-def _starting_centres(sample: list, k: int, random: np.random.Generator) -> np.ndarray:
+def _candidates(points: DataFrame, k: int, seed: int) -> np.ndarray:
+    """Draw from all points, by weight times squared distance to those drawn before (Bahmani et al., 2012)."""
+    drawn = []
+    for turn in range(DRAWING_ROUNDS):
+        gap = f"{_nearest('point', np.array(drawn))}.distance" if drawn else "1"
+        luck = F.expr(f"-ln((pmod(xxhash64(point, {seed:d}, {turn}), {2**52}) + 1) / {2**52}) / (weight * gap)")
+        drawn += _first_points(points.selectExpr("*", f"{gap} AS gap").where("gap > 0"), luck, DRAWS_PER_CENTRE * k)
+    return np.array(drawn)
+
+
+def _first_points(points: DataFrame, order: Column, count: int) -> list[list[float]]:
+    return [row.point for row in points.select("point", order.alias("place")).orderBy("place", "point").take(count)]
+
+
+def _starting_centres(points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
     """The best of several greedy k-means++ seedings (Arthur and Vassilvitskii, 2007)."""
-    points, weights = np.array([row.point for row in sample]), np.array([row.weight for row in sample], dtype=float)
-    if len(points) == k:
-        return points
 
     def seeding() -> tuple[float, list[int]]:
         chosen, gaps, odds = [], np.full(len(points), np.inf), weights
