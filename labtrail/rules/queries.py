@@ -149,4 +149,4 @@ def sectioning_closed_start(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sectioning_quick(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sectioning starts of technicians who scan all their blocks first and cut them later."""
-    return sectioning.estimated_events(LabData(spark, data_dir).events(), "route = 'quick'")
+    return sectioning.quick_starts(LabData(spark, data_dir).events())

@@ -24,7 +24,7 @@ from labtrail.codes import Activity, Lab, Lifecycle, Token
 from labtrail.functions.times import MINUTE_US, SECOND_US
 from labtrail.operators.joins import lookup
 from labtrail.operators.sessions import in_time_order, number_sessions, summarise_cells, with_cell
-from labtrail.rules.forms import Event, RowRule, apply_row_rules
+from labtrail.rules.forms import Event, RowRule, apply_row_rules, as_events
 
 STARTED = "eventcategory = 'SECT' AND eventid = 'START'"
 STOPPED = "eventcategory = 'SECT' AND eventid = 'STOP'"
@@ -156,6 +156,12 @@ def estimated_events(events: DataFrame, routes: str = TRANSLATED) -> DataFrame:
     return apply_row_rules(timed_stops(events, routes), [RowRule(TRANSLATED, [start]), RowRule(IN_SESSIONS, [end])])
 
 
+def quick_starts(events: DataFrame) -> DataFrame:
+    """The events of the ``quick`` route alone, which need no sessions."""
+    quick = lookup(stops(events), pace(events).where("route = 'quick'"), ["username"], "left_semi")
+    return as_events(quick, Event(Activity.SECTIONING, Lifecycle.START, Token.BLOCK, _LAB))
+
+
 def _with_route(careers: DataFrame) -> DataFrame:
     """Derive a technician's pace from ``all_stops``, the ``earliest`` stop and ``latest_at``."""
     return careers.where("all_stops >= 2").selectExpr(

@@ -1,12 +1,12 @@
 """What all streaming jobs share: their folder, their restart behaviour and their state store."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from labtrail.session import changed_settings
 from labtrail.sinks.tables import KeyedTable
 from labtrail.workspace import discard, new_folder
 
@@ -40,7 +40,7 @@ class StreamJob(ABC):
             settings["spark.sql.shuffle.partitions"] = str(partitions)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self._writer(*streams).option("checkpointLocation", f"{self.path}/checkpoint").trigger(**trigger)
-        with _temporarily(self.spark, settings):
+        with changed_settings(self.spark, settings):
             return writer.start()
 
     def catch_up(self, *streams: DataFrame, partitions: int | None = None) -> DataFrame:
@@ -90,26 +90,14 @@ class MergeJob(UpsertJob):
     def _merge(self, batch: DataFrame, label: str) -> None:
         """Bring the result up to date, committing it last of all tables."""
 
+    def _reduced(self, batch: DataFrame) -> DataFrame:
+        """As much of a batch as `_merge` needs."""
+        return batch
+
     def _receive(self, batch: DataFrame, label: str) -> None:
         # Once stored, the batch can be read many times, and with adaptive execution, which streams lack.
-        folder = new_folder(self.spark, "batch")
+        batch, folder = self._reduced(batch), new_folder(self.spark, "batch")
         batch.write.parquet(folder)
         if not self._result.has(label):
             self._merge(self.spark.read.schema(batch.schema).parquet(folder), label)
         discard(self.spark, folder)
-
-
-@contextmanager
-def _temporarily(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Change the session's settings for as long as it takes a stream to copy them."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)

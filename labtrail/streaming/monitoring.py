@@ -18,29 +18,30 @@ from labtrail.streaming.job import MergeJob
 class HourlyStationLoad(MergeJob):
     """Counts audit rows per UTC hour and station, and redelivered rows only once.
 
-    The state remembers each row with the times of the first and the last batch that held it. It is
-    new if they are the same. Unlike ``dropDuplicates``, this aggregation merges the copies of a row
-    before the shuffle, however many there are. Long remarks are remembered by their SHA-256 digest.
+    The state remembers a 16-byte digest of each row, with the times of the first and the last batch
+    that held it. The row is new if they are the same. Unlike ``dropDuplicates``, this aggregation
+    merges the copies of a row before the shuffle, however many there are.
     """
 
     keys = ("hour_start", "eventcategory")
 
     def _updates(self, events: DataFrame) -> DataFrame:
-        # A digest has 64 characters, so it never equals a remark that is kept as it is.
-        info = F.when(F.length("info") < 64, F.col("info")).otherwise(F.sha2("info", 256))
+        action = F.when(F.col("eventid").isin("START", "STOP"), F.col("eventid") == "START").alias("is_start")
+        digest = F.unhex(F.md5(F.to_json(F.struct(*AUDIT_TRAIL)))).alias("digest")
         return (
             events.where("happened_at IS NOT NULL")
-            .withColumns({"info": info, "batch_at": F.current_timestamp()})
-            .groupBy(period_start("happened_at", HOUR_US).alias("hour_start"), *AUDIT_TRAIL)
+            .withColumn("batch_at", F.current_timestamp())
+            .groupBy(period_start("happened_at", HOUR_US).alias("hour_start"), "eventcategory", action, digest)
             .agg(F.expr("min(batch_at) = max(batch_at) AS is_new"))
             .where("is_new")
-            .select(*self.keys, "eventid")
         )
 
+    def _reduced(self, batch: DataFrame) -> DataFrame:
+        counts = ("count(*) AS events", "count_if(is_start) AS starts", "count_if(NOT is_start) AS stops")
+        return batch.groupBy(*self.keys).agg(*map(F.expr, counts))
+
     def _merge(self, batch: DataFrame, label: str) -> None:
-        counts = {"events": "1L", "starts": "bigint(eventid <=> 'START')", "stops": "bigint(eventid <=> 'STOP')"}
-        rows = batch.selectExpr(*self.keys, *(f"{count} AS {name}" for name, count in counts.items()))
-        self._result.merge(rows, [F.sum(name).alias(name) for name in counts], label)
+        self._result.merge(batch, [F.sum(name).alias(name) for name in ("events", "starts", "stops")], label)
 
 
 class OverdueCases(MergeJob):

@@ -65,7 +65,7 @@ class SectioningSessions(MergeJob):
     def _merge(self, batch: DataFrame, label: str) -> None:
         spans = sectioning.busy_minutes(batch).drop("cell").selectExpr("*", "false AS stored")
         if self._result.exists():
-            known = self._result.matching(batch, ["username"])
+            known = self._within_reach(batch)
             spans = spans.union(known.selectExpr("username", "started_at", "stopped_at", "stops", "items", "true"))
         numbered = number_sessions(lookup(spans, self._thresholds.read(), ["username"]), ["username"], "threshold_us")
 
@@ -81,3 +81,11 @@ class SectioningSessions(MergeJob):
             (F.col("stored") & (F.col("first_at") > F.min("first_at").over(session))).alias("superseded"),
         )
         self._result.upsert(merged.where("changed OR superseded").drop("changed"), label, delete_if="superseded")
+
+    def _within_reach(self, batch: DataFrame) -> DataFrame:
+        """The stored sessions that lie no further from a user's new stops than that user's threshold."""
+        spans = batch.groupBy("username").agg(F.expr("min(happened_at) AS first"), F.expr("max(happened_at) AS last"))
+        reach = lookup(spans, self._thresholds.read(), ["username"])
+        near = """unix_micros(first) - unix_micros(stopped_at) <= threshold_us
+            AND unix_micros(started_at) - unix_micros(last) <= threshold_us"""
+        return self._result.matching(lookup(self._result.stored(), reach, ["username"]).where(near))
