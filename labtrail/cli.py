@@ -1,6 +1,7 @@
 """The command line: ``python -m labtrail COMMAND ...``, or the same through ``spark-submit``."""
 
 import argparse
+import inspect
 import logging
 from collections.abc import Callable, Sequence
 
@@ -8,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from labtrail import catalog, schemas, workspace
 from labtrail.codes import LAB_ZONE
-from labtrail.outputs import Output
+from labtrail.outputs import write_parquet
 from labtrail.plans import end_to_end, translation
 from labtrail.plans.incremental import IncrementalLog
 from labtrail.plans.loads import CaseProgress, DistinctTrail
@@ -54,6 +55,7 @@ ARGUMENTS = {
     "--access": {"help": "the folder in which case openings arrive, for accessioning-starts"},
     "--every": {"help": 'keep running with this interval, like "1 minute"'},
     "--files-per-batch": {"type": int, "default": 1000},
+    "--log": {"help": "a stored event log to read instead of translating the tables"},
     "--output": {"help": "store the whole result here instead of showing its first rows"},
     "--rows": {"type": int, "default": 50, "help": "how many rows to show (default: %(default)s)"},
 }
@@ -175,17 +177,20 @@ def _stream(spark, args):
     job.read().show(args.rows, truncate=False)
 
 
-@command("query", "name", "data", "--output", "--rows")
+@command("query", "name", "data", "--log", "--output", "--rows")
 def _query(spark, args):
     """Run a ready-made query over a folder of tables."""
     if args.name not in catalog.queries():
         raise SystemExit(f"there is no query {args.name}; see the list command")
-    _deliver(catalog.queries()[args.name](spark, args.data), args)
+    query = catalog.queries()[args.name]
+    if args.log and "log_path" not in inspect.signature(query).parameters:
+        raise SystemExit(f"{args.name} does not read an event log")
+    _deliver(query(spark, args.data, log_path=args.log) if args.log else query(spark, args.data), args)
 
 
 def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
     if args.output:
-        print(Output(result.sparkSession, args.output).replace(result.write.parquet))
+        print(write_parquet(result, args.output))
     else:
         result.show(args.rows, truncate=False)
 

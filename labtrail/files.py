@@ -18,10 +18,23 @@ class Location:
         self._fs = self._hadoop_path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def __truediv__(self, name: str) -> Location:
-        child = copy.copy(self)
-        child.path = f"{self.path}/{name}"
-        child._hadoop_path = self._to_hadoop(child.path)
-        return child
+        return self._at(f"{self.path}/{name}")
+
+    @property
+    def full_path(self) -> str:
+        """The absolute path, with its scheme."""
+        return self._fs.makeQualified(self._hadoop_path).toString().rstrip("/")
+
+    @property
+    def name(self) -> str:
+        return self.full_path.rpartition("/")[2]
+
+    def beside(self, name: str) -> Location:
+        """Another entry of the folder that holds this one."""
+        return self._at(f"{self.full_path.rpartition('/')[0]}/{name}")
+
+    def is_empty_folder(self) -> bool:
+        return not self._fs.listStatusIterator(self._hadoop_path).hasNext()
 
     def exists(self) -> bool:
         return self._fs.exists(self._hadoop_path)
@@ -68,5 +81,10 @@ class Location:
     def remove(self) -> None:
         self._fs.delete(self._hadoop_path, True)
 
+    def _at(self, path: str) -> Location:
+        other = copy.copy(self)
+        other.path, other._hadoop_path = path, self._to_hadoop(path)
+        return other
+
     def _glob(self, pattern: str):
         return self._fs.globStatus((self / pattern)._hadoop_path) or []

@@ -3,107 +3,112 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labtrail.mining import alignments, conformance, discovery, maps, slides, timing, traces
+from labtrail.mining import alignments, conformance, discovery, maps, queues, slides, timing, traces
 from labtrail.plans.translation import log_of
 from labtrail.sources.tables import LabData, case_kinds
 
 
-def activity_instances(spark: SparkSession, data_dir: str) -> DataFrame:
+def activity_instances(spark: SparkSession, data_dir: str, log_path: str | None = None) -> DataFrame:
     """Start and end events paired into one timed instance per case, item and activity."""
-    return timing.instances(log_of(LabData(spark, data_dir)))
+    return timing.instances(log_of(LabData(spark, data_dir), log_path))
 
 
-def activity_duration_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def activity_duration_stats(spark: SparkSession, data_dir: str, log_path: str | None = None) -> DataFrame:
     """How long each activity takes: mean, median, 90th percentile and maximum."""
     data = LabData(spark, data_dir)
-    return timing.durations(log_of(data), data.table("activity_codes"))
+    return timing.durations(log_of(data, log_path), data.table("activity_codes"))
 
 
-def stage_waiting_times(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_waiting_times(spark: SparkSession, data_dir: str, log_path: str | None = None) -> DataFrame:
     """Bottlenecks: how long cases, blocks and slides lie idle between two activities."""
-    return timing.waits(log_of(LabData(spark, data_dir)))
+    return timing.waits(log_of(LabData(spark, data_dir), log_path))
 
 
-def station_queues_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backlogs: how many items wait for each activity at the end of each day."""
-    return timing.queues(log_of(LabData(spark, data_dir)))
+def station_queues_daily(spark: SparkSession, data_dir: str, log_path: str | None = None) -> DataFrame:
+    """Backlogs: how many items wait before each station at the end of each day."""
+    data = LabData(spark, data_dir)
+    return queues.daily_queues(log_of(data, log_path), data.table("specimen_tokens"))
 
 
-def throughput_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def throughput_rollup(spark: SparkSession, data_dir: str, log_path: str | None = None) -> DataFrame:
     """Finished work by month, activity and laboratory, with subtotals and a grand total."""
-    return timing.throughput(log_of(LabData(spark, data_dir)))
+    return timing.throughput(log_of(LabData(spark, data_dir), log_path))
 
 
-def directly_follows_graph(spark: SparkSession, data_dir: str) -> DataFrame:
+def directly_follows_graph(spark: SparkSession, data_dir: str, log_path: str | None = None) -> DataFrame:
     """The process map: how often and how quickly one activity directly follows another in a case."""
-    return maps.directly_follows(log_of(LabData(spark, data_dir)))
+    return maps.directly_follows(log_of(LabData(spark, data_dir), log_path))
 
 
-def token_flow_graph(spark: SparkSession, data_dir: str) -> DataFrame:
+def token_flow_graph(spark: SparkSession, data_dir: str, log_path: str | None = None) -> DataFrame:
     """Separate process maps for cases, blocks and slides."""
-    return maps.item_flows(log_of(LabData(spark, data_dir)))
+    return maps.item_flows(log_of(LabData(spark, data_dir), log_path))
 
 
-def activity_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
+def activity_dependencies(spark: SparkSession, data_dir: str, log_path: str | None = None) -> DataFrame:
     """For each pair of activities, whether one leads to the other and how strongly."""
-    return maps.dependencies(directly_follows_graph(spark, data_dir))
+    return maps.dependencies(directly_follows_graph(spark, data_dir, log_path))
 
 
-def process_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def process_drift(spark: SparkSession, data_dir: str, log_path: str | None = None) -> DataFrame:
     """Changes in the way of working: each month's process map against the month before."""
-    return maps.drift(log_of(LabData(spark, data_dir)))
+    return maps.drift(log_of(LabData(spark, data_dir), log_path))
 
 
-def handover_of_work(spark: SparkSession, data_dir: str) -> DataFrame:
+def handover_of_work(spark: SparkSession, data_dir: str, log_path: str | None = None) -> DataFrame:
     """The social network of the laboratory: who passes cases on to whom."""
-    return maps.handovers(log_of(LabData(spark, data_dir)))
+    return maps.handovers(log_of(LabData(spark, data_dir), log_path))
 
 
-def handover_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+def handover_rank(spark: SparkSession, data_dir: str, log_path: str | None = None) -> DataFrame:
     """People and accounts by how central they are in the flow of handovers."""
-    return maps.centrality(handover_of_work(spark, data_dir))
+    return maps.centrality(handover_of_work(spark, data_dir, log_path))
 
 
-def trace_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+def trace_variants(spark: SparkSession, data_dir: str, log_path: str | None = None) -> DataFrame:
     """The different routes that cases take, with their frequency and length in time."""
-    return traces.variants(log_of(LabData(spark, data_dir)))
+    return traces.variants(log_of(LabData(spark, data_dir), log_path))
 
 
-def urgent_case_traces(spark: SparkSession, data_dir: str, priority: str = "urgent") -> DataFrame:
+def urgent_case_traces(
+    spark: SparkSession, data_dir: str, priority: str = "urgent", log_path: str | None = None
+) -> DataFrame:
     """The numbered histories of all cases with one priority, as a sub-log."""
     data = LabData(spark, data_dir)
     cohort = case_kinds(data.table("requisitions")).where(F.col("priority") == priority.lower())
-    return traces.numbered_histories(log_of(data), cohort)
+    return traces.numbered_histories(log_of(data, log_path), cohort)
 
 
-def slide_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
+def slide_journeys(spark: SparkSession, data_dir: str, log_path: str | None = None) -> DataFrame:
     """One unbroken trace per slide, which inherits the work on its block and its case."""
     data = LabData(spark, data_dir)
-    return slides.journeys(log_of(data), data.table("specimen_tokens"))
+    return slides.journeys(log_of(data, log_path), data.table("specimen_tokens"))
 
 
-def rule_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
+def rule_conformance(spark: SparkSession, data_dir: str, log_path: str | None = None) -> DataFrame:
     """The cases that break the expected order of activities or its time limits."""
     data = LabData(spark, data_dir)
-    return conformance.violations(log_of(data), data.table("activity_rules"))
+    return conformance.violations(log_of(data, log_path), data.table("activity_rules"))
 
 
-def process_model_discovery(spark: SparkSession, data_dir: str, noise: float = 0.15) -> DataFrame:
+def process_model_discovery(
+    spark: SparkSession, data_dir: str, noise: float = 0.15, log_path: str | None = None
+) -> DataFrame:
     """A process tree of sequences, choices, loops and parallel branches, without rare behaviour."""
-    steps = discovery.stored_steps(log_of(LabData(spark, data_dir)))
+    steps = discovery.stored_steps(log_of(LabData(spark, data_dir), log_path))
     return discovery.as_table(spark, discovery.discover(steps, noise))
 
 
-def trace_alignments(spark: SparkSession, data_dir: str, noise: float = 0.15) -> DataFrame:
+def trace_alignments(spark: SparkSession, data_dir: str, noise: float = 0.15, log_path: str | None = None) -> DataFrame:
     """Every case's full trace against the discovered model: skipped and surplus steps, and a fitness."""
-    return alignments.fitness(_aligned(spark, data_dir, noise))
+    return alignments.fitness(_aligned(spark, data_dir, noise, log_path))
 
 
-def trace_deviations(spark: SparkSession, data_dir: str, noise: float = 0.15) -> DataFrame:
+def trace_deviations(spark: SparkSession, data_dir: str, noise: float = 0.15, log_path: str | None = None) -> DataFrame:
     """Every skipped and surplus step against the discovered model, with its place in the case's trace."""
-    return alignments.list_deviations(_aligned(spark, data_dir, noise))
+    return alignments.list_deviations(_aligned(spark, data_dir, noise, log_path))
 
 
-def _aligned(spark: SparkSession, data_dir: str, noise: float) -> DataFrame:
-    steps = discovery.stored_steps(log_of(LabData(spark, data_dir)))
+def _aligned(spark: SparkSession, data_dir: str, noise: float, log_path: str | None = None) -> DataFrame:
+    steps = discovery.stored_steps(log_of(LabData(spark, data_dir), log_path))
     return alignments.align(steps, discovery.discover(steps, noise))

@@ -7,7 +7,6 @@ from labtrail.codes import LAB_ZONE, Lifecycle
 from labtrail.functions.times import calendar_month, seconds_between
 from labtrail.mining.traces import DONE
 from labtrail.operators import copies
-from labtrail.operators.balances import daily_balance
 from labtrail.operators.joins import lookup
 from labtrail.operators.quantiles import describe
 
@@ -67,17 +66,6 @@ def waits(log: DataFrame) -> DataFrame:
     )
 
 
-def queues(log: DataFrame, zone: str = LAB_ZONE) -> DataFrame:
-    """Per activity and day: the items that joined its queue, were served, and were left waiting overnight.
-
-    An item is in the queue of the activity that it went on to, so it shows once it has got there.
-    """
-    spells = idle_spells(log).where("idle_since <= idle_until")
-    return daily_balance(spells, ["to_name"], "idle_since", "idle_until", zone).selectExpr(
-        "to_name AS event_name", "work_date", "came AS joined", "went AS served", "stayed AS waiting"
-    )
-
-
 def throughput(log: DataFrame, zone: str = LAB_ZONE) -> DataFrame:
     """Finished work by month, activity and laboratory, with subtotals and a grand total.
 

@@ -38,10 +38,13 @@ def ihc_need_prediction(spark: SparkSession, data_dir: str, cutoff: date = date(
     return predicted.select("requisitionid", "needs_ihc", "probability")
 
 
-def next_activity_prediction(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
+def next_activity_prediction(
+    spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF, log_path: str | None = None
+) -> DataFrame:
     """The activity predicted to come next at each point of a case's route."""
     data = LabData(spark, data_dir)
-    moves = materialize(route_steps(log_of(data), data.table("requisitions")).where("next_name IS NOT NULL"), "moves")
+    steps = route_steps(log_of(data, log_path), data.table("requisitions"))
+    moves = materialize(steps.where("next_name IS NOT NULL"), "moves")
     model = NextActivityModel.fit(moves.where(F.col("next_at") < cutoff))
     predicted = model.predict(moves.where(F.col("began_at") >= cutoff))
     return predicted.selectExpr("requisitionid", "seq_no", "event_name", "next_name AS actual_next", "predicted_next")
@@ -54,23 +57,25 @@ def daily_workload_forecast(
     return workload.forecast(LabData(spark, data_dir).events(), first_day, days)
 
 
-def expected_remaining_time(spark: SparkSession, data_dir: str) -> DataFrame:
+def expected_remaining_time(spark: SparkSession, data_dir: str, log_path: str | None = None) -> DataFrame:
     """Expected hours until a case's route ends, from each activity and specimen type."""
     data = LabData(spark, data_dir)
-    return remaining_time.expected_hours(route_steps(log_of(data), data.table("requisitions")))
+    return remaining_time.expected_hours(route_steps(log_of(data, log_path), data.table("requisitions")))
 
 
-def staff_role_clusters(spark: SparkSession, data_dir: str, roles: int = 6) -> DataFrame:
+def staff_role_clusters(spark: SparkSession, data_dir: str, roles: int = 6, log_path: str | None = None) -> DataFrame:
     """Roles among pseudonymous users: groups with a similar mix of activities."""
-    return clusters.staff_roles(log_of(LabData(spark, data_dir)), roles)
+    return clusters.staff_roles(log_of(LabData(spark, data_dir), log_path), roles)
 
 
-def case_profile_clusters(spark: SparkSession, data_dir: str, groups: int = 8) -> DataFrame:
+def case_profile_clusters(
+    spark: SparkSession, data_dir: str, groups: int = 8, log_path: str | None = None
+) -> DataFrame:
     """Cases grouped by the activities they go through."""
-    return clusters.case_groups(log_of(LabData(spark, data_dir)), groups)
+    return clusters.case_groups(log_of(LabData(spark, data_dir), log_path), groups)
 
 
-def case_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def case_anomaly_scores(spark: SparkSession, data_dir: str, log_path: str | None = None) -> DataFrame:
     """How unusual each case's route, waits and staffing are, and whether someone should look at it."""
     data = LabData(spark, data_dir)
-    return anomalies.score_cases(log_of(data), data.table("requisitions"))
+    return anomalies.score_cases(log_of(data, log_path), data.table("requisitions"))

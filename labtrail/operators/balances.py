@@ -2,21 +2,25 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labtrail.functions.times import calendar_day
 from labtrail.operators.sequences import with_previous, with_running
 
 
-def daily_balance(spells: DataFrame, keys: Sequence[str], since: str, until: str, zone: str) -> DataFrame:
+def daily_balance(
+    spells: DataFrame, keys: Sequence[str], since: str, until: str, zone: str, through: Column | None = None
+) -> DataFrame:
     """Per key and ``work_date``: the spells that ``came`` and ``went``, and those that ``stayed`` overnight.
 
-    A spell whose ``until`` is null stays open. Every day from a key's first change to its last has
-    a row. Spells are counted where they begin and end, so their length costs nothing.
+    A spell whose ``until`` is null stays open. Every day from a key's first change to its last, or
+    ``through`` a later instant, has a row. Spells are counted where they begin and end, so their
+    length costs nothing.
     """
     busy_days = (
-        spells.selectExpr(*keys, f"stack(2, {since}, true, {until}, false) AS (at, begins)")
+        spells.withColumn("_through", F.lit(None).cast("timestamp") if through is None else through)
+        .selectExpr(*keys, f"stack(3, {since}, true, {until}, false, _through, NULL) AS (at, begins)")
         .where("at IS NOT NULL")
         .groupBy(*keys, calendar_day("at", zone).alias("day"))
         .agg(F.expr("count_if(begins) AS came"), F.expr("count_if(NOT begins) AS went"))

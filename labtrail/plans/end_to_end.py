@@ -1,14 +1,13 @@
 """From the source system's files to a stored event log, in stages that survive a stop."""
 
 import logging
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labtrail import schemas
 from labtrail.codes import LAB_ZONE, REVISION
-from labtrail.outputs import Output
+from labtrail.outputs import notes_of
 from labtrail.plans.translation import run_translation
 from labtrail.sources.convert import convert_file, list_files
 from labtrail.sources.tables import read_checked
@@ -21,18 +20,20 @@ def run_end_to_end(
 ) -> str:
     """Convert both exports into ``events`` and ``access`` below ``output_path``, and translate them into ``log``.
 
-    Every stage commits its output together with a description of its input. A later run skips the
-    stages that are committed for the same input, and redoes those that were interrupted or whose
-    input has changed. Returns the folder of the log's files.
+    Every stage stores a description of its input with its output. A later run skips the stages that
+    are finished for the same input, and redoes those that were interrupted or whose input has
+    changed. Returns the path of the log.
     """
-    events = _convert(spark, events_source, f"{output_path}/events", schemas.AUDIT_TRAIL)
-    access = _convert(spark, access_source, f"{output_path}/access", schemas.CASE_ACCESS)
-    log_path = f"{output_path}/log"
-    return _unless_done(
-        Output(spark, log_path),
-        {"events": events, "access": access, "zone": zone, "revision": REVISION},
-        lambda notes: run_translation(spark, events, access, log_path, zone=zone, notes=notes),
-    )
+    events, access, log = (f"{output_path}/{stage}" for stage in ("events", "access", "log"))
+    inputs = {
+        "events": _convert(spark, events_source, events, schemas.AUDIT_TRAIL),
+        "access": _convert(spark, access_source, access, schemas.CASE_ACCESS),
+        "zone": zone,
+        "revision": REVISION,
+    }
+    if _is_due(spark, log, inputs):
+        run_translation(spark, events, access, log, zone=zone, notes=inputs)
+    return log
 
 
 def summarise(log: DataFrame) -> DataFrame:
@@ -46,18 +47,18 @@ def summarise(log: DataFrame) -> DataFrame:
     )
 
 
-def _convert(spark: SparkSession, source: str, target: str, layout: schemas.Layout) -> str:
+def _convert(spark: SparkSession, source: str, target: str, layout: schemas.Layout) -> dict:
+    """Bring a converted source up to date, and return the description of its input."""
     digest = "string(sum(CAST(xxhash64(path, length, modificationTime) AS decimal(38,0))))"
-    files = list_files(spark, source).selectExpr(digest).first()[0]
-    folder = _unless_done(
-        Output(spark, target), {"source_files": files}, lambda notes: convert_file(spark, source, target, notes)
-    )
-    read_checked(spark, folder, schemas.converted(layout))
-    return folder
+    inputs = {"source_files": list_files(spark, source).selectExpr(digest).first()[0]}
+    if _is_due(spark, target, inputs):
+        convert_file(spark, source, target, inputs)
+    read_checked(spark, target, schemas.converted(layout))
+    return inputs
 
 
-def _unless_done(output: Output, inputs: dict, run: Callable[[dict], str]) -> str:
-    if output.latest().notes != inputs:
-        return run(inputs)
-    logger.info("%s is up to date", output.location.path)
-    return output.folders()[0]
+def _is_due(spark: SparkSession, path: str, inputs: dict) -> bool:
+    if notes_of(spark, path) != inputs:
+        return True
+    logger.info("%s is up to date", path)
+    return False

@@ -4,7 +4,8 @@ A new row can change events that are already in the log: a later processor start
 earlier one, an earlier opening moves a start, and one more stop changes a technician's pace and
 with it all their sectioning times. But every rule looks only at the rows of one case, one block or
 one person. So a load has each rule redone for just the keys that it touches, and the difference
-from the stored events of those keys is committed as additions and withdrawals.
+from the stored events of those keys is committed as additions and withdrawals. All tables are
+stored by a hash of those keys, and a load reads only the buckets that it touches.
 """
 
 from functools import reduce
@@ -13,13 +14,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labtrail.operators import copies
-from labtrail.operators.joins import lookup, restrict
-from labtrail.plans.translation import BLOCK_PICKS, CASE_PICKS, contextual_events, standalone_events
+from labtrail.operators.joins import restrict
+from labtrail.plans.translation import BLOCK_PICKS, CASE_PICKS, standalone_events
 from labtrail.rules import accessioning, grossing, sectioning
 from labtrail.rules.forms import any_of, apply_pick_rules
-from labtrail.schemas import RULE_INPUT
-from labtrail.sinks.tables import AppendTable, CountedTable
-from labtrail.workspace import Stage
+from labtrail.schemas import EVENT_LOG, RULE_INPUT
+from labtrail.sinks.tables import BucketedTable, CountedTable, in_buckets
+from labtrail.workspace import Stage, cleaning_up, materialize
+
+BUCKETS_PER_SCOPE = 1024
 
 # For each group of rules: the audit rows it looks at, and the column by which its work falls apart.
 SCOPES = {
@@ -31,26 +34,32 @@ SCOPES = {
 }
 SCOPES_OF_ACCESS = ("case", "opening")
 
+_KEY = ["scope", "key"]
+_BUCKET = f"""int(array_position(array{tuple(SCOPES)}, scope) * {BUCKETS_PER_SCOPE}
+    + pmod(xxhash64(string(key)), {BUCKETS_PER_SCOPE})) AS bucket"""
+
 
 class IncrementalLog:
     """A stored log that, after every load, equals the translation of all rows delivered so far.
 
-    Beside the log it keeps what the rules may need again: the audit rows in `SCOPES` and each
-    person's first opening of a case. All three tables record the labels of the loads they hold and
-    the log is committed last, so a load that was interrupted can simply be applied again.
+    Beside the log it keeps what the rules may need again: the audit rows in `SCOPES`, each person's
+    first opening of a case, and the starts that openings gave, by clerk. All tables record the labels
+    of the loads they hold and the log is committed last, so an interrupted load can be applied again.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._trail = AppendTable(spark, f"{path}/trail", sort_by=["eventcategory", "eventid"])
-        self._openings = AppendTable(spark, f"{path}/openings")
-        self._log = CountedTable(spark, path, sort_by=["scope", "requisitionid"])
+        self._spark = spark
+        self._trail = BucketedTable(spark, f"{path}/trail")
+        self._openings = BucketedTable(spark, f"{path}/openings")
+        self._entries = BucketedTable(spark, f"{path}/entries")
+        self._log = CountedTable(spark, path, sort_by=["requisitionid"])
 
     def has(self, label: str) -> bool:
         """Whether the load with this label is in the log."""
         return self._log.has(label)
 
     def read(self) -> DataFrame:
-        return self._log.read().drop("scope")
+        return self._log.read().select(*EVENT_LOG)
 
     def apply(self, label: str, events: DataFrame, access: DataFrame) -> None:
         """Merge newly delivered audit rows and case openings, both with ``happened_at``."""
@@ -60,106 +69,125 @@ class IncrementalLog:
         if unfinished not in (None, label) and not self.has(unfinished):
             raise RuntimeError(f"load {unfinished} was interrupted and must be applied before {label}")
 
-        needed_again = events.where(" OR ".join(f"({rows})" for rows, _ in SCOPES.values()))
-        first_openings = access.groupBy("requisitionid", "username").agg(F.expr("min(happened_at) AS happened_at"))
-        self._trail.append(needed_again.select(*RULE_INPUT), label, {"load": label})
-        self._openings.append(first_openings, label)
-
-        update = _Update(self._log.stored() if self._log.exists() else None, events, access)
-        self._log.append(update.changes(self._trail.read(), self._openings.read()), label)
-        update.discard()
-
-
-class _Update:
-    """The changes that one load makes. With no stored log yet, everything counts as touched."""
-
-    def __init__(self, stored: DataFrame | None, events: DataFrame, access: DataFrame):
-        self._stored = stored
-        self._events = events
-        self._stages: list[Stage] = []
-        self._touched = None if stored is None else self._staged(_touched_keys(events, access))
-
-    def changes(self, trail: DataFrame, openings: DataFrame) -> DataFrame:
-        of_cases = self._within(trail, "case")
-        case_events = [
-            apply_pick_rules(of_cases, CASE_PICKS),
-            grossing.renewed_ends(of_cases),
-            grossing.starts(of_cases, self._within(openings, "case")),
-        ]
-        opened = accessioning.opened_starts(self._within(trail, "opening"), self._within(openings, "opening"))
-        moved_openings = self._staged(copies.net(self._replacing("opening", opened), "copies"))
-        parts = [
-            self._replacing("case", reduce(DataFrame.unionByName, case_events)),
-            self._replacing("block", apply_pick_rules(self._within(trail, "block"), BLOCK_PICKS), "token_id"),
-            self._replacing("technician", sectioning.estimated_events(self._within(trail, "technician"))),
-            moved_openings,
-            self._manual_start_changes(accessioning.registrations(trail), moved_openings),
-        ]
-        # Most redone events equal the stored ones, and cancel out instead of being written twice.
-        corrections = reduce(DataFrame.unionByName, parts)
-        if self._stored is not None:
-            corrections = copies.net(corrections, "copies")
-        return _counted(standalone_events(self._events), "row").unionByName(corrections)
-
-    def discard(self) -> None:
-        for stage in self._stages:
-            stage.discard()
-
-    def _manual_start_changes(self, registrations: DataFrame, moved_openings: DataFrame) -> DataFrame:
-        """A clerk's timeline changes with their own new rows, and when it gains or loses an opening."""
-        as_entries = ["requisitionid", "happened_at", "username", "'A' AS type"]
-        if self._stored is None:
-            timelines = registrations.unionByName(moved_openings.selectExpr(*as_entries))
-            return _counted(accessioning.manual_starts(timelines), "clerk")
-        clerks = self._keys("clerk", "username").union(moved_openings.select("username"))
-        all_openings = self._stored.where("scope = 'opening'").unionByName(moved_openings)
-        current = copies.net(restrict(all_openings, clerks, ["username"]), "copies")
-        timelines = restrict(registrations, clerks, ["username"]).unionByName(current.selectExpr(*as_entries))
-        outdated = restrict(self._stored.where("scope = 'clerk'"), clerks, ["username"])
-        return _counted(accessioning.manual_starts(timelines), "clerk").unionByName(_withdrawn(outdated))
-
-    def _replacing(self, scope: str, redone: DataFrame, log_column: str | None = None) -> DataFrame:
-        """Add ``redone`` and withdraw the stored events of the same scope and touched keys."""
-        if self._stored is None:
-            return _counted(redone, scope)
-        outdated = self._within(self._stored.where(f"scope = '{scope}'"), scope, log_column)
-        return _counted(redone, scope).unionByName(_withdrawn(outdated))
-
-    def _within(self, rows: DataFrame, scope: str, column: str | None = None) -> DataFrame:
-        if self._stored is None:
-            return rows
-        column = column or SCOPES[scope][1]
-        return lookup(rows, self._keys(scope, column), [column], "left_semi", nulls_match=True)
-
-    def _keys(self, scope: str, column: str) -> DataFrame:
-        return self._touched.where(f"scope = '{scope}'").selectExpr(f"key AS {column}")
-
-    def _staged(self, rows: DataFrame) -> DataFrame:
-        self._stages.append(Stage(rows, "load"))
-        return self._stages[-1].rows
+        trail, openings = scoped_trail(events), _scoped_openings(access)
+        self._trail.append(trail, label, {"load": label})
+        self._openings.append(openings, label)
+        with cleaning_up(self._spark):
+            added = _filed(standalone_events(events), "row", "requisitionid")
+            self._log.append(added.unionByName(self._corrections(label, Keys(trail, openings))), label)
+
+    def _corrections(self, label: str, touched: "Keys") -> DataFrame:
+        """What redoing the rules for the touched keys adds and withdraws. Most events cancel out."""
+        trail = materialize(touched.rows_of(self._trail.read()), "load")
+        redone = _keyed_events(trail, touched.rows_of(self._openings.read()))
+        changes = materialize(self._less_stored(redone, touched, "scope != 'clerk'"), "load")
+
+        # A clerk's timeline changes with their own new rows, and when it gains or loses an opening.
+        moved = _as_entries(changes.where("scope = 'opening'"))
+        self._entries.append(moved, label)
+        clerks = Keys(touched.rows.where("scope = 'clerk'"), moved)
+        entries = copies.net(clerks.rows_of(self._entries.read()), "copies")
+        manual = _manual_starts(clerks.rows_of(self._trail.read()), entries)
+        return changes.unionByName(self._less_stored(manual, clerks, "scope = 'clerk'"))
+
+    def _less_stored(self, redone: DataFrame, keys: "Keys", scopes: str) -> DataFrame:
+        return _difference(redone, keys.rows_of(self._log.stored().where(scopes))) if self._log.exists() else redone
 
 
 def changes_since(events: DataFrame, access: DataFrame, is_new: Column) -> DataFrame:
     """The events that the source rows meeting ``is_new`` add to the log or withdraw from it.
 
-    ``copies_added`` is negative for a withdrawal. An event whose time moved shows as one of each.
+    ``copies_added`` is negative for a withdrawal. An event whose time moved shows as one of each. The
+    audit trail is scanned twice, and the rules run before and after only for the keys that are touched.
     """
-    added = standalone_events(events.where(is_new)).unionByName(contextual_events(events, access))
-    withdrawn = contextual_events(events.where(~is_new), access.where(~is_new))
-    signed = added.selectExpr("*", "1L AS copies_added").union(withdrawn.selectExpr("*", "-1L"))
+    trail = materialize(scoped_trail(events.withColumn("is_new", is_new), "is_new"), "changes")
+    openings = materialize(_scoped_openings(access.withColumn("is_new", is_new), "is_new"), "changes")
+
+    touched = Keys(trail.where("is_new"), openings.where("is_new"))
+    affected = [materialize(touched.rows_of(rows), "changes") for rows in (trail, openings)]
+    before = _keyed_events(*(rows.where("NOT is_new") for rows in affected))
+    changes = materialize(_difference(_keyed_events(*affected), before), "changes")
+
+    moved = _as_entries(changes.where("scope = 'opening'"))
+    clerks = Keys(touched.rows.where("scope = 'clerk'"), moved)
+    registrations = clerks.rows_of(trail)
+    entries = materialize(clerks.rows_of(_as_entries(_opened_starts(trail, openings))), "changes")
+    manual = _difference(
+        _manual_starts(registrations, entries),
+        _manual_starts(registrations.where("NOT is_new"), _difference(entries, moved)),
+    )
+    parts = [_filed(standalone_events(events.where(is_new)), "row", "requisitionid"), changes, manual]
+    signed = reduce(DataFrame.unionByName, parts).selectExpr(*EVENT_LOG, "copies AS copies_added")
     return copies.net(signed, "copies_added")
 
 
-def _touched_keys(events: DataFrame, access: DataFrame) -> DataFrame:
+class Keys:
+    """The distinct scopes and keys of some rows."""
+
+    def __init__(self, *sources: DataFrame):
+        keys = reduce(DataFrame.union, (rows.select(*_KEY, "bucket") for rows in sources)).distinct()
+        stage = Stage(keys, "keys", F.expr("array_join(collect_set(string(bucket)), ' ') AS buckets"))
+        self.rows, self._buckets = stage.rows, in_buckets(map(int, stage.measures["buckets"].split()))
+
+    def rows_of(self, table: DataFrame) -> DataFrame:
+        """The rows of a table that have these keys. Other buckets are not read."""
+        return restrict(table.where(self._buckets), self.rows, _KEY)
+
+
+def scoped_trail(events: DataFrame, *also: str) -> DataFrame:
+    """Each audit row once for every scope that looks at it, with its ``key`` and ``bucket`` there."""
     choices = ", ".join(f"'{scope}', {column}, {rows}" for scope, (rows, column) in SCOPES.items())
-    by_events = events.selectExpr(f"stack({len(SCOPES)}, {choices}) AS (scope, key, touched)").where("touched")
-    by_access = access.selectExpr(f"explode(array{SCOPES_OF_ACCESS}) AS scope", "requisitionid AS key")
-    return by_events.drop("touched").unionByName(by_access).distinct()
+    return (
+        events.where(" OR ".join(f"({rows})" for rows, _ in SCOPES.values()))
+        .selectExpr(*RULE_INPUT, *also, f"stack({len(SCOPES)}, {choices}) AS (scope, key, belongs)")
+        .where("belongs")
+        .selectExpr(*RULE_INPUT, *also, *_KEY, _BUCKET)
+    )
+
+
+def _scoped_openings(access: DataFrame, *also: str) -> DataFrame:
+    first = access.groupBy("requisitionid", "username", *also).agg(F.expr("min(happened_at) AS happened_at"))
+    scoped = first.selectExpr("*", f"explode(array{SCOPES_OF_ACCESS}) AS scope", "requisitionid AS key")
+    return scoped.selectExpr("*", _BUCKET)
+
+
+def _keyed_events(trail: DataFrame, openings: DataFrame) -> DataFrame:
+    """The events of all scopes but the clerks', which depend on them."""
+    of_cases = trail.where("scope = 'case'")
+    case_events = [
+        apply_pick_rules(of_cases, CASE_PICKS),
+        grossing.renewed_ends(of_cases),
+        grossing.starts(of_cases, openings.where("scope = 'case'")),
+    ]
+    parts = [
+        _filed(reduce(DataFrame.unionByName, case_events), "case", "requisitionid"),
+        _filed(apply_pick_rules(trail.where("scope = 'block'"), BLOCK_PICKS), "block", "token_id"),
+        _filed(sectioning.estimated_events(trail.where("scope = 'technician'")), "technician", "username"),
+        _opened_starts(trail, openings),
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _opened_starts(trail: DataFrame, openings: DataFrame) -> DataFrame:
+    starts = accessioning.opened_starts(trail.where("scope = 'opening'"), openings.where("scope = 'opening'"))
+    return _filed(starts, "opening", "requisitionid")
+
+
+def _as_entries(opened_starts: DataFrame) -> DataFrame:
+    """Starts by opening as entries of their clerks' timelines."""
+    entry = ("requisitionid", "happened_at", "username", "'A' AS type")
+    return opened_starts.selectExpr(*entry, "copies", "'clerk' AS scope", "username AS key").selectExpr("*", _BUCKET)
+
+
+def _manual_starts(of_clerks: DataFrame, entries: DataFrame) -> DataFrame:
+    registrations = accessioning.registrations(of_clerks)
+    timelines = registrations.unionByName(entries.select(*registrations.columns))
+    return _filed(accessioning.manual_starts(timelines), "clerk", "username")
 
 
-def _counted(events: DataFrame, scope: str) -> DataFrame:
-    return events.selectExpr("*", f"'{scope}' AS scope", "1L AS copies")
+def _filed(events: DataFrame, scope: str, key: str) -> DataFrame:
+    return events.selectExpr("*", "1L AS copies", f"'{scope}' AS scope", f"{key} AS key").selectExpr("*", _BUCKET)
 
 
-def _withdrawn(stored: DataFrame) -> DataFrame:
-    return stored.withColumn("copies", F.expr("-copies"))
+def _difference(now: DataFrame, before: DataFrame) -> DataFrame:
+    return copies.net(now.unionByName(before.withColumn("copies", F.expr("-copies"))), "copies")

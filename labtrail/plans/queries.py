@@ -9,6 +9,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from labtrail.operators import copies
 from labtrail.plans import translation
 from labtrail.plans.incremental import IncrementalLog, changes_since
 from labtrail.plans.loads import CaseProgress, DistinctTrail, load_periods
@@ -29,9 +30,9 @@ def event_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_log(spark, output)
 
 
-def event_log_case_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_log_case_tokens(spark: SparkSession, data_dir: str, log_path: str | None = None) -> DataFrame:
     """The whole translation in the form that consumers of earlier logs expect."""
-    return translation.with_case_tokens(log_of(LabData(spark, data_dir)))
+    return translation.with_case_tokens(log_of(LabData(spark, data_dir), log_path))
 
 
 def feed_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,17 +51,24 @@ def accessioning_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return translation.run_accessioning(spark, data.path("lab_events"), data.path("case_access"))
 
 
-def case_trace(spark: SparkSession, data_dir: str, case_id: int | None = None) -> DataFrame:
+def case_trace(
+    spark: SparkSession, data_dir: str, case_id: int | None = None, log_path: str | None = None
+) -> DataFrame:
     """The history of one case in time order; by default the lowest-numbered one with a PAT_DAN row."""
     data = LabData(spark, data_dir)
     if case_id is None:
         case_id = data.events().where("eventid = 'PAT_DAN'").agg(F.min("requisitionid")).first()[0]
-    return case_history(log_of(data), case_id)
+    return case_history(log_of(data, log_path), case_id)
 
 
-def event_log_preview(spark: SparkSession, data_dir: str, rows: int = 20) -> DataFrame:
+def event_log_preview(spark: SparkSession, data_dir: str, rows: int = 20, log_path: str | None = None) -> DataFrame:
     """The head of the time-ordered event log."""
-    return head(log_of(LabData(spark, data_dir)), rows)
+    return head(log_of(LabData(spark, data_dir), log_path), rows)
+
+
+def event_log_in_time_order(spark: SparkSession, data_dir: str, log_path: str | None = None) -> DataFrame:
+    """The whole event log in time order, untimed events first, as for a replay."""
+    return copies.sort(log_of(LabData(spark, data_dir), log_path), "happened_at")
 
 
 def event_log_incremental(spark: SparkSession, data_dir: str, cuts: Sequence[datetime] = LOAD_CUTS) -> DataFrame:

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labtrail.codes import LAB_ZONE, Activity
-from labtrail.files import Location
+from labtrail.outputs import check_apart
 from labtrail.rules import accessioning, assignment, containers, embedding, grossing, processing, sectioning, slides
 from labtrail.rules.forms import any_of, apply_pick_rules, apply_row_rules
 from labtrail.schemas import RULE_INPUT
 from labtrail.sinks.log import read_log, write_log
 from labtrail.sources.tables import LabData, read_access, read_events
-from labtrail.workspace import materialize
+from labtrail.workspace import cleaning_up, materialize
 
 # Activities whose recorded events never depend on another row, so that they can be streamed.
 DIRECT_RULES = (
@@ -37,19 +37,21 @@ RECOGNISED = (
 # The audit rows, about a seventh of all, whose rules go over them more than once.
 REVISITED = f"{accessioning.REGISTERED} OR ({grossing.AT_STATION}) OR ({sectioning.STOPPED})"
 
-# At about this size of the audit trail, copying those rows out costs as much as the scans that it saves.
-STAGING_BYTES = 64 * 2**20
-
 
 def standalone_events(events: DataFrame) -> DataFrame:
     """The events that follow from a single audit row. Rows that arrive later never change them."""
     return apply_row_rules(events, ROW_RULES)
 
 
-def contextual_events(events: DataFrame, access: DataFrame, *, staged: bool = False) -> DataFrame:
-    """The events that depend on other rows of the same case, block or person."""
-    revisited = materialize(events.where(REVISITED).select(*RULE_INPUT), "revisited") if staged else events
+def translate(events: DataFrame, access: DataFrame, revisited: DataFrame | None = None) -> DataFrame:
+    """The whole event log, as one lazy plan.
+
+    ``revisited`` is a stored copy of the `REVISITED` rows. It is not needed if ``events`` is itself
+    a working table that holds only what the rules look at.
+    """
+    revisited = events if revisited is None else revisited
     parts = [
+        standalone_events(events),
         apply_pick_rules(events, CASE_PICKS + BLOCK_PICKS),
         accessioning.starts(revisited, access),
         grossing.starts(revisited, access),
@@ -59,38 +61,27 @@ def contextual_events(events: DataFrame, access: DataFrame, *, staged: bool = Fa
     return reduce(DataFrame.unionByName, parts)
 
 
-def translate(events: DataFrame, access: DataFrame, *, staged: bool = False) -> DataFrame:
-    """The whole event log, by default as one lazy plan that runs no job until it is used.
+def translate_files(spark: SparkSession, events_path: str, access_path: str, zone: str = LAB_ZONE) -> DataFrame:
+    """The event log of the sources at these paths.
 
-    With ``staged``, the `REVISITED` rows are first copied to a working table. The audit trail is
-    then scanned only three times in all: for them, for the row rules and for the pick rules.
+    The audit trail is scanned three times: to copy out the `REVISITED` rows, for the row rules and
+    for the pick rules.
     """
-    return standalone_events(events).unionByName(contextual_events(events, access, staged=staged))
-
-
-def translate_files(spark: SparkSession, events_path: str, access_path: str, zone: str = LAB_ZONE) -> DataFrame:
-    """The event log of the sources at these paths, staged unless the audit trail is known to be small."""
     events, access = read_events(spark, events_path, zone), read_access(spark, access_path, zone)
-    # A path with wildcards names no single file or folder, and so has no known size.
-    trail = Location(spark, events_path)
-    return translate(events, access, staged=not trail.exists() or trail.size() >= STAGING_BYTES)
+    return translate(events, access, materialize(events.where(REVISITED).select(*RULE_INPUT), "revisited"))
 
 
-def log_of(data: LabData) -> DataFrame:
-    """The event log of a data folder.
-
-    If a log has been stored there as the table ``event_log``, it is read. Otherwise this is the
-    translation, from which Spark drops the rules that a query does not need.
-    """
-    if data.has("event_log"):
-        return read_log(data.spark, data.path("event_log"))
+def log_of(data: LabData, log_path: str | None = None) -> DataFrame:
+    """The log stored at ``log_path`` or, without one, the translation of the folder's sources."""
+    if log_path:
+        return read_log(data.spark, log_path)
     return translate_files(data.spark, data.path("lab_events"), data.path("case_access"), data.zone)
 
 
-def stored_log_of(data: LabData, *columns: str) -> DataFrame:
+def stored_log_of(data: LabData, log_path: str | None, *columns: str) -> DataFrame:
     """`log_of`, or only some of its columns, for work that reads it more than once."""
-    log = log_of(data).select(*(columns or ["*"]))
-    return log if data.has("event_log") else materialize(log, "log")
+    log = log_of(data, log_path).select(*(columns or ["*"]))
+    return log if log_path else materialize(log, "log")
 
 
 def with_case_tokens(log: DataFrame) -> DataFrame:
@@ -110,8 +101,10 @@ def run_translation(
     notes: dict | None = None,
 ) -> str:
     """Translate both sources and store the log, replacing earlier output. Returns its folder."""
-    log = translate_files(spark, events_path, access_path, zone)
-    return write_log(with_case_tokens(log) if case_tokens else log, output_path, notes)
+    check_apart(spark, output_path, [events_path, access_path])
+    with cleaning_up(spark):
+        log = translate_files(spark, events_path, access_path, zone)
+        return write_log(with_case_tokens(log) if case_tokens else log, output_path, notes)
 
 
 def run_accessioning(spark: SparkSession, events_path: str, access_path: str, zone: str = LAB_ZONE) -> DataFrame:

@@ -45,10 +45,10 @@ def repaired_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return translate(materialize(repaired.select(*RULE_INPUT), "repaired"), data.access())
 
 
-def event_log_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_log_checks(spark: SparkSession, data_dir: str, log_path: str | None = None) -> DataFrame:
     """The defects of the event log, per kind of event."""
     data = LabData(spark, data_dir)
-    return count_defects(log_of(data), data.table("requisitions"))
+    return count_defects(log_of(data, log_path), data.table("requisitions"))
 
 
 def sectioning_estimate_error(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from labtrail.codes import Activity
 from labtrail.operators import copies
-from labtrail.outputs import Output
+from labtrail.outputs import write_parquet
 from labtrail.schemas import EVENT_LOG
 from labtrail.sinks.tables import CountedTable
 from labtrail.sources.tables import read_checked
@@ -17,18 +17,14 @@ logger = logging.getLogger(__name__)
 
 
 def write_log(log: DataFrame, path: str, notes: dict | None = None) -> str:
-    """Store the log clustered by case, replacing earlier output. Returns the folder of its files.
+    """Store the log in order of case and time, replacing earlier output. Returns the path.
 
-    Rebalancing keeps a case in one file, unless the case is too large for one task. Rows are sorted
-    within files, so Parquet's statistics let a lookup skip nearly everything.
+    Each file holds one range of cases, so Parquet's statistics confine a lookup to a few pages of
+    one file. A case that is too large for one task continues in the following files.
     """
     written = Observation()
-    clustered = (
-        log.hint("rebalance", "requisitionid")
-        .observe(written, F.expr("count(*) AS events"), F.expr(f"count_if(event_name = {Activity.SECTIONING}) AS cuts"))
-        .sortWithinPartitions("requisitionid", "happened_at")
-    )
-    folder = Output(log.sparkSession, path).replace(clustered.write.parquet, notes)
+    counts = F.expr("count(*) AS events"), F.expr(f"count_if(event_name = {Activity.SECTIONING}) AS cuts")
+    folder = write_parquet(copies.sort(log, "requisitionid", "happened_at").observe(written, *counts), path, notes)
     logger.info("wrote %d events to %s", written.get["events"], folder)
     if not written.get["cuts"]:
         logger.warning("no sectioning event was translated")
@@ -38,7 +34,9 @@ def write_log(log: DataFrame, path: str, notes: dict | None = None) -> str:
 def read_log(spark: SparkSession, path: str) -> DataFrame:
     """Read a stored log, whether it was written whole or is kept current load by load."""
     by_loads = CountedTable(spark, path)
-    return by_loads.read().select(*EVENT_LOG) if by_loads.exists() else read_checked(spark, path, EVENT_LOG)
+    if by_loads.exists():
+        return by_loads.read().select(*EVENT_LOG)
+    return read_checked(spark, path, EVENT_LOG)
 
 
 def case_history(log: DataFrame, case_id: int | Decimal | None) -> DataFrame:

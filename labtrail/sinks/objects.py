@@ -4,41 +4,59 @@ A flat log forces a choice of one notion of case. Here an event refers to its ca
 or slide alike, and the items are related to each other, so that tools can follow any of them.
 """
 
+import logging
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labtrail.codes import Token
 from labtrail.operators import copies
 from labtrail.operators.joins import lookup
-from labtrail.outputs import Output, current_folders
+from labtrail.outputs import replacing
 from labtrail.sinks.exports import activity_label, transition
 from labtrail.workspace import Stage
 
+logger = logging.getLogger(__name__)
+
 TABLES = ("event", "event_object", "object_object", "object")
 
 
-def export_objects(log: DataFrame, specimen_tokens: DataFrame, activity_codes: DataFrame, path: str) -> str:
-    """Write the `TABLES`, replacing an earlier export. Returns the folder that holds them.
+@dataclass(frozen=True)
+class ObjectExport:
+    """Where an export lies, and what the format has no place for."""
+
+    folder: str
+    untimed_events: int
+    untyped_items: int
+
+
+def export_objects(log: DataFrame, specimen_tokens: DataFrame, activity_codes: DataFrame, path: str) -> ObjectExport:
+    """Write the `TABLES`, replacing an earlier export.
 
-    Events without a time are left out. Equal events are written once, with their number of
-    ``copies``. An event's id is a digest of its values, so it stays the same in the next export.
+    Events without a time and the relations of items without a known type are left out, and counted.
+    Equal events are written once, with their number of ``copies``. An event's id is a digest of its
+    values, so it stays the same in the next export.
     """
-    spark = log.sparkSession
-    events = Stage(_identified(log), "events")
-    relations = {"event_object": _event_objects(events.rows), "object_object": _item_relations(specimen_tokens)}
-    with Output(spark, path).replacing() as folder:
-        _described(events.rows, activity_codes).write.parquet(f"{folder}/event")
+    events = Stage(_identified(log), "events", F.expr("sum(IF(happened_at IS NULL, copies, 0)) AS untimed"))
+    timed = events.rows.where("happened_at IS NOT NULL")
+    relations = {"event_object": _event_objects(timed), "object_object": _item_relations(specimen_tokens)}
+    with replacing(log.sparkSession, path) as folder:
+        _described(timed, activity_codes).write.parquet(f"{folder}/event")
         for name, rows in relations.items():
             rows.write.parquet(f"{folder}/{name}")
         _mentioned_objects(**relations).write.parquet(f"{folder}/object")
     events.discard()
-    return folder
+    untyped = specimen_tokens.where(_object_id(F.col("token_type"), "tokenid").isNull()).count()
+    export = ObjectExport(path, events.measures["untimed"] or 0, untyped)
+    if export.untimed_events or untyped:
+        logger.warning("left out %d events without a time and %d items without a type", export.untimed_events, untyped)
+    return export
 
 
 def read_objects_export(spark: SparkSession, path: str) -> dict[str, DataFrame]:
     """The tables of an export, by name."""
-    (folder,) = current_folders(spark, path)
-    return {name: spark.read.parquet(f"{folder}/{name}") for name in TABLES}
+    return {name: spark.read.parquet(f"{path}/{name}") for name in TABLES}
 
 
 def summarise_objects(tables: dict[str, DataFrame]) -> DataFrame:
@@ -60,8 +78,7 @@ def summarise_objects(tables: dict[str, DataFrame]) -> DataFrame:
 def _identified(log: DataFrame) -> DataFrame:
     # Text for a timestamp would depend on the session's time zone.
     values = [F.unix_micros(name).alias(name) if name == "happened_at" else name for name in log.columns]
-    distinct = copies.collapse(log.where("happened_at IS NOT NULL"))
-    return distinct.withColumn("ocel_id", F.md5(F.to_json(F.struct(values))))
+    return copies.collapse(log).withColumn("ocel_id", F.md5(F.to_json(F.struct(values))))
 
 
 def _described(events: DataFrame, activity_codes: DataFrame) -> DataFrame:

@@ -8,30 +8,32 @@ from labtrail.sources.tables import LabData
 from labtrail.workspace import new_folder
 
 
-def event_log_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_log_csv_export(spark: SparkSession, data_dir: str, log_path: str | None = None) -> DataFrame:
     """Export the event log as CSV, and return the records as read back from the files."""
     data, output = LabData(spark, data_dir), new_folder(spark, "csv")
-    exports.export_csv(stored_log_of(data, *exports.EXPORTED), data.table("activity_codes"), output)
+    exports.export_csv(stored_log_of(data, log_path, *exports.EXPORTED), data.table("activity_codes"), output)
     return exports.read_csv_export(spark, output)
 
 
-def event_log_xes_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_log_xes_export(spark: SparkSession, data_dir: str, log_path: str | None = None) -> DataFrame:
     """Export the event log as XES, and return a summary of each trace found in the files."""
     data, output = LabData(spark, data_dir), new_folder(spark, "xes")
-    log = stored_log_of(data, *exports.EXPORTED)
+    log = stored_log_of(data, log_path, *exports.EXPORTED)
     exports.export_xes(log, data.table("activity_codes"), output)
     return exports.summarise_xes_export(spark, output, dict(log.dtypes)["requisitionid"])
 
 
-def event_log_object_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_log_object_export(spark: SparkSession, data_dir: str, log_path: str | None = None) -> DataFrame:
     """Export the event log in object-centric form, and return a summary of each object found in the files."""
     data, output = LabData(spark, data_dir), new_folder(spark, "objects")
-    objects.export_objects(log_of(data), data.table("specimen_tokens"), data.table("activity_codes"), output)
+    objects.export_objects(log_of(data, log_path), data.table("specimen_tokens"), data.table("activity_codes"), output)
     return objects.summarise_objects(objects.read_objects_export(spark, output))
 
 
-def case_sample_log(spark: SparkSession, data_dir: str, fraction: float = 0.1, seed: int = 0) -> DataFrame:
+def case_sample_log(
+    spark: SparkSession, data_dir: str, fraction: float = 0.1, seed: int = 0, log_path: str | None = None
+) -> DataFrame:
     """Store a sample of whole cases, stratified by specimen type, and list the cases found in it."""
     data, output = LabData(spark, data_dir), new_folder(spark, "sample")
-    sample.write_sample(stored_log_of(data), data.table("requisitions"), output, fraction, seed)
+    sample.write_sample(stored_log_of(data, log_path), data.table("requisitions"), output, fraction, seed)
     return sample.summarise_sample(spark, output)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from labtrail.operators.joins import lookup
 from labtrail.operators.sampling import stratified_sample
-from labtrail.outputs import Output, current_folders
+from labtrail.outputs import write_parquet
 
 
 def sample_cases(log: DataFrame, requisitions: DataFrame, fraction: float, seed: int) -> DataFrame:
@@ -19,10 +19,10 @@ def write_sample(log: DataFrame, requisitions: DataFrame, path: str, fraction: f
     """Store `sample_cases` clustered by case, replacing earlier output. Returns the folder of its files."""
     events = sample_cases(log, requisitions, fraction, seed)
     clustered = events.hint("rebalance", "requisitionid").sortWithinPartitions("requisitionid", "happened_at")
-    return Output(log.sparkSession, path).replace(clustered.write.parquet, {"fraction": fraction, "seed": seed})
+    return write_parquet(clustered, path, {"fraction": fraction, "seed": seed})
 
 
 def summarise_sample(spark: SparkSession, path: str) -> DataFrame:
     """The cases of a stored sample, with their specimen type and number of events."""
-    events = spark.read.parquet(*current_folders(spark, path))
+    events = spark.read.parquet(path)
     return events.groupBy("requisitionid", "specimen_type").agg(F.expr("count(*) AS events"))

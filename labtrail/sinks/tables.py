@@ -6,7 +6,7 @@ caused it, so that a replay is recognised and skipped. Reading resolves the part
 aggregation. Small parts are combined from time to time.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from labtrail.operators import copies
 from labtrail.operators.joins import restrict
-from labtrail.outputs import Output
+from labtrail.sinks.commits import Commits
 
 MAX_PARTS = 16
 
@@ -24,7 +24,7 @@ class AppendTable:
 
     def __init__(self, spark: SparkSession, path: str, sort_by: Sequence[str] = (), max_parts: int = MAX_PARTS):
         self.spark = spark
-        self.output = Output(spark, path)
+        self.commits = Commits(spark, path)
         self._sort_by = sort_by
         self._max_parts = max_parts
 
@@ -33,30 +33,30 @@ class AppendTable:
 
     def has(self, label: str) -> bool:
         """Whether the change with this label is already in the table."""
-        return self.output.has(label)
+        return self.commits.has(label)
 
     def note(self, name: str) -> object:
         """A value that was committed along with the rows, or None."""
-        return self.output.latest().notes.get(name)
+        return self.commits.latest().notes.get(name)
 
     def append(self, rows: DataFrame, label: str, notes: Mapping[str, object] | None = None) -> None:
         """Add ``rows`` unless a change with this label was made before."""
         if self.has(label):
             return
-        before = self.output.latest()
+        before = self.commits.latest()
         if before.parts and _types(rows.schema) != _types(StructType.fromJson(before.notes["schema"])):
-            raise ValueError(f"the rows of {label} do not have the columns of {self.output.location.path}")
+            raise ValueError(f"the rows of {label} do not have the columns of {self.commits.location.path}")
         notes = {**before.notes, **(notes or {}), "schema": rows.schema.jsonValue()}
-        self.output.commit(before, [*before.parts, self._write(rows)], label, notes)
+        self.commits.commit(before, [*before.parts, self._write(rows)], label, notes)
         if len(before.parts) >= self._max_parts:
             self.compact(self._small_parts())
 
     def stored(self, parts: Sequence[str] | None = None) -> DataFrame:
         """The rows as written, including those that later changes override."""
-        latest = self.output.latest()
+        latest = self.commits.latest()
         if not latest.parts:
-            raise FileNotFoundError(f"nothing has been written to {self.output.location.path}")
-        folders = [self.output.folder(part) for part in parts or latest.parts]
+            raise FileNotFoundError(f"nothing has been written to {self.commits.location.path}")
+        folders = [self.commits.folder(part) for part in parts or latest.parts]
         return self.spark.read.schema(StructType.fromJson(latest.notes["schema"])).parquet(*folders)
 
     def read(self) -> DataFrame:
@@ -64,15 +64,15 @@ class AppendTable:
 
     def compact(self, newest: int | None = None) -> None:
         """Combine the ``newest`` parts, by default all, into one. The table's rows stay the same."""
-        before = self.output.latest()
+        before = self.commits.latest()
         kept = len(before.parts) - (newest or len(before.parts))
         resolved = self._resolve(self.stored(before.parts[kept:]))
         combined = self._write(resolved if kept else self._without_deletions(resolved))
-        self.output.commit(before, [*before.parts[:kept], combined], "_compaction", before.notes)
+        self.commits.commit(before, [*before.parts[:kept], combined], "_compaction", before.notes)
 
     def _small_parts(self) -> int:
         """How many of the newest parts to combine: up to one that outweighs all after it."""
-        sizes = [(self.output.location / part).size() for part in reversed(self.output.latest().parts)]
+        sizes = [(self.commits.location / part).size() for part in reversed(self.commits.latest().parts)]
         return next((count for count in range(2, len(sizes)) if sizes[count] > sum(sizes[:count])), len(sizes))
 
     def _resolve(self, stored: DataFrame) -> DataFrame:
@@ -85,16 +85,39 @@ class AppendTable:
 
     def _write(self, rows: DataFrame) -> str:
         ordered = rows.sortWithinPartitions(*self._sort_by) if self._sort_by else rows
-        part = self.output.new_part()
-        ordered.write.parquet(self.output.folder(part))
+        part = self.commits.new_part()
+        ordered.write.parquet(self.commits.folder(part))
         return part
 
 
-class CountedTable(AppendTable):
+class BucketedTable(AppendTable):
+    """Rows that are stored together by ``bucket``, one of a bounded set of numbers.
+
+    Parquet's statistics and page indexes then confine a read of some buckets to those.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, sort_by: Sequence[str] = (), **options):
+        super().__init__(spark, path, ["bucket", *sort_by], **options)
+
+    def _write(self, rows: DataFrame) -> str:
+        return super()._write(rows.hint("rebalance", "bucket"))
+
+
+def in_buckets(buckets: Iterable[int]) -> Column:
+    listed = ", ".join(map(str, sorted(buckets)))
+    return F.expr(f"bucket IN ({listed})" if listed else "false")
+
+
+class CountedTable(BucketedTable):
     """Rows without a key. Each is appended with ``copies``, which is negative to withdraw it."""
 
     def read(self) -> DataFrame:
-        return copies.expand(self._resolve(self.stored())).drop("copy_no")
+        """Only the buckets that hold a withdrawal are netted. Single rows of all others pass without a shuffle."""
+        stored = self.stored()
+        unsettled = in_buckets(row.bucket for row in stored.where("copies < 0").select("bucket").distinct().collect())
+        counted = unsettled | (F.col("copies") > 1)
+        netted = copies.expand(self._resolve(stored.where(counted))).drop("copy_no")
+        return stored.where(~counted).drop("copies").unionByName(netted)
 
     def _resolve(self, stored: DataFrame) -> DataFrame:
         return copies.net(stored, "copies")
@@ -112,7 +135,7 @@ class KeyedTable(AppendTable):
     ) -> None:
         """Insert or update ``rows``, one per key. Delete those whose column ``delete_if`` is true."""
         values = [name for name in rows.columns if name != delete_if]
-        version = self.output.latest().number + 1
+        version = self.commits.latest().number + 1
         stamped = rows.selectExpr(*values, f"{version}L AS _version", f"{delete_if or 'false'} IS TRUE AS _deleted")
         self.append(stamped, label, notes)
 
@@ -139,7 +162,7 @@ class KeyedTable(AppendTable):
         return self._live(restrict(self.stored(), wanted, keys or self.keys))
 
     def _live(self, stored: DataFrame) -> DataFrame:
-        current = stored if len(self.output.latest().parts) == 1 else self._resolve(stored)
+        current = stored if len(self.commits.latest().parts) == 1 else self._resolve(stored)
         return self._without_deletions(current).drop("_version", "_deleted")
 
     def _without_deletions(self, resolved: DataFrame) -> DataFrame:

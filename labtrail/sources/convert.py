@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from labtrail.files import Location
-from labtrail.outputs import Output
+from labtrail.outputs import check_apart, write_parquet
 
 logger = logging.getLogger(__name__)
 
@@ -61,8 +61,9 @@ def clustered(rows: DataFrame) -> DataFrame:
 
 
 def convert_file(spark: SparkSession, source: str, target: str, notes: dict | None = None) -> str:
-    """Convert one export, replacing earlier output at ``target``. Returns the folder of its files."""
-    folder = Output(spark, target).replace(clustered(read_export(spark, source)).write.parquet, notes)
+    """Convert one export, replacing earlier output at ``target``. Returns that path."""
+    check_apart(spark, target, [source])
+    folder = write_parquet(clustered(read_export(spark, source)), target, notes)
     logger.info("converted %s to %s", source, folder)
     return folder
 
@@ -72,6 +73,8 @@ def convert_files(spark: SparkSession, pairs: Iterable[tuple[str, str]]) -> list
     pairs = list(pairs)
     if len({str(target).rstrip("/") for _, target in pairs}) < len(pairs):
         raise ValueError("each source needs a target of its own")
+    for _, target in pairs:
+        check_apart(spark, target, [source for source, _ in pairs])
     return [convert_file(spark, source, target) for source, target in pairs]
 
 

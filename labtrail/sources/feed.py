@@ -10,7 +10,7 @@ from labtrail import schemas
 from labtrail.codes import LAB_ZONE
 from labtrail.functions import parsing
 from labtrail.functions.times import instant
-from labtrail.outputs import Output, current_folders
+from labtrail.outputs import check_apart, replacing
 from labtrail.sources.tables import read_checked
 
 logger = logging.getLogger(__name__)
@@ -66,7 +66,8 @@ def ingest(spark: SparkSession, feed_path: str, output_path: str, zone: str = LA
     feed = read_checked(spark, feed_path, schemas.TABLES["site_feed"])
     tables = {"accepted": accepted_lines(feed, zone), "quarantine": rejected_lines(feed)}
     received, written = feed.count(), {}
-    with Output(spark, output_path).replacing() as folder:
+    check_apart(spark, output_path, [feed_path])
+    with replacing(spark, output_path) as folder:
         for name, rows in tables.items():
             rows.write.parquet(f"{folder}/{name}")
             written[name] = spark.read.schema(rows.schema).parquet(f"{folder}/{name}").count()
@@ -78,11 +79,11 @@ def ingest(spark: SparkSession, feed_path: str, output_path: str, zone: str = LA
 
 
 def read_accepted(spark: SparkSession, output_path: str) -> DataFrame:
-    return spark.read.parquet(f"{current_folders(spark, output_path)[0]}/accepted")
+    return spark.read.parquet(f"{output_path}/accepted")
 
 
 def read_quarantine(spark: SparkSession, output_path: str) -> DataFrame:
-    return spark.read.parquet(f"{current_folders(spark, output_path)[0]}/quarantine")
+    return spark.read.parquet(f"{output_path}/quarantine")
 
 
 def _checked(feed: DataFrame) -> DataFrame:

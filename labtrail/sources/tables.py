@@ -4,9 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from labtrail import schemas
 from labtrail.codes import LAB_ZONE
-from labtrail.files import Location
 from labtrail.functions.times import instant
-from labtrail.outputs import current_folders
 from labtrail.schemas import Layout, SchemaError
 
 
@@ -28,10 +26,9 @@ def check_layout(found: DataFrame, layout: Layout, name: str) -> Layout:
 
 
 def read_checked(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
-    """Read the declared columns from a Parquet file or folder, or from another job's output."""
-    folders = current_folders(spark, path)
-    checked = check_layout(spark.read.parquet(*folders), layout, path)
-    return spark.read.schema(schemas.ddl(checked)).parquet(*folders)
+    """Read the declared columns from a Parquet file or folder."""
+    checked = check_layout(spark.read.parquet(str(path)), layout, path)
+    return spark.read.schema(schemas.ddl(checked)).parquet(str(path))
 
 
 def with_happened_at(rows: DataFrame, zone: str = LAB_ZONE) -> DataFrame:
@@ -65,9 +62,6 @@ class LabData:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
-    def has(self, name: str) -> bool:
-        return Location(self.spark, self.path(name)).exists()
-
     def table(self, name: str) -> DataFrame:
         return read_checked(self.spark, self.path(name), schemas.TABLES[name])
 

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from labtrail import schemas
 from labtrail.codes import LAB_ZONE
 from labtrail.files import Location
-from labtrail.outputs import current_folders
 from labtrail.session import shuffle_partitions
+from labtrail.sources.convert import list_files
 from labtrail.sources.tables import LabData, with_happened_at
 from labtrail.workspace import new_folder
 
@@ -28,13 +28,13 @@ def replay(data: LabData, name: str, batches: int = 3) -> DataFrame:
 
     A table of enough files is streamed where it lies. One with too few is first copied into smaller ones.
     """
-    table, (folder,) = data.table(name), current_folders(data.spark, data.path(name))
-    files = len(table.inputFiles())
+    table, folder = data.table(name), data.path(name)
+    files = list_files(data.spark, folder).count()
     if files < batches:
         folder = new_folder(data.spark, "extracts")
         rows_per_file = math.ceil(table.count() / (batches * data.spark.sparkContext.defaultParallelism))
         table.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
-        files = len(Location(data.spark, folder).names("*.parquet"))
+        files = list_files(data.spark, folder).count()
     return read_stream(data.spark, folder, dict(table.dtypes), math.ceil(files / batches), data.zone)
 
 

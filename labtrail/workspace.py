@@ -1,8 +1,7 @@
 """Intermediate tables that outlive any executor.
 
 They are written below the shared folder that the cluster names in ``spark.checkpoint.dir``.
-This module is the only one that deletes anything, and it deletes only the folders that it handed
-out itself in this process.
+This module deletes only the folders that it handed out itself in this process.
 """
 
 import tempfile
@@ -81,9 +80,10 @@ def _shared_folder(spark: SparkSession) -> str:
         return named.rstrip("/")
     if not spark.conf.get("spark.master").startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    return _single_machine_folder()
+    return _single_machine_folder().name
 
 
 @cache
-def _single_machine_folder() -> str:
-    return tempfile.mkdtemp(prefix="labtrail-")
+def _single_machine_folder() -> tempfile.TemporaryDirectory:
+    """Stands in for the shared folder in a local session that names none. It goes when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="labtrail-", ignore_cleanup_errors=True)

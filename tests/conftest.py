@@ -2,10 +2,11 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrame
 
 from labtrail.plans.translation import run_translation
-from labtrail.schemas import TABLES
 from labtrail.session import build_session
+from labtrail.sinks.log import read_log
 from labtrail.sources.tables import LabData
 from tests.lab import messy_tables, write_lab
 
@@ -32,21 +33,25 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_data() -> Path:
     """The folder that holds the sample tables at several sizes."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def sample_lab(spark, sample_data, tmp_path_factory) -> str:
-    """The mid-sized sample tables, with their event log stored beside them."""
-    folder = tmp_path_factory.mktemp("sample")
-    for name in TABLES:
-        (folder / f"{name}.parquet").symlink_to(sample_data / "sf0.01" / f"{name}.parquet")
-    return _with_stored_log(spark, str(folder))
+def sample_lab(sample_data) -> str:
+    """The mid-sized sample tables."""
+    return str(sample_data / "sf0.01")
 
 
 @pytest.fixture(scope="session")
-def messy_lab(spark, tmp_path_factory) -> str:
-    return _with_stored_log(spark, write_lab(tmp_path_factory.mktemp("messy"), **messy_tables(seed=1)))
+def messy_lab(tmp_path_factory) -> str:
+    return write_lab(tmp_path_factory.mktemp("messy"), **messy_tables(seed=1))
+
+
+@pytest.fixture(scope="session")
+def messy_log(spark, messy_lab, tmp_path_factory) -> DataFrame:
+    return read_log(spark, _stored_log(spark, messy_lab, tmp_path_factory))
 
 
 @pytest.fixture(params=["sample_lab", "messy_lab"])
@@ -55,8 +60,13 @@ def any_lab(request) -> str:
 
 
 @pytest.fixture(scope="session")
-def empty_lab(spark, tmp_path_factory) -> str:
-    return _with_stored_log(spark, write_lab(tmp_path_factory.mktemp("empty")))
+def empty_lab(tmp_path_factory) -> str:
+    return write_lab(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session")
+def empty_log_path(spark, empty_lab, tmp_path_factory) -> str:
+    return _stored_log(spark, empty_lab, tmp_path_factory)
 
 
 @pytest.fixture
@@ -77,7 +87,6 @@ def settings(spark):
             spark.conf.set(name, value)
 
 
-def _with_stored_log(spark, folder: str) -> str:
-    data = LabData(spark, folder)
-    run_translation(spark, data.path("lab_events"), data.path("case_access"), data.path("event_log"))
-    return folder
+def _stored_log(spark, folder: str, tmp_path_factory) -> str:
+    data, path = LabData(spark, folder), tmp_path_factory.mktemp("stored") / "log"
+    return run_translation(spark, data.path("lab_events"), data.path("case_access"), str(path))

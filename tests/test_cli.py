@@ -4,7 +4,7 @@ import pytest
 
 from labtrail import catalog, schemas
 from labtrail.cli import main
-from labtrail.outputs import current_folders
+from labtrail.plans.loads import CaseProgress, DistinctTrail
 from labtrail.sinks.log import read_log
 from labtrail.sinks.objects import read_objects_export
 from tests.lab import activity_codes, audit, opening, rows_of, write_export, write_lab
@@ -21,7 +21,7 @@ def lab(spark, tmp_path):
 
 
 def stored(spark, path):
-    return spark.read.parquet(*current_folders(spark, str(path)))
+    return spark.read.parquet(str(path))
 
 
 def test_list_describes_every_query(capsys):
@@ -38,12 +38,14 @@ def test_translate_then_trace_export_and_sample(spark, lab, tmp_path, capsys):
     main(["trace", log, "1", "--output", f"{tmp_path}/trace"])
     assert stored(spark, tmp_path / "trace").count() == 4
     main(["export", "xes", log, lab("activity_codes"), f"{tmp_path}/xes"])
-    assert "Scanning" in next(tmp_path.glob("xes/*/*.xes")).read_text(encoding="utf-8")
+    assert "Scanning" in next(tmp_path.glob("xes/*.xes")).read_text(encoding="utf-8")
     main(["export-objects", log, lab("specimen_tokens"), lab("activity_codes"), f"{tmp_path}/objects"])
     objects = read_objects_export(spark, f"{tmp_path}/objects")["object"]
     assert rows_of(objects) == [("case:1", "case"), ("slide:5", "slide")]
     main(["sample", log, lab("requisitions"), f"{tmp_path}/sample", "--fraction", "1"])
     assert stored(spark, tmp_path / "sample").count() == 4
+    main(["query", "trace_variants", f"{tmp_path}/no-tables", "--log", log])
+    assert "20>85" in capsys.readouterr().out
 
 
 def test_convert_then_accessioning(spark, tmp_path, capsys):
@@ -61,8 +63,8 @@ def test_loads(spark, lab, tmp_path):
     main(["merge-trail", "monday", lab("lab_events"), f"{tmp_path}/trail"])
     main(["merge-progress", "monday", lab("lab_events"), f"{tmp_path}/progress"])
     assert read_log(spark, f"{tmp_path}/log").count() == 4
-    assert stored(spark, tmp_path / "trail").count() == 2
-    assert rows_of(stored(spark, tmp_path / "progress"), "last_category") == [("SKAN",)]
+    assert DistinctTrail(spark, f"{tmp_path}/trail").read().count() == 2
+    assert rows_of(CaseProgress(spark, f"{tmp_path}/progress").read(), "last_category") == [("SKAN",)]
 
 
 def test_stream_and_query(spark, tmp_path, capsys):

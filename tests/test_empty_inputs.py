@@ -1,5 +1,7 @@
 """A laboratory without any rows is no error."""
 
+import inspect
+
 import pytest
 
 from labtrail import catalog
@@ -14,5 +16,7 @@ FIXED_ROWS = {
 
 
 @pytest.mark.parametrize("name", catalog.queries())
-def test_query_runs_on_empty_tables(spark, empty_lab, name):
-    assert len(catalog.queries()[name](spark, empty_lab).collect()) == FIXED_ROWS.get(name, 0)
+def test_query_runs_on_empty_tables(spark, empty_lab, empty_log_path, name):
+    query = catalog.queries()[name]
+    stored = {"log_path": empty_log_path} if "log_path" in inspect.signature(query).parameters else {}
+    assert len(query(spark, empty_lab, **stored).collect()) == FIXED_ROWS.get(name, 0)

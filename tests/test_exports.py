@@ -7,8 +7,8 @@ from pathlib import Path
 from xml.etree import ElementTree
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
-from labtrail.plans.translation import log_of
 from labtrail.schemas import TABLES
 from labtrail.sinks import case_files, exports, objects, queries
 from labtrail.sources.tables import LabData
@@ -22,8 +22,8 @@ AWKWARD_LABEL = 'Støping, "manuell" <a & b> key="concept:name" value="x"'
 
 
 @pytest.fixture
-def log(spark, messy_lab):
-    return log_of(LabData(spark, messy_lab))
+def log(messy_log):
+    return messy_log
 
 
 @pytest.fixture
@@ -89,6 +89,18 @@ def test_xes_is_well_formed_with_one_trace_per_case(spark, log, codes, tmp_path,
     assert summary == sorted((int(trace[0][0]), len(trace), len({event[1] for event in trace})) for trace in traces)
 
 
+@pytest.mark.parametrize("damage", ["split", "reordered"])
+def test_reading_back_notices_a_damaged_trace(spark, codes, tmp_path, damage):
+    (file,) = Path(exports.export_xes(log_of_traces(spark, [[20, 30]]), codes, f"{tmp_path}/xes").folder).glob("*.xes")
+    *header, opens, first, second, closes, end = file.read_text(encoding="utf-8").splitlines()
+    # A copy that is corrupted on purpose.
+    events = [first, closes, opens, second] if damage == "split" else [second, first]
+    (tmp_path / "copy").mkdir()
+    (tmp_path / "copy" / "log.xes").write_text("\n".join([*header, opens, *events, closes, end]), encoding="utf-8")
+    with pytest.raises(SparkRuntimeException, match="split or out of order"):
+        exports.summarise_xes_export(spark, f"{tmp_path}/copy").collect()
+
+
 def test_more_copies_of_an_event_than_a_passage_holds_are_all_written(spark, codes, tmp_path, long_case):
     steps = log_of_traces(spark, [[20, 30, 40]])
     log = steps.selectExpr("*", "explode(sequence(1, IF(event_name = 30, 100, 1)))")
@@ -104,7 +116,10 @@ def test_xes_of_an_empty_log_is_still_a_log(log, codes, tmp_path):
 
 def test_object_centric_tables_refer_to_each_other_by_lasting_ids(spark, messy_lab, log, codes, tmp_path, settings):
     def exported() -> dict:
-        objects.export_objects(log, LabData(spark, messy_lab).table("specimen_tokens"), codes, str(tmp_path))
+        items = LabData(spark, messy_lab).table("specimen_tokens")
+        export = objects.export_objects(log, items, codes, str(tmp_path))
+        assert export.untimed_events == log.where("happened_at IS NULL").count() > 0
+        assert export.untyped_items == items.where("token_type IS NULL").count() > 0
         tables = objects.read_objects_export(spark, str(tmp_path))
         return {name: rows.toArrow().to_pandas() for name, rows in tables.items()}
 

@@ -67,4 +67,4 @@ def test_nothing_is_published_if_lines_go_missing(spark, messy_lab, tmp_path, mo
     monkeypatch.setattr(feed, "rejected_lines", lambda sent: sent.limit(0))
     with pytest.raises(RuntimeError, match="lines"):
         feed.ingest(spark, LabData(spark, messy_lab).path("site_feed"), str(tmp_path))
-    assert not (tmp_path / "_commits").exists()
+    assert not list(tmp_path.iterdir())

@@ -1,12 +1,13 @@
-"""Slide journeys, shifts and double bookings on examples worked out by hand."""
+"""Slide journeys, queues, shifts and double bookings on examples worked out by hand."""
 
+from collections import defaultdict
 from datetime import timedelta
 
-from labtrail.mining import slides
+from labtrail.mining import queries, queues, slides
 from labtrail.quality.inputs import double_bookings
 from labtrail.reports.staff import shifts
 from labtrail.schemas import EVENT_LOG, TABLES
-from tests.lab import audit, frame, rows_of, trail, utc
+from tests.lab import audit, frame, messy_tables, rows_of, trail, utc
 
 
 def test_a_restained_slide_inherits_from_its_block_and_one_on_a_loop_only_from_its_case(spark):
@@ -23,6 +24,58 @@ def test_a_restained_slide_inherits_from_its_block_and_one_on_a_loop_only_from_i
     assert traces == {30: [20, 60, 70, 80], 31: [20, 60, 80, 71], 32: [20, 80]}
 
 
+def test_journeys_match_a_plain_walk_from_each_slide(spark, messy_lab, messy_log):
+    items = {item["tokenid"]: item for item in messy_tables(seed=1)["specimen_tokens"]}
+    done = messy_log.where("event_type IN (0, 2) AND happened_at IS NOT NULL AND token_id IS NOT NULL")
+    histories, expected = defaultdict(dict), []
+    for at, activity, *token in rows_of(done, "happened_at", "event_name", "token_type", "token_id"):
+        histories[tuple(token)].setdefault(activity, at)
+    for slide in (item for item in items.values() if item["token_type"] == 3):
+        origin = slide
+        for _ in items:
+            origin = items.get(origin["parent_tokenid"]) if origin and origin["token_type"] == 3 else origin
+        block = origin["tokenid"] if origin and origin["token_type"] == 2 else None
+        sources = [(0, slide["requisitionid"]), (2, block), (3, slide["tokenid"])]
+        steps = sorted((at, activity, token) for token in sources for activity, at in histories[token].items())
+        expected += [(slide["tokenid"], no, name, at, *token) for no, (at, name, token) in enumerate(steps, 1)]
+    assert expected
+    assert rows_of(queries.slide_journeys(spark, messy_lab)) == expected
+
+
+def test_queues_follow_work_from_case_to_block_to_slide_and_back(spark):
+    # Blocks 20 and 21 and slides 30 and 31 belong to case 1. Nothing is ever done to 21 or 31.
+    items = [(20, 2, None), (21, 2, None), (30, 3, 20), (31, 3, 20)]
+    columns = ("tokenid", "token_type", "parent_tokenid")
+    tokens = [dict(zip(columns, item, strict=True), requisitionid=1) for item in items]
+    # Item type, item, activity and day. Block 20 skips coordination, and slide 30 is not scanned.
+    work = [(0, 1, 20, 0), (0, 1, 30, 0), (2, 20, 40, 1), (2, 20, 50, 2), (2, 20, 60, 2), (0, 1, 80, 5)]
+    work += [(3, 30, 71, 3), (3, 30, 71, 3)]
+    log = [
+        {"token_type": kind, "token_id": item, "event_name": name, "event_type": 2, "happened_at": utc(day * 86_400)}
+        for kind, item, name, day in work
+    ]
+    found = queues.daily_queues(frame(spark, log, EVENT_LOG), frame(spark, tokens, TABLES["specimen_tokens"]))
+    waiting = defaultdict(list)
+    for station, _, overnight in rows_of(found, "station", "work_date", "waiting"):
+        waiting[station].append(overnight)
+    assert waiting == {
+        "grossing": [0, 0, 0, 0, 0, 0],
+        "processing": [2, 1, 1, 1, 1, 1],
+        "embedding": [1, 0, 0, 0, 0],
+        "sectioning": [0, 0, 0, 0],
+        "staining": [2, 1, 1, 1],
+        "scanning": [1, 1, 1],
+        "assignment": [1, 1, 0],
+    }
+
+
+def test_every_item_that_a_station_served_went_through_its_queue(spark, messy_lab, messy_log):
+    served = dict(rows_of(queries.station_queues_daily(spark, messy_lab).groupBy("station").sum("served")))
+    work = rows_of(messy_log.dropna(subset=["token_id", "happened_at"]), "event_name", "token_id")
+    stations = {name: activities for name, activities in queues.STATIONS.items() if name != "accessioning"}
+    assert served == {name: len({item for done, item in work if done in own}) for name, own in stations.items()}
+
+
 def test_a_shift_ends_only_with_a_pause_longer_than_the_rest(spark):
     bookings = [audit("STOP", "SECT", at) for at in (0, 0, 30, 3630, 7231, None)] + [audit("AO", "1", 5, user=None)]
     found = shifts(trail(spark, *bookings), rest=timedelta(hours=1))

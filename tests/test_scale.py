@@ -1,19 +1,25 @@
 """Plans that hold on a large cluster: filters reach the files, and a hot key never fills one task."""
 
 import re
+import uuid
+from collections.abc import Callable
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labtrail.mining import maps
 from labtrail.operators import copies
 from labtrail.operators.joins import lookup
 from labtrail.operators.sequences import as_of, with_previous, with_running
+from labtrail.plans import incremental
+from labtrail.plans import queries as plans
 from labtrail.plans.translation import BLOCK_PICKS, CASE_PICKS, standalone_events, translate
 from labtrail.rules import accessioning, grossing, queries, sectioning
 from labtrail.rules.forms import apply_pick_rules
+from labtrail.session import changed_settings
 from labtrail.sinks.log import case_history, read_log, write_log
+from labtrail.sinks.tables import BucketedTable, CountedTable
 from labtrail.sources.tables import LabData
 
 ROWS = 240_000
@@ -38,6 +44,40 @@ def operators(plan: str, name: str) -> int:
     return len(re.findall(rf"^\(\d+\) {name}\b", plan, re.MULTILINE))
 
 
+def scans_of_the_trail(spark: SparkSession, run: Callable[[], object]) -> int:
+    """How often all the jobs of ``run`` together scan ``lab_events``."""
+    with changed_settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+        description = str(uuid.uuid4())
+        spark.sparkContext.setJobDescription(description)
+        run()
+        spark.sparkContext.setJobDescription(None)
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    store = spark._jsparkSession.sharedState().statusStore()
+    jobs = [job for job in items(store.executionsList()) if job.description() == description]
+    nodes = [node for job in jobs for node in items(store.planGraph(job.executionId()).allNodes())]
+    return sum(node.name().startswith("Scan") and "lab_events" in node.desc() for node in nodes)
+
+
+def items(scala_list) -> list:
+    return [scala_list.apply(place) for place in range(scala_list.size())]
+
+
+def executed(rows: DataFrame, settings) -> list:
+    """The nodes of a plan after it has run."""
+    settings({"spark.sql.adaptive.enabled": "false"})
+    rows.collect()
+    nodes = [rows._jdf.queryExecution().executedPlan()]
+    for node in nodes:
+        nodes += items(node.children())
+    return nodes
+
+
+def rows_scanned(rows: DataFrame, folder: str, settings) -> int:
+    scans = [node for node in executed(rows, settings) if node.nodeName().startswith("Scan")]
+    of_folder = [scan for scan in scans if folder in scan.relation().location().rootPaths().toString()]
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in of_folder)
+
+
 def largest_share(rows: DataFrame) -> float:
     """The share of the result that its largest partition holds."""
     sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
@@ -72,8 +112,35 @@ class TestPlans:
         columns = re.findall(r"(\w+):", re.search(r"ReadSchema: struct<(.*)>", plan)[1])
         assert sorted(columns) == ["eventdate", "eventid", "eventtime", "requisitionid", "username"]
 
-    def test_a_case_lookup_reaches_the_files_of_the_log(self, spark, data, capsys):
-        assert "EqualTo(requisitionid,7)" in plan_of(case_history(read_log(spark, data.path("event_log")), 7), capsys)
+    def test_the_translation_scans_the_audit_trail_three_times(self, spark, sample_lab):
+        assert scans_of_the_trail(spark, lambda: plans.event_log(spark, sample_lab)) == 3
+
+    def test_finding_changes_scans_the_audit_trail_twice(self, spark, messy_lab):
+        assert scans_of_the_trail(spark, lambda: plans.event_log_changes(spark, messy_lab).collect()) == 2
+
+    def test_quick_sectioning_builds_no_sessions(self, spark, sample_lab, capsys):
+        assert operators(plan_of(queries.sectioning_quick(spark, sample_lab), capsys), "Window") == 0
+
+    def test_a_case_lookup_reads_a_small_part_of_the_log(self, spark, messy_log, tmp_path, settings):
+        settings(AS_IF_LARGE)
+        stored = read_log(spark, write_log(messy_log, str(tmp_path)))
+        assert 0 < rows_scanned(case_history(stored, 7), str(tmp_path), settings) < messy_log.count() / 5
+
+    def test_a_load_of_one_case_reads_only_its_buckets(self, spark, data, tmp_path, settings):
+        settings(AS_IF_LARGE | {"parquet.page.row.count.limit": 100})
+        trail = BucketedTable(spark, str(tmp_path))
+        trail.append(incremental.scoped_trail(data.events()), "history")
+        case = data.events().where("eventid = 'PAT_DAN'").agg(F.max("requisitionid")).first()[0]
+        load = incremental.scoped_trail(data.events().where(f"requisitionid = {case} AND eventid = 'PAT_DAN'"))
+        needed = incremental.Keys(load).rows_of(trail.read())
+        assert 0 < rows_scanned(needed, str(tmp_path), settings) < trail.read().count() / 50
+
+    def test_reading_a_counted_table_shuffles_only_buckets_with_withdrawals(self, spark, tmp_path, settings):
+        table = CountedTable(spark, str(tmp_path))
+        table.append(spark.range(1000).selectExpr("id", "int(id % 100) AS bucket", "1L AS copies"), "first")
+        table.append(spark.range(1).selectExpr("id", "0 AS bucket", "-1L AS copies"), "second")
+        shuffles = [node for node in executed(table.read(), settings) if node.nodeName() == "Exchange"]
+        assert 0 < max(node.metrics().apply("shuffleRecordsWritten").value() for node in shuffles) <= 11
 
 
 class TestHotKeys:

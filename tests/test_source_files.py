@@ -9,12 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from labtrail import schemas
-from labtrail.outputs import Output, current_folders
+from labtrail.outputs import replacing
 from labtrail.plans import end_to_end
-from labtrail.plans.translation import log_of
 from labtrail.sinks.log import read_log
 from labtrail.sources.convert import convert_file, convert_files
-from labtrail.sources.tables import LabData
 from tests.compare import assert_same_rows
 from tests.lab import audit, messy_tables, opening, rows_of, write_export
 
@@ -55,8 +53,14 @@ def test_conversion_replaces_earlier_output(spark, tmp_path):
     for case in (1, 2):
         export = write_export([opening(0, case=case)], schemas.CASE_ACCESS, tmp_path / f"{case}.parquet", id_offset=0)
         convert_files(spark, [(export, str(tmp_path / "converted"))])
-    converted = spark.read.parquet(*current_folders(spark, str(tmp_path / "converted")))
-    assert rows_of(converted, "requisitionid") == [(2,)]
+    assert rows_of(spark.read.parquet(str(tmp_path / "converted")), "requisitionid") == [(2,)]
+    assert pq.read_table(tmp_path / "converted")["requisitionid"].to_pylist() == [2]
+
+
+@pytest.mark.parametrize("target", ["exports", "exports/access", "exports/access/converted"])
+def test_a_target_cannot_overlap_a_source(spark, tmp_path, target):
+    with pytest.raises(ValueError, match="overlaps"):
+        convert_files(spark, [("events", f"{tmp_path}/{target}"), (f"file://{tmp_path}/exports/access", "other")])
 
 
 def test_two_sources_cannot_share_a_target(spark, tmp_path):
@@ -64,35 +68,35 @@ def test_two_sources_cannot_share_a_target(spark, tmp_path):
         convert_files(spark, [("events", f"{tmp_path}/out"), ("access", f"{tmp_path}/out/")])
 
 
-def test_end_to_end_run_resumes_and_gives_the_log_with_unsigned_ids(spark, messy_lab, tmp_path, monkeypatch):
+def test_end_to_end_run_resumes_and_gives_the_log_with_unsigned_ids(spark, messy_log, tmp_path, monkeypatch):
     tables, output = messy_tables(seed=1), str(tmp_path / "output")
     events = write_export(tables["lab_events"], schemas.AUDIT_TRAIL, tmp_path / "events.parquet")
     access = write_export(tables["case_access"], schemas.CASE_ACCESS, tmp_path / "access.parquet")
 
     def stop_halfway(session, events_path, access_path, log_path, **options):
-        with Output(session, log_path).replacing() as unfinished:
+        with replacing(session, log_path) as unfinished:
             session.range(3).write.parquet(unfinished)
             raise InterruptedError
 
-    def commits():
-        return [Output(spark, f"{output}/{stage}").latest().number for stage in ("events", "access", "log")]
+    def times_written():
+        return [len(list(Path(output).glob(f"*{stage}*"))) for stage in ("events", "access", "log")]
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(end_to_end, "run_translation", stop_halfway)
         end_to_end.run_end_to_end(spark, events, access, output)
-    assert commits() == [1, 1, 0]
+    assert times_written() == [1, 1, 0]
 
     folder = end_to_end.run_end_to_end(spark, events, access, output)
     ids = ("requisitionid", "token_id", "username")
     unsigned = {name: F.expr(f"CAST({name} + {2**63} AS {schemas.UNSIGNED_ID})") for name in ids}
-    assert_same_rows(read_log(spark, folder), log_of(LabData(spark, messy_lab)).withColumns(unsigned))
+    assert_same_rows(read_log(spark, folder), messy_log.withColumns(unsigned))
 
     assert end_to_end.run_end_to_end(spark, events, access, output) == folder
-    assert commits() == [1, 1, 1]
+    assert times_written() == [1, 1, 1]
 
     write_export(tables["case_access"][:10], schemas.CASE_ACCESS, tmp_path / "access.parquet")
-    assert end_to_end.run_end_to_end(spark, events, access, output) != folder
-    assert commits() == [1, 2, 2]
+    end_to_end.run_end_to_end(spark, events, access, output)
+    assert times_written() == [1, 2, 2]
 
 
 def test_converted_layout_is_checked_before_translation(spark, tmp_path):

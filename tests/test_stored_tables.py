@@ -2,46 +2,49 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from labtrail import workspace
-from labtrail.outputs import Output, current_folders
+from labtrail.outputs import notes_of, replacing, write_parquet
+from labtrail.sinks.commits import Commits
 from labtrail.sinks.tables import AppendTable, CountedTable, KeyedTable
 from tests.lab import rows_of
 
 
-def read(spark, path):
-    return rows_of(spark.read.parquet(*current_folders(spark, str(path))))
-
-
 class TestOutput:
     def test_a_failed_run_leaves_the_earlier_output_in_force(self, spark, tmp_path):
-        output = Output(spark, str(tmp_path))
-        output.replace(spark.range(2).write.parquet)
-
-        def fail_after_writing(folder):
+        path = write_parquet(spark.range(2), f"{tmp_path}/out", {"run": 1})
+        with pytest.raises(InterruptedError), replacing(spark, path, {"run": 2}) as folder:
             spark.range(5).write.parquet(folder)
             raise InterruptedError
-
-        with pytest.raises(InterruptedError):
-            output.replace(fail_after_writing)
-        assert read(spark, tmp_path) == [(0,), (1,)]
-        assert len(output.obsolete()) == 1
-
-    def test_replacing_touches_no_other_file(self, spark, tmp_path):
+        assert rows_of(spark.read.parquet(path)) == [(0,), (1,)]
+        assert notes_of(spark, path) == {"run": 1}
+        assert [entry.name for entry in tmp_path.iterdir()] == ["out"]
+
+    def test_any_reader_sees_only_the_last_run_and_the_earlier_one_is_set_aside(self, spark, tmp_path):
+        for size in (2, 1):
+            path = write_parquet(spark.range(size), f"{tmp_path}/out")
+        assert rows_of(spark.read.option("recursiveFileLookup", True).parquet(path)) == [(0,)]
+        assert pq.read_table(path).num_rows == 1
+        assert sum(pq.read_metadata(file).num_rows for file in tmp_path.glob("_replaced-out-*/*.parquet")) == 2
+
+    @pytest.mark.parametrize("target", ["", "notes.txt"])
+    def test_other_files_are_never_replaced(self, spark, tmp_path, target):
         (tmp_path / "notes.txt").write_text("keep me")
-        output = Output(spark, str(tmp_path))
-        first = output.replace(spark.range(2).write.parquet)
-        output.replace(spark.range(1).write.parquet)
-        assert read(spark, tmp_path) == [(0,)]
-        assert output.obsolete() == [first]
+        with pytest.raises(FileExistsError):
+            write_parquet(spark.range(2), str(tmp_path / target))
         assert (tmp_path / "notes.txt").read_text() == "keep me"
 
+
+class TestCommits:
     def test_a_run_that_was_overtaken_does_not_commit(self, spark, tmp_path):
-        output = Output(spark, str(tmp_path))
+        commits = Commits(spark, str(tmp_path))
+        before = commits.latest()
+        commits.commit(before, [], "quicker", {})
         with pytest.raises(RuntimeError, match="another run"):
-            output.replace(lambda folder: output.replace(spark.range(1).write.parquet))
+            commits.commit(before, [], "slower", {})
 
     def test_labels_may_hold_any_character(self, spark, tmp_path):
         table = AppendTable(spark, str(tmp_path))
@@ -60,10 +63,10 @@ class TestTables:
             table.append(spark.range(1).selectExpr("string(id) AS id"), "c")
 
     def test_counted_rows_can_be_withdrawn(self, spark, tmp_path):
-        table, schema = CountedTable(spark, str(tmp_path)), "text string, copies bigint"
-        table.append(spark.createDataFrame([("a", 3), (None, 1), ("b", 1)], schema), "first")
-        table.append(spark.createDataFrame([("a", -1), (None, -1)], schema), "second")
-        assert rows_of(table.read()) == [("a",), ("a",), ("b",)]
+        table, schema = CountedTable(spark, str(tmp_path)), "text string, bucket int, copies bigint"
+        table.append(spark.createDataFrame([("a", 0, 3), (None, 0, 1), ("b", 1, 1), ("c", 1, 2)], schema), "first")
+        table.append(spark.createDataFrame([("a", 0, -1), (None, 0, -1)], schema), "second")
+        assert rows_of(table.read(), "text") == [("a",), ("a",), ("b",), ("c",), ("c",)]
 
     def test_upserts_and_deletions_survive_compaction(self, spark, tmp_path):
         table, expected = KeyedTable(spark, str(tmp_path), ["key"], max_parts=2), {}
@@ -74,7 +77,7 @@ class TestTables:
             expected |= {key: value for key, value, _ in batch}
             expected = {key: value for key, value in expected.items() if (key, value, True) not in batch}
             assert dict(rows_of(table.read())) == expected
-            assert len(table.output.latest().parts) <= 2
+            assert len(table.commits.latest().parts) <= 2
         table.compact()
         assert dict(rows_of(table.read())) == expected
         assert table.stored().count() == len(expected)

@@ -8,8 +8,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from labtrail.plans import translation
-from labtrail.plans.translation import log_of, run_accessioning, run_translation, translate
+from labtrail.plans import queries, translation
+from labtrail.plans.translation import run_accessioning, run_translation, translate
 from labtrail.schemas import EVENT_LOG, SchemaError
 from labtrail.sinks.log import case_history, head, read_log
 from labtrail.sources.tables import LabData
@@ -28,11 +28,10 @@ def nulls_first(values):
 
 def test_log_is_clustered_by_case(spark, messy_lab, tmp_path, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    files = list(Path(translate_lab(spark, messy_lab, tmp_path)).glob("*.parquet"))
-    cases = [pq.read_table(file)["requisitionid"].to_pylist() for file in files]
+    files = sorted(Path(translate_lab(spark, messy_lab, tmp_path)).glob("*.parquet"))
+    cases = [case for file in files for case in pq.read_table(file)["requisitionid"].to_pylist()]
     assert len(files) > 1
-    assert all(in_file == nulls_first(in_file) for in_file in cases)
-    assert sum(len(set(in_file)) for in_file in cases) == len(set().union(*cases))
+    assert cases == nulls_first(cases)
     assert dict(read_log(spark, str(tmp_path)).dtypes) == EVENT_LOG
 
 
@@ -41,7 +40,8 @@ def test_a_run_replaces_earlier_output_and_warns_without_sectioning(spark, tmp_p
         lab = write_lab(tmp_path / f"lab-{seconds}", lab_events=[audit("AO", "1", seconds)])
         with caplog.at_level(logging.WARNING):
             translate_lab(spark, lab, tmp_path / "log", zone="UTC")
-    assert rows_of(read_log(spark, str(tmp_path / "log")), "event_name", "happened_at") == [(20, utc(3602))]
+    assert rows_of(spark.read.parquet(str(tmp_path / "log")), "event_name", "happened_at") == [(20, utc(3602))]
+    assert pq.read_table(tmp_path / "log")["happened_at"].to_pylist() == [utc(3602)]
     assert caplog.text.count("no sectioning event") == 2
 
 
@@ -54,24 +54,32 @@ def test_unusable_input_is_named_before_any_work(spark, tmp_path):
     assert not (tmp_path / "log").exists()
 
 
-def test_order_of_rows_join_strategy_and_session_zone_do_not_matter(spark, messy_lab, settings):
+def test_order_of_rows_join_strategy_and_session_zone_do_not_matter(spark, messy_lab, messy_log, settings):
     settings({"spark.sql.session.timeZone": "Pacific/Kiritimati", "spark.sql.autoBroadcastJoinThreshold": -1})
     data = LabData(spark, messy_lab)
     events, access = (rows.repartition(5).sortWithinPartitions(F.rand(1)) for rows in (data.events(), data.access()))
-    assert_same_rows(translate(events, access), log_of(data))
+    assert_same_rows(translate(events, access), messy_log)
 
 
-def test_a_large_audit_trail_is_staged_and_gives_the_same_log(spark, messy_lab, monkeypatch):
-    monkeypatch.setattr(translation, "STAGING_BYTES", 1)
-    data = LabData(spark, messy_lab)
-    staged = translation.translate_files(spark, data.path("lab_events"), data.path("case_access"))
-    assert any("revisited" in file for file in staged.inputFiles())
-    assert_same_rows(staged, log_of(data))
+def test_a_run_leaves_no_working_table_behind(spark, messy_lab, tmp_path, settings):
+    settings({"spark.sql.shuffle.partitions": 2})
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    translate_lab(spark, messy_lab, tmp_path)
+    assert set(shared.iterdir()) == before
+
+
+def test_a_stored_log_is_read_only_when_it_is_named(spark, tmp_path):
+    lab = write_lab(tmp_path, lab_events=[audit("AO", "1", 1)])
+    stale = translate_lab(spark, lab, tmp_path / "event_log.parquet")
+    write_lab(tmp_path, lab_events=[audit("AO", "1", 2)])
+    assert rows_of(queries.event_log_preview(spark, lab), "happened_at") == [(utc(2),)]
+    assert rows_of(queries.event_log_preview(spark, lab, log_path=stale), "happened_at") == [(utc(1),)]
 
 
-def test_sources_may_be_named_with_wildcards(spark, messy_lab):
+def test_sources_may_be_named_with_wildcards(spark, messy_lab, messy_log):
     log = translation.translate_files(spark, f"{messy_lab}/lab_*.parquet", f"{messy_lab}/case_*.parquet")
-    assert_same_rows(log, log_of(LabData(spark, messy_lab)))
+    assert_same_rows(log, messy_log)
 
 
 def test_accessioning_is_delivered_in_time_order(spark, messy_lab):
@@ -80,8 +88,8 @@ def test_accessioning_is_delivered_in_time_order(spark, messy_lab):
     assert times.to_pylist() == nulls_first(times.to_pylist())
 
 
-def test_head_and_case_history_are_in_time_order(spark, messy_lab):
-    log = log_of(LabData(spark, messy_lab))
+def test_head_and_case_history_are_in_time_order(messy_log):
+    log = messy_log
     earliest = head(log, 30).toArrow()["happened_at"].to_pylist()
     assert earliest == [time for (time,) in rows_of(log, "happened_at") if time][:30]
     history = case_history(log, 0).toArrow()["happened_at"].to_pylist()
