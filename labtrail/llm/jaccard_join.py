@@ -152,11 +152,12 @@ def _sets(texts: DataFrame, nodes: DataFrame, search: ChosenPath) -> DataFrame:
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_small_batches(batches, "text"):
             values, bounds = shingle_sets(batch["text"], search.shingle_words)
-            yield batch.drop_columns("text").append_column("shingles", binary_column(values.view(np.uint8), bounds * 8))
+            sized = batch.drop_columns("text").append_column("size", pa.array(np.diff(bounds)))
+            yield sized.append_column("shingles", binary_column(values.view(np.uint8), bounds * 8))
 
     chosen = texts.join(nodes.selectExpr("node AS doc_id", "text_hash", "sketch", "copies"), list(KEY)).distinct()
     return chosen.selectExpr("doc_id AS node", "sketch", "copies", "text").mapInArrow(
-        shingle, "node long, sketch long, copies long, shingles binary"
+        shingle, "node long, sketch long, copies long, size long, shingles binary"
     )
 
 
@@ -215,11 +216,18 @@ def _children(members: DataFrame, sets: DataFrame, search: ChosenPath) -> DataFr
 
 def _compared(groups: DataFrame, sets: DataFrame, threshold: float, tile_shingles: int) -> DataFrame:
     """Cut each group into slices of bounded weight, and compare every two slices in a task of their own."""
-    members = sets.join(groups, "node").selectExpr("*", "posexplode(leaders) AS (rank, leader)")
-    weight = f"sum(length(shingles) DIV 8 + {_NODE_WEIGHT})"
-    sliced = members.groupBy("leader").agg(F.expr(f"int(least(count(*), ceil({weight} / {tile_shingles}))) AS slices"))
+    members = sets.select("node", "size").join(groups, "node").selectExpr("*", "explode(leaders) AS leader")
+    slices = f"int(least(count(*), ceil(sum(size + {_NODE_WEIGHT}) / {tile_shingles}))) AS slices"
+    # The tiles are laid out on narrow rows, so that the shingles join them only at the end.
+    layout = (
+        lookup(members, members.groupBy("leader").agg(F.expr(slices)), ["leader"])
+        .groupBy("node")
+        .agg(F.expr("sort_array(collect_list(struct(leader, slices))) AS groups"))
+    )
     return (
-        lookup(members, sliced, ["leader"])
+        sets.join(layout, "node")
+        .selectExpr("*", "posexplode(groups) AS (rank, own_group)")
+        .selectExpr("*", "own_group.*")
         .selectExpr("*", "pmod(hash(node), slices) AS own", "explode(sequence(0, slices - 1)) AS other")
         .selectExpr(
             "leader",
@@ -228,7 +236,7 @@ def _compared(groups: DataFrame, sets: DataFrame, threshold: float, tile_shingle
             "own > other AS is_right",
             "node",
             "copies",
-            "slice(leaders, 1, rank) AS earlier_groups",
+            "slice(groups.leader, 1, rank) AS earlier_groups",
             "shingles",
         )
         .groupBy("leader", "left_slice", "right_slice")
