@@ -89,8 +89,8 @@ def _spells(items: DataFrame, route: list[str], beyond: str | None = None) -> Da
         needed = next((back for back, name in enumerate(reversed(route[:place])) if name not in OPTIONAL), place)
         later = [f"{name}_began" for name in (*route[place:], beyond) if name]
         is_next = f"coalesce({', '.join(later)}) IS NULL AND {station not in OPTIONAL}"
-        joined_at = f"""CASE WHEN {station}_began IS NOT NULL THEN least(coalesce({", ".join(earlier)}), {station}_began)
-                             WHEN {is_next} THEN coalesce({", ".join(earlier[: needed + 1])}) END"""
+        unserved = f"IF({is_next}, coalesce({', '.join(earlier[: needed + 1])}), NULL)"
+        joined_at = f"IF({station}_began IS NULL, {unserved}, least(coalesce({', '.join(earlier)}), {station}_began))"
         stays.append(f"'{station}', {joined_at}, {station}_began")
     stacked = f"stack({len(route)}, {', '.join(stays)}) AS (station, joined_at, served_at)"
     return items.selectExpr(stacked).where("joined_at IS NOT NULL")
