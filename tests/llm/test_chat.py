@@ -13,7 +13,8 @@ from tests.llm.corpus import table
 
 EVENTS = {"conv_id": pa.int64(), "turn": pa.int64(), "message_id": pa.string(), "seq": pa.int64()}
 EVENTS |= dict.fromkeys(("action", "role", "text"), pa.string())
-TRICKY = st.lists(st.sampled_from(["<s>", "</s>", "[/ROLE]", "[INST]", "\\", "<", "/s>", "s>", "\n", "😀"])).map("".join)
+PIECES = ["<s>", "</s>", "[/ROLE]", "[INST]", "\\", "<", "/s>", "s>", "\n", "😀"]
+TRICKY = st.lists(st.sampled_from(PIECES)).map("".join)
 
 
 def test_deltas_edits_and_regenerations_are_folded(spark):

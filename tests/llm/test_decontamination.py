@@ -44,7 +44,8 @@ def found(spark, rows: list[tuple], items: list[tuple], **options: int) -> Count
 def test_matches_brute_force(spark, options):
     rng = random.Random(7)
     items = list(enumerate(prose(rng, size) for size in (12, 13, 14, 40, 60, 60)))
-    items += [(10, "Solo"), (11, "Two Éclairs"), (12, "z " * 20), (13, ""), (14, None), (None, "no id"), (20, items[3][1])]
+    items += [(10, "Solo"), (11, "Two Éclairs"), (12, "z " * 20), (13, ""), (14, None)]
+    items += [(None, "no id"), (20, items[3][1])]
     texts = [f"{prose(rng, 9)} {text[rng.randint(0, 9) : rng.randint(60, 400)]} ka" for _, text in items[:6] * 9]
     texts += [text for _, text in items] + ["SOLO", "two éclairs", "TWO-Éclairs", "z " * 12, "z " * 500, "😀 solo"]
     texts += ["solo" + " y" * 19, "solo" + " y" * 20, f"{prose(rng, 100_000)} {items[1][1]}"]

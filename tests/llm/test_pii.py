@@ -26,19 +26,25 @@ RULES = {
 
 
 def by_rule(text: str | None) -> tuple:
-    matches = ((kind, match, check) for kind, (shape, check) in RULES.items() for match in re.finditer(shape, text or ""))
-    return tuple((kind, *match.span()) for kind, match, check in matches if check(match[0]))
+    return tuple(
+        (kind, *match.span())
+        for kind, (shape, check) in RULES.items()
+        for match in re.finditer(shape, text or "")
+        if check(match[0])
+    )
 
 
 def spans(spark, rows: list[tuple]) -> list[tuple]:
-    return [(row.doc_id, tuple(map(tuple, row.spans))) for row in pii.spans_by_document(documents(spark, rows)).collect()]
+    found = pii.spans_by_document(documents(spark, rows)).collect()
+    return [(row.doc_id, tuple(map(tuple, row.spans))) for row in found]
 
 
 def test_fixed_rules_match_plain_regular_expressions(spark):
     rng = random.Random(8)
     bits = "a b@c.d _ @ . . - + ( ) 1 25 256 007 1.2.3 4111111111111111 4111-1111 +47 😀 é".split() + [" ", "\n"]
     texts = ["".join(rng.choices(bits, k=30)) for _ in range(600)]
-    texts += ["a@b.c_d@e.f", "0000000000001.2.3.4 99999999999.1.1.1", "4111 1111 1111 1111", "+1 (555) 010-0000", "", None]
+    texts += ["a@b.c_d@e.f", "0000000000001.2.3.4 99999999999.1.1.1", "4111 1111 1111 1111"]
+    texts += ["+1 (555) 010-0000", "", None]
     rows = [*enumerate(texts), (0, texts[0]), (0, "x@y.z"), (None, "x@y.z"), (None, "x@y.z")]
     found = Counter((doc_id, tuple(s for s in own if s[0] != pii.LEARNED)) for doc_id, own in spans(spark, rows))
     assert found == Counter((doc_id, by_rule(text)) for doc_id, text in rows)
@@ -67,7 +73,7 @@ def test_patterns_discover_identifiers_over_several_rounds(spark):
         "Elsewhere (kari_1984) too",
     ]
     found = spans(spark, list(enumerate(texts)))
-    learned = Counter(texts[doc_id][start:end] for doc_id, own in found for kind, start, end in own if kind == "learned")
+    learned = Counter(texts[row][start:end] for row, own in found for kind, start, end in own if kind == "learned")
     assert learned == {"kari_1984": 3, "ola.n77": 2, "per-5521": 2, "nils_9000": 1}
 
 

@@ -92,7 +92,10 @@ def test_round_trip_query(spark, sample_data):
 
 @pytest.mark.parametrize(
     ("name", "encoding", "stored_as"),
-    [(queries.WORD_TOKENIZER, "dictionary", "PLAIN_DICTIONARY"), (queries.BYTE_TOKENIZER, "delta", "DELTA_BINARY_PACKED")],
+    [
+        (queries.WORD_TOKENIZER, "dictionary", "PLAIN_DICTIONARY"),
+        (queries.BYTE_TOKENIZER, "delta", "DELTA_BINARY_PACKED"),
+    ],
 )
 def test_token_files_hold_all_ids_in_order(spark, settings, tmp_path, name, encoding, stored_as):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": False})

@@ -16,7 +16,7 @@ VECTORS = {"vec_id": pa.int64(), "vector": pa.list_(pa.int64())}
 def brute_force(asked: list[tuple], candidates: list[tuple], k: int) -> Counter:
     results = Counter()
     for query_id, query in set(asked):
-        scores = [(-sum(map(int.__mul__, query, vector)), vec_id) for vec_id, vector in candidates if vec_id != query_id]
+        scores = [(-sum(map(int.__mul__, query, other)), vec_id) for vec_id, other in candidates if vec_id != query_id]
         results.update((query_id, rank, vec_id, -score) for rank, (score, vec_id) in enumerate(sorted(scores)[:k], 1))
     return results
 
