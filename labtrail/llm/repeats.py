@@ -20,8 +20,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labtrail.llm.arrays import binary_column, flat_bytes, owners_of, run_bounds
+from labtrail.session import shuffle_partitions
 
 BLOCK_BYTES = 4 << 20
+_MOST_SHRINKING = 8
 _BLOCKS_PER_BUCKET = 3
 _BYTES_PER_ROW = 32
 _MESSAGES = "block int, bucket int, records binary"
@@ -42,13 +44,17 @@ class Repeats(NamedTuple):
 
 
 class Blocks:
-    """Rows with a ``doc_id`` and a string or binary ``text``, dealt into blocks of about ``block_bytes``."""
+    """Rows with a ``doc_id`` and a string or binary ``text``, dealt into blocks of about ``block_bytes``.
+
+    Blocks are smaller where that is needed to give all of the session's partitions some work.
+    """
 
     def __init__(self, rows: DataFrame, block_bytes: int = BLOCK_BYTES):
         self.n_bytes, self._lowest_id, self._highest_id = rows.selectExpr(
             f"nvl(sum(nvl(octet_length(text), 0) + {_BYTES_PER_ROW}), 0)", "nvl(min(doc_id), 0)", "nvl(max(doc_id), 0)"
         ).first()
-        self.count = self.n_bytes // block_bytes + 1
+        for_all_tasks = min(shuffle_partitions(rows.sparkSession), self.n_bytes * _MOST_SHRINKING // block_bytes)
+        self.count = max(self.n_bytes // block_bytes + 1, for_all_tasks)
         self._rows = rows.withColumn("block", F.pmod(F.xxhash64(*rows.columns), F.lit(self.count)).cast("int"))
 
     def with_repeats(
