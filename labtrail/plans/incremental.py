@@ -73,8 +73,15 @@ class IncrementalLog:
         self._trail.append(trail, label, {"load": label})
         self._openings.append(openings, label)
         with cleaning_up(self._spark):
-            added = _filed(standalone_events(events), "row", "requisitionid")
-            self._log.append(added.unionByName(self._corrections(label, Keys(trail, openings))), label)
+            keyed = self._corrections(label, Keys(trail, openings)) if self._log.exists() else self._first_events(label)
+            self._log.append(_filed(standalone_events(events), "row", "requisitionid").unionByName(keyed), label)
+
+    def _first_events(self, label: str) -> DataFrame:
+        """The first load touches every key, and has nothing to correct."""
+        trail, openings = self._trail.read(), self._openings.read()
+        self._entries.append(_as_entries(_opened_starts(trail, openings)), label)
+        manual = _manual_starts(trail.where("scope = 'clerk'"), self._entries.read())
+        return _keyed_events(trail, openings).unionByName(manual)
 
     def _corrections(self, label: str, touched: "Keys") -> DataFrame:
         """What redoing the rules for the touched keys adds and withdraws. Most events cancel out."""
@@ -91,7 +98,7 @@ class IncrementalLog:
         return changes.unionByName(self._less_stored(manual, clerks, "scope = 'clerk'"))
 
     def _less_stored(self, redone: DataFrame, keys: "Keys", scopes: str) -> DataFrame:
-        return _difference(redone, keys.rows_of(self._log.stored().where(scopes))) if self._log.exists() else redone
+        return _difference(redone, keys.rows_of(self._log.stored().where(scopes)))
 
 
 def changes_since(events: DataFrame, access: DataFrame, is_new: Column) -> DataFrame:
