@@ -3,6 +3,8 @@
 Jobs that store a result do so in a new working folder, and return it as read back from there.
 """
 
+import logging
+import time
 from collections.abc import Sequence
 from datetime import UTC, datetime
 
@@ -16,10 +18,13 @@ from labtrail.plans.loads import CaseProgress, DistinctTrail, load_periods
 from labtrail.plans.translation import log_of
 from labtrail.schemas import RULE_INPUT
 from labtrail.sinks.log import case_history, head, read_log
+from labtrail.sinks.lookups import extreme_cases, look_up_cases
 from labtrail.sources.feed import accepted_lines
 from labtrail.sources.tables import LabData
 from labtrail.workspace import materialize, new_folder
 
+logger = logging.getLogger(__name__)
+
 LOAD_CUTS = (datetime(2024, 7, 1, tzinfo=UTC), datetime(2024, 12, 1, tzinfo=UTC))
 
 
@@ -61,6 +66,20 @@ def case_trace(
     return case_history(log_of(data, log_path), case_id)
 
 
+def stored_log_lookup(
+    spark: SparkSession, data_dir: str, case_ids: Sequence[int] | None = None, log_path: str | None = None
+) -> DataFrame:
+    """Timed lookups in a stored log; by default of its first, last and largest case, and of an unknown one."""
+    if not log_path:
+        data, log_path, began = LabData(spark, data_dir), new_folder(spark, "log"), time.perf_counter()
+        translation.run_translation(spark, data.path("lab_events"), data.path("case_access"), log_path)
+        logger.info("translated and stored the log in %.3f s", time.perf_counter() - began)
+    if case_ids is None:
+        case_ids = extreme_cases(read_log(spark, log_path))
+    answers, _ = look_up_cases(spark, log_path, case_ids)
+    return answers
+
+
 def event_log_preview(spark: SparkSession, data_dir: str, rows: int = 20, log_path: str | None = None) -> DataFrame:
     """The head of the time-ordered event log."""
     return head(log_of(LabData(spark, data_dir), log_path), rows)

@@ -11,6 +11,7 @@ from labtrail.rules import accessioning, assignment, containers, embedding, gros
 from labtrail.rules.forms import any_of, apply_pick_rules, apply_row_rules
 from labtrail.schemas import RULE_INPUT
 from labtrail.sinks.log import read_log, write_log
+from labtrail.sinks.timeline import write_timeline
 from labtrail.sources.tables import LabData, read_access, read_events
 from labtrail.workspace import cleaning_up, materialize
 
@@ -107,6 +108,15 @@ def run_translation(
         return write_log(with_case_tokens(log) if case_tokens else log, output_path, notes)
 
 
+def publish_timeline(
+    spark: SparkSession, events_path: str, access_path: str, output_path: str, zone: str = LAB_ZONE
+) -> str:
+    """Translate both sources and store the log in time order, replacing earlier output. Returns its folder."""
+    check_apart(spark, output_path, [events_path, access_path])
+    with cleaning_up(spark):
+        return write_timeline(translate_files(spark, events_path, access_path, zone), output_path)
+
+
 def run_accessioning(spark: SparkSession, events_path: str, access_path: str, zone: str = LAB_ZONE) -> DataFrame:
     """Translate accessioning alone, and deliver its events in time order."""
     return accessioning.log(read_events(spark, events_path, zone), read_access(spark, access_path, zone))

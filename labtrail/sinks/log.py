@@ -15,6 +15,9 @@ from labtrail.sources.tables import read_checked
 
 logger = logging.getLogger(__name__)
 
+# Rows that agree in these columns are equal: the other two follow from the activity.
+TIME_ORDER = tuple("happened_at event_name event_type requisitionid token_id username workstation lab_ref".split())
+
 
 def write_log(log: DataFrame, path: str, notes: dict | None = None) -> str:
     """Store the log in order of case and time, replacing earlier output. Returns the path.
@@ -39,13 +42,17 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
     return read_checked(spark, path, EVENT_LOG)
 
 
-def case_history(log: DataFrame, case_id: int | Decimal | None) -> DataFrame:
-    """All events of one case in time order, untimed ones first. An unknown case has none."""
+def events_of_case(log: DataFrame, case_id: int | Decimal | None) -> DataFrame:
+    """All events of one case. An unknown case has none, and nor has an id that the log's type cannot hold."""
     wanted = F.lit(None if case_id is None else str(case_id)).try_cast(log.schema["requisitionid"].dataType)
-    return copies.sort(log.where(F.col("requisitionid") == wanted), "happened_at")
+    return log.where(F.col("requisitionid") == wanted)
+
+
+def case_history(log: DataFrame, case_id: int | Decimal | None) -> DataFrame:
+    """`events_of_case` in time order, untimed ones first."""
+    return copies.sort(events_of_case(log, case_id), "happened_at")
 
 
 def head(log: DataFrame, rows: int = 20) -> DataFrame:
     """The earliest events of the log, in a fully determined order."""
-    ties = ["event_name", "event_type", "requisitionid", "token_id", "username", "workstation", "lab_ref"]
-    return log.where("happened_at IS NOT NULL").orderBy("happened_at", *ties).limit(rows)
+    return log.where("happened_at IS NOT NULL").orderBy(*TIME_ORDER).limit(rows)

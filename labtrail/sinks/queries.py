@@ -1,12 +1,19 @@
 """The exports as ready-made queries that take a session and a `LabData` folder."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from labtrail.plans.translation import log_of, stored_log_of
-from labtrail.sinks import exports, objects, sample
+from labtrail.sinks import exports, objects, release, sample
 from labtrail.sources.tables import LabData
 from labtrail.workspace import new_folder
 
+logger = logging.getLogger(__name__)
+
+# Known to everyone who has this code, so aliases made with it protect nothing.
+TRIAL_SECRET = "trial release"
+
 
 def event_log_csv_export(spark: SparkSession, data_dir: str, log_path: str | None = None) -> DataFrame:
     """Export the event log as CSV, and return the records as read back from the files."""
@@ -37,3 +44,14 @@ def case_sample_log(
     data, output = LabData(spark, data_dir), new_folder(spark, "sample")
     sample.write_sample(stored_log_of(data, log_path), data.table("requisitions"), output, fraction, seed)
     return sample.summarise_sample(spark, output)
+
+
+def research_log_release(
+    spark: SparkSession, data_dir: str, k: int = 5, secret: str | bytes = TRIAL_SECRET, log_path: str | None = None
+) -> DataFrame:
+    """Store the log with new pseudonyms and without dates and rare routes, and return it as read back."""
+    if secret == TRIAL_SECRET:
+        logger.warning("no secret was given: this release is a trial and must not be handed out")
+    output = new_folder(spark, "release")
+    release.write_release(stored_log_of(LabData(spark, data_dir), log_path), output, secret, k)
+    return spark.read.parquet(output)
