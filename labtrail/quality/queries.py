@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from labtrail.plans.translation import log_of, translate
 from labtrail.quality import estimates, inputs, repairs
 from labtrail.quality.log import count_defects
+from labtrail.quality.reconciliation import reconcile
 from labtrail.schemas import RULE_INPUT
 from labtrail.sources.tables import LabData
 from labtrail.workspace import materialize
@@ -51,6 +52,12 @@ def event_log_checks(spark: SparkSession, data_dir: str, log_path: str | None =
     return count_defects(log_of(data, log_path), data.table("requisitions"))
 
 
+def translation_reconciliation(spark: SparkSession, data_dir: str, log_path: str | None = None) -> DataFrame:
+    """Per activity, how many audit rows were used, gave way to another row or were dropped."""
+    data = LabData(spark, data_dir)
+    return reconcile(data.events(), log_of(data, log_path), data.table("activity_codes"))
+
+
 def sectioning_estimate_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated sectioning starts against those that some technicians recorded."""
     return estimates.sectioning_errors(LabData(spark, data_dir).events())

@@ -132,6 +132,14 @@ def pick_rows(events: DataFrame, rules: Sequence[PickRule]) -> DataFrame:
     return picked.selectExpr("rule", "best.happened_at", *(f"{value} AS {name}" for name, value in values.items()))
 
 
+def count_groups(events: DataFrame, rules: Sequence[PickRule]) -> DataFrame:
+    """The number of ``groups`` from which each ``rule`` picks a row. A rule without any is left out."""
+    keys = dict.fromkeys(name for rule in rules for name in rule.per)
+    matches = _once_per_match(events.where(any_of(rules)), [rule.where for rule in rules], "rule")
+    groups = matches.selectExpr("rule", *(_null_unless_named(name, [rule.per for rule in rules]) for name in keys))
+    return groups.distinct().groupBy("rule").agg(F.expr("count(*) AS groups"))
+
+
 def _events_of(matching: DataFrame, rules: Sequence[RowRule]) -> DataFrame:
     conditions = [rule.where for rule in rules for _ in rule.events]
     events = [event.columns() for rule in rules for event in rule.events]
