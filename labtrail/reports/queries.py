@@ -5,7 +5,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labtrail.reports import access, ancestry, staff, stations, turnaround
+from labtrail.plans.translation import log_of
+from labtrail.reports import access, ancestry, critical_path, custody, delays, staff, stations, turnaround
 from labtrail.sources.tables import LabData
 
 
@@ -27,6 +28,27 @@ def turnaround_survival(spark: SparkSession, data_dir: str) -> DataFrame:
     return turnaround.survival(turnaround.per_case(data.events()), data.table("requisitions"), last_delivery)
 
 
+def case_critical_path(spark: SparkSession, data_dir: str, log_path: str | None = None) -> DataFrame:
+    """Each case's turnaround, split into the stages on the path of the last slide that it waited for."""
+    data = LabData(spark, data_dir)
+    cases, work = critical_path.finished_work(data.events(), log_of(data, log_path))
+    return critical_path.stages(cases, work, data.table("specimen_tokens")).drop("ready_at")
+
+
+def slow_case_traits(
+    spark: SparkSession, data_dir: str, slow_percentile: int = 90, support_percent: int = 1, log_path: str | None = None
+) -> DataFrame:
+    """Every frequent combination of case traits, and how much more often its cases are slow."""
+    data = LabData(spark, data_dir)
+    traits = delays.case_traits(turnaround.per_case(data.events()), log_of(data, log_path), data.table("requisitions"))
+    return delays.frequent_combinations(traits, slow_percentile, support_percent)
+
+
+def case_custody_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which pathologist held each case from when to when, up to the signed report."""
+    return custody.custody_periods(LabData(spark, data_dir).events())
+
+
 def work_in_progress_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cases coming in, going out and waiting in the laboratory, day by day."""
     return turnaround.work_in_progress(case_turnaround(spark, data_dir))
