@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labtrail.mining import alignments, conformance, discovery, maps, queues, slides, timing, traces
+from labtrail.mining import alignments, conformance, discovery, maps, ordering_rules, queues, slides, timing, traces
 from labtrail.plans.translation import log_of
 from labtrail.sources.tables import LabData, case_kinds
 
@@ -91,6 +91,13 @@ def rule_conformance(spark: SparkSession, data_dir: str, log_path: str | None =
     return conformance.violations(log_of(data, log_path), data.table("activity_rules"))
 
 
+def ordering_rule_discovery(
+    spark: SparkSession, data_dir: str, threshold: float = 0.9, log_path: str | None = None
+) -> DataFrame:
+    """A declarative model: which rules of presence and order between two activities hold in nearly all cases."""
+    return ordering_rules.discover_rules(discovery.stored_steps(log_of(LabData(spark, data_dir), log_path)), threshold)
+
+
 def process_model_discovery(
     spark: SparkSession, data_dir: str, noise: float = 0.15, log_path: str | None = None
 ) -> DataFrame:
