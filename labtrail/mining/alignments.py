@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labtrail.mining.aligner import ANY_END, SKIPPED, SURPLUS, Aligner
-from labtrail.mining.process_tree import Tree
+from labtrail.mining.process_tree import Tree, state_machine
 from labtrail.operators import copies
 from labtrail.operators.joins import lookup
 from labtrail.operators.sequences import with_running
@@ -39,14 +39,47 @@ def align(counted_steps: DataFrame, model: Tree, piece_steps: int = PIECE_STEPS)
     Returns one row per case and ``piece`` of its trace: its number of ``steps``, the steps before it
     (``offset``), its ``deviations``, and the length of the model's ``shortest_run``.
     """
-    aligner = _aligner(model)
-    return _pieces(counted_steps, aligner, piece_steps).select(
-        *_PIECE,
-        F.expr("bigint(size(activities)) AS steps"),
-        F.expr(f"piece * {piece_steps} AS offset"),
-        "deviations",
-        F.lit(aligner.shortest_run).alias("shortest_run"),
-    )
+    return Traces(counted_steps, piece_steps).align(model)
+
+
+class Traces:
+    """The traces of `labtrail.mining.discovery.stored_steps`, gathered and stored once for any number of models."""
+
+    def __init__(self, counted_steps: DataFrame, piece_steps: int = PIECE_STEPS):
+        sizes = counted_steps.groupBy("requisitionid").agg(F.expr("sum(copies) AS steps"))
+        long_cases = Stage(sizes.where(f"steps > {piece_steps}"), "long-cases", F.expr("max(steps) AS longest"))
+        short_steps, long_steps = (
+            lookup(counted_steps, long_cases.rows, ["requisitionid"], how) for how in ("left_anti", "left_semi")
+        )
+        self._piece_steps = piece_steps
+        self._most_pieces = math.ceil((long_cases.measures["longest"] or 0) / piece_steps)
+        self._whole = materialize(_gathered(short_steps.selectExpr("*", "0L AS piece")), "traces")
+        self._cut = materialize(_cut(long_steps, piece_steps), "pieces") if self._most_pieces else None
+
+    def align(self, model: Tree) -> DataFrame:
+        """The result of `align` for one model."""
+        aligner = Aligner(*state_machine(model))
+        pieces = self._align_whole(aligner)
+        if self._most_pieces:
+            pieces = pieces.unionByName(self._align_cut(aligner))
+        return pieces.select(
+            *_PIECE,
+            F.expr("bigint(size(activities)) AS steps"),
+            F.expr(f"piece * {self._piece_steps} AS offset"),
+            "deviations",
+            F.lit(aligner.shortest_run).alias("shortest_run"),
+        )
+
+    def _align_whole(self, aligner: Aligner) -> DataFrame:
+        """Many cases have the same trace, which is aligned only once."""
+        variants = _spread(self._whole.select("activities").distinct(), ["activities"])
+        variants = variants.select("activities", _deviations(aligner, F.lit(0), F.lit(ANY_END)))
+        return lookup(self._whole, variants, ["activities"], "left")
+
+    def _align_cut(self, aligner: Aligner) -> DataFrame:
+        transfers = materialize(_with_transfers(_spread(self._cut), aligner).select(*_PIECE, "transfer"), "pieces")
+        bordered = _spread(self._cut.join(_borders(transfers, self._most_pieces, aligner), _PIECE))
+        return bordered.select(*_PIECE, "activities", _deviations(aligner, "entry", "leave"))
 
 
 def list_deviations(aligned: DataFrame) -> DataFrame:
@@ -91,27 +124,6 @@ def _deviation_summary(kind: str) -> list[Column]:
     ]
 
 
-def _pieces(counted_steps: DataFrame, aligner: Aligner, piece_steps: int) -> DataFrame:
-    """All traces in pieces, each with its ``activities`` and their ``deviations``."""
-    sizes = counted_steps.groupBy("requisitionid").agg(F.expr("sum(copies) AS steps"))
-    long_cases = Stage(sizes.where(f"steps > {piece_steps}"), "long-cases", F.expr("max(steps) AS longest"))
-    short_steps = lookup(counted_steps, long_cases.rows, ["requisitionid"], "left_anti").selectExpr("*", "0L AS piece")
-    traces = materialize(_gathered(short_steps), "traces")
-    # Many cases have the same trace, which is aligned only once.
-    variants = _spread(traces.select("activities").distinct(), ["activities"])
-    variants = variants.select("activities", _deviations(aligner, F.lit(0), F.lit(ANY_END)))
-    whole_traces = lookup(traces, variants, ["activities"], "left")
-    if not long_cases.measures["longest"]:
-        return whole_traces
-
-    long_steps = lookup(counted_steps, long_cases.rows, ["requisitionid"], "left_semi")
-    cut = materialize(_with_transfers(_cut(long_steps, piece_steps), aligner), "pieces")
-    most_pieces = math.ceil(long_cases.measures["longest"] / piece_steps)
-    borders = _borders(cut.select(*_PIECE, "transfer"), most_pieces, aligner)
-    bordered = _spread(cut.drop("transfer").join(borders, _PIECE))
-    return whole_traces.unionByName(bordered.select(*_PIECE, "activities", _deviations(aligner, "entry", "leave")))
-
-
 def _deviations(aligner: Aligner, entry: Column | str, leave: Column | str) -> Column:
     """The deviations of ``activities`` between two states."""
 
@@ -179,14 +191,3 @@ def _borders(pieces: DataFrame, most_pieces: int, aligner: Aligner) -> DataFrame
         bounded = grouped.join(outer.withColumnRenamed("piece", "parent"), ["requisitionid", "parent"])
     schema = f"{pieces.select(*_PIECE).schema.toDDL()}, entry int, leave int"
     return bounded.groupBy("requisitionid", "parent").applyInPandas(split, schema)
-
-
-def _aligner(model: Tree) -> Aligner:
-    """Number a model's states, each being what remains to be done."""
-    states, numbers, moves = [model], {model: 0}, []
-    for number, state in enumerate(states):
-        for activity, remainder in state.moves():
-            if (target := numbers.setdefault(remainder, len(states))) == len(states):
-                states.append(remainder)
-            moves.append((number, activity, target))
-    return Aligner(moves, [state.may_end for state in states])

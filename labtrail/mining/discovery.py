@@ -46,10 +46,15 @@ def discover(counted_steps: DataFrame, noise: float = 0.15, rare: float = 0.02)
     Activities found in less than the share ``rare`` of cases are left out. An order, a skip or a
     repetition enters the model only if more than the share ``noise`` of the traces concerned show it.
     """
+    return discover_each(counted_steps, [noise], rare)[noise]
+
+
+def discover_each(counted_steps: DataFrame, noise_levels: Sequence[float], rare: float = 0.02) -> dict[float, Tree]:
+    """What `discover` finds at each level of noise. All levels share one aggregation of the log."""
     evidence, everything = Evidence(counted_steps, ["requisitionid"]), range(len(_CODES))
     enough = max(1, rare * evidence.traces_with(everything))
     common = np.flatnonzero(evidence.traces_with_each(everything) >= enough).tolist()
-    return _mine(common, evidence, noise) if common else trees.TAU
+    return {noise: _mine(common, evidence, noise) if common else trees.TAU for noise in noise_levels}
 
 
 def as_table(spark: SparkSession, model: Tree) -> DataFrame:

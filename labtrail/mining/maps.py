@@ -22,9 +22,13 @@ def transitions(ordered: DataFrame, keys: Sequence[str]) -> DataFrame:
     A row stands for ``weight`` transitions that reach ``to_name`` at ``happened_at`` and take
     ``gap_s`` seconds each. Equal steps are ordered as one row, and follow each other without a gap.
     """
-    order = ["happened_at", "event_name"]
+    return counted_transitions(copies.collapse(ordered.select(*keys, "happened_at", "event_name")), keys)
+
+
+def counted_transitions(counted_steps: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The `transitions` of steps that are already distinct and have their number of ``copies``."""
     return (
-        with_previous(copies.collapse(ordered.select(*keys, *order)), keys, order)
+        with_previous(counted_steps, keys, ["happened_at", "event_name"])
         .withColumn("since_previous", seconds_between("previous.happened_at", "happened_at"))
         .selectExpr(
             *keys,

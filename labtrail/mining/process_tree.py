@@ -34,6 +34,11 @@ class Tree:
             return [self.activity]
         return [activity for child in self.children for activity in child.activities]
 
+    @property
+    def size(self) -> int:
+        """The number of nodes."""
+        return 1 + sum(child.size for child in self.children)
+
     @property
     def may_end(self) -> bool:
         """Whether the model allows doing nothing at all."""
@@ -82,3 +87,17 @@ def combine(operator: str, *children: Tree) -> Tree:
 
 def optional(tree: Tree) -> Tree:
     return tree if tree.may_end else combine(CHOICE, TAU, tree)
+
+
+def state_machine(model: Tree) -> tuple[list[tuple[int, int, int]], list[bool]]:
+    """The model's moves as state, activity and next state, and for each state whether a run may end there.
+
+    A state is what remains to be done. Runs begin in state 0.
+    """
+    states, numbers, moves = [model], {model: 0}, []
+    for number, state in enumerate(states):
+        for activity, remainder in state.moves():
+            if (target := numbers.setdefault(remainder, len(states))) == len(states):
+                states.append(remainder)
+            moves.append((number, activity, target))
+    return moves, [state.may_end for state in states]

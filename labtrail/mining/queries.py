@@ -1,9 +1,12 @@
 """Process mining as ready-made queries that take a session and a `LabData` folder."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labtrail.mining import alignments, conformance, discovery, maps, ordering_rules, queues, slides, timing, traces
+from labtrail.mining.evaluation import NOISE_LEVELS, compare_models
 from labtrail.plans.translation import log_of
 from labtrail.sources.tables import LabData, case_kinds
 
@@ -106,6 +109,13 @@ def process_model_discovery(
     return discovery.as_table(spark, discovery.discover(steps, noise))
 
 
+def process_model_evaluation(
+    spark: SparkSession, data_dir: str, noise_levels: Sequence[float] = NOISE_LEVELS, log_path: str | None = None
+) -> DataFrame:
+    """Models discovered at several noise levels, compared by fitness on unseen cases, precision and size."""
+    return compare_models(discovery.stored_steps(log_of(LabData(spark, data_dir), log_path)), noise_levels)
+
+
 def trace_alignments(spark: SparkSession, data_dir: str, noise: float = 0.15, log_path: str | None = None) -> DataFrame:
     """Every case's full trace against the discovered model: skipped and surplus steps, and a fitness."""
     return alignments.fitness(_aligned(spark, data_dir, noise, log_path))
