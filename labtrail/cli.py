@@ -4,20 +4,24 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from labtrail import catalog, schemas, workspace
 from labtrail.codes import LAB_ZONE
-from labtrail.outputs import write_parquet
+from labtrail.outputs import check_apart, write_parquet
 from labtrail.plans import end_to_end, translation
+from labtrail.plans.erasure import erase_cases
 from labtrail.plans.incremental import IncrementalLog
 from labtrail.plans.loads import CaseProgress, DistinctTrail
 from labtrail.rules import accessioning, sectioning
 from labtrail.session import build_session
 from labtrail.sinks import exports
 from labtrail.sinks.log import case_history, head, read_log
+from labtrail.sinks.lookups import look_up_cases
 from labtrail.sinks.objects import export_objects
+from labtrail.sinks.release import write_release
 from labtrail.sinks.sample import write_sample
 from labtrail.sources import feed
 from labtrail.sources.convert import convert_files
@@ -44,12 +48,16 @@ ARGUMENTS = {
     "paths": {"nargs": "+", "metavar": "SOURCE TARGET"},
     "label": {"help": "the load's name; a name that was applied before is skipped"},
     "case": {"type": int, "help": "a requisition id"},
+    "cases": {"type": int, "nargs": "+", "help": "requisition ids"},
+    "case_list": {"help": "a text file with one requisition id per line"},
+    "secret_file": {"type": Path, "help": "a local file that holds the secret on which the aliases depend"},
     "format": {"choices": ["csv", "xes"]},
     "job": {"choices": list(STREAM_JOBS)},
     "name": {"help": "a query, as shown by the list command"},
     "data": {"help": "the folder that holds the tables"},
     "--zone": {"default": LAB_ZONE, "help": "the zone of the source's wall clocks (default: %(default)s)"},
     "--case-tokens": {"action": "store_true", "help": "write the log in its earlier form"},
+    "-k": {"type": int, "default": 5, "help": "how many cases must share a route (default: %(default)s)"},
     "--fraction": {"type": float, "default": 0.1},
     "--seed": {"type": int, "default": 0},
     "--access": {"help": "the folder in which case openings arrive, for accessioning-starts"},
@@ -89,6 +97,12 @@ def _translate(spark, args):
     head(read_log(spark, args.output), args.rows).show(args.rows, truncate=False)
 
 
+@command("publish", "events", "access", "output", "--zone")
+def _publish(spark, args):
+    """Translate both sources into a Parquet folder whose files hold the whole log in time order."""
+    translation.publish_timeline(spark, args.events, args.access, args.output, args.zone)
+
+
 @command("run", "events", "access", "output", "--zone")
 def _run(spark, args):
     """Convert and translate the source system's exports, resuming an interrupted run."""
@@ -135,6 +149,27 @@ def _trace(spark, args):
     _deliver(case_history(read_log(spark, args.log), args.case), args)
 
 
+@command("lookup", "log", "cases", "--output", "--rows")
+def _lookup(spark, args):
+    """Show the histories of several cases, and how long each took to find."""
+    answers, report = look_up_cases(spark, args.log, args.cases)
+    _deliver(answers, args)
+    print(*report, sep="\n")
+
+
+@command("erase", "events", "access", "log", "case_list", "--zone")
+def _erase(spark, args):
+    """Take cases out of the stored sources and log, and list the earlier versions that must then be removed."""
+    print(erase_cases(spark, args.events, args.access, args.log, spark.read.text(args.case_list), args.zone))
+
+
+@command("release", "log", "secret_file", "output", "-k")
+def _release(spark, args):
+    """Store a log for outside researchers, with new pseudonyms and without dates and rare routes."""
+    check_apart(spark, args.output, [args.log])
+    print(write_release(read_log(spark, args.log), args.output, args.secret_file.read_bytes().strip(), args.k))
+
+
 @command("export", "format", "log", "activity_codes", "output")
 def _export(spark, args):
     """Export a stored log for process-mining tools."""

@@ -59,7 +59,7 @@ def write_release(log: DataFrame, path: str, secret: str | bytes, k: int = 5) ->
             *("variant", "event_name", "event_type", "token_type"),
             F.expr(f"(unix_micros(happened_at) - unix_micros(began_at)) div {MINUTE_US} AS elapsed_minutes"),
         )
-        write_parquet(copies.sort(rows, *rows.columns), path)
+        write_parquet(copies.sort(rows, *dict.fromkeys(["case_alias", "elapsed_minutes", *rows.columns])), path)
     kept, all_found = released.measures, cases.measures
     report = ReleaseReport(
         kept["cases"], kept["events"], all_found["cases"] - kept["cases"], all_found["events"] - kept["events"]
