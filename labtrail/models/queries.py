@@ -3,15 +3,17 @@
 Predictions are backtests: they learn from before a cut-off, and show later outcomes beside the estimates.
 """
 
+from collections.abc import Sequence
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labtrail.mining.traces import route_steps
-from labtrail.models import anomalies, clusters, ihc_need, remaining_time, turnaround, workload
+from labtrail.models import anomalies, clusters, ihc_need, remaining_time, simulation, turnaround, workload
 from labtrail.models.next_activity import NextActivityModel
 from labtrail.plans.translation import log_of
+from labtrail.reports.critical_path import finished_work
 from labtrail.reports.turnaround import per_case
 from labtrail.sources.tables import LabData
 from labtrail.workspace import materialize
@@ -29,6 +31,20 @@ def turnaround_prediction(spark: SparkSession, data_dir: str, cutoff: datetime =
     return predicted.selectExpr("requisitionid", "turnaround_hours AS actual_hours", "predicted_hours")
 
 
+def laboratory_simulation(
+    spark: SparkSession,
+    data_dir: str,
+    scenarios: Sequence[simulation.Scenario] = simulation.SCENARIOS,
+    seed: int = 0,
+    log_path: str | None = None,
+) -> DataFrame:
+    """The turnaround and waits that the laboratory would have with other volumes, staff or instruments."""
+    data = LabData(spark, data_dir)
+    cases, work = finished_work(data.events(), log_of(data, log_path))
+    laboratory = simulation.Laboratory(cases, work, data.table("specimen_tokens"))
+    return simulation.compare(laboratory.run(scenarios, seed), data.table("requisitions"))
+
+
 def ihc_need_prediction(spark: SparkSession, data_dir: str, cutoff: date = date(2024, 9, 1)) -> DataFrame:
     """The probability, known on arrival, that each case will need immunohistochemistry."""
     data = LabData(spark, data_dir)

@@ -60,7 +60,8 @@ def finished_work(events: DataFrame, log: DataFrame) -> tuple[DataFrame, DataFra
         .groupBy(*_CASE, "stage_no", "token_id")
         .agg(F.expr("min(happened_at) AS reached_at"))
     )
-    return cases, materialize(work, "work")
+    assignments = cases.selectExpr(*_CASE, f"{Station.ASSIGNMENT}", "requisitionid AS token_id", "assigned_at")
+    return cases, materialize(work.union(assignments), "work")
 
 
 def stages(cases: DataFrame, work: DataFrame, specimen_tokens: DataFrame) -> DataFrame:
@@ -75,12 +76,11 @@ def stages(cases: DataFrame, work: DataFrame, specimen_tokens: DataFrame) -> Dat
         .agg(F.expr("min(struct(-unix_micros(reached_at), token_id)).token_id AS slide_id"))
     )
     paths = cases.join(_with_blocks(last_slides, specimen_tokens), _CASE, "left")
-    assignments = cases.selectExpr(*_CASE, f"{Station.ASSIGNMENT} AS stage_no", "assigned_at AS reached_at")
     on_path = f"""stage_no IN ({Station.GROSSING}, {Station.ASSIGNMENT})
                   OR token_id = IF(stage_no <= {Station.SECTIONING}, block_id, slide_id)"""
     lower = Window.partitionBy(*_CASE).orderBy("stage_no").rowsBetween(Window.unboundedPreceding, -1)
     return (
-        lookup(work.unionByName(assignments, allowMissingColumns=True), paths, _CASE)
+        lookup(work, paths, _CASE)
         .where(on_path)
         .withColumn("ready_at", F.greatest("accessioned_at", F.max("reached_at").over(lower)))
         .withColumn("hours", F.greatest(hours_between("ready_at", "reached_at"), F.lit(0.0)))
