@@ -1,5 +1,7 @@
 """The command line, run inside the tests' own Spark session."""
 
+import re
+
 import pytest
 
 from labtrail import catalog, schemas
@@ -58,6 +60,25 @@ def test_convert_then_accessioning(spark, tmp_path, capsys):
     assert "abcd" in shown
 
 
+def test_publish_lookup_release_and_erase_with_unsigned_ids(spark, tmp_path, capsys):
+    events, access, log = (f"{tmp_path}/{name}" for name in ("events", "access", "log"))
+    main(["convert", write_export(EVENTS, schemas.AUDIT_TRAIL, tmp_path / "events.parquet"), events])
+    main(["convert", write_export(ACCESS, schemas.CASE_ACCESS, tmp_path / "access.parquet"), access])
+    main(["publish", events, access, log])
+    main(["lookup", log, str(2**63 + 1), "1"])
+    assert re.findall(r"events=(\d), seconds=", capsys.readouterr().out) == ["4", "0"]
+
+    # The secret is made up for this test.
+    (tmp_path / "secret").write_text("open sesame\n")
+    main(["release", log, f"{tmp_path}/secret", f"{tmp_path}/release", "-k", "1"])
+    assert rows_of(stored(spark, tmp_path / "release"), "elapsed_minutes") == [(0,), (1,), (90,), (120,)]
+
+    (tmp_path / "withdrawn").write_text(f"{2**63 + 1}\n\n")
+    main(["erase", events, access, log, f"{tmp_path}/withdrawn"])
+    assert "audit_rows=2, openings=1, log_events=4" in capsys.readouterr().out
+    assert [stored(spark, path).count() for path in (events, access, log)] == [0, 0, 0]
+
+
 def test_loads(spark, lab, tmp_path):
     main(["apply-load", "monday", lab("lab_events"), lab("case_access"), f"{tmp_path}/log"])
     main(["merge-trail", "monday", lab("lab_events"), f"{tmp_path}/trail"])

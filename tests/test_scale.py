@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 from labtrail.mining import maps
 from labtrail.operators import copies
 from labtrail.operators.joins import lookup
+from labtrail.operators.queueing import with_turns
 from labtrail.operators.sequences import as_of, with_previous, with_running
 from labtrail.plans import incremental
 from labtrail.plans import queries as plans
 from labtrail.plans.translation import BLOCK_PICKS, CASE_PICKS, standalone_events, translate
+from labtrail.reports.custody import custody_periods
 from labtrail.rules import accessioning, grossing, queries, sectioning
 from labtrail.rules.forms import apply_pick_rules
 from labtrail.session import changed_settings
@@ -174,6 +176,13 @@ class TestHotKeys:
         sizes = rows.groupBy("requisitionid").count()
         assert largest_share(lookup(rows, sizes, ["requisitionid"]).where("unix_seconds(happened_at) > count")) < 0.12
 
+    def test_one_queue_and_one_case_in_custody(self, rows):
+        visits = rows.selectExpr("requisitionid", "unix_seconds(happened_at) AS arrival", "100 AS work").distinct()
+        turns = with_turns(visits, ["requisitionid"], ["arrival"], F.expr("arrival div 3600"))
+        assignments = rows.withColumns({"eventid": F.lit("PAT_DAN"), "info": F.expr("string(second(happened_at))")})
+        assert largest_share(turns.where("turn > 0")) < 0.12
+        assert largest_share(custody_periods(assignments)) < 0.12
+
     def test_sectioning(self, rows):
         assert largest_share(sectioning.estimated_events(rows)) < 0.12
 

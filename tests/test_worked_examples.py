@@ -15,6 +15,7 @@ from labtrail.reports import access, ancestry, stations, turnaround
 from labtrail.rules import accessioning
 from labtrail.rules import queries as rules
 from labtrail.schemas import EVENT_LOG, TABLES
+from labtrail.streaming.queries import stream_hourly_station_load
 from tests.lab import audit, frame, opening, openings, rows_of, trail, utc, write_lab
 
 HOUR, DAY = 3600, 86_400
@@ -83,6 +84,20 @@ class TestLog:
         assert found[3:] == [(2, 20, 0, 1, None), (2, 30, 0, 1, None)]
         assert rows_of(timing.waits(log)) == [(20, 30, 1, 0, 40, 40, 40), (30, 40, 1, 1, 0, 0, 0)]
 
+    def test_durations_count_untimed_instances_apart(self, spark, log):
+        found = timing.durations(log, table(spark, "activity_codes", "event_name activity", (20, "In"), (30, "Cut")))
+        assert rows_of(found)[:2] == [(20, "In", 2, 1, 10, 10, 10, 10), (30, "Cut", 2, 1, 60, 60, 60, 60)]
+
+    def test_drift_is_measured_against_the_previous_calendar_month(self, spark):
+        """January has only 20>30, February has it for half of its transitions, and March is empty."""
+        steps = [(1, 20, 0), (1, 30, 1), (2, 20, 0), (2, 30, 20), (2, 40, 21), (2, 85, 80)]
+        events = [
+            {"requisitionid": case, "event_name": name, "event_type": 2, "happened_at": utc(day * DAY)}
+            for case, name, day in steps
+        ]
+        expected = [(JANUARY, 1, None), (date(2024, 2, 1), 2, 0.5), (date(2024, 4, 1), 1, None)]
+        assert rows_of(maps.drift(frame(spark, events, EVENT_LOG))) == expected
+
     def test_grand_total_of_finished_work(self, log):
         assert max(rows_of(timing.throughput(log), "rollup_level", "events", "cases", "users")) == (3, 7, 2, 3)
 
@@ -215,3 +230,16 @@ class TestQuality:
         rows += [audit("START", "SECT", 0, token=5), *(audit("STOP", "SECT", 15 + n, token=n) for n in (5, 6))]
         assert rows_of(estimates.processing_overruns(trail(spark, *rows))) == [(60, 2, 1, 30, 30)]
         assert rows_of(estimates.sectioning_errors(trail(spark, *rows))) == [(1, "quick", 1, 20, 20)]
+
+
+def test_hourly_load_counts_a_row_that_comes_again_months_later_once(spark, tmp_path):
+    events = [
+        audit("START", "FREM", 10),
+        audit("START", "FREM", 10, loaded_at=utc(330 * DAY)),
+        audit("STOP", "FREM", HOUR - 1, loaded_at=utc(200 * DAY)),
+        audit("stop", "FREM", 20),
+        audit("STOP", None, HOUR),
+        audit("STOP", "FREM", None),
+    ]
+    found = stream_hourly_station_load(spark, write_lab(tmp_path, lab_events=events))
+    assert rows_of(found) == [(utc(0), "FREM", 3, 1, 1), (utc(HOUR), None, 1, 0, 1)]
