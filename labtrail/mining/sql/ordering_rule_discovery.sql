@@ -32,7 +32,8 @@ per_case AS (
 SELECT *, cases_held / cases AS confidence, cases_held / cases >= 0.9 AS accepted
 FROM (
     SELECT template, trigger_name, target_name, sum(activations)::BIGINT AS activations,
-           sum(fulfilled)::BIGINT AS fulfilled, count(*) AS cases, count(*) FILTER (fulfilled = activations) AS cases_held
+           sum(fulfilled)::BIGINT AS fulfilled, count(*) AS cases,
+           count(*) FILTER (fulfilled = activations) AS cases_held
     FROM per_case
     GROUP BY ALL
 )

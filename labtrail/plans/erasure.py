@@ -50,6 +50,8 @@ def erase_cases(
 ) -> ErasureReport:
     """Rewrite the three stores without the listed cases. All other source rows and all columns stay.
 
+    The log is stored as `run_translation` does it, ordered by case and with its true items.
+
     ``case_ids`` may be a table of any size with the ids in its first column. Unknown, repeated and null
     ids change nothing, and a store that needs no change is not written. Before anything is changed,
     raises `ValueError` for an id that is no whole number, and `FileExistsError` for a store that is

@@ -7,7 +7,8 @@ counted_ends AS (
                     WHEN event_name IN (70, 71, 72) THEN 5 WHEN event_name = 85 THEN 6 END AS stage_no
         FROM event_log WHERE event_type = 2
         UNION ALL
-        SELECT requisitionid, tokenid, happened_at, 4 FROM timed_events WHERE eventcategory = 'SECT' AND eventid = 'STOP'
+        SELECT requisitionid, tokenid, happened_at, 4
+        FROM timed_events WHERE eventcategory = 'SECT' AND eventid = 'STOP'
     ) JOIN finished USING (requisitionid)
     WHERE happened_at BETWEEN accessioned_at AND assigned_at
     GROUP BY ALL
@@ -30,7 +31,8 @@ paths AS (
 reached AS (
     SELECT requisitionid, stage_no, slide_id, block_id, reached_at, accessioned_at
     FROM paths JOIN counted_ends USING (requisitionid)
-    WHERE stage_no = 1 OR (stage_no IN (2, 3, 4) AND token_id = block_id) OR (stage_no IN (5, 6) AND token_id = slide_id)
+    WHERE stage_no = 1 OR (stage_no IN (2, 3, 4) AND token_id = block_id)
+                       OR (stage_no IN (5, 6) AND token_id = slide_id)
     UNION ALL
     SELECT requisitionid, 7, slide_id, block_id, assigned_at, accessioned_at FROM paths
 )
