@@ -2,9 +2,9 @@
 
 A plain window sends all rows of a key to one task, and here a single case or account may own a
 third of the data. These operators cut every key's sequence into *slices*, by default short periods
-of time. Rows meet their neighbours inside a slice. Then only the rows on the borders of the
-slices, at most two for each, come together per key to pass information along. So a task sees one
-slice of a key or a number of border rows that the calendar bounds. The input is read once.
+of time. Rows meet their neighbours inside a slice. Then only the totals of the slices, or the rows
+on their borders, come together per key to pass information along. So a task sees one slice of a
+key or a number of rows that the calendar bounds.
 
 Rows should be distinct in key and order (see `labtrail.operators.copies`), and the first order
 column must not be null.
@@ -38,8 +38,8 @@ def with_previous(
     ``slices`` numbers the slices in ascending order. It may be left out if the first order column
     is a timestamp.
     """
-    in_slice = _per(keys, "_slice").orderBy(*order)
-    along_borders = _per(keys, "_inner_slice").orderBy("_slice", "_closes")
+    in_slice = _per([*keys, "_slice"]).orderBy(*order)
+    along_borders = _per([*keys, "_inner_slice"]).orderBy("_slice", "_closes")
     preceding, following = F.lag(F.struct(*order)), F.lead("_slice")
     return (
         _sliced(rows, order, slices)
@@ -60,27 +60,27 @@ def with_running(
     """Add aggregates over each key's rows up to and including the current one.
 
     ``aggregates`` maps a new column's name to a function (sum, min or max) and its input column.
-    The first row of every slice carries the slice's total to the others, and brings back the total
-    of all earlier slices.
+    The rows are shuffled once. The totals of their slices are aggregated apart, accumulated along
+    each key and joined back, so ``rows`` is read twice and should be stored or freshly aggregated.
     """
-    in_slice = _per(keys, "_slice").orderBy(*order)
-    so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole_slice = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    earlier = _per(keys, "_inner_slice").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    sliced = _sliced(rows, order, slices)
+    so_far = _per(["_part"]).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = _per(keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
 
-    inside, across, back, results = {"_place": F.row_number().over(in_slice)}, {}, {}, []
+    totals, carried, local, results = [], {}, {}, []
     for name, (function, source) in aggregates.items():
-        inside[f"_local_{name}"] = F.expr(f"{function}({source})").over(so_far)
-        inside[f"_total_{name}"] = F.expr(f"{function}({source})").over(whole_slice)
-        across[f"_total_{name}"] = F.expr(f"{function}(IF(_place = 1, _total_{name}, NULL))").over(earlier)
-        back[f"_total_{name}"] = F.max(f"_total_{name}").over(_per(keys, "_slice"))
-        results.append(f"{_COMBINE[function].format(f'_total_{name}', f'_local_{name}')} AS {name}")
+        totals.append(F.expr(f"{function}({source}) AS _total_{name}"))
+        carried[f"_carried_{name}"] = F.expr(f"{function}(_total_{name})").over(earlier)
+        local[f"_local_{name}"] = F.expr(f"{function}({source})").over(so_far)
+        results.append(f"{_COMBINE[function].format(f'_carried_{name}', f'_local_{name}')} AS {name}")
+
+    # As one struct, null keys match in the join, and its partitioning serves the window too.
+    part = F.struct(*keys, "_slice").alias("_part")
+    carries = sliced.groupBy(*keys, "_slice").agg(*totals).withColumns(carried).dropna("all", subset=list(carried))
     return (
-        _sliced(rows, order, slices)
-        .withColumns(inside)
-        .selectExpr("*", "IF(_place = 1, NULL, _slice) AS _inner_slice")
-        .withColumns(across)
-        .withColumns(back)
+        sliced.select("*", part)
+        .join(carries.select(part, *carried), "_part", "left")
+        .withColumns(local)
         .selectExpr(*rows.columns, *results)
     )
 
@@ -103,14 +103,15 @@ def as_of(
     """
     sign = -1 if forward else 1
     usable = marks.where(" AND ".join(f"{name} IS NOT NULL" for name in (*keys, mark_at)))
+    entries = probes.selectExpr("*", f"{sign} * unix_micros({probe_at}) AS _position", "false AS _is_mark").unionByName(
+        usable.selectExpr(*keys, f"{sign} * unix_micros({mark_at}) AS _position", "true AS _is_mark"),
+        allowMissingColumns=True,
+    )
+    # Spark would drop a plain distinct below the totals, and then scan the inputs again for them.
     merged = (
-        probes.selectExpr("*", f"{sign} * unix_micros({probe_at}) AS _position", "false AS _is_mark")
-        .unionByName(
-            usable.selectExpr(*keys, f"{sign} * unix_micros({mark_at}) AS _position", "true AS _is_mark"),
-            allowMissingColumns=True,
-        )
-        .distinct()
-        .selectExpr("*", f"_is_mark = {strict} AS _loses_tie", "IF(_is_mark, _position, NULL) AS _mark")
+        entries.groupBy(*entries.columns)
+        .agg(F.expr("max(IF(_is_mark, _position, NULL)) AS _mark"))
+        .selectExpr("*", f"_is_mark = {strict} AS _loses_tie")
     )
     slices = F.expr(f"_position div {slice_length_us(probes.sparkSession)}")
     return (
@@ -120,8 +121,8 @@ def as_of(
     )
 
 
-def _per(keys: Sequence[str], part: str) -> WindowSpec:
-    return Window.partitionBy(*hash_first(*keys, part))
+def _per(keys: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(hash_first(*keys) if keys else [])
 
 
 def _sliced(rows: DataFrame, order: Sequence[str], slices: Column | None) -> DataFrame:
