@@ -15,6 +15,7 @@ from labtrail.operators import copies
 from labtrail.plans import translation
 from labtrail.plans.incremental import IncrementalLog, changes_since
 from labtrail.plans.loads import CaseProgress, DistinctTrail, load_periods
+from labtrail.plans.single_case import translate_case
 from labtrail.plans.translation import log_of
 from labtrail.schemas import RULE_INPUT
 from labtrail.sinks.log import case_history, head, read_log
@@ -59,11 +60,15 @@ def accessioning_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def case_trace(
     spark: SparkSession, data_dir: str, case_id: int | None = None, log_path: str | None = None
 ) -> DataFrame:
-    """The history of one case in time order; by default the lowest-numbered one with a PAT_DAN row."""
+    """The history of one case in time order; by default the lowest-numbered one with a PAT_DAN row.
+
+    It is looked up in the log stored at ``log_path``. Without one, only what bears on the case is translated.
+    """
     data = LabData(spark, data_dir)
     if case_id is None:
         case_id = data.events().where("eventid = 'PAT_DAN'").agg(F.min("requisitionid")).first()[0]
-    return case_history(log_of(data, log_path), case_id)
+    log = read_log(spark, log_path) if log_path else translate_case(data.events(), data.access(), case_id)
+    return case_history(log, case_id)
 
 
 def stored_log_lookup(

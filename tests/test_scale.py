@@ -1,11 +1,8 @@
 """Plans that hold on a large cluster: filters reach the files, and a hot key never fills one task."""
 
 import re
-import uuid
-from collections.abc import Callable
 
 import pytest
-from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labtrail.mining import maps
@@ -15,76 +12,18 @@ from labtrail.operators.queueing import with_turns
 from labtrail.operators.sequences import as_of, with_previous, with_running
 from labtrail.plans import incremental
 from labtrail.plans import queries as plans
+from labtrail.plans.single_case import translate_case
 from labtrail.plans.translation import BLOCK_PICKS, CASE_PICKS, standalone_events, translate
 from labtrail.reports.custody import custody_periods
 from labtrail.rules import accessioning, grossing, queries, sectioning
 from labtrail.rules.forms import apply_pick_rules
-from labtrail.session import changed_settings
 from labtrail.sinks.log import case_history, read_log, write_log
 from labtrail.sinks.tables import BucketedTable, CountedTable
 from labtrail.sources.tables import LabData
+from tests.plans import AS_IF_LARGE, largest_share, operators, plan_of, rows_scanned, rows_shuffled, scans_of_the_trail
 
 ROWS = 240_000
 
-# Thresholds so low that adaptive execution treats these small tables as it would very large ones.
-AS_IF_LARGE = {
-    "spark.sql.shuffle.partitions": 24,
-    "spark.sql.autoBroadcastJoinThreshold": -1,
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2,
-}
-
-
-def plan_of(rows: DataFrame, capsys) -> str:
-    rows.explain("formatted")
-    return capsys.readouterr().out
-
-
-def operators(plan: str, name: str) -> int:
-    return len(re.findall(rf"^\(\d+\) {name}\b", plan, re.MULTILINE))
-
-
-def scans_of_the_trail(spark: SparkSession, run: Callable[[], object]) -> int:
-    """How often all the jobs of ``run`` together scan ``lab_events``."""
-    with changed_settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
-        description = str(uuid.uuid4())
-        spark.sparkContext.setJobDescription(description)
-        run()
-        spark.sparkContext.setJobDescription(None)
-    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
-    store = spark._jsparkSession.sharedState().statusStore()
-    jobs = [job for job in items(store.executionsList()) if job.description() == description]
-    nodes = [node for job in jobs for node in items(store.planGraph(job.executionId()).allNodes())]
-    return sum(node.name().startswith("Scan") and "lab_events" in node.desc() for node in nodes)
-
-
-def items(scala_list) -> list:
-    return [scala_list.apply(place) for place in range(scala_list.size())]
-
-
-def executed(rows: DataFrame, settings) -> list:
-    """The nodes of a plan after it has run."""
-    settings({"spark.sql.adaptive.enabled": "false"})
-    rows.collect()
-    nodes = [rows._jdf.queryExecution().executedPlan()]
-    for node in nodes:
-        nodes += items(node.children())
-    return nodes
-
-
-def rows_scanned(rows: DataFrame, folder: str, settings) -> int:
-    scans = [node for node in executed(rows, settings) if node.nodeName().startswith("Scan")]
-    of_folder = [scan for scan in scans if folder in scan.relation().location().rootPaths().toString()]
-    return sum(scan.metrics().apply("numOutputRows").value() for scan in of_folder)
-
-
-def largest_share(rows: DataFrame) -> float:
-    """The share of the result that its largest partition holds."""
-    sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
-    return max(sizes) / sum(sizes)
-
 
 class TestPlans:
     @pytest.fixture
@@ -141,8 +80,26 @@ class TestPlans:
         table = CountedTable(spark, str(tmp_path))
         table.append(spark.range(1000).selectExpr("id", "int(id % 100) AS bucket", "1L AS copies"), "first")
         table.append(spark.range(1).selectExpr("id", "0 AS bucket", "-1L AS copies"), "second")
-        shuffles = [node for node in executed(table.read(), settings) if node.nodeName() == "Exchange"]
-        assert 0 < max(node.metrics().apply("shuffleRecordsWritten").value() for node in shuffles) <= 11
+        assert 0 < max(rows_shuffled(table.read(), settings)) <= 11
+
+    def test_one_case_takes_two_scans_and_shuffles_little(self, spark, data, settings):
+        events, access = data.events(), data.access()
+        case = events.where("eventid = 'PAT_DAN'").agg(F.max("requisitionid")).first()[0]
+        assert scans_of_the_trail(spark, lambda: translate_case(events, access, case).collect()) == 2
+        of_case = rows_shuffled(translate_case(events, access, case), settings)
+        assert sum(of_case) < sum(rows_shuffled(translate(events, access), settings)) / 5
+
+    def test_running_totals_shuffle_the_rows_once(self, spark, settings):
+        settings(AS_IF_LARGE)
+        rows = spark.range(20_000).selectExpr("id % 2 AS key", "timestamp_seconds(id) AS at")
+        *others, largest = sorted(rows_shuffled(with_running(rows, ["key"], ["at"], {"n": ("sum", "1")}), settings))
+        assert largest == 20_000 and sum(others) < 200
+
+    def test_an_as_of_lookup_scans_its_input_once(self, data, settings):
+        probes = data.events().where("happened_at IS NOT NULL").select("requisitionid", "happened_at")
+        marks = data.access().selectExpr("requisitionid", "happened_at AS opened_at")
+        found = as_of(probes, marks, ["requisitionid"], "happened_at", "opened_at")
+        assert rows_scanned(found, "lab_events", settings) == data.events().count()
 
 
 class TestHotKeys:

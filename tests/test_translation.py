@@ -9,9 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from labtrail.plans import queries, translation
+from labtrail.plans.single_case import translate_case
 from labtrail.plans.translation import run_accessioning, run_translation, translate
+from labtrail.rules.accessioning import MANUAL
 from labtrail.schemas import EVENT_LOG, SchemaError
-from labtrail.sinks.log import case_history, head, read_log
+from labtrail.sinks.log import case_history, events_of_case, head, read_log
 from labtrail.sources.tables import LabData
 from tests.compare import assert_same_rows
 from tests.lab import audit, rows_of, utc, write_lab
@@ -61,6 +63,15 @@ def test_order_of_rows_join_strategy_and_session_zone_do_not_matter(spark, messy
     assert_same_rows(translate(events, access), messy_log)
 
 
+@pytest.mark.parametrize("is_manual", [False, True])
+def test_a_case_translated_alone_has_its_events_of_the_whole_log(spark, any_lab, is_manual):
+    data = LabData(spark, any_lab)
+    events, access, log = data.events(), data.access(), translation.stored_log_of(data, None)
+    cases = events.groupBy("requisitionid").agg(F.expr(f"count_if({MANUAL}) > 0 AS manual"), F.expr("count(*) AS size"))
+    for case in cases.where(f"manual = {is_manual}").dropna().orderBy(F.desc("size"), "requisitionid").take(2):
+        assert_same_rows(translate_case(events, access, case[0]), events_of_case(log, case[0]))
+
+
 def test_a_run_leaves_no_working_table_behind(spark, messy_lab, tmp_path, settings):
     settings({"spark.sql.shuffle.partitions": 2})
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
