@@ -48,7 +48,7 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int, block_values: int =
     if k < 1:
         raise ValueError("k must be at least 1")
     sizes = [F.expr(size) for size in ("count(*) AS rows", "max(size(vector)) AS width", "max(norm) AS norm")]
-    stored = Stage(_usable(candidates), "vectors", *sizes)
+    stored = Stage(_contenders(_usable(candidates), k), "vectors", *sizes)
     asked = _usable(queries).selectExpr("vec_id AS query_id", "xxhash64(vector) AS query_hash", "vector", "norm")
     state = Stage(asked.distinct(), "ranges", *sizes)
     tiles = _Tiles(state, stored, block_values)
@@ -72,6 +72,22 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return typed.where(f"vec_id IS NOT NULL AND norm <= {_LONGEST_NORM}")
 
 
+def _contenders(candidates: DataFrame, k: int) -> DataFrame:
+    """Of candidates with equal vectors, those that can be among the k best of any query.
+
+    Equal vectors tie, so only their k smallest ids can win, and one more if the query is among them.
+    No row can win more than k times. A group of copies so costs the search no more than a few rows.
+    """
+    rows = candidates.groupBy("vec_id", "vector", "norm").agg(F.expr("count(*) AS copies"))
+    place = "row_number() OVER (PARTITION BY xxhash64(vector), vector ORDER BY vec_id) AS place"
+    return (
+        rows.selectExpr("*", place)
+        .where(f"place <= {k + 1}")
+        .selectExpr("vec_id", "vector", "norm", f"explode(sequence(1, least(copies, {k}))) AS copy")
+        .drop("copy")
+    )
+
+
 def _narrowed(tiles: "_Tiles", ranges: DataFrame, k: int, bin_bits: int) -> DataFrame:
     """Raise ``low`` to the lowest bin of ``2 ** bin_bits`` scores that has fewer than k above it."""
     above = "sum(count) OVER (PARTITION BY query_id, query_hash ORDER BY bin DESC) - count AS above"
@@ -144,13 +160,13 @@ class _Tiles:
 
         queries = ranges.selectExpr(
             "*",
-            f"pmod(xxhash64(query_id), {self._query_blocks}) AS query_block",
+            f"pmod(xxhash64(query_id, query_hash), {self._query_blocks}) AS query_block",
             f"explode(sequence(0L, {self._blocks - 1})) AS block",
         )
         candidates = self._candidates.selectExpr(
             "*",
             f"explode(sequence(0L, {self._query_blocks - 1})) AS query_block",
-            f"pmod(xxhash64(vec_id), {self._blocks}) AS block",
+            f"pmod(xxhash64(vec_id, vector), {self._blocks}) AS block",
         )
         tiles = queries.groupBy("query_block", "block").cogroup(candidates.groupBy("query_block", "block"))
         return tiles.applyInArrow(score, ", ".join(f"{name} long" for name in names))

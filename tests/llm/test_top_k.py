@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 
 from labtrail.llm import queries
-from labtrail.llm.top_k import quantize, top_k
+from labtrail.llm.top_k import _contenders, quantize, top_k
 from tests.compare import assert_same_rows
 from tests.llm.corpus import bag, by_definition, table
 
@@ -32,6 +32,14 @@ def test_matches_brute_force(spark, largest, count):
     assert bag(found) == brute_force(asked, rows, 5)
 
 
+def test_large_groups_of_copies_are_scored_as_a_few_rows(spark):
+    rows = [(vec_id, (3, 1)) for vec_id in range(500)] + [(700, (-2, 5))] * 500 + [(700, (x, 0)) for x in range(-9, 0)]
+    asked = [rows[0], rows[3], rows[400], rows[500], (800, (0, 1)), (801, (-1, 0))]
+    candidates = table(spark, rows, VECTORS)
+    assert bag(top_k(table(spark, asked, VECTORS), candidates, 3, block_values=10)) == brute_force(asked, rows, 3)
+    assert _contenders(candidates.selectExpr("vec_id", "vector", "0D AS norm"), 3).count() == 4 + 3 + 9
+
+
 @pytest.mark.parametrize(("asked", "candidates"), [([], [(1, [1])]), ([(1, [1])], []), ([(1, [1])], [(1, [1])])])
 def test_nothing_to_find(spark, asked, candidates):
     assert top_k(table(spark, asked, VECTORS), table(spark, candidates, VECTORS), 3).isEmpty()
