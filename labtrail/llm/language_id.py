@@ -96,9 +96,8 @@ def train(labelled: DataFrame, texts_per_language: int = 2000, max_features: int
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("lang", "text")
     highest_hashes = _sample_limits(usable, texts_per_language)
     languages = sorted(highest_hashes)
-    limits = F.lit([highest_hashes[language] for language in languages]).cast("array<long>")
-    number = F.array_position(F.lit(languages).cast("array<string>"), F.col("lang")).cast("int") - 1
-    sample = usable.where(F.xxhash64("text") <= F.get(limits, number)).select(number.alias("language"), "text")
+    number = _by_language({language: place for place, language in enumerate(languages)}).cast("int")
+    sample = usable.where(F.xxhash64("text") <= _by_language(highest_hashes)).select(number.alias("language"), "text")
 
     counted = sample.distinct().mapInArrow(_count_features, "language int, order int, feature long, count long")
     counts = Stage(counted.groupBy("language", "order", "feature").agg(F.sum("count").alias("count")), "features")
@@ -147,21 +146,35 @@ def _verdict(docs: DataFrame, model: LanguageModel) -> Column:
 
 
 def _sample_limits(usable: DataFrame, texts_per_language: int) -> dict[str, int]:
-    """For each language, the hash up to which its texts are in the sample."""
-    limits = (
-        usable.selectExpr("lang", "xxhash64(text) AS text_hash")
-        .distinct()
-        .selectExpr("*", "row_number() OVER (PARTITION BY lang ORDER BY text_hash) AS place")
-        .where(f"place <= {texts_per_language}")
-        .groupBy("lang")
-        .agg(F.max("text_hash"))
-        .take(MAX_LANGUAGES + 1)
-    )
+    """For each language, the hash up to which its texts are in the sample.
+
+    One language may be most of a corpus, so it is never ranked as a whole. Its hashes are counted in
+    bands that double in width, and only the bands that the sample reaches into are ranked.
+    """
+    hashes = Stage(usable.selectExpr("lang", "xxhash64(text) AS text_hash").distinct(), "hashes")
+    band = F.expr(f"floor(log2(text_hash + {2**63}D))")
+    bands = hashes.rows.groupBy("lang", band).agg(F.expr("max(text_hash) AS text_hash"), F.expr("count(*) AS texts"))
+    lowest = hashes.rows.where(F.col("text_hash") <= _by_language(_reaching(bands, texts_per_language)))
+    limits = _reaching(lowest.withColumn("texts", F.lit(1)), texts_per_language)
+    hashes.discard()
+    return limits
+
+
+def _reaching(counted: DataFrame, n_texts: int) -> dict[str, int]:
+    """For each language, the ``text_hash`` at which its ``texts`` add up to ``n_texts``, or else its last."""
+    placed = counted.selectExpr("*", "sum(texts) OVER (PARTITION BY lang ORDER BY text_hash) - texts AS before")
+    limits = placed.where(f"before < {n_texts}").groupBy("lang").max("text_hash").take(MAX_LANGUAGES + 1)
     if len(limits) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
     return dict(map(tuple, limits))
 
 
+def _by_language(values: dict[str, int]) -> Column:
+    """The value for each row's ``lang``."""
+    place = F.array_position(F.lit(list(values)).cast("array<string>"), F.col("lang")).cast("int") - 1
+    return F.get(F.lit(list(values.values())).cast("array<long>"), place)
+
+
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in in_small_batches(batches, "text"):
         for language in batch["language"].unique():

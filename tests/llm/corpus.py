@@ -11,6 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh64_digest
 
 from labtrail.definitions import definition
 
@@ -39,6 +40,11 @@ def sample_documents(folder: Path) -> list[tuple]:
     return [(row["doc_id"], row["text"]) for row in pq.read_table(folder / "documents.parquet").to_pylist()]
 
 
+def text_hash(text: str | None) -> int:
+    """Spark's ``xxhash64``, which starts from the seed 42."""
+    return 42 if text is None else int.from_bytes(xxh64_digest(text.encode(), 42), signed=True)
+
+
 def bag(rows: DataFrame) -> Counter:
     return Counter(map(tuple, rows.collect()))
 

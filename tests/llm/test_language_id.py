@@ -7,7 +7,7 @@ import pytest
 import regex
 
 from labtrail.llm import language_id, queries
-from tests.llm.corpus import bag, documents, prose, table
+from tests.llm.corpus import bag, documents, prose, table, text_hash
 
 LABELLED = {"lang": pa.string(), "text": pa.string()}
 # Made-up languages.
@@ -78,6 +78,20 @@ def test_sample_and_model_are_bounded(spark, training, model):
     assert 0 < len(language_id.train(labelled, max_features=300).features) <= 300
 
 
+def test_a_large_language_is_sampled_without_ranking_all_of_it(spark, monkeypatch):
+    labelled = spark.range(200_000).selectExpr("IF(id < 10, 'aa', 'bb') AS lang", "string(id div 2) AS text")
+    hashes = [text_hash(str(number)) for number in range(100_000)]
+    reaching, ranked = language_id._reaching, []
+
+    def counting(rows, n_texts):
+        ranked.append(rows.count())
+        return reaching(rows, n_texts)
+
+    monkeypatch.setattr(language_id, "_reaching", counting)
+    assert language_id._sample_limits(labelled, 2000) == {"aa": max(hashes[:5]), "bb": sorted(hashes[5:])[1999]}
+    assert max(ranked) < 2.2 * 2000
+
+
 def test_empty_tables(spark, model):
     assert language_id.identify(documents(spark, []), model).isEmpty()
     untaught = language_id.train(table(spark, [], LABELLED))
