@@ -26,6 +26,7 @@ from tokenizers import Tokenizer
 
 from labtrail.llm.arrays import in_small_batches, list_column
 from labtrail.llm.chunks import BYTE_LETTERS, ChunkEncoder, allows_cuts
+from labtrail.llm.documents import keyed
 from labtrail.llm.sharing import once_per_worker
 
 _TOKENS = "doc_id long, shard int, offset long, n_tokens long, token_ids array<int>"
@@ -63,7 +64,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: dict, end_id: int, layou
     """Encode every text with the tokenizers library, append ``end_id``, and write the ids to a new folder.
 
     Texts are encoded whole; a null or empty one is just the end id. Every row is written: equal ids
-    in the order of their texts, and null ids last. An empty table gives a corpus without rows.
+    in the order of their texts' hashes, and null ids last. An empty table gives a corpus without rows.
     There is a file for each of the session's shuffle partitions at most.
     """
     encoder = once_per_worker(docs.sparkSession, lambda: _library_encoder(tokenizer))
@@ -84,9 +85,10 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: dict, end_id: int, layou
             )
             written += len(ids)
 
-    by_id = F.asc_nulls_last("doc_id")
-    ordered = docs.selectExpr("bigint(doc_id) AS doc_id", "text").repartitionByRange(by_id)
-    encoded = ordered.sortWithinPartitions(by_id, "text").mapInArrow(encode_shard, _TOKENS)
+    # With the ties broken, even a null or repeated id that a great many rows have can span shards.
+    order = F.asc_nulls_last("doc_id"), "text_hash", "origin"
+    ordered = keyed(docs).withColumn("origin", F.spark_partition_id()).repartitionByRange(*order)
+    encoded = ordered.sortWithinPartitions(*order).select("doc_id", "text").mapInArrow(encode_shard, _TOKENS)
     encoded.write.options(**layout.options()).parquet(f"{path}/tokens")
 
     sizes = (F.expr("count(*) AS n_docs"), F.expr("sum(n_tokens) AS n_tokens"))

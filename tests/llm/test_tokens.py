@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from labtrail.llm import bpe, chunks, queries
 from labtrail.llm.token_files import Layout, read_tokens, write_tokens
-from tests.llm.corpus import bag, documents, prose, sample_documents, table
+from tests.llm.corpus import bag, documents, prose, sample_documents, table, text_hash
 
 
 def tokenizer_pair(name: str) -> tuple[dict, Tokenizer]:
@@ -100,7 +100,7 @@ def test_round_trip_query(spark, sample_data):
 def test_token_files_hold_all_ids_in_order(spark, settings, tmp_path, name, encoding, stored_as):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": False})
     described, library = tokenizer_pair(name)
-    rows = sorted(hard_rows(), key=lambda row: (row[0] is None, row[0], (row[1] or "").encode()))
+    rows = sorted(hard_rows(), key=lambda row: (row[0] is None, row[0], text_hash(row[1])))
     layout = Layout(encoding, row_group_bytes=16 << 10, page_docs=8)
     write_tokens(documents(spark, rows), str(tmp_path), described, 1, layout)
 
@@ -131,6 +131,16 @@ def test_token_files_are_read_selectively_and_never_overwritten(spark, settings,
     assert scan.metrics().apply("numOutputRows").value() <= Layout().page_docs
 
 
+def test_a_row_with_very_many_copies_spans_several_files(spark, settings, tmp_path):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    described, _ = tokenizer_pair(queries.WORD_TOKENIZER)
+    docs = spark.range(0, 6000, 1, 24).selectExpr("IF(id % 2 = 0, NULL, id) AS doc_id", "'some words' AS text")
+    write_tokens(docs, str(tmp_path), described, 1)
+    assert max(pq.read_metadata(file).num_rows for file in (tmp_path / "tokens").glob("*.parquet")) < 1500
+    stored = read_tokens(spark, str(tmp_path)).select("start", "doc_id")
+    assert bag(stored) == Counter(zip(range(0, 18_000, 3), [*range(1, 6000, 2)] + [None] * 3000, strict=True))
+
+
 def test_stored_tokens_query(spark, sample_data):
     _, library = tokenizer_pair(queries.WORD_TOKENIZER)
     expected, start = Counter(), 0
