@@ -6,7 +6,7 @@ corpus. The first occurrence of a span stays; the sentences of all its other occ
 
 import re
 from dataclasses import dataclass
-from itertools import chain, compress
+from itertools import chain, compress, count
 from typing import NamedTuple
 
 import numpy as np
@@ -34,7 +34,8 @@ def split_sentences(text: str) -> list[str]:
 class SpanRule:
     """Which runs of sentences are compared.
 
-    A span is ``sentences`` in a row. Below ``min_chars`` it could repeat by chance and is ignored.
+    A span is ``sentences`` in a row. Below ``min_chars`` it could repeat by chance, and is extended
+    until it has them: every repeated run that reaches both sizes is covered, however short its sentences.
     From ``long_chars`` on, fewer sentences make a span too, so that a passage of one or two long
     sentences is not missed. White space between sentences is neither counted nor compared.
     """
@@ -82,17 +83,24 @@ def _spans(block: pa.Table, sentences: list[list[str]], rule: SpanRule) -> _Span
     bare = list(map(str.strip, chain.from_iterable(sentences)))
     hashes = np.fromiter(map(xxh3_64_intdigest, map(str.encode, bare)), np.uint64, len(bare))
     chars_before = bounds_of(list(map(len, bare)))
-    row_of = owners_of(bounds_of(list(map(len, sentences))))
+    bounds = bounds_of(list(map(len, sentences)))
+    row_of = owners_of(bounds)
     has_id = block["doc_id"].is_valid().to_numpy()
 
-    found, running = [], np.zeros_like(hashes)
-    for length in range(1, rule.sentences + 1):
-        starts = np.arange(len(hashes) - length + 1)
-        running = mix(running[starts] + hashes[length - 1 :])
-        needed = rule.min_chars if length == rule.sentences else rule.long_chars
-        is_long = chars_before[starts + length] - chars_before[starts] >= needed
-        starts = starts[is_long & (row_of[starts] == row_of[length - 1 :]) & has_id[row_of[starts]]]
-        found.append(((running[starts] >> 1).astype(np.int64), starts, np.full_like(starts, length)))
+    starts = np.flatnonzero(has_id[row_of])
+    found, running = [], np.zeros(len(starts), np.uint64)
+    for length in count(1):
+        ends = starts + length
+        running = mix(running + hashes[ends - 1])
+        needed = rule.min_chars if length >= rule.sentences else rule.long_chars
+        is_long = chars_before[ends] - chars_before[starts] >= needed
+        found.append(((running[is_long] >> 1).astype(np.int64), starts[is_long], np.full(is_long.sum(), length)))
+        # The first sentence is not counted, so that the short ones that end a passage are in a span too.
+        is_short = (length < rule.sentences) | (chars_before[ends] - chars_before[starts + 1] < rule.min_chars)
+        grows = is_short & (ends < bounds[row_of[starts] + 1])
+        if not grows.any():
+            break
+        starts, running = starts[grows], running[grows]
     keys, starts, lengths = map(np.concatenate, zip(*found, strict=True))
     return _Spans(keys, row_of[starts], block["doc_id"].fill_null(0).to_numpy()[row_of[starts]], starts, lengths)
 

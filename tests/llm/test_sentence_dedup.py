@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from itertools import combinations
 
 import pytest
 from hypothesis import given, settings
@@ -16,6 +17,12 @@ def spans_of(sentences: list[str]):
             span = tuple(sentence.strip() for sentence in sentences[start : start + length])
             if len(span) == length and len("".join(span)) >= needed:
                 yield start, span
+        for end in range(start + 4, len(sentences) + 1):
+            span = tuple(sentence.strip() for sentence in sentences[start:end])
+            if len("".join(span[1:-1])) >= 80:
+                break
+            if len("".join(span)) >= 40:
+                yield start, span
 
 
 def brute_force(rows: list[tuple]) -> Counter:
@@ -45,6 +52,32 @@ def test_only_later_occurrences_lose_the_passage(spark):
     }
 
 
+def texts_left(spark, texts: list[str]) -> list[str]:
+    return [row.text for row in sorted(remove_repeated_sentences(documents(spark, enumerate(texts))).collect())]
+
+
+def test_repeats_made_of_short_lines_go_whole(spark):
+    lines = "".join(f"Item {number}\n" for number in range(30))
+    short_tail = "This one sentence is longer than forty characters.\nTea\nJam\nEgg\nRye"
+    texts = [lines, lines, f"Before it.\n{lines}After it.", short_tail, short_tail, "Item 1\nItem 2\nItem 3\nItem 4"]
+    assert texts_left(spark, texts) == [lines, "", "Before it.\nAfter it.", short_tail, "", texts[-1]]
+
+
+def test_every_repeated_run_of_short_lines_goes(spark):
+    rng = random.Random(7)
+    docs = [rng.choices(["a", "bb", "c" * 6, "d" * 15, "e" * 38], [4, 4, 3, 2, 1], k=25) for _ in range(150)]
+    seen, expected = set(), []
+    for lines in docs:
+        gone = set()
+        for start, end in combinations(range(len(lines) + 1), 2):
+            run = tuple(lines[start:end])
+            if run in seen and len(run) >= 3 and len("".join(run)) >= 40:
+                gone.update(range(start, end))
+            seen.add(run)
+        expected.append("".join(f"{line}\n" for place, line in enumerate(lines) if place not in gone))
+    assert texts_left(spark, ["\n".join(lines) + "\n" for lines in docs]) == expected
+
+
 @pytest.mark.parametrize("options", [{}, {"block_bytes": 20_000}], ids=["defaults", "many_blocks"])
 def test_matches_brute_force(spark, options):
     rng = random.Random(6)
