@@ -2,6 +2,7 @@
 
 Every run of several consecutive sentences is hashed, and the hashes are joined across the whole
 corpus. The first occurrence of a span stays; the sentences of all its other occurrences go.
+Sentences that are too few and too short to be judged alone are hashed with the words around them.
 """
 
 import re
@@ -11,10 +12,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from xxhash import xxh3_64_intdigest
 
-from labtrail.llm.arrays import as_list, bounds_of, mix, owners_of, ranges
+from labtrail.llm.arrays import as_list, bounds_of, mix, owners_of
 from labtrail.llm.repeats import BLOCK_BYTES, Blocks, Repeats
 
 _CLOSERS = "[\"')\\]”’]*+"
@@ -38,11 +40,20 @@ class SpanRule:
     until it has them: every repeated run that reaches both sizes is covered, however short its sentences.
     From ``long_chars`` on, fewer sentences make a span too, so that a passage of one or two long
     sentences is not missed. White space between sentences is neither counted nor compared.
+
+    Anything shorter is compared together with the words around it, ``passage_words`` in all and in
+    every position, since a repeated passage may start and end inside a sentence. White space and
+    sentence ends separate words.
     """
 
     sentences: int = 3
     min_chars: int = 40
     long_chars: int = 150
+    passage_words: int = 50
+
+    def stands_alone(self, n_sentences: np.ndarray | int, n_chars: np.ndarray) -> np.ndarray:
+        """Which runs of sentences are compared without the words around them."""
+        return n_chars >= np.where(n_sentences >= self.sentences, self.min_chars, self.long_chars)
 
 
 def remove_repeated_sentences(
@@ -51,7 +62,8 @@ def remove_repeated_sentences(
     """Cut each sentence in a span that occurs in a document with a smaller id, or earlier in its own.
 
     Returns one row per input row: ``doc_id``, the ``text`` that is left, ``n_sentences``,
-    ``n_removed`` and ``removed_chars``. Spans are judged on the input, by a 63-bit hash.
+    ``n_removed`` and ``removed_chars``. Spans are judged on the input, by a 63-bit hash. Only whole
+    sentences go: one that a repeated passage covers in part stays.
 
     A null text stays null and an empty one empty. A row without an id is returned unchanged and
     affects no other. Rows with the same id do not precede one another. A text of any length is read
@@ -67,22 +79,31 @@ def remove_repeated_sentences(
 
 
 class _Spans(NamedTuple):
+    """``starts``, the exclusive ``ends`` and each sentence's ``words_before`` count words from the block's start."""
+
     keys: np.ndarray
     rows: np.ndarray
     ids: np.ndarray
     starts: np.ndarray
-    lengths: np.ndarray
+    ends: np.ndarray
+    words_before: np.ndarray
 
 
 def _sentences_of(block: pa.Table) -> list[list[str]]:
     return [split_sentences(text or "") for text in as_list(block["text"])]
 
 
+def _hashes(texts: list[str]) -> np.ndarray:
+    return np.fromiter(map(xxh3_64_intdigest, map(str.encode, texts)), np.uint64, len(texts))
+
+
 def _spans(block: pa.Table, sentences: list[list[str]], rule: SpanRule) -> _Spans:
-    """All spans of a block. ``starts`` counts sentences from the start of the block."""
+    """All spans of a block. Equal ones are in the order of the text."""
     bare = list(map(str.strip, chain.from_iterable(sentences)))
-    hashes = np.fromiter(map(xxh3_64_intdigest, map(str.encode, bare)), np.uint64, len(bare))
+    hashes = _hashes(bare)
     chars_before = bounds_of(list(map(len, bare)))
+    words = pc.utf8_split_whitespace(pa.array(bare, pa.large_string()))
+    words_before = bounds_of(words.value_lengths().to_numpy())
     bounds = bounds_of(list(map(len, sentences)))
     row_of = owners_of(bounds)
     has_id = block["doc_id"].is_valid().to_numpy()
@@ -92,17 +113,36 @@ def _spans(block: pa.Table, sentences: list[list[str]], rule: SpanRule) -> _Span
     for length in count(1):
         ends = starts + length
         running = mix(running + hashes[ends - 1])
-        needed = rule.min_chars if length >= rule.sentences else rule.long_chars
-        is_long = chars_before[ends] - chars_before[starts] >= needed
-        found.append(((running[is_long] >> 1).astype(np.int64), starts[is_long], np.full(is_long.sum(), length)))
+        is_long = rule.stands_alone(length, chars_before[ends] - chars_before[starts])
+        found.append((running[is_long], words_before[starts[is_long]], words_before[ends[is_long]]))
         # The first sentence is not counted, so that the short ones that end a passage are in a span too.
         is_short = (length < rule.sentences) | (chars_before[ends] - chars_before[starts + 1] < rule.min_chars)
         grows = is_short & (ends < bounds[row_of[starts] + 1])
         if not grows.any():
             break
         starts, running = starts[grows], running[grows]
-    keys, starts, lengths = map(np.concatenate, zip(*found, strict=True))
-    return _Spans(keys, row_of[starts], block["doc_id"].fill_null(0).to_numpy()[row_of[starts]], starts, lengths)
+
+    sentence_of = owners_of(words_before)
+    passages = _passage_hashes(words.flatten(), rule.passage_words)
+    first, last = sentence_of[: len(passages)], sentence_of[rule.passage_words - 1 :]
+    # Where the sentences inside a passage stand alone, their own spans find them.
+    is_found = rule.stands_alone(last - first - 1, chars_before[last] - chars_before[first + 1])
+    starts = np.flatnonzero(~is_found & (row_of[first] == row_of[last]) & has_id[row_of[first]])
+    found.append((passages[starts], starts, starts + rule.passage_words))
+
+    keys, starts, ends = map(np.concatenate, zip(*found, strict=True))
+    rows = row_of[sentence_of[starts]]
+    ids = block["doc_id"].fill_null(0).to_numpy()[rows]
+    return _Spans((keys >> 1).astype(np.int64), rows, ids, starts, ends, words_before)
+
+
+def _passage_hashes(words: pa.Array, size: int) -> np.ndarray:
+    """A hash for each run of ``size`` words."""
+    spellings = words.dictionary_encode()
+    hashes, covered = _hashes(as_list(spellings.dictionary))[spellings.indices.to_numpy()], 1
+    while step := min(covered, size - covered):
+        hashes, covered = mix(hashes[:-step]) + hashes[step:], covered + step
+    return hashes
 
 
 def _cleaned(block: pa.Table, repeats: Repeats, rule: SpanRule) -> pa.Table:
@@ -114,8 +154,10 @@ def _cleaned(block: pa.Table, repeats: Repeats, rule: SpanRule) -> pa.Table:
     is_first[np.unique(spans.keys.view(np.uint64) ^ mix(spans.rows.astype(np.uint64)), return_index=True)[1]] = True
     listed, places = repeats.find(spans.keys)
     is_first[listed] &= repeats.first_ids[places] == spans.ids[listed]
-    stays = np.ones(bounds[-1], bool)
-    stays[ranges(spans.starts[~is_first], spans.lengths[~is_first])] = False
+    n_words = spans.words_before[-1]
+    opened, closed = (np.bincount(edges[~is_first], minlength=n_words + 1) for edges in (spans.starts, spans.ends))
+    is_new_word = np.cumsum(opened - closed) == 0
+    stays = np.diff(bounds_of(is_new_word)[spans.words_before]) > 0
 
     kept = ["".join(compress(own, stays[bounds[row] : bounds[row + 1]])) for row, own in enumerate(sentences)]
     removed_chars = [sum(map(len, own)) - len(left) for own, left in zip(sentences, kept, strict=True)]

@@ -1,4 +1,5 @@
 import random
+import re
 from collections import Counter
 from itertools import combinations
 
@@ -25,10 +26,19 @@ def spans_of(sentences: list[str]):
                 yield start, span
 
 
+def passages_of(sentences: list[str]):
+    """Each run of 50 words whose inner sentences make no span, after the places of its words."""
+    words = [(place, word) for place, sentence in enumerate(sentences) for word in sentence.split()]
+    for start in range(len(words) - 49):
+        if not any(spans_of(sentences[words[start][0] + 1 : words[start + 49][0]])):
+            yield range(start, start + 50), " ".join(word for _, word in words[start : start + 50])
+
+
 def brute_force(rows: list[tuple]) -> Counter:
     first_id = {}
     for doc_id, text in sorted((row for row in rows if row[0] is not None), key=lambda row: row[0]):
-        for _, span in spans_of(split_sentences(text or "")):
+        sentences = split_sentences(text or "")
+        for _, span in (*spans_of(sentences), *passages_of(sentences)):
             first_id.setdefault(span, doc_id)
     results = Counter()
     for doc_id, text in rows:
@@ -37,6 +47,12 @@ def brute_force(rows: list[tuple]) -> Counter:
             if span in seen or first_id[span] < doc_id:
                 gone.update(range(start, start + len(span)))
             seen.add(span)
+        place_of, shared = [place for place, sentence in enumerate(sentences) for _ in sentence.split()], set()
+        for words, passage in passages_of(sentences) if doc_id is not None else ():
+            if passage in seen or first_id[passage] < doc_id:
+                shared.update(words)
+            seen.add(passage)
+        gone |= set(place_of) - {place for word, place in enumerate(place_of) if word not in shared}
         kept = "".join(sentence for place, sentence in enumerate(sentences) if place not in gone)
         results[doc_id, text and kept, len(sentences), len(gone), len(text or "") - len(kept)] += 1
     return results
@@ -78,6 +94,40 @@ def test_every_repeated_run_of_short_lines_goes(spark):
     assert texts_left(spark, ["\n".join(lines) + "\n" for lines in docs]) == expected
 
 
+def numbered(stem: str, n_words: int) -> str:
+    return "".join(f"{stem}{number} " for number in range(n_words))
+
+
+@pytest.mark.parametrize("inner", ["No. ", "It is short. So is this.\n"])
+def test_short_sentences_go_only_inside_fifty_shared_words(spark, inner):
+    texts, expected = [], []
+    for n_shared in (49, 50, 51):
+        n_around = n_shared - len(inner.split())
+        for n_before in range(1, n_around + 1):
+            before = numbered(f"a{len(texts)}_", n_before).rstrip() + ". "
+            after = numbered(f"b{len(texts)}_", n_around - n_before)
+            texts += [f"First {before}{inner}{after}here.", f"Second {before}{inner}{after}there."]
+            expected += [texts[-2], texts[-1] if n_shared < 50 else f"Second {before}{after}there."]
+    assert texts_left(spark, texts) == expected
+
+
+def test_planted_passages_lose_exactly_their_whole_sentences(spark):
+    rng = random.Random(8)
+    texts, expected = [], []
+    for number in range(200):
+        source, start = prose(rng, 120), rng.randrange(60)
+        passage = "".join(re.findall(r"\S+\s*", source)[start : start + 51])
+        sentences = split_sentences(f"Head{number} {passage}tail{number}")
+        texts += [source, "".join(sentences)]
+        expected += [source, "".join(sentences[:1] + sentences[1:][-1:])]
+    assert texts_left(spark, texts) == expected
+
+
+def test_a_copied_sentence_of_many_tiny_words_goes(spark):
+    digits = " ".join(str(7**70))
+    assert texts_left(spark, [digits, digits]) == [digits, ""]
+
+
 @pytest.mark.parametrize("options", [{}, {"block_bytes": 20_000}], ids=["defaults", "many_blocks"])
 def test_matches_brute_force(spark, options):
     rng = random.Random(6)
