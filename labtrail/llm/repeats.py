@@ -27,6 +27,8 @@ _MOST_SHRINKING = 8
 _BLOCKS_PER_BUCKET = 3
 _BYTES_PER_ROW = 32
 _MESSAGES = "block int, bucket int, records binary"
+#: A count travels in one byte, as its place on this scale. That rounds it up by less than a fifth, and keeps 1 exact.
+_COUNT_SCALE = (2 ** np.arange(0, 63, 0.25)).astype(np.int64)
 
 
 class Repeats(NamedTuple):
@@ -121,7 +123,7 @@ class _Post:
 
     def pack(self, blocks: np.ndarray, entries: Repeats) -> pa.Table:
         buckets, within = np.divmod(entries.keys, self.keys_per_bucket)
-        fields = (within, entries.first_ids - self.lowest_id, np.minimum(entries.counts, 255))
+        fields = (within, entries.first_ids - self.lowest_id, np.searchsorted(_COUNT_SCALE, entries.counts))
         digits = (field.astype("<i8").view(np.uint8).reshape(-1, 8) for field in fields)
         records = np.hstack([field[:, :width] for field, width in zip(digits, self.widths, strict=True)])
         bounds = run_bounds(blocks, buckets)
@@ -141,4 +143,4 @@ class _Post:
             for field in np.hsplit(data.reshape(-1, sum(self.widths)), np.cumsum(self.widths[:-1]))
         )
         keys = messages["bucket"].to_numpy().astype(np.int64)[message] * self.keys_per_bucket + within
-        return messages["block"].to_numpy()[message], Repeats(keys, ids + self.lowest_id, counts)
+        return messages["block"].to_numpy()[message], Repeats(keys, ids + self.lowest_id, _COUNT_SCALE[counts])

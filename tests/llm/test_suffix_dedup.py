@@ -3,6 +3,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -10,6 +11,7 @@ from hypothesis import strategies as st
 
 from labtrail.llm import queries, suffix_dedup
 from labtrail.llm.arrays import flat_bytes
+from labtrail.llm.repeats import Blocks, Repeats, _Post
 from labtrail.llm.run_length_index import RunLengthIndex
 from tests.llm.corpus import bag, documents, prose, sample_documents
 
@@ -64,6 +66,36 @@ def test_colliding_hashes_change_nothing(spark, monkeypatch):
     assert found(spark, rows, min_bytes=13) == Counter(brute_force(rows, 13))
 
 
+def test_a_larger_group_of_copies_is_searched_in_more_shards(spark, monkeypatch):
+    def shard_as_end(batches, _window):
+        for batch in batches:
+            yield batch.select(["doc_id", "text_hash", "start", "text"]).append_column("end", batch["shard"])
+
+    def n_shards(n_copies: int) -> int:
+        copies = spark.range(n_copies).selectExpr(
+            "id AS doc_id", "0L AS text_hash", "0L AS start", "binary(repeat('a', 50)) AS text"
+        )
+        router = suffix_dedup._Router(window=50, anchor=28, seed=0, key_bits=40, widest=40)
+        return suffix_dedup._search(Blocks(copies, 2 * n_copies), router).select("end").distinct().count()
+
+    monkeypatch.setattr(suffix_dedup, "_search_shards", shard_as_end)
+    assert [n_shards(n_copies) for n_copies in (100, 400, 1500, 6000)] == [1, 4, 16, 40]
+
+
+def test_a_widely_spread_group_matches_brute_force(spark):
+    rng = random.Random(9)
+    line = prose(rng, 15)
+    rows = [(doc_id, f"{prose(rng, 1)} {line} {prose(rng, 1)}") for doc_id in range(3000)]
+    assert found(spark, rows, block_bytes=40_000) == Counter(brute_force(rows))
+
+
+def test_counts_of_any_size_survive_packing():
+    counts = np.array([1, 2, 3, 128, 255, 256, 1000, 10**6, 10**12])
+    post, zeros = _Post(keys_per_bucket=100, lowest_id=0, highest_id=9), np.zeros_like(counts)
+    _, unpacked = post.unpack(post.pack(zeros, Repeats(np.arange(len(counts)), zeros, counts)))
+    assert np.all((counts <= unpacked.counts) & (unpacked.counts < 1.2 * counts))
+
+
 def test_query_matches_brute_force(spark, sample_data):
     folder = sample_data / "sf0.001"
     assert bag(queries.repeated_bytes(spark, str(folder))) == Counter(
