@@ -16,12 +16,22 @@ def lookup(
     which a table that was just aggregated on the join keys does not. Null-safe equality hashes
     differently from grouping, so using it here gives the table that shuffle, and also keeps later
     steps from relying on the join's partitioning.
+
+    Rows with a null key that can match nothing never meet in one partition. They are dropped
+    beforehand or, if the join keeps them, stay as widely spread as they came.
     """
-    if not nulls_match:
-        table = table.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
     renamed = {key: f"_their_{key}" for key in keys}
     same_key = F.expr(" AND ".join(f"{key} <=> {theirs}" for key, theirs in renamed.items()))
-    return rows.join(table.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
+    if not nulls_match:
+        has_key = " AND ".join(f"{key} IS NOT NULL" for key in keys)
+        table = table.where(has_key)
+        if how in ("inner", "left_semi"):
+            rows = rows.where(has_key)
+        else:
+            rows = rows.withColumn("_lane", F.expr(f"IF({has_key}, 0, spark_partition_id())"))
+            # The table's lane is always 0, but Spark partitions only by what it compares across both sides.
+            same_key &= F.expr(f"_lane = int({renamed[keys[0]]} IS NULL)")
+    return rows.join(table.withColumnsRenamed(renamed), same_key, how).drop("_lane", *renamed.values())
 
 
 def restrict(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
