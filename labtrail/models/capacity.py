@@ -45,7 +45,9 @@ class Rosters:
         The columns ``queues`` tell independent queues apart, and ``ties`` order the visits of one instant.
         """
         slices = F.floor(F.col("ready") * (HOUR_US / slice_length_us(visits.sparkSession)))
-        served = self._with_start(with_turns(self._with_arrival(visits), queues, ["ready", *ties], slices))
+        # The queues of one slice often hold the same cases, which compress well when they travel together.
+        arrived = self._with_arrival(visits.repartition(slices))
+        served = self._with_start(with_turns(arrived, queues, ["ready", *ties], slices, drop=["arrival"]))
         return served.selectExpr(*visits.columns, "IF(work > 0, greatest(start - ready, 0), 0) AS wait")
 
     def _with_arrival(self, visits: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ backlog. Work for unfinished cases, and work after assignment, counts neither as
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +34,9 @@ MOST_WEEKS_APART = 2
 
 WAITS = [f"{station.name.lower()}_wait_hours" for station in Station]
 
+# The columns that tell the simulated cases apart.
+_REPLAY = ["scenario_no", "copy_no", "requisitionid"]
+
 
 @dataclass(frozen=True)
 class Scenario:
@@ -86,34 +90,47 @@ class Laboratory:
         """
         if not scenarios or len({scenario.name for scenario in scenarios}) < len(scenarios):
             raise ValueError("give at least one scenario, and each its own name")
-        rows = self._arrivals(scenarios, seed)
+        rows, waits = self._arrivals(scenarios, seed), []
         for station, waited in zip(Station, WAITS, strict=True):
-            work = F.col(f"items_{station}") / _by_scenario([each.capacity.get(station, 1) for each in scenarios])
-            queued = rows.withColumns({"stage_no": F.lit(int(station)), "work": work})
-            rows = (
-                self.rosters.with_waits(queued, ["scenario_no"], ["requisitionid", "copy_no"])
-                .withColumn(waited, F.expr(f"greatest(wait + least(own_{station}, 0), 0)"))
-                .withColumn("ready", F.expr(f"round(ready + {waited} + greatest(own_{station}, 0), {HOUR_DECIMALS})"))
-                .drop("wait", f"items_{station}", f"own_{station}")
-            )
-        return rows.select(
+            rows = self._through(station, rows, scenarios)
+            waits.append(rows.select(*_REPLAY, F.col("waited").alias(waited)))
+        journeys = (
+            reduce(partial(DataFrame.unionByName, allowMissingColumns=True), waits, rows.drop("waited"))
+            .repartition("requisitionid")
+            .groupBy(*_REPLAY)
+            .agg(F.max("ready").alias("ready"), *(F.expr(f"nvl(max({name}), 0) AS {name}") for name in WAITS))
+        )
+        return journeys.join(self._cases, "requisitionid").select(
             F.lit([scenario.name for scenario in scenarios])[F.col("scenario_no")].alias("scenario"),
             *("requisitionid", "copy_no", F.col("turnaround_hours").alias("observed_hours")),
-            *(F.expr("ready - came AS hours"), *WAITS),
+            *((F.col("ready") - _arrival_of_copy(seed)).alias("hours"), *WAITS),
         )
 
     def _arrivals(self, scenarios: Sequence[Scenario], seed: int) -> DataFrame:
         """Every case as often as each scenario's volume says, a fraction being a chance."""
         lot = F.pmod(F.xxhash64("requisitionid", F.lit(seed)), 2**32) / 2**32
-        weeks = F.pmod(F.xxhash64("requisitionid", "copy_no", F.lit(seed)), 2 * MOST_WEEKS_APART + 1) - MOST_WEEKS_APART
         return (
             self._cases.withColumn("scenario_no", F.explode(F.lit(list(range(len(scenarios))))))
             .withColumn("copies", F.floor(_by_scenario([scenario.volume for scenario in scenarios]) + lot))
             .where("copies > 0")
             .withColumn("copy_no", F.expr("explode(sequence(0, int(copies) - 1))"))
-            .withColumn("came", F.col("came") + F.when(F.col("copy_no") > 0, weeks * WEEK_HOURS).otherwise(0))
-            .withColumn("ready", F.col("came"))
-            .drop("copies")
+            .select(*_REPLAY, _arrival_of_copy(seed).alias("ready"))
+        )
+
+    def _through(self, station: Station, rows: DataFrame, scenarios: Sequence[Scenario]) -> DataFrame:
+        """How long each row has ``waited`` at a station, and when it is ``ready`` for the next.
+
+        A row fetches only this station's part of its case's route, and carries no earlier wait along.
+        """
+        needs = self._cases.selectExpr("requisitionid", f"items_{station} AS items", f"own_{station} AS own")
+        work = F.col("items") / _by_scenario([each.capacity.get(station, 1) for each in scenarios])
+        queued = rows.join(needs, "requisitionid").select(
+            *_REPLAY, "ready", "own", work.alias("work"), F.lit(int(station)).alias("stage_no")
+        )
+        return (
+            self.rosters.with_waits(queued, ["scenario_no"], ["requisitionid", "copy_no"])
+            .withColumn("waited", F.expr("greatest(wait + least(own, 0), 0)"))
+            .selectExpr(*_REPLAY, "waited", f"round(ready + waited + greatest(own, 0), {HOUR_DECIMALS}) AS ready")
         )
 
 
@@ -131,5 +148,10 @@ def compare(simulated: DataFrame, requisitions: DataFrame) -> DataFrame:
     )
 
 
+def _arrival_of_copy(seed: int) -> Column:
+    weeks = F.pmod(F.xxhash64("requisitionid", "copy_no", F.lit(seed)), 2 * MOST_WEEKS_APART + 1) - MOST_WEEKS_APART
+    return F.col("came") + F.when(F.col("copy_no") > 0, weeks * WEEK_HOURS).otherwise(0)
+
+
 def _by_scenario(factors: Sequence[float]) -> Column:
     return F.lit([float(factor) for factor in factors])[F.col("scenario_no")]

@@ -11,22 +11,29 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from labtrail.operators.joins import lookup
-from labtrail.workspace import materialize
+from labtrail.workspace import Stage, materialize
 
+# Up to this many slices, what they pass on is broadcast, which spares the rows a second shuffle.
+BROADCAST_SLICES = 500_000
 
-def with_turns(rows: DataFrame, keys: Sequence[str], order: Sequence[str], slices: Column) -> DataFrame:
+
+def with_turns(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slices: Column, drop: Sequence[str] = ()
+) -> DataFrame:
     """Add ``turn``, when the work on each row begins in the queue of its key.
 
     Rows have an ``arrival`` and an amount of ``work``, both on a clock that advances by one for each
     unit of work that the server can do. They are served in ``order``, which must tell them apart, and
     along which ``slices`` ascends. A task sees one slice of a queue, or one row for each of its slices.
+    The columns in ``drop``, which may be any but the keys and ``work``, are neither stored nor returned.
     """
-    piece = [*keys, "_slice"]
+    piece = ["_slice", *keys]
     so_far = Window.partitionBy(*piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     within = materialize(
         rows.withColumn("_slice", slices)
         .withColumn("_ahead", F.sum("work").over(so_far) - F.col("work"))
-        .withColumn("_idle", F.max(F.col("arrival") - F.col("_ahead")).over(so_far)),
+        .withColumn("_idle", F.max(F.col("arrival") - F.col("_ahead")).over(so_far))
+        .drop(*drop),
         "queue",
     )
     earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
@@ -36,5 +43,8 @@ def with_turns(rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice
         .withColumn("_ahead", F.coalesce(F.sum("work").over(earlier), F.lit(0)))
         .select(*piece, (F.col("_ahead") + F.max(F.col("_idle") - F.col("_ahead")).over(earlier)).alias("_free"))
     )
-    placed = lookup(within, borders, piece, nulls_match=True)
-    return placed.select(*rows.columns, F.expr("_ahead + greatest(_idle, _free) AS turn"))
+    stored = Stage(borders, "borders", F.expr("count(*) AS slices"), packed=True)
+    may_broadcast = not rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    is_small = may_broadcast and stored.measures["slices"] <= BROADCAST_SLICES
+    placed = lookup(within, F.broadcast(stored.rows) if is_small else stored.rows, piece, nulls_match=True)
+    return placed.select(*rows.drop(*drop).columns, F.expr("_ahead + greatest(_idle, _free) AS turn"))

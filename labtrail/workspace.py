@@ -13,6 +13,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from labtrail.files import Location
+from labtrail.packing import write_packed
 from labtrail.session import changed_settings
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -53,15 +54,20 @@ class Stage:
     """A DataFrame computed once into a table, so that later steps share it and lineage is cut.
 
     ``rows`` reads the table. ``measures`` holds the values of the aliased aggregates that were
-    passed in; they are taken during the write and cost no extra pass.
+    passed in; they are taken during the write and cost no extra pass. A ``packed`` table is written
+    by `write_packed`, which suits short rows.
     """
 
-    def __init__(self, rows: DataFrame, purpose: str, *measures: Column):
+    def __init__(self, rows: DataFrame, purpose: str, *measures: Column, packed: bool = False):
         self._spark = rows.sparkSession
         self._folder = new_folder(self._spark, purpose)
         observation = Observation()
+        observed = rows.observe(observation, *measures) if measures else rows
         with changed_settings(self._spark, _FREE_SHUFFLES):
-            (rows.observe(observation, *measures) if measures else rows).write.parquet(self._folder)
+            if packed:
+                write_packed(observed, self._folder)
+            else:
+                observed.write.parquet(self._folder)
         self.measures = observation.get if measures else {}
         self.rows = self._spark.read.schema(rows.schema).parquet(self._folder)
 
@@ -71,7 +77,7 @@ class Stage:
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once and return a reader of the stored result."""
-    return Stage(rows, purpose).rows
+    return Stage(rows, purpose, packed=True).rows
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from labtrail.models.capacity import WEEK_HOURS, Rosters, learn_rosters
 from labtrail.models.queries import laboratory_simulation
 from labtrail.models.simulation import Scenario
+from labtrail.operators import queueing
 from labtrail.operators.queueing import with_turns
 from labtrail.reports.critical_path import Station
 from tests.compare import query_definitions
 from tests.lab import frame, rows_of, utc
+from tests.plans import rows_shuffled
 
 
 def test_turns_are_those_of_serving_row_by_row(spark):
@@ -68,3 +70,23 @@ def test_scenarios_move_the_observed_turnaround_the_right_way(spark, sample_lab)
 def test_a_station_cannot_be_closed_for_good():
     with pytest.raises(ValueError, match="above zero"):
         Scenario("no scanners", capacity={Station.SCANNING: 0})
+
+
+def test_stored_turns_meet_their_slices_without_another_shuffle(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": 1})
+    table = spark.range(5000).selectExpr("id % 2 AS queue", "id AS arrival", "3 AS work")
+    assert rows_shuffled(with_turns(table, ["queue"], ["arrival"], F.expr("arrival div 40")), settings) == []
+
+
+def test_a_queue_holds_nothing_about_other_stations(spark, messy_lab, monkeypatch):
+    store = queueing.materialize
+
+    def stop_at_the_first_station(rows, purpose):
+        if "scenario_no" in rows.columns:
+            raise InterruptedError(sorted(name for name in rows.columns if not name.startswith("_")))
+        return store(rows, purpose)
+
+    monkeypatch.setattr(queueing, "materialize", stop_at_the_first_station)
+    with pytest.raises(InterruptedError) as stop:
+        laboratory_simulation(spark, messy_lab)
+    assert stop.value.args[0] == ["copy_no", "own", "ready", "requisitionid", "scenario_no", "stage_no", "work"]
