@@ -73,3 +73,18 @@ def largest_share(rows: DataFrame) -> float:
     """The share of the result that its largest partition holds."""
     sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
     return max(sizes) / sum(sizes)
+
+
+def shuffled_by(spark: SparkSession, run: Callable[[], object]) -> list[tuple[int, int]]:
+    """The rows and bytes that each stage of ``run`` wrote to a shuffle."""
+    context, group = spark.sparkContext, str(uuid.uuid4())
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        run()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    numbers = {number for job in tracker.getJobIdsForGroup(group) for number in tracker.getJobInfo(job).stageIds}
+    stages = [store.lastStageAttempt(number) for number in numbers if tracker.getStageInfo(number)]
+    return [(stage.shuffleWriteRecords(), stage.shuffleWriteBytes()) for stage in stages]
