@@ -5,7 +5,10 @@ fill one task. Ordered work therefore runs on distinct rows with a count, and th
 restored afterwards.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 COPIES_PER_BATCH = 100_000
@@ -16,6 +19,23 @@ def collapse(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*rows.columns).agg(F.expr("count(*) AS copies"))
 
 
+def collapse_near(rows: DataFrame, near: Column) -> DataFrame:
+    """`collapse`, with the rows that agree in ``near`` in one partition, and still by one shuffle.
+
+    Spark does not count before a shuffle that it is told to make, so each batch of rows is counted here.
+    """
+    names = rows.columns
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(names, use_threads=False).aggregate([([], "count_all")])
+            yield from groups.select(names).append_column("copies", groups["count_all"]).to_batches()
+
+    schema = ", ".join(f"`{name}` {kind}" for name, kind in [*rows.dtypes, ("copies", "bigint")])
+    gathered = rows.mapInArrow(counted, schema).repartition(near)
+    return net(gathered.withColumn("_near", near), "copies").drop("_near")
+
+
 def expand(rows: DataFrame, batch: int = COPIES_PER_BATCH) -> DataFrame:
     """Repeat each row ``copies`` times, numbering the repeats in ``copy_no`` from 0.
 

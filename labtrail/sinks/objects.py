@@ -11,9 +11,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labtrail.codes import Token
+from labtrail.functions.times import period_number
 from labtrail.operators import copies
 from labtrail.operators.joins import lookup
+from labtrail.operators.sequences import slice_length_us
 from labtrail.outputs import replacing
+from labtrail.packing import write_packed
 from labtrail.sinks.exports import activity_label, transition
 from labtrail.workspace import Stage
 
@@ -21,6 +24,9 @@ logger = logging.getLogger(__name__)
 
 TABLES = ("event", "event_object", "object_object", "object")
 
+# A case's events stay together for this many slices of time: two days, or less on a large cluster.
+SLICES_TOGETHER = 48
+
 
 @dataclass(frozen=True)
 class ObjectExport:
@@ -38,14 +44,16 @@ def export_objects(log: DataFrame, specimen_tokens: DataFrame, activity_codes: D
     Equal events are written once, with their number of ``copies``. An event's id is a digest of its
     values, so it stays the same in the next export.
     """
-    events = Stage(_identified(log), "events", F.expr("sum(IF(happened_at IS NULL, copies, 0)) AS untimed"))
-    timed = events.rows.where("happened_at IS NOT NULL")
+    untimed = F.expr("sum(IF(happened_at IS NULL, copies, 0)) AS untimed")
+    events = Stage(_by_object(log), "events", untimed, packed=True)
+    timed = events.rows.where("happened_at IS NOT NULL").withColumn("ocel_id", _event_id(log.columns))
     relations = {"event_object": _event_objects(timed), "object_object": _item_relations(specimen_tokens)}
     with replacing(log.sparkSession, path) as folder:
-        _described(timed, activity_codes).write.parquet(f"{folder}/event")
+        write_packed(_described(timed, activity_codes), f"{folder}/event")
         for name, rows in relations.items():
-            rows.write.parquet(f"{folder}/{name}")
-        _mentioned_objects(**relations).write.parquet(f"{folder}/object")
+            write_packed(rows, f"{folder}/{name}")
+        written = {name: log.sparkSession.read.parquet(f"{folder}/{name}") for name in relations}
+        write_packed(_mentioned_objects(**written), f"{folder}/object")
     events.discard()
     untyped = specimen_tokens.where(_object_id(F.col("token_type"), "tokenid").isNull()).count()
     export = ObjectExport(path, events.measures["untimed"] or 0, untyped)
@@ -75,10 +83,17 @@ def summarise_objects(tables: dict[str, DataFrame]) -> DataFrame:
     return tables["object"].join(mentions, "ocel_id", "left").fillna(0)
 
 
-def _identified(log: DataFrame) -> DataFrame:
+def _by_object(log: DataFrame) -> DataFrame:
+    """The distinct events, those of an object side by side: its id compresses, and is counted before any shuffle."""
+    period = period_number("happened_at", SLICES_TOGETHER * slice_length_us(log.sparkSession))
+    distinct = copies.collapse_near(log, F.xxhash64("requisitionid", F.coalesce(period, F.xxhash64(*log.columns))))
+    return distinct.sortWithinPartitions("requisitionid", "token_id", "happened_at")
+
+
+def _event_id(columns: list[str]) -> Column:
     # Text for a timestamp would depend on the session's time zone.
-    values = [F.unix_micros(name).alias(name) if name == "happened_at" else name for name in log.columns]
-    return copies.collapse(log).withColumn("ocel_id", F.md5(F.to_json(F.struct(values))))
+    values = [F.unix_micros(name).alias(name) if name == "happened_at" else name for name in columns]
+    return F.md5(F.to_json(F.struct(values)))
 
 
 def _described(events: DataFrame, activity_codes: DataFrame) -> DataFrame:
@@ -94,7 +109,8 @@ def _described(events: DataFrame, activity_codes: DataFrame) -> DataFrame:
 def _event_objects(events: DataFrame) -> DataFrame:
     item = F.when(F.col("token_type") != Token.CASE.value, _object_id(F.col("token_type"), "token_id"))
     related = F.stack(F.lit(2), _case_id(), F.lit("case"), item, F.lit("item"))
-    return events.select("ocel_id", related).toDF("ocel_event_id", "ocel_object_id", "ocel_qualifier").dropna()
+    links = events.select("ocel_id", related).toDF("ocel_event_id", "ocel_object_id", "ocel_qualifier")
+    return links.where("ocel_object_id IS NOT NULL")
 
 
 def _item_relations(specimen_tokens: DataFrame) -> DataFrame:
