@@ -13,8 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labtrail.operators import copies
-from labtrail.operators.joins import restrict
+from labtrail.operators import copies, sieves
 from labtrail.plans.translation import BLOCK_PICKS, CASE_PICKS, standalone_events
 from labtrail.rules import accessioning, grossing, sectioning
 from labtrail.rules.forms import any_of, apply_pick_rules
@@ -35,6 +34,7 @@ SCOPES = {
 SCOPES_OF_ACCESS = ("case", "opening")
 
 _KEY = ["scope", "key"]
+_KEY_HASH = "xxhash64(scope, string(key))"
 _BUCKET = f"""int(array_position(array{tuple(SCOPES)}, scope) * {BUCKETS_PER_SCOPE}
     + pmod(xxhash64(string(key)), {BUCKETS_PER_SCOPE})) AS bucket"""
 
@@ -129,16 +129,21 @@ def changes_since(events: DataFrame, access: DataFrame, is_new: Column) -> DataF
 
 
 class Keys:
-    """The distinct scopes and keys of some rows."""
+    """The distinct scopes and keys of some rows, for which rules are to be redone."""
 
     def __init__(self, *sources: DataFrame):
         keys = reduce(DataFrame.union, (rows.select(*_KEY, "bucket") for rows in sources)).distinct()
         stage = Stage(keys, "keys", F.expr("array_join(collect_set(string(bucket)), ' ') AS buckets"))
         self.rows, self._buckets = stage.rows, in_buckets(map(int, stage.measures["buckets"].split()))
+        self._sieve = materialize(sieves.sieve_of(self.rows, F.expr(_KEY_HASH)), "keys")
 
     def rows_of(self, table: DataFrame) -> DataFrame:
-        """The rows of a table that have these keys. Other buckets are not read."""
-        return restrict(table.where(self._buckets), self.rows, _KEY)
+        """The rows of a table that have these keys. Other buckets are not read, and nothing is shuffled.
+
+        Some other keys come along, whole and the same in every table. Redoing them gives the events
+        that they had, which cancel out.
+        """
+        return sieves.passing(table.where(self._buckets), self._sieve, F.expr(_KEY_HASH))
 
 
 def scoped_trail(events: DataFrame, *also: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from labtrail.operators import copies
 from labtrail.operators.joins import restrict
+from labtrail.packing import write_packed
 from labtrail.sinks.commits import Commits
 
 MAX_PARTS = 16
@@ -86,7 +87,7 @@ class AppendTable:
     def _write(self, rows: DataFrame) -> str:
         ordered = rows.sortWithinPartitions(*self._sort_by) if self._sort_by else rows
         part = self.commits.new_part()
-        ordered.write.parquet(self.commits.folder(part))
+        write_packed(ordered, self.commits.folder(part))
         return part
 
 
