@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from labtrail.operators import copies
+from labtrail.operators import copies, sieves
 from labtrail.operators.joins import restrict
 from labtrail.packing import write_packed
 from labtrail.sinks.commits import Commits
@@ -156,15 +156,24 @@ class KeyedTable(AppendTable):
         self.upsert(rows.groupBy(*self.keys).agg(*aggregates), label)
 
     def read(self) -> DataFrame:
-        return self._live(self.stored())
+        """Only keys that were written more than once are resolved. Of most other rows, just a hash is shuffled."""
+        stored, key_hash = self.stored(), F.xxhash64(*self.keys)
+        if len(self.commits.latest().parts) == 1:
+            return self._live(stored)
+        repeated = stored.groupBy(key_hash.alias("_hash")).count().where("count > 1")
+        rewritten = sieves.sieve_of(repeated, F.col("_hash"))
+        written_once = self._visible(sieves.held_back(stored, rewritten, key_hash))
+        return written_once.unionByName(self._live(sieves.passing(stored, rewritten, key_hash)))
 
     def matching(self, wanted: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
         """The rows whose key, or its part ``keys``, occurs in ``wanted``. Only those are resolved."""
         return self._live(restrict(self.stored(), wanted, keys or self.keys))
 
     def _live(self, stored: DataFrame) -> DataFrame:
-        current = stored if len(self.commits.latest().parts) == 1 else self._resolve(stored)
-        return self._without_deletions(current).drop("_version", "_deleted")
+        return self._visible(stored if len(self.commits.latest().parts) == 1 else self._resolve(stored))
+
+    def _visible(self, resolved: DataFrame) -> DataFrame:
+        return self._without_deletions(resolved).drop("_version", "_deleted")
 
     def _without_deletions(self, resolved: DataFrame) -> DataFrame:
         return resolved.where("NOT _deleted")
