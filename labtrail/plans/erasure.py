@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 
 from labtrail import outputs
 from labtrail.codes import LAB_ZONE
+from labtrail.operators import sieves
 from labtrail.operators.joins import lookup
+from labtrail.packing import write_packed
 from labtrail.plans.translation import run_translation
 from labtrail.workspace import Stage, cleaning_up
 
@@ -69,7 +71,7 @@ def erase_cases(
         remaining = dict(zip(sources, sources, strict=True))
         for path in filter(found.get, sources):
             remaining[path] = replacements.enter_context(outputs.replacing(spark, path, outputs.notes_of(spark, path)))
-            _against(spark, path, listed, "left_anti").write.parquet(remaining[path])
+            write_packed(_against(spark, path, listed, "left_anti"), remaining[path])
         if any(found.values()):
             run_translation(spark, *remaining.values(), log_path, zone=zone, notes=outputs.notes_of(spark, log_path))
 
@@ -93,6 +95,10 @@ def _listed(spark: SparkSession, case_ids: DataFrame | Iterable[int]) -> DataFra
 
 
 def _against(spark: SparkSession, path: str, listed: DataFrame, how: str) -> DataFrame:
+    """A store's semi or anti join with the list. Only rows that may be listed enter it, however long the list is."""
     rows = spark.read.option("mergeSchema", True).parquet(str(path))
     cases = listed.select(F.col("id").try_cast(rows.schema["requisitionid"].dataType).alias("requisitionid"))
-    return lookup(rows, cases, ["requisitionid"], how)
+    case_hash = F.xxhash64("requisitionid")
+    sieve = sieves.sieve_of(cases, case_hash)
+    joined = lookup(sieves.passing(rows, sieve, case_hash), cases, ["requisitionid"], how)
+    return joined.unionByName(sieves.held_back(rows, sieve, case_hash)) if how == "left_anti" else joined
