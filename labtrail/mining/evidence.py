@@ -36,6 +36,7 @@ class Evidence:
 
     def __init__(self, counted_steps: DataFrame, trace: Sequence[str]):
         self._steps, self._trace = counted_steps, trace
+        self._loops: dict[tuple[int, int], Evidence] = {}
         counts = _surroundings(counted_steps, trace).groupBy("kind", "bit", "others").count().toArrow()
         self._kind, self._bit, self._others, self._traces = (column.to_numpy() for column in counts.columns)
 
@@ -60,7 +61,16 @@ class Evidence:
         return np.array([self.traces_with([place]) for place in places])
 
     def repetitions(self, body: Places, redo: Places) -> Evidence:
-        """The evidence when every uninterrupted stretch of a loop's body or redo part is a trace."""
+        """The evidence when every uninterrupted stretch of a loop's body or redo part is a trace.
+
+        This takes a pass over the log, which is made once for each loop, however many models have it.
+        """
+        loop = _as_bits(body), _as_bits(redo)
+        if loop not in self._loops:
+            self._loops[loop] = self._of_stretches(body, redo)
+        return self._loops[loop]
+
+    def _of_stretches(self, body: Places, redo: Places) -> Evidence:
         bit, stretch = activity_bit("event_name"), f"stretch_{len(self._trace)}"
         in_loop = self._steps.where(f"{bit} & {_as_bits([*body, *redo])} != 0")
         marked = in_loop.selectExpr("*", f"{bit} & {_as_bits(redo)} != 0 AS in_redo")

@@ -6,11 +6,12 @@ from itertools import permutations, takewhile
 import pytest
 
 from labtrail.mining import evaluation
-from labtrail.mining.discovery import stored_steps
+from labtrail.mining.discovery import discover_each, stored_steps
 from labtrail.mining.ordering_rules import discover_rules
 from labtrail.mining.process_tree import CHOICE, SEQUENCE, combine, leaf, loop
 from labtrail.schemas import EVENT_LOG
 from tests.lab import frame, log_of_traces, rows_of, utc
+from tests.plans import shuffled_by
 
 
 def targets_of(trace: list[int], place: int) -> dict[str, list[int]]:
@@ -56,3 +57,11 @@ def test_the_model_that_fits_unseen_cases_is_chosen(spark):
     skipping = 1 - strict.fitting_cases / strict.unseen_cases
     assert skipping > 0
     assert (strict.nodes, strict.fitness, strict.chosen) == (4, pytest.approx(1 - skipping / 5), False)
+
+
+def test_noise_levels_that_find_the_same_loop_share_its_pass_over_the_log(spark):
+    steps, models = stored_steps(log_of_traces(spark, [[20], [20, 30, 20], [20, 30, 20, 30, 20]] * 10)), {}
+    one_level = shuffled_by(spark, lambda: discover_each(steps, [0.05]))
+    three_levels = shuffled_by(spark, lambda: models.update(discover_each(steps, [0.05, 0.1, 0.15])))
+    assert list(models.values()) == [loop(leaf(20), leaf(30))] * 3
+    assert sum(rows for rows, _ in three_levels) < 1.5 * sum(rows for rows, _ in one_level)
