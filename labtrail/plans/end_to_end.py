@@ -9,7 +9,7 @@ from labtrail import schemas
 from labtrail.codes import LAB_ZONE, REVISION
 from labtrail.outputs import notes_of
 from labtrail.plans.translation import run_translation
-from labtrail.sources.convert import convert_file, list_files
+from labtrail.sources.convert import convert_file, has_unsigned_ids, list_files
 from labtrail.sources.tables import read_checked
 
 logger = logging.getLogger(__name__)
@@ -32,7 +32,8 @@ def run_end_to_end(
         "revision": REVISION,
     }
     if _is_due(spark, log, inputs):
-        run_translation(spark, events, access, log, zone=zone, notes=inputs)
+        unsigned = all(has_unsigned_ids(spark, source) for source in (events_source, access_source))
+        run_translation(spark, events, access, log, zone=zone, notes=inputs, unsigned_ids=unsigned)
     return log
 
 

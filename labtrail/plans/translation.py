@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labtrail.codes import LAB_ZONE, Activity
+from labtrail.functions.ids import with_signed_ids
 from labtrail.outputs import check_apart
 from labtrail.rules import accessioning, assignment, containers, embedding, grossing, processing, sectioning, slides
 from labtrail.rules.forms import any_of, apply_pick_rules, apply_row_rules
@@ -62,13 +63,17 @@ def translate(events: DataFrame, access: DataFrame, revisited: DataFrame | None
     return reduce(DataFrame.unionByName, parts)
 
 
-def translate_files(spark: SparkSession, events_path: str, access_path: str, zone: str = LAB_ZONE) -> DataFrame:
-    """The event log of the sources at these paths.
+def translate_files(
+    spark: SparkSession, events_path: str, access_path: str, zone: str = LAB_ZONE, *, as_signed: bool = False
+) -> DataFrame:
+    """The event log of the sources at these paths; with ``as_signed``, that of their `with_signed_ids`.
 
     The audit trail is scanned three times: to copy out the `REVISITED` rows, for the row rules and
     for the pick rules.
     """
     events, access = read_events(spark, events_path, zone), read_access(spark, access_path, zone)
+    if as_signed:
+        events, access = with_signed_ids(events), with_signed_ids(access)
     return translate(events, access, materialize(events.where(REVISITED).select(*RULE_INPUT), "revisited"))
 
 
@@ -100,12 +105,16 @@ def run_translation(
     zone: str = LAB_ZONE,
     case_tokens: bool = False,
     notes: dict | None = None,
+    unsigned_ids: bool = False,
 ) -> str:
-    """Translate both sources and store the log, replacing earlier output. Returns its folder."""
+    """Translate both sources and store the log, replacing earlier output. Returns its folder.
+
+    ``unsigned_ids`` promises that all ids are decimals from 0 to 2^64 - 1. The log is the same, but comes sooner.
+    """
     check_apart(spark, output_path, [events_path, access_path])
     with cleaning_up(spark):
-        log = translate_files(spark, events_path, access_path, zone)
-        return write_log(with_case_tokens(log) if case_tokens else log, output_path, notes)
+        log = translate_files(spark, events_path, access_path, zone, as_signed=unsigned_ids)
+        return write_log(with_case_tokens(log) if case_tokens else log, output_path, notes, unsigned_ids=unsigned_ids)
 
 
 def publish_timeline(

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from labtrail.codes import Activity
+from labtrail.functions.ids import with_unsigned_ids
 from labtrail.operators import copies
 from labtrail.outputs import write_parquet
 from labtrail.schemas import EVENT_LOG
@@ -19,15 +20,17 @@ logger = logging.getLogger(__name__)
 TIME_ORDER = tuple("happened_at event_name event_type requisitionid token_id username workstation lab_ref".split())
 
 
-def write_log(log: DataFrame, path: str, notes: dict | None = None) -> str:
+def write_log(log: DataFrame, path: str, notes: dict | None = None, *, unsigned_ids: bool = False) -> str:
     """Store the log in order of case and time, replacing earlier output. Returns the path.
 
     Each file holds one range of cases, so Parquet's statistics confine a lookup to a few pages of
     one file. A case that is too large for one task continues in the following files.
+    ``unsigned_ids`` undoes `labtrail.functions.ids.with_signed_ids` as the sorted events are written.
     """
     written = Observation()
     counts = F.expr("count(*) AS events"), F.expr(f"count_if(event_name = {Activity.SECTIONING}) AS cuts")
-    folder = write_parquet(copies.sort(log, "requisitionid", "happened_at").observe(written, *counts), path, notes)
+    ordered = copies.sort(log, "requisitionid", "happened_at").observe(written, *counts)
+    folder = write_parquet(with_unsigned_ids(ordered) if unsigned_ids else ordered, path, notes)
     logger.info("wrote %d events to %s", written.get["events"], folder)
     if not written.get["cuts"]:
         logger.warning("no sectioning event was translated")

@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from labtrail.files import Location
 from labtrail.outputs import check_apart, write_parquet
+from labtrail.schemas import ID_COLUMNS
 
 logger = logging.getLogger(__name__)
 
@@ -47,6 +48,11 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def has_unsigned_ids(spark: SparkSession, path: str) -> bool:
+    """Whether an export stores all its ids as unsigned 64-bit integers."""
+    return all(column.type == pa.uint64() for column in _footer_schema(spark, path) if column.name in ID_COLUMNS)
+
+
 def clustered(rows: DataFrame) -> DataFrame:
     """Cluster by ``eventid`` where there is one, else by ``requisitionid``.
 

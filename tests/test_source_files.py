@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from labtrail import schemas
 from labtrail.outputs import replacing
-from labtrail.plans import end_to_end
+from labtrail.plans import end_to_end, translation
 from labtrail.sinks.log import read_log
 from labtrail.sources.convert import convert_file, convert_files
 from tests.compare import assert_same_rows
@@ -106,3 +106,20 @@ def test_converted_layout_is_checked_before_translation(spark, tmp_path):
     with pytest.raises(schemas.SchemaError, match="tokenid"):
         end_to_end.run_end_to_end(spark, events, access, str(tmp_path / "output"))
     assert not (tmp_path / "output" / "log").exists()
+
+
+def test_rules_see_integers_and_the_log_has_the_whole_range_of_unsigned_ids(spark, tmp_path, monkeypatch):
+    cases = [-(2**63), -1, 0, 2**63 - 1]
+    rows = [audit("AO", "1", 10, case=case) for case in cases]
+    events = write_export(rows, schemas.AUDIT_TRAIL, tmp_path / "events.parquet")
+    access = write_export([], schemas.CASE_ACCESS, tmp_path / "access.parquet")
+    translate, seen = translation.translate, set()
+
+    def watched(*sources):
+        seen.update(dict(source.dtypes)["requisitionid"] for source in sources)
+        return translate(*sources)
+
+    monkeypatch.setattr(translation, "translate", watched)
+    log = read_log(spark, end_to_end.run_end_to_end(spark, events, access, str(tmp_path / "output")))
+    assert rows_of(log, "requisitionid", "token_id") == [(case + 2**63,) * 2 for case in cases]
+    assert seen == {"bigint"}
