@@ -19,7 +19,8 @@ from labtrail.workspace import Stage
 #: Benchmarks whose windows take more are matched in several parts of about this size, one broadcast at a time.
 BROADCAST_BYTES = 128 << 20
 
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Java looks listed characters up in a table, but tries ranges one after the other, which is several times slower.
+_SEPARATORS = "[{}]+".format("".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum()))
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -78,7 +79,7 @@ def _words() -> Column:
     text = F.coalesce("text", F.lit(""))
     is_ascii = F.octet_length(text) == F.length(text)
     folded = F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, _CAPITALS, _CAPITALS.lower()))
-    return F.regexp_extract_all(folded, F.lit(_WORD), 0).alias("words")
+    return F.array_remove(F.split(folded, _SEPARATORS), "").alias("words")
 
 
 def _shingle(words: str, place: str, widest: int) -> str:

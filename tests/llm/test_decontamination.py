@@ -6,9 +6,10 @@ import pyarrow as pa
 import pytest
 
 from labtrail.llm import queries
-from labtrail.llm.decontamination import drop_contaminated, find_contamination
+from labtrail.llm.decontamination import _words, drop_contaminated, find_contamination
 from tests.compare import assert_same_rows
 from tests.llm.corpus import bag, by_definition, documents, prose, table
+from tests.plans import plan_of
 
 ITEMS = {"item_id": pa.int64(), "text": pa.string()}
 
@@ -70,3 +71,11 @@ def test_query_matches_its_definition(spark, sample_data):
     folder = sample_data / "sf0.01"
     expected = by_definition(folder, "benchmark_contamination")
     assert_same_rows(queries.benchmark_contamination(spark, str(folder)), expected)
+
+
+def test_words_end_at_every_ascii_separator_and_are_not_matched_one_by_one(spark, capsys):
+    # Made-up texts with every control character and sign.
+    texts = [None, "", *(f"{sign}Ab{sign}{sign}c{end}" for sign in map(chr, range(256)) for end in (sign, "É😀"))]
+    words = documents(spark, list(enumerate(texts))).select("doc_id", _words())
+    assert [tuple(map(str.encode, row.words)) for row in sorted(words.collect())] == list(map(words_of, texts))
+    assert "regexp_extract" not in plan_of(spark.range(1).selectExpr("string(id) AS text").select(_words()), capsys)
